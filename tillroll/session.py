@@ -46,9 +46,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and return the copy.
 
     Iterative jobs call this once per round so that a lost executor recomputes
-    at most one round.  Without a configured folder the plan is returned as is
-    (fine for a handful of rounds on small inputs).
+    at most one round.  Without a configured folder the rows are cached in
+    executor memory instead, which keeps later rounds from recomputing earlier
+    ones but does not survive the loss of an executor.
     """
     if checkpoint_dir(df.sparkSession) is None:
+        df = df.cache()
+        df.count()
         return df
     return df.checkpoint(eager=True)
