@@ -43,7 +43,7 @@ def requests_of(t: Tables, kind: str) -> DataFrame:
     r = distinct_requests(t, (kind,)).select(*cols)
     a = authorize(t, r)
     a = with_body(a)
-    return a.withColumn("rule", command_rule(F.col("kind"), F.col("realm"), F.col("obj")))
+    return a.withColumn("rule", command_rule(F.col("kind"), F.col("realm"), F.col("obj"), (kind,)))
 
 
 def _product_ids(t: Tables) -> DataFrame:

@@ -50,39 +50,63 @@ def _positive_int(obj: Column, name: str) -> Column:
     return F.coalesce(v > 0, F.lit(False))
 
 
-def command_rule(kind: Column, realm: Column, obj: Column) -> Column:
-    """First broken rule for a command, or null.  ``obj`` is the parsed JSON object body."""
+def command_rule(kind: Column, realm: Column, obj: Column, kinds: tuple[str, ...] | None = None) -> Column:
+    """First broken rule for a command, or null.  ``obj`` is the parsed JSON object body.
+
+    ``kinds`` (when known) limits the expression to the rules of those kinds,
+    which keeps plans small for single-kind jobs.
+    """
     o = obj
-    status = J.json_string(o, "status")
-    name = J.json_string(o, "name")
-    price = J.json_number(o, "price")
-    stock_given = J.has_field(o, "stock_qty")
-    stock = J.json_int(o, "stock_qty")
-    url = J.json_string(o, "image_url")
-    due_given = J.has_field(o, "due_days")
-    checks = [
-        ("body_json", o.isNull()),
-        ("items", kind.isin("place_order", "checkout") & ~items_ok(o)),
-        ("status", (kind == "order_status") & ~F.coalesce(status.isin(*TARGET_STATUSES), F.lit(False))),
-        ("due_days", (kind == "issue_invoice")
-         & (J.json_int(o, "order_id").isNull() | (due_given & ~_positive_int(o, "due_days")))),
-        ("add_qty", (kind == "restock") & ~_positive_int(o, "add_qty")),
-        ("name", (kind == "add_product")
-         & ~(_len_between(name, 1, 150) & F.coalesce(price >= 0, F.lit(False))
-             & (~stock_given | F.coalesce(stock >= 0, F.lit(False))))),
-        ("url", kind.isin("add_product", "set_product_image")
-         & F.coalesce(F.char_length(url) > 500, F.lit(False))),
-        ("label", (kind == "upload_image") & ~_len_between(J.json_string(o, "label"), 1, 150)),
-        ("username", (kind == "add_user")
-         & ~(_len_between(J.json_string(o, "username"), 1, 100) & J.has_field(o, "role_name"))),
-        ("email", (kind == "signup")
-         & ~(_len_between(J.json_string(o, "email"), 3, 255)
-             & _len_between(J.json_string(o, "full_name"), 1, 150))),
-        ("flag", kind.isin("set_product_active", "set_user_active") & J.json_bool(o, "is_active").isNull()),
-        ("credentials", (kind == "login")
-         & F.when(realm == "customer", J.json_string(o, "email").isNull())
-         .otherwise(J.json_string(o, "username").isNull())),
-    ]
+
+    def applies(*ks: str) -> bool:
+        return kinds is None or any(k in kinds for k in ks)
+
+    def is_kind(*ks: str) -> Column:
+        if kinds is not None and all(k in ks for k in kinds):
+            return F.lit(True)
+        return kind.isin(*ks)
+
+    checks = [("body_json", o.isNull())]
+    if applies("place_order", "checkout"):
+        checks.append(("items", is_kind("place_order", "checkout") & ~items_ok(o)))
+    if applies("order_status"):
+        status = J.json_string(o, "status")
+        checks.append(("status", is_kind("order_status")
+                       & ~F.coalesce(status.isin(*TARGET_STATUSES), F.lit(False))))
+    if applies("issue_invoice"):
+        due_given = J.has_field(o, "due_days")
+        checks.append(("due_days", is_kind("issue_invoice")
+                       & (J.json_int(o, "order_id").isNull() | (due_given & ~_positive_int(o, "due_days")))))
+    if applies("restock"):
+        checks.append(("add_qty", is_kind("restock") & ~_positive_int(o, "add_qty")))
+    if applies("add_product"):
+        name = J.json_string(o, "name")
+        price = J.json_number(o, "price")
+        stock_given = J.has_field(o, "stock_qty")
+        stock = J.json_int(o, "stock_qty")
+        checks.append(("name", is_kind("add_product")
+                       & ~(_len_between(name, 1, 150) & F.coalesce(price >= 0, F.lit(False))
+                           & (~stock_given | F.coalesce(stock >= 0, F.lit(False))))))
+    if applies("add_product", "set_product_image"):
+        url = J.json_string(o, "image_url")
+        checks.append(("url", is_kind("add_product", "set_product_image")
+                       & F.coalesce(F.char_length(url) > 500, F.lit(False))))
+    if applies("upload_image"):
+        checks.append(("label", is_kind("upload_image") & ~_len_between(J.json_string(o, "label"), 1, 150)))
+    if applies("add_user"):
+        checks.append(("username", is_kind("add_user")
+                       & ~(_len_between(J.json_string(o, "username"), 1, 100) & J.has_field(o, "role_name"))))
+    if applies("signup"):
+        checks.append(("email", is_kind("signup")
+                       & ~(_len_between(J.json_string(o, "email"), 3, 255)
+                           & _len_between(J.json_string(o, "full_name"), 1, 150))))
+    if applies("set_product_active", "set_user_active"):
+        checks.append(("flag", is_kind("set_product_active", "set_user_active")
+                       & J.json_bool(o, "is_active").isNull()))
+    if applies("login"):
+        checks.append(("credentials", is_kind("login")
+                       & F.when(realm == "customer", J.json_string(o, "email").isNull())
+                       .otherwise(J.json_string(o, "username").isNull())))
     rule = F.lit(None).cast("string")
     for label, broken in reversed(checks):
         rule = F.when(broken, F.lit(label)).otherwise(rule)

@@ -18,6 +18,7 @@ from ..operators.admission import admit
 from ..operators.identity import next_id, number_rows
 from ..operators.latest import first_reason
 from ..operators.state_machine import apply_moves
+from ..session import cut_lineage
 from ..sources.requests import distinct_requests, with_body
 from ..sources.tables import Tables
 from .catalog import Outcome, requests_of
@@ -117,16 +118,19 @@ def _order_requests(t: Tables, kinds: tuple[str, ...]) -> DataFrame:
 def admit_orders(t: Tables, kinds: tuple[str, ...]) -> Outcome:
     """Admit requests of ``kinds`` in request-id order against current stock, all or nothing."""
     r, priced = _order_requests(t, kinds)
-    r = r.cache()
+    # Both feed several later steps; materialise them once.
+    r = cut_lineage(r)
+    priced = cut_lineage(priced)
     candidates = r.filter(F.col("pre_reason").isNull()).select("request_id")
     demand = (priced.join(candidates, "request_id", "left_semi")
               .groupBy(F.col("request_id").alias("seq"), "product_id")
               .agg(F.sum("quantity").alias("qty")))
-    decisions = admit(demand, t.products.select("product_id", "stock_qty"))
+    decisions = cut_lineage(admit(demand, t.products.select("product_id", "stock_qty")))
     d = (r.join(decisions.withColumnRenamed("seq", "request_id"), "request_id", "left")
          .withColumn("reason", F.coalesce("pre_reason",
                                           F.when(~F.col("accepted"), F.lit("insufficient_stock"))))
          .withColumn("accepted", F.col("reason").isNull()))
+    d = cut_lineage(d)
     accepted_ids = d.filter("accepted").select("request_id")
     numbered = number_rows(accepted_ids, "request_id", "order_id", next_id(t.shop_orders, "order_id"))
     inv_numbered = number_rows(d.filter(F.col("accepted") & (F.col("kind") == "checkout")).select("request_id"),
@@ -138,7 +142,7 @@ def admit_orders(t: Tables, kinds: tuple[str, ...]) -> Outcome:
                  "order_id", "invoice_id",
                  F.when(acc & (F.col("kind") == "checkout"), F.date_add(F.to_date("received_at"), 14))
                  .alias("due_date"), "received_at")
-    d = d.cache()
+    d = cut_lineage(d)
     new_orders = d.filter("accepted").select(
         "order_id", "customer_id", "user_id", "total_amount", F.lit("pending").alias("status"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
