@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from .plans import (access, accounts, analytics, audit, carts, catalog, commands, dashboard, integrity,
                     orders, sales, sessions, staff, stock)
+from .session import checkpoint_dir
 from .sources import requests
+from .streaming import streams
 from .sources.tables import Tables, load_tables
 
 
@@ -196,3 +198,21 @@ def basket_pairs(spark, location): return analytics.basket_pairs(_t(spark, locat
 def cohort_retention(spark, location): return analytics.cohort_retention(_t(spark, location))
 def late_payment_risk(spark, location): return analytics.late_payment_risk(_t(spark, location))
 def restock_demand_forecast(spark, location): return analytics.restock_demand_forecast(_t(spark, location))
+
+
+# ---- streams
+def _work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one stream run under the session's shared checkpoint folder."""
+    import uuid
+    root = checkpoint_dir(spark)
+    if root is None:
+        raise RuntimeError("streams need spark.checkpoint.dir (a folder on shared storage)")
+    return f"{root.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+
+
+def stream_activity_feed(spark, location): return streams.stream_activity_feed(spark, location, _work_dir(spark, "activity_feed"))
+def stream_sessions(spark, location): return streams.stream_sessions(spark, location, _work_dir(spark, "sessions"))
+def stream_order_status(spark, location): return streams.stream_order_status(spark, location, _work_dir(spark, "order_status"))
+def stream_carts(spark, location): return streams.stream_carts(spark, location, _work_dir(spark, "carts"))
+def stream_request_health(spark, location): return streams.stream_request_health(spark, location, _work_dir(spark, "request_health"))
+def stream_hourly_demand(spark, location): return streams.stream_hourly_demand(spark, location, _work_dir(spark, "hourly_demand"))

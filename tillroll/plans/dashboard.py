@@ -33,12 +33,14 @@ def _label(prefix: str, record_id: str, name: str):
 
 
 def feed_items(customers: DataFrame, orders: DataFrame, invoices: DataFrame,
-               order_customers: DataFrame, role: str) -> DataFrame:
+               order_customers: DataFrame, role: str, all_customers: DataFrame | None = None) -> DataFrame:
     """All feed items for ``role`` from the three sources (unordered, unlimited).
 
-    ``order_customers`` maps ``order_id`` to the customer's name for invoices.
+    ``order_customers`` maps ``order_id`` to the customer's name for invoices;
+    ``all_customers`` (default ``customers``) names the customers of orders.
     """
-    names = customers.select("customer_id", F.col("name").alias("cname"))
+    names = (customers if all_customers is None else all_customers) \
+        .select("customer_id", F.col("name").alias("cname"))
     parts = []
     types = feed_types(role)
     if "signup" in types:

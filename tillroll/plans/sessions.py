@@ -27,17 +27,21 @@ def _hours(realm) -> F.Column:
     return F.when(realm == "staff", F.lit(SESSION_HOURS["staff"])).otherwise(F.lit(SESSION_HOURS["customer"]))
 
 
-def login_attempts(t: Tables, at: str = "received_at") -> DataFrame:
-    """Classified login attempts: ``request_id, realm, name, account_id, outcome, token, client_ip, at``."""
-    r = with_body(distinct_requests(t, ("login",))).filter(F.col("obj").isNotNull())
+def classify_logins(accounts: DataFrame, requests: DataFrame, at: str = "received_at") -> DataFrame:
+    """Classify distinct login requests against accounts.
+
+    Returns ``request_id, realm, name, account_id, outcome, token, client_ip, at, received_at``
+    for requests whose body is a strict JSON object.
+    """
+    r = with_body(requests).filter(F.col("obj").isNotNull())
     name = F.when(F.col("realm") == "customer", J.json_string(F.col("obj"), "email")) \
         .otherwise(J.json_string(F.col("obj"), "username"))
     a = r.select("request_id", "realm", name.alias("name"),
                  J.json_string(F.col("obj"), "password_hash").alias("hash"),
                  J.json_string(F.col("obj"), "token").alias("token"), "client_ip",
                  F.col(at).alias("at"), "received_at")
-    accts = t.accounts.select(F.col("realm").alias("a_realm"), F.col("login_name"), F.col("password_hash"),
-                              "account_id", "is_active")
+    accts = accounts.select(F.col("realm").alias("a_realm"), F.col("login_name"), F.col("password_hash"),
+                            "account_id", "is_active")
     cond = ((a.realm == accts.a_realm) & (a.name == accts.login_name) & (a.hash == accts.password_hash))
     m = a.join(accts, cond, "left")
     outcome = (F.when(F.col("account_id").isNull(), F.lit("invalid_credentials"))
@@ -46,6 +50,11 @@ def login_attempts(t: Tables, at: str = "received_at") -> DataFrame:
                     "client_ip", "at", "received_at")
 
 
+def login_attempts(t: Tables, at: str = "received_at") -> DataFrame:
+    """Classified login attempts of the whole log."""
+    return classify_logins(t.accounts, distinct_requests(t, ("login",)), at)
+
+
 def process_logins(t: Tables) -> Outcome:
     """Classify attempts, open sessions, supersede earlier ones, stamp last login, audit staff."""
     a = login_attempts(t).cache()
