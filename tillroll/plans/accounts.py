@@ -106,3 +106,43 @@ def staff_activity(t: Tables) -> DataFrame:
                     F.coalesce("orders_processed", F.lit(0)).cast("bigint").alias("orders_processed"),
                     "total_value_handled", "last_order_at")
             .orderBy(F.desc("orders_processed"), "user_id"))
+
+
+# DuckDB statements of what the reports above return (tables as views by name).
+USER_LISTING_SQL = """
+SELECT a.account_id AS user_id, a.login_name AS username, r.role_name, a.is_active, a.created_at, a.last_login
+FROM accounts a JOIN staff_roles r USING (role_id) WHERE a.realm = 'staff' ORDER BY user_id
+"""
+
+ACTIVE_USERS_SQL = """
+SELECT a.account_id AS user_id, a.login_name AS username, r.role_name, a.last_login
+FROM accounts a JOIN staff_roles r USING (role_id) WHERE a.realm = 'staff' AND a.is_active
+ORDER BY r.role_id, username, user_id
+"""
+
+USERS_PER_ROLE_SQL = """
+SELECT r.role_name, COUNT(a.account_id) AS total_users, COUNT(a.account_id) FILTER (WHERE a.is_active) AS active_users
+FROM staff_roles r LEFT JOIN accounts a ON a.role_id = r.role_id AND a.realm = 'staff'
+GROUP BY r.role_id, r.role_name ORDER BY r.role_id
+"""
+
+ROLE_PERMISSIONS_SQL = """
+SELECT role_id, role_name, can_admin AS admin_module, can_sales AS sales_module, can_stock AS stock_module,
+       can_view AS view_module
+FROM staff_roles ORDER BY role_id
+"""
+
+LOGIN_ACTIVITY_SQL = """
+WITH l AS (SELECT DISTINCT log_id, user_id, "timestamp" FROM audit_logs WHERE action = 'LOGIN' AND user_id IS NOT NULL)
+SELECT a.login_name AS username, r.role_name, COUNT(*) AS total_logins, MAX(l."timestamp") AS last_login_recorded
+FROM l JOIN accounts a ON a.account_id = l.user_id AND a.realm = 'staff' JOIN staff_roles r USING (role_id)
+GROUP BY a.login_name, r.role_name ORDER BY total_logins DESC, username
+"""
+
+STAFF_ACTIVITY_SQL = """
+SELECT a.account_id AS user_id, a.login_name AS username, r.role_name, COUNT(o.order_id) AS orders_processed,
+       CAST(SUM(o.total_amount) AS DECIMAL(22, 2)) AS total_value_handled, MAX(o.created_at) AS last_order_at
+FROM accounts a JOIN staff_roles r USING (role_id) LEFT JOIN shop_orders o ON o.user_id = a.account_id
+WHERE a.realm = 'staff'
+GROUP BY a.account_id, a.login_name, r.role_name ORDER BY orders_processed DESC, user_id
+"""

@@ -189,3 +189,30 @@ def restock_demand_forecast(t: Tables, as_of: dt.datetime = AS_OF, horizon: int
                     F.greatest(F.ceil(F.col("forecast_units") - F.col("stock_qty")), F.lit(0)).cast("bigint")
                     .alias("shortfall"))
             .orderBy("product_id"))
+
+
+# DuckDB statements of what the exact reports above return (tables as views by name).
+COHORT_RETENTION_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS m
+           FROM shop_orders WHERE customer_id IS NOT NULL),
+c AS (SELECT customer_id, MIN(m) AS cohort_month FROM o GROUP BY 1),
+z AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, o.m) AS INTEGER) AS months_since,
+       COUNT(*) AS customers, z.cohort_size
+FROM o JOIN c USING (customer_id) JOIN z USING (cohort_month)
+GROUP BY 1, 2, 4 ORDER BY 1, 2
+"""
+
+BASKET_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT i.order_id, i.product_id FROM order_items i JOIN shop_orders o USING (order_id)
+           WHERE o.status <> 'cancelled'),
+s AS (SELECT product_id, COUNT(*) AS support FROM b GROUP BY 1),
+t AS (SELECT COUNT(DISTINCT order_id) AS total_orders FROM b),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2
+      HAVING COUNT(*) >= 20)
+SELECT p.product_a, p.product_b, p.orders_together, sa.support AS support_a, sb.support AS support_b,
+       CAST(p.orders_together * t.total_orders AS DOUBLE) / (sa.support * sb.support) AS lift
+FROM p JOIN s sa ON sa.product_id = p.product_a JOIN s sb ON sb.product_id = p.product_b, t
+ORDER BY orders_together DESC, product_a, product_b
+"""

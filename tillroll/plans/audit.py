@@ -109,3 +109,55 @@ def system_summary(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
             rows = r if rows is None else rows.unionByName(r)
             order += 1
     return rows.orderBy("pos").drop("pos")
+
+
+# DuckDB statements of what the reports above return (tables as views by name).
+DAILY_REVENUE_SQL = """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS sale_date, COUNT(*) AS orders_placed,
+       CAST(SUM(total_amount) AS DECIMAL(22, 2)) AS gross_revenue,
+       CAST(COALESCE(SUM(total_amount) FILTER (WHERE status = 'completed'), 0) AS DECIMAL(22, 2)) AS confirmed_revenue
+FROM shop_orders GROUP BY 1 ORDER BY 1 DESC
+"""
+
+AUDIT_LOG_SQL = """
+WITH l AS (SELECT DISTINCT * FROM audit_logs)
+SELECT l.log_id, COALESCE(a.login_name, '(deleted)') AS actor, l.action, l.table_affected, l.record_id,
+       l.ip_address, l."timestamp"
+FROM l LEFT JOIN accounts a ON a.account_id = l.user_id
+ORDER BY l."timestamp" DESC, l.log_id DESC LIMIT 200
+"""
+
+AUDIT_BY_ACTION_SQL = """
+WITH l AS (SELECT DISTINCT * FROM audit_logs WHERE action = 'LOGIN')
+SELECT l.log_id, COALESCE(a.login_name, '(deleted)') AS actor, l.action, l.table_affected, l.record_id,
+       l.ip_address, l."timestamp"
+FROM l LEFT JOIN accounts a ON a.account_id = l.user_id
+ORDER BY l."timestamp" DESC, l.log_id DESC LIMIT 200
+"""
+
+AUDIT_BY_RANGE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM audit_logs
+           WHERE "timestamp" >= TIMESTAMPTZ '2026-12-01 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2027-01-01 00:00:00+00')
+SELECT l.log_id, COALESCE(a.login_name, '(deleted)') AS actor, l.action, l.table_affected, l."timestamp"
+FROM l LEFT JOIN accounts a ON a.account_id = l.user_id
+ORDER BY l."timestamp" DESC, l.log_id DESC
+"""
+
+ACTIVITY_BY_TABLE_SQL = """
+SELECT table_affected, action, COUNT(DISTINCT log_id) AS event_count
+FROM audit_logs WHERE table_affected IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+SYSTEM_SUMMARY_SQL = """
+SELECT 'Total Users' AS metric, CAST(COUNT(*) AS VARCHAR) AS value FROM accounts WHERE realm = 'staff'
+UNION ALL SELECT 'Active Users', CAST(COUNT(*) AS VARCHAR) FROM accounts WHERE realm = 'staff' AND is_active
+UNION ALL SELECT 'Total Products', CAST(COUNT(*) AS VARCHAR) FROM products
+UNION ALL SELECT 'Active Products', CAST(COUNT(*) AS VARCHAR) FROM products WHERE is_active
+UNION ALL SELECT 'Total Customers', CAST(COUNT(*) AS VARCHAR) FROM shop_customers
+UNION ALL SELECT 'Total Orders', CAST(COUNT(*) AS VARCHAR) FROM shop_orders
+UNION ALL SELECT 'Completed Orders', CAST(COUNT(*) AS VARCHAR) FROM shop_orders WHERE status = 'completed'
+UNION ALL SELECT 'Unpaid Invoices', CAST(COUNT(*) AS VARCHAR) FROM invoices WHERE status = 'unpaid'
+UNION ALL SELECT 'Active Sessions', CAST(COUNT(*) AS VARCHAR) FROM login_sessions
+  WHERE realm = 'staff' AND is_active AND expires_at > TIMESTAMPTZ '2027-01-01 00:00:00+00'
+UNION ALL SELECT 'Audit Log Entries', CAST(COUNT(DISTINCT log_id) AS VARCHAR) FROM audit_logs
+"""

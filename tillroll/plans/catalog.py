@@ -265,3 +265,11 @@ def stock_movement_ledger(t: Tables) -> DataFrame:
                     F.coalesce("cancelled_units", F.lit(0)).cast("bigint").alias("units_cancelled"),
                     F.coalesce("restocked", F.lit(0)).cast("bigint").alias("units_restocked"))
             .orderBy("product_id"))
+
+
+# DuckDB statement of what the image register returns (tables as views by name).
+REGISTER_IMAGES_SQL = """
+WITH a AS (SELECT product_id, name, trim(image_url, ' ' || chr(9) || chr(10) || chr(13)) AS image_url FROM products)
+SELECT image_url, arg_min(name, product_id) AS label, COUNT(*) AS products
+FROM a WHERE image_url IS NOT NULL AND image_url <> '' GROUP BY 1 ORDER BY 1
+"""

@@ -156,3 +156,54 @@ def conform_tables(t: Tables, out_dir: str | None = None) -> DataFrame:
         part = part.select(F.lit(name).alias("table_name"), "rows", "blanks_nulled")
         rows = part if rows is None else rows.unionByName(part)
     return rows.orderBy("table_name")
+
+
+# DuckDB statements of what the checks above return (tables as views by name).
+CHECK_ROW_RULES_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'products' AS table_name, product_id AS row_key, 'price_negative' AS rule FROM products WHERE price < 0
+  UNION ALL SELECT 'products', product_id, 'stock_negative' FROM products WHERE stock_qty < 0
+  UNION ALL SELECT 'products', product_id, 'name_too_long' FROM products WHERE length(name) > 150
+  UNION ALL SELECT 'products', product_id, 'image_url_too_long' FROM products WHERE length(image_url) > 500
+  UNION ALL SELECT 'order_items', item_id, 'quantity_not_positive' FROM order_items WHERE quantity <= 0
+  UNION ALL SELECT 'order_items', item_id, 'unit_price_negative' FROM order_items WHERE unit_price < 0
+  UNION ALL SELECT 'shop_orders', order_id, 'total_negative' FROM shop_orders WHERE total_amount < 0
+  UNION ALL SELECT 'shop_orders', order_id, 'status_invalid' FROM shop_orders
+    WHERE status NOT IN ('pending', 'confirmed', 'shipped', 'completed', 'cancelled')
+  UNION ALL SELECT 'invoices', invoice_id, 'status_invalid' FROM invoices
+    WHERE status NOT IN ('unpaid', 'paid', 'overdue', 'cancelled')
+  UNION ALL SELECT 'login_sessions', session_id, 'expiry_not_after_creation' FROM login_sessions
+    WHERE expires_at <= created_at
+  UNION ALL SELECT 'shop_customers', customer_id, 'name_too_long' FROM shop_customers WHERE length(name) > 150
+  UNION ALL SELECT 'shop_customers', customer_id, 'email_too_long' FROM shop_customers WHERE length(email) > 150
+  UNION ALL SELECT 'accounts', account_id, 'login_name_too_long' FROM accounts
+    WHERE length(login_name) > CASE WHEN realm = 'staff' THEN 100 ELSE 255 END)
+ORDER BY 1, 2, 3
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'accounts' AS child_table, 'role_id' AS child_column, account_id AS child_key, role_id AS missing_value
+    FROM accounts WHERE role_id IS NOT NULL AND role_id NOT IN (SELECT role_id FROM staff_roles)
+  UNION ALL SELECT 'products', 'category_id', product_id, category_id FROM products
+    WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM categories)
+  UNION ALL SELECT 'products', 'supplier_id', product_id, supplier_id FROM products
+    WHERE supplier_id IS NOT NULL AND supplier_id NOT IN (SELECT supplier_id FROM shop_suppliers)
+  UNION ALL SELECT 'accounts', 'customer_id', account_id, customer_id FROM accounts
+    WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shop_customers)
+  UNION ALL SELECT 'shop_orders', 'customer_id', order_id, customer_id FROM shop_orders
+    WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shop_customers)
+  UNION ALL SELECT 'shop_orders', 'user_id', order_id, user_id FROM shop_orders
+    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT account_id FROM accounts)
+  UNION ALL SELECT 'audit_logs', 'user_id', log_id, user_id FROM audit_logs
+    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT account_id FROM accounts)
+  UNION ALL SELECT 'login_sessions', 'account_id', session_id, account_id FROM login_sessions
+    WHERE account_id NOT IN (SELECT account_id FROM accounts)
+  UNION ALL SELECT 'order_items', 'order_id', item_id, order_id FROM order_items
+    WHERE order_id NOT IN (SELECT order_id FROM shop_orders)
+  UNION ALL SELECT 'invoices', 'order_id', invoice_id, order_id FROM invoices
+    WHERE order_id NOT IN (SELECT order_id FROM shop_orders)
+  UNION ALL SELECT 'order_items', 'product_id', item_id, product_id FROM order_items
+    WHERE product_id NOT IN (SELECT product_id FROM products))
+ORDER BY 1, 2, 3
+"""

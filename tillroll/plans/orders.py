@@ -375,3 +375,12 @@ def settle_customer_payments(t: Tables) -> Outcome:
     invoices, _ = _pay(t, None, pays)
     orders_out = _confirm(t, acc.select(F.col("target_id").alias("order_id")))
     return Outcome(result, {"invoices": invoices, "shop_orders": orders_out})
+
+
+# DuckDB statement of what the totals check returns (tables as views by name).
+RECOMPUTE_ORDER_TOTALS_SQL = """
+WITH l AS (SELECT order_id, SUM(CAST(quantity * unit_price AS DECIMAL(12, 2))) AS s FROM order_items GROUP BY 1)
+SELECT o.order_id, o.total_amount AS stored_total, CAST(COALESCE(l.s, 0) AS DECIMAL(12, 2)) AS line_total,
+       o.total_amount = CAST(COALESCE(l.s, 0) AS DECIMAL(12, 2)) AS matches
+FROM shop_orders o LEFT JOIN l USING (order_id) ORDER BY o.order_id
+"""

@@ -222,3 +222,87 @@ def payment_delay_stats(t: Tables) -> DataFrame:
                  F.avg(days).alias("mean_days_to_pay"),
                  F.avg(late).alias("late_share"))
             .orderBy("month"))
+
+
+# DuckDB statements of what the reports above return (tables as views by name).
+ORDER_LISTING_SQL = """
+SELECT o.order_id, c.name AS customer, a.login_name AS processed_by, o.total_amount, o.status, o.created_at
+FROM shop_orders o JOIN accounts a ON a.account_id = o.user_id
+LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
+ORDER BY o.created_at DESC, o.order_id DESC
+"""
+
+ORDER_LINES_SQL = """
+SELECT i.item_id, i.order_id, c.name AS customer, p.name AS product, i.quantity, i.unit_price,
+       CAST(i.quantity * i.unit_price AS DECIMAL(12, 2)) AS subtotal, o.total_amount, o.status
+FROM order_items i JOIN shop_orders o USING (order_id) JOIN products p USING (product_id)
+LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
+ORDER BY i.item_id
+"""
+
+INVOICE_LISTING_SQL = """
+SELECT v.invoice_id, v.order_id, c.name AS customer, o.total_amount, v.status AS invoice_status, v.issued_at,
+       v.due_date, v.paid_at
+FROM invoices v JOIN shop_orders o USING (order_id) LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
+ORDER BY v.issued_at DESC, v.invoice_id DESC
+"""
+
+REVENUE_BY_STATUS_SQL = """
+SELECT status, COUNT(*) AS order_count, CAST(SUM(total_amount) AS DECIMAL(22, 2)) AS total_revenue
+FROM shop_orders GROUP BY status ORDER BY total_revenue DESC, status
+"""
+
+TOP_PRODUCTS_SQL = """
+SELECT p.product_id, p.name AS product_name, c.name AS category, SUM(i.quantity)::BIGINT AS total_sold,
+       CAST(SUM(i.quantity * i.unit_price) AS DECIMAL(22, 2)) AS total_revenue
+FROM order_items i JOIN products p USING (product_id) LEFT JOIN categories c ON c.category_id = p.category_id
+GROUP BY p.product_id, p.name, c.name
+ORDER BY total_sold DESC, p.product_id
+"""
+
+OVERDUE_INVOICES_SQL = """
+SELECT v.invoice_id, v.order_id, c.name AS customer, o.total_amount, v.due_date,
+       (epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(CAST(v.due_date AS TIMESTAMP) AT TIME ZONE 'UTC'))
+         / 1e6 / 86400.0 AS days_overdue
+FROM invoices v JOIN shop_orders o USING (order_id) LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
+WHERE v.status = 'unpaid' AND v.due_date IS NOT NULL AND v.due_date < DATE '2027-01-01'
+ORDER BY days_overdue DESC, v.invoice_id
+"""
+
+CUSTOMER_DIRECTORY_SQL = """
+SELECT customer_id, name, phone, email, address FROM shop_customers ORDER BY name, customer_id
+"""
+
+CUSTOMER_VALUE_SUMMARY_SQL = """
+WITH o AS (
+  SELECT o.customer_id, COUNT(*) AS orders,
+         SUM(o.total_amount) FILTER (WHERE o.status <> 'cancelled') AS spend,
+         MIN(o.created_at) AS first_order_at, MAX(o.created_at) AS last_order_at,
+         SUM(o.total_amount) FILTER (WHERE v.status IN ('unpaid', 'overdue')) AS open_balance
+  FROM shop_orders o LEFT JOIN invoices v USING (order_id)
+  WHERE o.customer_id IS NOT NULL GROUP BY o.customer_id)
+SELECT c.customer_id, COALESCE(o.orders, 0)::BIGINT AS orders,
+       CAST(COALESCE(o.spend, 0) AS DECIMAL(22, 2)) AS spend, o.first_order_at, o.last_order_at,
+       CAST(COALESCE(o.open_balance, 0) AS DECIMAL(22, 2)) AS open_balance
+FROM shop_customers c LEFT JOIN o USING (customer_id)
+"""
+
+RECEIVABLES_AGING_SQL = """
+WITH v AS (
+  SELECT o.total_amount, DATE '2027-01-01' - v.due_date AS d, v.due_date
+  FROM invoices v JOIN shop_orders o USING (order_id) WHERE v.status IN ('unpaid', 'overdue'))
+SELECT CASE WHEN due_date IS NULL OR d <= 0 THEN 'not_due' WHEN d <= 30 THEN '1_30' WHEN d <= 60 THEN '31_60'
+            WHEN d <= 90 THEN '61_90' ELSE 'over_90' END AS bucket,
+       COUNT(*) AS invoices, CAST(SUM(total_amount) AS DECIMAL(22, 2)) AS amount
+FROM v GROUP BY 1 ORDER BY 1
+"""
+
+PAYMENT_DELAY_STATS_SQL = """
+SELECT CAST(date_trunc('month', issued_at AT TIME ZONE 'UTC') AS DATE) AS month, COUNT(*) AS paid_invoices,
+       AVG((epoch_us(paid_at) - epoch_us(issued_at)) / 1e6 / 86400.0) AS mean_days_to_pay,
+       AVG(CASE WHEN due_date IS NOT NULL THEN
+             CASE WHEN paid_at >= (CAST(due_date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC') THEN 1.0 ELSE 0.0 END END)
+         AS late_share
+FROM invoices WHERE status = 'paid' AND paid_at IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""

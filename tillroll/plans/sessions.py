@@ -214,3 +214,48 @@ def account_ip_spread(t: Tables, min_addresses: int = 4) -> DataFrame:
             .agg(F.count_distinct("ip_address").alias("addresses"), F.count("*").alias("sessions"))
             .filter(F.col("addresses") >= min_addresses)
             .orderBy("realm", "account_id", "day"))
+
+
+# DuckDB statements of what the reports above return (tables as views by name).
+REVOKE_SESSIONS_SQL = """
+SELECT s.session_id, s.account_id FROM login_sessions s
+WHERE s.realm = 'staff' AND s.is_active
+  AND s.account_id IN (SELECT account_id FROM accounts WHERE realm = 'staff' AND NOT is_active)
+ORDER BY s.session_id
+"""
+
+ACTIVE_SESSIONS_SQL = """
+SELECT s.session_id, a.login_name AS username, r.role_name, s.ip_address, s.created_at AS login_time, s.expires_at,
+       ROUND(CAST(floor((epoch_us(s.expires_at) - epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00')) / 1000000)
+                  AS DECIMAL(20, 0)) / 60, 2)::DECIMAL(10, 2) AS minutes_left
+FROM login_sessions s JOIN accounts a ON a.account_id = s.account_id AND a.realm = 'staff'
+JOIN staff_roles r ON r.role_id = a.role_id
+WHERE s.realm = 'staff' AND s.is_active AND s.created_at <= TIMESTAMPTZ '2027-01-01 00:00:00+00'
+  AND s.expires_at > TIMESTAMPTZ '2027-01-01 00:00:00+00'
+ORDER BY login_time DESC, s.session_id DESC
+"""
+
+SWEEP_EXPIRED_SESSIONS_SQL = """
+SELECT TIMESTAMPTZ '2027-01-01 00:00:00+00' AS as_of,
+       COUNT(*) FILTER (WHERE realm = 'staff' AND is_active AND expires_at <= TIMESTAMPTZ '2027-01-01 00:00:00+00') AS swept,
+       COUNT(*) FILTER (WHERE realm = 'staff' AND is_active AND expires_at > TIMESTAMPTZ '2027-01-01 00:00:00+00') AS still_active
+FROM login_sessions
+"""
+
+ACCOUNT_IP_SPREAD_SQL = """
+SELECT realm, account_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(DISTINCT ip_address) AS addresses,
+       COUNT(*) AS sessions
+FROM login_sessions GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT ip_address) >= 4 ORDER BY 1, 2, 3
+"""
+
+SESSION_CONCURRENCY_PEAKS_SQL = """
+WITH s AS (SELECT * FROM login_sessions WHERE expires_at > created_at),
+e AS (SELECT realm, account_id, created_at AS moment, 1 AS d FROM s
+      UNION ALL SELECT realm, account_id, expires_at, -1 FROM s),
+n AS (SELECT realm, account_id, moment, SUM(d) AS d FROM e GROUP BY 1, 2, 3),
+r AS (SELECT *, SUM(d) OVER (PARTITION BY realm, account_id ORDER BY moment) AS cover FROM n),
+m AS (SELECT realm, account_id, MAX(cover) AS peak FROM r GROUP BY 1, 2)
+SELECT r.realm, r.account_id, m.peak::BIGINT AS peak, MIN(r.moment) AS peak_at
+FROM r JOIN m ON r.realm = m.realm AND r.account_id = m.account_id AND r.cover = m.peak
+GROUP BY 1, 2, 3 ORDER BY 1, 2
+"""

@@ -168,3 +168,85 @@ def catalog_categories(t: Tables) -> DataFrame:
     ids = on_sale.select("category_id").distinct()
     return (_category_names(t).join(ids, "category_id", "left_semi")
             .select("category").distinct().orderBy("category"))
+
+
+# DuckDB statements of what the reports above return (tables as views by name).
+PRODUCT_LISTING_SQL = """
+SELECT p.product_id, p.name, c.name AS category, p.price, p.stock_qty, s.name AS supplier, p.image_url, p.is_active
+FROM products p LEFT JOIN categories c USING (category_id) LEFT JOIN shop_suppliers s USING (supplier_id)
+WHERE p.is_active
+ORDER BY category ASC NULLS LAST, p.name, p.product_id
+"""
+
+LOW_STOCK_SQL = """
+SELECT p.product_id, p.name, c.name AS category, p.price, p.stock_qty, s.name AS supplier, s.phone AS supplier_phone,
+       p.image_url, p.is_active
+FROM products p LEFT JOIN categories c USING (category_id) LEFT JOIN shop_suppliers s USING (supplier_id)
+WHERE p.is_active AND p.stock_qty < 100
+ORDER BY p.stock_qty, p.product_id
+"""
+
+CATEGORY_SUMMARY_SQL = """
+WITH a AS (
+  SELECT category_id, COUNT(*) AS total_products, COUNT(*) FILTER (WHERE is_active) AS active_products,
+         SUM(stock_qty) FILTER (WHERE is_active) AS units,
+         CAST(SUM(price) FILTER (WHERE is_active) * 100 AS HUGEINT) AS cents
+  FROM products WHERE category_id IS NOT NULL GROUP BY category_id)
+SELECT c.category_id, c.name AS category, COALESCE(a.total_products, 0)::BIGINT AS total_products,
+       COALESCE(a.active_products, 0)::BIGINT AS active_products, COALESCE(a.units, 0)::BIGINT AS total_stock_units,
+       CASE WHEN COALESCE(a.active_products, 0) > 0 THEN
+         CAST(SIGN(a.cents) * ((2 * ABS(a.cents) + a.active_products) // (2 * a.active_products)) AS DECIMAL(20, 0))
+         / 100 END::DECIMAL(10, 2) AS avg_price
+FROM categories c LEFT JOIN a USING (category_id)
+ORDER BY category, c.category_id
+"""
+
+PRODUCT_SEARCH_SQL = """
+SELECT p.product_id, p.name AS product_name, c.name AS category, p.price, p.stock_qty, p.is_active
+FROM products p LEFT JOIN categories c USING (category_id)
+WHERE lower(p.name) LIKE '%tea%'
+ORDER BY product_name, p.product_id
+"""
+
+STOCK_VALUE_SQL = """
+SELECT c.name AS category, CAST(SUM(p.price * p.stock_qty) AS DECIMAL(22, 2)) AS stock_value,
+       SUM(p.stock_qty)::BIGINT AS total_units
+FROM products p JOIN categories c USING (category_id)
+WHERE p.is_active
+GROUP BY c.category_id, c.name
+ORDER BY stock_value DESC, category
+"""
+
+SUPPLIER_DIRECTORY_SQL = """
+SELECT supplier_id, name, contact_name, phone, email, address FROM shop_suppliers ORDER BY name, supplier_id
+"""
+
+CATEGORY_DIRECTORY_SQL = """
+SELECT category_id, name, description FROM categories ORDER BY name, category_id
+"""
+
+DISCONTINUED_PRODUCTS_SQL = """
+SELECT product_id, name, is_active FROM products WHERE NOT is_active ORDER BY product_id
+"""
+
+SHOP_CATALOG_SQL = """
+SELECT p.product_id, p.name, c.name AS category, p.price, p.stock_qty, p.image_url
+FROM products p LEFT JOIN categories c USING (category_id)
+WHERE p.is_active AND p.stock_qty > 0
+ORDER BY category ASC NULLS LAST, p.name, p.product_id
+"""
+
+CATALOG_CATEGORIES_SQL = """
+SELECT DISTINCT c.name AS category
+FROM products p JOIN categories c USING (category_id)
+WHERE p.is_active AND p.stock_qty > 0
+ORDER BY category
+"""
+
+PRODUCT_LOOKUP_SQL = """
+SELECT p.product_id, p.name, c.name AS category, p.price, p.stock_qty, s.name AS supplier, p.image_url, p.is_active
+FROM products p LEFT JOIN categories c USING (category_id) LEFT JOIN shop_suppliers s USING (supplier_id)
+WHERE p.product_id IN (SELECT target_id FROM request_log
+                       WHERE kind IN ('restock', 'set_product_active', 'set_product_image'))
+ORDER BY p.product_id
+"""
