@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` of a log whose repeated keys repeat the whole row.
 
-    ``dropDuplicates`` is planned as a hash aggregate with a map-side partial
-    step, so copies inside one input split are removed before the shuffle.
+    Because copies are identical, ``distinct`` over the (already projected)
+    columns is exact; it plans as a hash aggregate on the row with a map-side
+    partial step, so copies inside one input split vanish before the shuffle.
+    Project to the needed columns first: the shuffle then carries only those.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def top_distinct(df: DataFrame, key: str, order: list, k: int | None) -> DataFrame:

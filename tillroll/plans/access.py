@@ -82,7 +82,7 @@ def authorize(t: Tables, requests: DataFrame) -> DataFrame:
 
 def authorize_requests(t: Tables) -> DataFrame:
     """Verdict for every distinct request in the log."""
-    r = distinct_requests(t).select("request_id", "realm", "token", "kind", "module", "received_at")
+    r = distinct_requests(t, cols=["request_id", "realm", "token", "kind", "module", "received_at"])
     return (authorize(t, r).select("request_id", "realm", "account_id", "role_name", "verdict")
             .orderBy("request_id"))
 
@@ -91,7 +91,7 @@ def authorized_kind(t: Tables, kinds: tuple[str, ...], extra: tuple[str, ...] =
     """Distinct requests of ``kinds`` with their verdict, account and body columns."""
     cols = ["request_id", "realm", "token", "kind", "module", "received_at", "ts", "target_id",
             "client_ip", "cart_id", "body", *extra]
-    r = distinct_requests(t, kinds).select(*cols)
+    r = distinct_requests(t, kinds, cols)
     return authorize(t, r)
 
 

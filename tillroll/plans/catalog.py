@@ -36,14 +36,15 @@ class Outcome:
             df.write.mode(mode).parquet(f"{out_dir}/{name}")
 
 
-def requests_of(t: Tables, kind: str) -> DataFrame:
-    """Distinct requests of one kind with verdict, parsed body and field rule."""
+def requests_of(t: Tables, kind: str | tuple[str, ...]) -> DataFrame:
+    """Distinct requests of some kinds with verdict, parsed body and field rule."""
+    kinds = (kind,) if isinstance(kind, str) else tuple(kind)
     cols = ["request_id", "realm", "token", "kind", "module", "received_at", "ts", "target_id",
             "client_ip", "cart_id", "body"]
-    r = distinct_requests(t, (kind,)).select(*cols)
+    r = distinct_requests(t, kinds, cols)
     a = authorize(t, r)
     a = with_body(a)
-    return a.withColumn("rule", command_rule(F.col("kind"), F.col("realm"), F.col("obj"), (kind,)))
+    return a.withColumn("rule", command_rule(F.col("kind"), F.col("realm"), F.col("obj"), kinds))
 
 
 def _product_ids(t: Tables) -> DataFrame:
@@ -193,7 +194,7 @@ def image_library(t: Tables) -> DataFrame:
 
 def assign_identities(t: Tables) -> DataFrame:
     """new_id = max(product_id) + rank of the request id among add_product requests."""
-    ids = distinct_requests(t, ("add_product",)).select("request_id")
+    ids = distinct_requests(t, ("add_product",), ["request_id"])
     start = next_id(t.products, "product_id")
     return number_rows(ids, "request_id", "new_id", start).select("request_id", "new_id").orderBy("request_id")
 

@@ -85,25 +85,26 @@ def check_order_stock(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- admission
 
-def _order_requests(t: Tables, kinds: tuple[str, ...]) -> DataFrame:
-    """Order requests with verdict, actor, body customer and pre-admission reject reason."""
-    frames = [requests_of(t, k) for k in kinds]
-    r = frames[0]
-    for f in frames[1:]:
-        r = r.unionByName(f)
+def _order_requests(t: Tables, kinds: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Order requests with actor, customer and pre-admission reject reason, and their priced lines.
+
+    The parsed requests are materialised once; lines and per-request checks
+    are derived from that copy, so the request log is parsed a single time.
+    """
+    r = requests_of(t, kinds)
     body_cust = J.json_int(F.col("obj"), "customer_id")
     r = r.withColumn("customer_id", F.when(F.col("kind") == "checkout", F.col("customer_id"))
                      .otherwise(body_cust))
     r = r.withColumn("user_id", F.when(F.col("kind") == "place_order", F.col("account_id")))
     known = t.shop_customers.select("customer_id", F.lit(True).alias("_cust_ok"))
-    r = r.join(known, "customer_id", "left")
+    r = cut_lineage(r.join(known, "customer_id", "left"))
     lines = request_lines(r.filter(F.col("rule").isNull()).select("request_id", "obj"))
     prod = t.products.select("product_id", "is_active", "price")
-    priced = lines.join(prod, "product_id", "left")
+    priced = cut_lineage(lines.join(prod, "product_id", "left"))
     per_req = (priced.groupBy("request_id")
                .agg(F.bool_or(F.col("is_active").isNull() | ~F.col("is_active")).alias("_unavail"),
                     F.sum(line_subtotal(F.col("quantity"), F.col("price"))).alias("_total")))
-    r = r.join(per_req, "request_id", "left")
+    r = r.drop("obj", "body").join(per_req, "request_id", "left")
     unknown_customer = F.when(F.col("kind") == "checkout",
                               F.col("customer_id").isNull() | F.col("_cust_ok").isNull()) \
         .otherwise(F.col("customer_id").isNotNull() & F.col("_cust_ok").isNull())
@@ -118,9 +119,7 @@ def _order_requests(t: Tables, kinds: tuple[str, ...]) -> DataFrame:
 def admit_orders(t: Tables, kinds: tuple[str, ...]) -> Outcome:
     """Admit requests of ``kinds`` in request-id order against current stock, all or nothing."""
     r, priced = _order_requests(t, kinds)
-    # Both feed several later steps; materialise them once.
     r = cut_lineage(r)
-    priced = cut_lineage(priced)
     candidates = r.filter(F.col("pre_reason").isNull()).select("request_id")
     demand = (priced.join(candidates, "request_id", "left_semi")
               .groupBy(F.col("request_id").alias("seq"), "product_id")

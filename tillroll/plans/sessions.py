@@ -83,7 +83,7 @@ def process_logins(t: Tables) -> Outcome:
 
 
 def logout_decisions(t: Tables) -> DataFrame:
-    r = distinct_requests(t, ("logout",)).select("request_id", "realm", "token", "received_at", "client_ip")
+    r = distinct_requests(t, ("logout",), ["request_id", "realm", "token", "received_at", "client_ip"])
     s = t.login_sessions.select(F.col("realm").alias("s_realm"), "token_hash", "session_id", "account_id",
                                 "created_at", "expires_at", "is_active")
     m = (r.filter(F.col("token").isNotNull())

@@ -20,11 +20,18 @@ CART_KINDS = ("cart_add", "cart_change", "cart_remove", "cart_buy_now", "cart_ch
 ORDER_KINDS = ("place_order", "checkout")
 
 
-def distinct_requests(t: Tables, kinds: tuple[str, ...] | None = None) -> DataFrame:
-    """One row per request_id, optionally of some kinds only (filtered before the shuffle)."""
+def distinct_requests(t: Tables, kinds: tuple[str, ...] | None = None,
+                      cols: list[str] | None = None) -> DataFrame:
+    """One row per request_id, optionally of some kinds and columns only.
+
+    The kind filter and the projection are applied before the de-duplication
+    shuffle, so it moves only the needed rows and columns.
+    """
     rl = t.request_log
     if kinds is not None:
         rl = rl.filter(F.col("kind").isin(*kinds))
+    if cols is not None:
+        rl = rl.select(*cols)
     return distinct_by(rl, "request_id")
 
 
