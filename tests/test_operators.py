@@ -125,3 +125,17 @@ def test_top_distinct_skips_copies(spark):
     got = [r.log_id for r in top_distinct(df, "log_id", [F.desc("ts"), F.desc("log_id")], 5).collect()]
     assert got == [29, 28, 27, 26, 25]
     assert top_distinct(df, "log_id", [F.desc("ts")], None).count() == 29
+
+
+def test_next_values_match_loop(spark):
+    from tillroll.operators.prefix import next_values
+    rnd = random.Random(13)
+    rows = [(rnd.choice(["hot", "hot", "a"]), s, s * 10) for s in rnd.sample(range(3000), 200)]
+    df = spark.createDataFrame(rows, "k string, s bigint, v bigint")
+    got = {(r.k, r.s): r.next_v for r in next_values(df, "k", "s", ["v"], range_width=50).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        mine = sorted(r for r in rows if r[0] == k)
+        for i, (_, s, _) in enumerate(mine):
+            want[(k, s)] = mine[i + 1][2] if i + 1 < len(mine) else None
+    assert got == want

@@ -38,3 +38,26 @@ def running_sums(df: DataFrame, key: str, seq: str, values: dict[str, Column],
         out = out.withColumn(n, F.col(f"_o_{n}") + F.col(f"_l_{n}"))
     drop = ["_rng"] + [f"_{p}_{n}" for n in names for p in ("v", "l", "o")]
     return out.drop(*drop)
+
+
+def next_values(df: DataFrame, key: str, seq: str, cols: list[str], prefix: str = "next_",
+                range_width: int = SEQ_RANGE) -> DataFrame:
+    """Add ``next_<col>``: the values of the row with the next larger ``seq`` in the same key.
+
+    Same split as ``running_sums``: ``lead`` within each (key, range) of ``seq``,
+    and for the last row of a range the first row of the key's next non-empty
+    range, found from one summary row per (key, range).
+    """
+    base = df.withColumn("_rng", F.floor(F.col(seq) / F.lit(range_width)))
+    local = Window.partitionBy(key, "_rng").orderBy(seq)
+    for c in cols + [seq]:
+        base = base.withColumn(f"_n_{c}", F.lead(c).over(local))
+    firsts = (base.groupBy(key, "_rng")
+              .agg(F.min_by(F.struct(*[F.col(c).alias(c) for c in cols + [seq]]), F.col(seq)).alias("_f")))
+    following = Window.partitionBy(key).orderBy("_rng")
+    nxt = firsts.select(key, "_rng", F.lead("_f").over(following).alias("_g"))
+    out = base.join(nxt, [key, "_rng"], "left")
+    last_in_range = F.col(f"_n_{seq}").isNull()
+    for c in cols:
+        out = out.withColumn(f"{prefix}{c}", F.when(last_in_range, F.col(f"_g.{c}")).otherwise(F.col(f"_n_{c}")))
+    return out.drop("_rng", "_g", *[f"_n_{c}" for c in cols + [seq]])

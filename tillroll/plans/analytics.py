@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.prefix import running_sums
 from ..sources.tables import Tables
 
 AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -41,10 +42,9 @@ def product_heavy_hitters(t: Tables, min_share: float = 0.01) -> DataFrame:
     one row per product before the shuffle, so the counts here are exact.
     """
     per = t.order_items.groupBy("product_id").agg(F.count("*").alias("lines"))
-    total = t.order_items.agg(F.count("*").alias("n"))
-    return (per.crossJoin(F.broadcast(total))
-            .filter(F.col("lines") >= F.lit(min_share) * F.col("n"))
-            .select("product_id", "lines", (F.col("lines") / F.col("n")).alias("share"))
+    n = t.order_items.select(F.count("*")).scalar()
+    return (per.filter(F.col("lines") >= F.lit(min_share) * n)
+            .select("product_id", "lines", (F.col("lines") / n).alias("share"))
             .orderBy(F.desc("lines"), "product_id"))
 
 
@@ -52,12 +52,14 @@ def basket_pairs(t: Tables, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` non-cancelled orders, with lift.
 
     Apriori pruning: a pair can only reach ``min_orders`` if each product does,
-    so infrequent products are removed before orders are self-joined.
+    so infrequent products are removed before orders are self-joined.  One
+    order yields at most one row per pair of its distinct frequent products,
+    a number bounded by the catalogue, not by the size of the order table.
     """
     live = t.shop_orders.filter(F.col("status") != "cancelled").select("order_id")
     baskets = t.order_items.join(live, "order_id", "left_semi").select("order_id", "product_id").distinct()
     support = baskets.groupBy("product_id").agg(F.count("*").alias("support"))
-    total_orders = baskets.agg(F.count_distinct("order_id").alias("total_orders"))
+    total_orders = baskets.select(F.count_distinct("order_id")).scalar()
     frequent = support.filter(F.col("support") >= min_orders).select("product_id")
     fb = baskets.join(frequent, "product_id", "left_semi")
     a = fb.select("order_id", F.col("product_id").alias("product_a"))
@@ -67,9 +69,9 @@ def basket_pairs(t: Tables, min_orders: int = 20) -> DataFrame:
              .filter(F.col("orders_together") >= min_orders))
     sa = support.select(F.col("product_id").alias("product_a"), F.col("support").alias("support_a"))
     sb = support.select(F.col("product_id").alias("product_b"), F.col("support").alias("support_b"))
-    return (pairs.join(sa, "product_a").join(sb, "product_b").crossJoin(F.broadcast(total_orders))
+    return (pairs.join(sa, "product_a").join(sb, "product_b")
             .select("product_a", "product_b", "orders_together", "support_a", "support_b",
-                    (F.col("orders_together") * F.col("total_orders")
+                    (F.col("orders_together") * total_orders
                      / (F.col("support_a") * F.col("support_b"))).cast("double").alias("lift"))
             .orderBy(F.desc("orders_together"), "product_a", "product_b"))
 
@@ -99,11 +101,11 @@ def _invoice_features(t: Tables) -> DataFrame:
     paid = inv.filter((F.col("status") == "paid") & F.col("paid_at").isNotNull() & F.col("due_date").isNotNull())
     late = (F.col("paid_at") >= F.date_add("due_date", 1).cast("timestamp")).cast("double")
     labelled = paid.withColumn("late", late)
-    # Customer history as of each invoice: earlier paid invoices of the same customer (running sums).
-    w = (Window.partitionBy("customer_id").orderBy("issued_at", "invoice_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    hist = labelled.filter(F.col("customer_id").isNotNull()).select(
-        "invoice_id", F.count("*").over(w).alias("prior_paid"), F.sum("late").over(w).alias("prior_late"))
+    # Customer history as of each invoice: the customer's earlier (lower-numbered)
+    # paid invoices, as skew-safe running sums.
+    hist = running_sums(labelled.filter(F.col("customer_id").isNotNull()).select("customer_id", "invoice_id", "late"),
+                        "customer_id", "invoice_id", {"prior_paid": F.lit(1), "prior_late": F.col("late")}) \
+        .select("invoice_id", "prior_paid", "prior_late")
     cust_all = (labelled.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
                 .agg(F.count("*").alias("all_paid"), F.sum("late").alias("all_late")))
     term = F.datediff("due_date", F.to_date("issued_at")).cast("double")

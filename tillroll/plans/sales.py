@@ -96,6 +96,11 @@ def export_order_documents(t: Tables) -> DataFrame:
                                    "status", "created_at", "items")
 
 
+def write_order_documents(t: Tables, path: str) -> None:
+    """Write one JSON document per staff-processed order, items nested."""
+    export_order_documents(t).write.mode("overwrite").json(path)
+
+
 def invoice_listing(t: Tables) -> DataFrame:
     orders = attach_by_key(t.shop_orders.select("order_id", "customer_id", "total_amount"),
                            "customer_id", _customer_names(t))

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
-from ..operators.prefix import running_sums
+from ..operators.prefix import next_values, running_sums
 from ..sources.requests import distinct_requests, with_body
 from ..sources.tables import Tables
 from .catalog import Outcome
@@ -59,9 +59,9 @@ def process_logins(t: Tables) -> Outcome:
     """Classify attempts, open sessions, supersede earlier ones, stamp last login, audit staff."""
     a = login_attempts(t).cache()
     ok = a.filter(F.col("outcome") == "ok")
-    nxt = Window.partitionBy("account_id").orderBy("request_id")
-    ok = ok.withColumn("superseded_at", F.lead("at").over(nxt)) \
-           .withColumn("expires_at", F.col("at") + F.make_dt_interval(hours=_hours(F.col("realm"))))
+    # The account's next successful login supersedes the session (skew-safe "lead").
+    ok = next_values(ok, "account_id", "request_id", ["at"]).withColumnRenamed("next_at", "superseded_at") \
+        .withColumn("expires_at", F.col("at") + F.make_dt_interval(hours=_hours(F.col("realm"))))
     result = (a.join(ok.select("request_id", "expires_at", "superseded_at"), "request_id", "left")
               .select("request_id", "realm",
                       F.when(F.col("outcome") != "invalid_credentials", F.col("account_id")).alias("account_id"),
