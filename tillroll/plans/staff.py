@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import json as J
 from ..operators.identity import next_id, number_rows
 from ..operators.latest import first_reason, last_per_key
+from ..session import cut_lineage
 from ..sources.tables import Tables
 from .catalog import Outcome, requests_of
 from .sessions import revoke_sessions
@@ -19,8 +20,7 @@ PURGE_CUTOFF = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
 
 def apply_account_commands(t: Tables) -> Outcome:
     """Add users, change roles and enable or disable users, in request order."""
-    r = (requests_of(t, "add_user").unionByName(requests_of(t, "set_role"))
-         .unionByName(requests_of(t, "set_user_active")))
+    r = requests_of(t, ("add_user", "set_role", "set_user_active"))
     obj = F.col("obj")
     roles = t.staff_roles.select(F.col("role_name").alias("_role"), F.col("role_id").alias("_role_id"))
     r = r.withColumn("_role", J.json_string(obj, "role_name")).join(roles, "_role", "left")
@@ -35,7 +35,7 @@ def apply_account_commands(t: Tables) -> Outcome:
                        ("bad_request", F.col("rule").isNotNull()),
                        ("unknown_role", (F.col("kind") != "set_user_active") & F.col("_role_id").isNull()),
                        ("username_taken", is_add & F.col("_taken").isNotNull()))
-    r = r.withColumn("pre", pre).cache()
+    r = cut_lineage(r.withColumn("pre", pre))
     # Among add_user requests that pass, the first per username wins; later ones find it taken.
     adds = r.filter(is_add & F.col("pre").isNull())
     first_add = adds.groupBy("_username").agg(F.min("request_id").alias("_first"))
@@ -51,7 +51,7 @@ def apply_account_commands(t: Tables) -> Outcome:
         F.when(is_add & F.col("_won").isNull(), F.lit("username_taken")),
         F.when(~is_add & F.col("_known").isNull()
                & ~F.coalesce(F.col("_added_by") < F.col("request_id"), F.lit(False)), F.lit("unknown_user")))
-    d = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).cache()
+    d = cut_lineage(r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
     result = d.select("request_id", "kind",
                       F.when(~is_add, F.col("target_id")).alias("target_account_id"),
                       "accepted", "reason").orderBy("request_id")
@@ -93,7 +93,7 @@ def signup_customers(t: Tables) -> Outcome:
     pre = first_reason(("bad_request", F.col("rule").isNotNull()),
                        ("email_taken", F.col("_taken").isNotNull()),
                        ("email_too_long", F.col("_match").isNull() & (F.char_length("_email") > 150)))
-    r = r.withColumn("pre", pre).cache()
+    r = cut_lineage(r.withColumn("pre", pre))
     first = (r.filter(F.col("pre").isNull()).groupBy("_email").agg(F.min("request_id").alias("request_id"))
              .withColumn("_won", F.lit(True)).drop("_email"))
     r = r.join(first, "request_id", "left")
