@@ -164,6 +164,32 @@ def catalogue_image_uploads(t: Tables) -> Outcome:
                    .orderBy("request_id"), {"product_images": library})
 
 
+EXTENSION_TYPES = {".jpg": "image/jpeg", ".jpeg": "image/jpeg", ".png": "image/png", ".webp": "image/webp",
+                   ".gif": "image/gif"}
+
+
+def ingest_image_files(spark, path: str, source: str = "Staff upload") -> DataFrame:
+    """Catalogue image files found under ``path`` (Spark's ``binaryFile`` source).
+
+    The type is declared by the file extension; accepted files are the four
+    image types up to 5 MiB inclusive and get a repeatable library name
+    (``<32 hex>-<slug><ext>``, the hex part derived from the file path).  Bytes
+    are not decoded; only their length is read.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    name = F.regexp_extract("path", r"([^/]+)$", 1)
+    ext = F.lower(F.regexp_extract(name, r"(\.[A-Za-z0-9]+)$", 1))
+    ctype = F.create_map(*[F.lit(x) for kv in EXTENSION_TYPES.items() for x in kv])[ext]
+    label = F.regexp_replace(name, r"\.[A-Za-z0-9]+$", "")
+    reason = first_reason(("unsupported_type", ctype.isNull()), ("too_large", F.col("length") > MAX_UPLOAD_BYTES))
+    out_ext = F.create_map(*[F.lit(x) for kv in CONTENT_TYPES.items() for x in kv])[ctype]
+    file_name = F.concat(F.md5(F.col("path")), F.lit("-"), slugify(label), out_ext)
+    return files.select("path", label.alias("label"), ctype.alias("content_type"), F.col("length").alias("size_bytes"),
+                        reason.isNull().alias("accepted"), reason.alias("reason"),
+                        F.when(reason.isNull(), file_name).alias("file_name"),
+                        F.when(reason.isNull(), F.lit(source)).alias("source"))
+
+
 def image_library(t: Tables) -> DataFrame:
     """The product image library: addresses held by products plus accepted uploads.
 

@@ -54,11 +54,17 @@ SCHEMAS: dict[str, T.StructType] = {
 PRIMARY_KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 
 
+# Text formats keep full microsecond precision of timestamps.
+TEXT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared schema from ``location/name.<fmt>``."""
     reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
+    if fmt in ("csv", "json"):
+        reader = reader.option("timestampFormat", TEXT_TIMESTAMP)
     return reader.load(f"{location.rstrip('/')}/{name}.{fmt}")
 
 
