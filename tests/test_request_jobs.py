@@ -178,3 +178,51 @@ def test_logins_and_logouts(spark):
                    4: (None, "invalid_credentials", False)}
     outs = {r.request_id: r.closed for r in sessions.apply_logouts(t).result.collect()}
     assert outs == {6: 1, 7: 0, 8: 0, 9: 0}
+
+
+def test_stream_order_status_matches_sequential(spark):
+    import json
+    rnd = random.Random(31)
+    tables = base_tables(seed=5)
+    reqs = []
+    for rid in range(1, 120):
+        if rnd.random() < 0.3:
+            reqs.append(request(rid, rid, "pay_invoice", None, module="sales", target=rnd.choice([1, 2, 3, 9])))
+        else:
+            reqs.append(request(rid, rid, "order_status", {"status": rnd.choice(["confirmed", "shipped", "completed",
+                                                                                  "cancelled"])},
+                                module="sales", target=rnd.choice(list(range(1, 13)) + [77])))
+    tables["request_log"] = reqs
+    folder = write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables)
+    got = {r.request_id: (r.order_id, r.accepted, r.reason)
+           for r in streams.stream_order_status(spark, folder, tempfile.mkdtemp(prefix="work-", dir="/tmp")).collect()}
+    # Step-by-step: requests in time order, payments confirm pending orders.
+    moves = {"pending": {"confirmed", "cancelled"}, "confirmed": {"shipped", "cancelled"}, "shipped": {"completed"}}
+    status = {o[0]: o[4] for o in tables["shop_orders"]}
+    inv_order = {i[0]: i[1] for i in tables["invoices"]}
+    inv_status = {i[1]: i[5] for i in tables["invoices"]}
+    want = {}
+    for r in reqs:
+        rid, kind, target = r[0], r[6], r[8]
+        if kind == "pay_invoice":
+            if target not in inv_order:
+                want[rid] = (None, False, "unknown_invoice")
+                continue
+            o = inv_order[target]
+            if inv_status.get(o) == "unpaid":
+                inv_status[o] = "paid"
+                if status[o] == "pending":
+                    status[o] = "confirmed"
+                want[rid] = (o, True, None)
+            else:
+                want[rid] = (o, False, "not_unpaid")
+        else:
+            to = json.loads(r[10])["status"]
+            if target not in status:
+                want[rid] = (None, False, "unknown_order")
+            elif to in moves.get(status[target], ()):
+                status[target] = to
+                want[rid] = (target, True, None)
+            else:
+                want[rid] = (target, False, "invalid_transition")
+    assert got == want

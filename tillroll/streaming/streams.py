@@ -22,6 +22,7 @@ from ..plans.orders import ORDER_MOVES
 from ..plans.sessions import SESSION_HOURS, classify_logins
 from ..sources.requests import CART_KINDS, with_body
 from ..sources.tables import Tables, load_tables
+from ..session import cut_lineage
 from .pipeline import StateStore, on_time_requests, run_batches, stream_table
 
 FAR_FUTURE = dt.datetime(9999, 1, 1)
@@ -201,35 +202,55 @@ PENDING_SCHEMA = ("request_id bigint, kind string, ts timestamp, order_id bigint
 STATUS_OUT = "request_id bigint, kind string, order_id bigint, accepted boolean, reason string"
 
 
+ORDER_EVENT_DEPTH = 4  # at most 3 status moves and 1 payment are ever accepted per order
+
+
 def _status_fold(events: DataFrame, start: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply ordered events per order; returns (per-request results, final order states)."""
+    """Apply status and payment events per order in ``(ts, request_id)`` order.
+
+    Accepted events form a bounded path per order (status moves go forward
+    only, an invoice is paid once), so ``ORDER_EVENT_DEPTH`` rounds of "first
+    acceptable event after the last accepted one" — a join and a ``min``
+    aggregate per round — replay the fold without gathering an order's events.
+    Returns (per-request results, final order states).
+    """
     allowed = F.create_map(*[x for s, tos in ORDER_MOVES.items()
                              for x in (F.lit(s), F.array(*[F.lit(v) for v in tos]))])
-    ev = F.struct("ts", "request_id", "kind", "to_status", "pre")
-    g = (events.groupBy("order_id").agg(F.sort_array(F.collect_list(ev)).alias("evs"))
-         .join(start, "order_id", "left"))
-    init = F.struct(F.col("status").alias("status"), F.col("inv_status").alias("inv"),
-                    F.array().cast("array<struct<request_id:bigint,reason:string>>").alias("out"))
-
-    def step(acc, e):
-        is_status = e["kind"] == "order_status"
-        ok_status = F.coalesce(F.array_contains(F.coalesce(allowed[acc["status"]], F.array().cast("array<string>")),
-                                                e["to_status"]), F.lit(False))
-        ok_pay = F.coalesce(acc["inv"] == "unpaid", F.lit(False))
-        reason = F.coalesce(e["pre"], F.when(is_status & ~ok_status, F.lit("invalid_transition"))
-                            .when(~is_status & ~ok_pay, F.lit("not_unpaid")))
-        accepted = reason.isNull()
-        new_status = (F.when(accepted & is_status, e["to_status"])
-                      .when(accepted & (acc["status"] == "pending"), F.lit("confirmed"))
-                      .otherwise(acc["status"]))
-        new_inv = F.when(accepted & ~is_status, F.lit("paid")).otherwise(acc["inv"])
-        out = F.array_append(acc["out"], F.struct(e["request_id"].alias("request_id"), reason.alias("reason")))
-        return F.struct(new_status.alias("status"), new_inv.alias("inv"), out.alias("out"))
-
-    folded = g.select("order_id", F.aggregate("evs", init, step).alias("a"))
-    results = folded.select("order_id", F.explode("a.out").alias("o")).select(
-        F.col("o.request_id").alias("request_id"), "order_id", F.col("o.reason").alias("reason"))
-    states = folded.select("order_id", F.col("a.status").alias("status"), F.col("a.inv").alias("inv_status"))
+    ev = events.select("order_id", F.struct("ts", "request_id").alias("pos"), "request_id", "kind",
+                       "to_status", "pre")
+    live = ev.filter(F.col("pre").isNull())
+    state = start.select("order_id", "status", "inv_status", F.lit(None).cast("struct<ts:timestamp,request_id:bigint>")
+                         .alias("at"))
+    steps = None
+    for _ in range(ORDER_EVENT_DEPTH):
+        is_status = F.col("kind") == "order_status"
+        ok = F.when(is_status, F.coalesce(F.array_contains(
+            F.coalesce(allowed[F.col("status")], F.array().cast("array<string>")), F.col("to_status")), F.lit(False))) \
+            .otherwise(F.coalesce(F.col("inv_status") == "unpaid", F.lit(False)))
+        cand = (live.join(state, "order_id")
+                .filter((F.col("at").isNull() | (F.col("pos") > F.col("at"))) & ok))
+        first = (cand.groupBy("order_id")
+                 .agg(F.min(F.struct("pos", "kind", "to_status", "status", "inv_status")).alias("m")))
+        step = first.select(
+            "order_id", F.col("m.pos").alias("at"),
+            F.when(F.col("m.kind") == "order_status", F.col("m.to_status"))
+            .when(F.col("m.status") == "pending", F.lit("confirmed")).otherwise(F.col("m.status")).alias("status"),
+            F.when(F.col("m.kind") == "order_status", F.col("m.inv_status")).otherwise(F.lit("paid"))
+            .alias("inv_status"))
+        step = cut_lineage(step)
+        steps = step if steps is None else steps.unionByName(step)
+        state = step
+    accepted = steps.select("order_id", F.col("at.request_id").alias("request_id"), F.lit(True).alias("_ok"))
+    results = (ev.join(accepted.drop("order_id"), "request_id", "left")
+               .select("request_id", "order_id",
+                       F.coalesce("pre", F.when(F.col("_ok").isNull(),
+                                                F.when(F.col("kind") == "order_status", F.lit("invalid_transition"))
+                                                .otherwise(F.lit("not_unpaid")))).alias("reason")))
+    last = steps.groupBy("order_id").agg(F.max_by(F.struct("status", "inv_status"), "at").alias("l"))
+    states = (start.join(last, "order_id", "left")
+              .select("order_id", F.coalesce("l.status", "status").alias("status"),
+                      F.when(F.col("l").isNotNull(), F.col("l.inv_status")).otherwise(F.col("inv_status"))
+                      .alias("inv_status")))
     return results, states
 
 
