@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.dedup import distinct_by, top_distinct
+from ..operators.joins import attach_by_key
 from ..sources.tables import Tables
 
 AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -23,7 +24,6 @@ PAGE_MAX = 1000
 def _with_actor(t: Tables, logs: DataFrame) -> DataFrame:
     """Add ``actor``: the account's login name, or ``(deleted)`` for system or removed users."""
     names = t.accounts.select(F.col("account_id").alias("user_id"), F.col("login_name").alias("actor"))
-    from .sales import attach_by_key
     return (attach_by_key(logs, "user_id", names)
             .withColumn("actor", F.coalesce("actor", F.lit("(deleted)"))))
 
@@ -31,6 +31,7 @@ def _with_actor(t: Tables, logs: DataFrame) -> DataFrame:
 def _page(t: Tables, logs: DataFrame, limit: int | None) -> DataFrame:
     if limit is not None:
         limit = min(int(limit), PAGE_MAX)
+    logs = logs.select("log_id", "user_id", "action", "table_affected", "record_id", "ip_address", "timestamp")
     top = top_distinct(logs, "log_id", newest_first(), limit)
     return (_with_actor(t, top)
             .select("log_id", "actor", "action", "table_affected", "record_id", "ip_address",
@@ -52,7 +53,8 @@ def audit_by_user(t: Tables, username: str) -> DataFrame:
     """Every event of one staff user, newest first."""
     ids = (t.accounts.filter((F.col("realm") == "staff") & (F.col("login_name") == F.lit(username)))
            .select(F.col("account_id").alias("user_id")))
-    logs = t.audit_logs.filter(F.col("user_id").isNotNull()).join(ids, "user_id", "left_semi")
+    logs = (t.audit_logs.filter(F.col("user_id").isNotNull()).join(ids, "user_id", "left_semi")
+            .select("log_id", "action", "table_affected", "record_id", "ip_address", "timestamp"))
     return (distinct_by(logs, "log_id")
             .select("log_id", "action", "table_affected", "record_id", "ip_address", "timestamp")
             .orderBy(*newest_first()))
@@ -60,7 +62,8 @@ def audit_by_user(t: Tables, username: str) -> DataFrame:
 
 def audit_by_range(t: Tables, start: dt.datetime = RANGE_START, end: dt.datetime = AS_OF) -> DataFrame:
     """Events in ``[start, end)``; the range filter reaches the Parquet scan."""
-    logs = t.audit_logs.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+    logs = (t.audit_logs.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+            .select("log_id", "user_id", "action", "table_affected", "timestamp"))
     return (_with_actor(t, distinct_by(logs, "log_id"))
             .select("log_id", "actor", "action", "table_affected", "timestamp")
             .orderBy(*newest_first()))

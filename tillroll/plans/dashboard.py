@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import Tables
-from .sales import attach_by_key
+from ..operators.joins import attach_by_key
 
 AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 

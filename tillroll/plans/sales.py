@@ -4,7 +4,7 @@ Order-level aggregates are computed before joining names in, so the joins see
 one row per order or product.  A null ``customer_id`` (walk-in sale) is the
 most common single key; joins on it are left joins whose null keys never
 match, and the null rows are split off before the shuffle (see
-``_attach_customer``) so that they do not all land in one task.
+``operators.joins.attach_by_key``) so that they do not all land in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import line_subtotal
+from ..operators.joins import attach_by_key
 from ..sources.tables import Tables
 
 AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -22,19 +23,6 @@ AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 ITEM_STRUCT = "array<struct<item_id:bigint,product:string,quantity:bigint,unit_price:decimal(10,2),subtotal:decimal(12,2)>>"
 
 
-def attach_by_key(rows: DataFrame, key: str, lookup: DataFrame) -> DataFrame:
-    """Left join ``lookup`` (one row per ``key``) to ``rows``, routing null keys around the shuffle.
-
-    Rows with a null key can never match, yet a hash shuffle sends all of them
-    to one task.  They are unioned back with null lookup columns instead.
-    """
-    extra = [c for c in lookup.columns if c != key]
-    matched = rows.filter(F.col(key).isNotNull()).join(lookup, key, "left")
-    nulls = rows.filter(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in extra])
-    return matched.unionByName(nulls)
-
-
 def _customer_names(t: Tables) -> DataFrame:
     return t.shop_customers.select("customer_id", F.col("name").alias("customer"))
 
