@@ -116,41 +116,66 @@ def _invoice_features(t: Tables) -> DataFrame:
         .join(hist, "invoice_id", "left").join(cust_all, "customer_id", "left")
 
 
-def late_payment_risk(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Chance that each unpaid invoice is paid after its due date.
+PRIOR_WEIGHT = 2.0
+RISK_FEATURES = ["term_days", "log_amount", "walk_in", "cust_late_share", "history"]
 
-    A logistic regression (Spark ML) on the paid history: payment term, order
-    amount, walk-in flag and the customer's smoothed past late share.  For
-    training rows the history counts only earlier invoices; for scoring it
-    counts the customer's whole paid history.
-    """
+
+def _with_history(f: DataFrame, paid: str, late: str, global_rate: float) -> DataFrame:
+    """Smoothed late share of the customer's history, and its size."""
+    return (f.withColumn("cust_late_share", (F.coalesce(late, F.lit(0.0)) + PRIOR_WEIGHT * global_rate)
+                         / (F.coalesce(paid, F.lit(0)) + PRIOR_WEIGHT))
+            .withColumn("history", F.log1p(F.coalesce(paid, F.lit(0)).cast("double"))))
+
+
+def fit_late_payment_model(train: DataFrame):
+    """Logistic regression (Spark ML) of ``late`` on the risk features."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
-    f = _invoice_features(t).cache()
-    prior = 2.0
-    global_rate = f.filter(F.col("late").isNotNull()).agg(F.avg("late")).first()[0] or 0.0
-    train = f.filter(F.col("late").isNotNull()).withColumn(
-        "cust_late_share", (F.coalesce("prior_late", F.lit(0.0)) + prior * global_rate)
-        / (F.coalesce("prior_paid", F.lit(0)) + prior)).withColumn(
-        "history", F.log1p(F.coalesce("prior_paid", F.lit(0)).cast("double")))
-    score = f.filter(F.col("status").isin("unpaid", "overdue")).withColumn(
-        "cust_late_share", (F.coalesce("all_late", F.lit(0.0)) + prior * global_rate)
-        / (F.coalesce("all_paid", F.lit(0)) + prior)).withColumn(
-        "history", F.log1p(F.coalesce("all_paid", F.lit(0)).cast("double")))
-    features = ["term_days", "log_amount", "walk_in", "cust_late_share", "history"]
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="features"),
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=RISK_FEATURES, outputCol="features"),
         LogisticRegression(labelCol="late", featuresCol="features", maxIter=50, regParam=0.01),
     ]).fit(train)
+
+
+def late_payment_risk(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Chance that each unpaid invoice is paid after its due date.
+
+    A logistic regression on the paid history: payment term, order amount,
+    walk-in flag and the customer's smoothed past late share.  For training
+    rows the history counts only the customer's earlier invoices; for scoring
+    it counts the customer's whole paid history.
+    """
     from pyspark.ml.functions import vector_to_array
-    scored = model.transform(score)
+
+    f = _invoice_features(t).cache()
+    global_rate = f.filter(F.col("late").isNotNull()).agg(F.avg("late")).first()[0] or 0.0
+    train = _with_history(f.filter(F.col("late").isNotNull()), "prior_paid", "prior_late", global_rate)
+    score = _with_history(f.filter(F.col("status").isin("unpaid", "overdue")), "all_paid", "all_late", global_rate)
+    scored = fit_late_payment_model(train).transform(score)
     return (scored.select("invoice_id", "order_id", "customer_id", "total_amount", "due_date",
                           vector_to_array("probability")[1].alias("late_probability"))
             .orderBy(F.desc("late_probability"), "invoice_id"))
 
 
+def late_payment_backtest(t: Tables, split: dt.datetime) -> dict[str, float]:
+    """Held-out check of the risk model: train on paid invoices issued before ``split``, test after.
+
+    Returns the test AUC and the late rate of the test set.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    f = _invoice_features(t).filter(F.col("late").isNotNull()).cache()
+    rate = f.filter(F.col("issued_at") < F.lit(split)).agg(F.avg("late")).first()[0] or 0.0
+    data = _with_history(f, "prior_paid", "prior_late", rate)
+    train = data.filter(F.col("issued_at") < F.lit(split))
+    test = data.filter(F.col("issued_at") >= F.lit(split))
+    pred = fit_late_payment_model(train).transform(test)
+    auc = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction").evaluate(pred)
+    return {"auc": auc, "test_late_rate": test.agg(F.avg("late")).first()[0]}
+
+
 # ---------------------------------------------------------------- demand forecast
 
 def weekly_units(t: Tables) -> DataFrame:
@@ -161,8 +186,12 @@ def weekly_units(t: Tables) -> DataFrame:
             .agg(F.sum("quantity").alias("units")))
 
 
-def forecast_from_history(weeks: DataFrame, products: DataFrame, target_week, horizon: int = 8,
-                          alpha: float = 0.5) -> DataFrame:
+FORECAST_WEEKS = 26
+FORECAST_ALPHA = 0.1
+
+
+def forecast_from_history(weeks: DataFrame, products: DataFrame, target_week, horizon: int = FORECAST_WEEKS,
+                          alpha: float = FORECAST_ALPHA) -> DataFrame:
     """Forecast units for ``target_week`` from the ``horizon`` weeks before it.
 
     Exponentially weighted mean of the weekly units (missing weeks count as 0),
@@ -180,12 +209,40 @@ def forecast_from_history(weeks: DataFrame, products: DataFrame, target_week, ho
                     F.round(F.coalesce("f", F.lit(0.0)), 2).alias("forecast_units")))
 
 
-def restock_demand_forecast(t: Tables, as_of: dt.datetime = AS_OF, horizon: int = 8) -> DataFrame:
-    """Next week's expected units per product, with current stock and the week's shortfall."""
-    target = (as_of.date() - dt.timedelta(days=as_of.weekday()))
+def next_week_start(as_of: dt.datetime) -> dt.date:
+    """The Monday that starts the first whole week at or after ``as_of``."""
+    target = as_of.date() - dt.timedelta(days=as_of.weekday())
     if as_of.weekday() != 0 or as_of.time() != dt.time(0):
         target = target + dt.timedelta(days=7)
+    return target
+
+
+def forecast_backtest(t: Tables, week: dt.date, horizon: int = FORECAST_WEEKS) -> dict[str, float]:
+    """Held-out check of the forecast: predict ``week`` from the weeks before it.
+
+    Returns mean squared errors of the forecast, of repeating the previous
+    week and of a zero forecast, plus forecast and actual totals.
+    """
+    weeks = weekly_units(t)
+    f = forecast_from_history(weeks, t.products, week, horizon)
+    actual = weeks.filter(F.col("week") == F.lit(week)).select("product_id", F.col("units").alias("actual"))
+    prev = weeks.filter(F.col("week") == F.lit(week - dt.timedelta(days=7))) \
+        .select("product_id", F.col("units").alias("prev"))
+    j = f.join(actual, "product_id", "left").join(prev, "product_id", "left").fillna(0, ["actual", "prev"])
+    r = j.agg(F.avg((F.col("forecast_units") - F.col("actual")) ** 2), F.avg((F.col("prev") - F.col("actual")) ** 2),
+              F.avg(F.col("actual") ** 2), F.sum("forecast_units"), F.sum("actual")).first()
+    return {"mse": float(r[0]), "last_week_mse": float(r[1]), "zero_mse": float(r[2]),
+            "forecast_total": float(r[3]), "actual_total": float(r[4])}
+
+
+def restock_demand_forecast(t: Tables, as_of: dt.datetime = AS_OF, horizon: int = FORECAST_WEEKS) -> DataFrame:
+    """Next week's expected units per product, with current stock and the week's shortfall."""
+    target = next_week_start(as_of)
     f = forecast_from_history(weekly_units(t), t.products, target, horizon)
+    return _with_stock(t, f)
+
+
+def _with_stock(t: Tables, f: DataFrame) -> DataFrame:
     return (f.join(t.products.select("product_id", "stock_qty"), "product_id")
             .select("product_id", "week_start", "forecast_units", "stock_qty",
                     F.greatest(F.ceil(F.col("forecast_units") - F.col("stock_qty")), F.lit(0)).cast("bigint")
