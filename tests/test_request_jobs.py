@@ -226,3 +226,13 @@ def test_stream_order_status_matches_sequential(spark):
             else:
                 want[rid] = (target, False, "invalid_transition")
     assert got == want
+
+
+def test_staff_profiles_resolve_valid_sessions(spark):
+    from tillroll.plans import access
+    tables = base_tables()
+    tables["request_log"] = [request(1, 0, "me"), request(2, 1, "me", token=CASHIER_TOKEN),
+                             request(3, 2, "me", token="e" * 32), request(4, 3, "me", token=None)]
+    t = load_tables(spark, write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables))
+    got = {r.request_id: (r.username, r.role_name) for r in access.validate_staff_sessions(t).collect()}
+    assert got == {1: ("boss", "Admin"), 2: ("till", "Cashier")}

@@ -142,6 +142,9 @@ def sync_staff_roster(spark, location): return staff.sync_staff_roster(_t(spark,
 def delete_with_references(spark, location): return staff.delete_with_references(_t(spark, location)).result
 def authorize_requests(spark, location): return access.authorize_requests(_t(spark, location))
 def validate_customer_sessions(spark, location): return access.validate_customer_sessions(_t(spark, location))
+def validate_staff_sessions(spark, location): return access.validate_staff_sessions(_t(spark, location))
+def stale_open_orders(spark, location): return sales.stale_open_orders(_t(spark, location))
+def invoice_status_conflicts(spark, location): return sales.invoice_status_conflicts(_t(spark, location))
 def validate_commands(spark, location): return commands.validate_commands(_t(spark, location))
 def ingest_request_log(spark, location): return requests.ingest_request_log(_t(spark, location))
 

@@ -113,5 +113,23 @@ def validate_customer_sessions(t: Tables) -> DataFrame:
             .orderBy("request_id"))
 
 
+def validate_staff_sessions(t: Tables) -> DataFrame:
+    """Resolve staff profile requests to the user, role and permission flags behind the token.
+
+    The session must be valid when the request arrived; accounts whose role is
+    missing give no row.
+    """
+    r = distinct_requests(t, ("me",), ["request_id", "realm", "token", "received_at"]) \
+        .filter(F.col("realm") == "staff")
+    sess = resolve_sessions(t.login_sessions, r)
+    accts = t.accounts.filter(F.col("realm") == "staff").select(
+        "account_id", F.col("login_name").alias("username"), "role_id", "is_active")
+    roles = t.staff_roles.select("role_id", "role_name", "can_admin", "can_sales", "can_stock", "can_view")
+    return (sess.join(accts, "account_id").join(roles, "role_id")
+            .select("request_id", F.col("account_id").alias("user_id"), "username", "role_name", "can_admin",
+                    "can_sales", "can_stock", "can_view", "is_active")
+            .orderBy("request_id"))
+
+
 __all__ = ["authorize", "authorize_requests", "authorized_kind", "denial", "resolve_sessions",
-           "validate_customer_sessions", "CART_KINDS", "MODULES"]
+           "validate_customer_sessions", "validate_staff_sessions", "CART_KINDS", "MODULES"]

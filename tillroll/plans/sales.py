@@ -299,3 +299,75 @@ SELECT CAST(date_trunc('month', issued_at AT TIME ZONE 'UTC') AS DATE) AS month,
 FROM invoices WHERE status = 'paid' AND paid_at IS NOT NULL
 GROUP BY 1 ORDER BY 1
 """
+
+
+def stale_open_orders(t: Tables, as_of: dt.datetime = AS_OF, days: int = 7) -> DataFrame:
+    """Orders still pending, confirmed or shipped more than ``days`` after they were placed.
+
+    ``age_days`` is the fractional age at ``as_of``; ``idle_days`` the time since
+    the last update.  Oldest first.
+    """
+    ts = F.lit(as_of).cast("timestamp")
+    age = (F.unix_micros(ts) - F.unix_micros("created_at")).cast("double") / 1e6 / 86400.0
+    idle = (F.unix_micros(ts) - F.unix_micros("updated_at")).cast("double") / 1e6 / 86400.0
+    o = t.shop_orders.filter(F.col("status").isin("pending", "confirmed", "shipped") & (F.col("created_at") <= ts))
+    o = o.select("order_id", "customer_id", "user_id", "status", "total_amount", "created_at",
+                 age.alias("age_days"), idle.alias("idle_days")).filter(F.col("age_days") > days)
+    inv = t.invoices.groupBy("order_id").agg(F.min_by("status", "invoice_id").alias("invoice_status"))
+    return (o.join(inv, "order_id", "left")
+            .select("order_id", "customer_id", "user_id", "status", "invoice_status", "total_amount",
+                    "created_at", "age_days", "idle_days")
+            .orderBy(F.desc("age_days"), "order_id"))
+
+
+def invoice_status_conflicts(t: Tables) -> DataFrame:
+    """Invoices whose state contradicts their order's.
+
+    Kinds: ``paid_but_cancelled`` (a paid invoice on a cancelled order),
+    ``open_on_cancelled`` (an unpaid or overdue invoice that can still be paid on
+    a cancelled order), ``unpaid_but_completed`` (a completed order whose invoice
+    is unpaid or overdue), ``paid_without_time`` (status paid but no paid_at)
+    and ``time_without_paid`` (paid_at set on an invoice not marked paid).
+    """
+    o = t.shop_orders.select("order_id", F.col("status").alias("order_status"))
+    j = t.invoices.join(o, "order_id")
+    open_ = F.col("status").isin("unpaid", "overdue")
+    kinds = F.array_compact(F.array(
+        F.when((F.col("status") == "paid") & (F.col("order_status") == "cancelled"), F.lit("paid_but_cancelled")),
+        F.when(open_ & (F.col("order_status") == "cancelled"), F.lit("open_on_cancelled")),
+        F.when(open_ & (F.col("order_status") == "completed"), F.lit("unpaid_but_completed")),
+        F.when((F.col("status") == "paid") & F.col("paid_at").isNull(), F.lit("paid_without_time")),
+        F.when((F.col("status") != "paid") & F.col("paid_at").isNotNull(), F.lit("time_without_paid"))))
+    return (j.select("invoice_id", "order_id", F.col("status").alias("invoice_status"), "order_status", "paid_at",
+                     F.explode(kinds).alias("conflict"))
+            .orderBy("invoice_id", "conflict"))
+
+
+# DuckDB statement of what the conflict report returns (tables as views by name).
+INVOICE_STATUS_CONFLICTS_SQL = """
+WITH j AS (SELECT v.invoice_id, v.order_id, v.status AS invoice_status, o.status AS order_status, v.paid_at
+           FROM invoices v JOIN shop_orders o USING (order_id))
+SELECT * FROM (
+  SELECT *, 'paid_but_cancelled' AS conflict FROM j WHERE invoice_status = 'paid' AND order_status = 'cancelled'
+  UNION ALL SELECT *, 'open_on_cancelled' FROM j
+    WHERE invoice_status IN ('unpaid', 'overdue') AND order_status = 'cancelled'
+  UNION ALL SELECT *, 'unpaid_but_completed' FROM j
+    WHERE invoice_status IN ('unpaid', 'overdue') AND order_status = 'completed'
+  UNION ALL SELECT *, 'paid_without_time' FROM j WHERE invoice_status = 'paid' AND paid_at IS NULL
+  UNION ALL SELECT *, 'time_without_paid' FROM j WHERE invoice_status <> 'paid' AND paid_at IS NOT NULL)
+ORDER BY invoice_id, conflict
+"""
+
+STALE_OPEN_ORDERS_SQL = """
+WITH o AS (
+  SELECT order_id, customer_id, user_id, status, total_amount, created_at,
+         (epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(created_at)) / 1e6 / 86400.0 AS age_days,
+         (epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(updated_at)) / 1e6 / 86400.0 AS idle_days
+  FROM shop_orders
+  WHERE status IN ('pending', 'confirmed', 'shipped') AND created_at <= TIMESTAMPTZ '2027-01-01 00:00:00+00'),
+v AS (SELECT order_id, arg_min(status, invoice_id) AS invoice_status FROM invoices GROUP BY 1)
+SELECT o.order_id, o.customer_id, o.user_id, o.status, v.invoice_status, o.total_amount, o.created_at,
+       o.age_days, o.idle_days
+FROM o LEFT JOIN v USING (order_id) WHERE o.age_days > 7
+ORDER BY age_days DESC, order_id
+"""
