@@ -47,6 +47,9 @@ def duck_rows(location: str, sql: str) -> list[tuple]:
     return [tuple(norm(x) for x in r) for r in rows]
 
 
+def _row_key(r: tuple) -> tuple:
+    return tuple((x is None, str(x)) for x in r)
+
+
 def same_rows(a: list[tuple], b: list[tuple]) -> bool:
-    key = lambda r: tuple((x is None, str(x)) for x in r)
-    return sorted(a, key=key) == sorted(b, key=key)
+    return sorted(a, key=_row_key) == sorted(b, key=_row_key)
