@@ -1,5 +1,7 @@
 """Every report that has a DuckDB statement returns the same rows as that statement."""
 
+import os
+
 import pytest
 
 from tillroll import jobs
@@ -19,6 +21,16 @@ def test_report_matches_sql(spark, name):
     assert got, "expected a non-empty result on the sf0.01 tables"
 
 
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_report_matches_sql_on_odd_rows(spark, name):
+    """The small table set with nulls, repeated rows and repeated keys."""
+    location = data_dir("odd")
+    if not os.path.isdir(location):
+        pytest.skip("no odd-rows table set")
+    got = spark_rows(getattr(jobs, name)(spark, location))
+    assert same_rows(got, duck_rows(location, ORACLE_SQL[name]))
+
+
 ORDERED = ["daily_revenue", "order_listing", "audit_log", "top_products", "low_stock", "invoice_listing",
            "overdue_invoices", "staff_activity"]
 
