@@ -236,3 +236,55 @@ def test_staff_profiles_resolve_valid_sessions(spark):
     t = load_tables(spark, write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables))
     got = {r.request_id: (r.username, r.role_name) for r in access.validate_staff_sessions(t).collect()}
     assert got == {1: ("boss", "Admin"), 2: ("till", "Cashier")}
+
+
+def sessions_model(tables, rows):
+    import datetime as dt
+    import json
+    accounts = {(a[1], a[2], a[3]): a for a in tables["accounts"]}
+    seen_max, on_time, seen = None, [], set()
+    for r in rows:
+        late = seen_max is not None and r[2] < seen_max - dt.timedelta(hours=2)
+        seen_max = r[2] if seen_max is None else max(seen_max, r[2])
+        if not late and r[0] not in seen:
+            seen.add(r[0])
+            on_time.append(r)
+    opened = []
+    for r in on_time:
+        if r[6] != "login":
+            continue
+        body = json.loads(r[10])
+        a = accounts.get((r[3], body.get("username"), body.get("password_hash")))
+        if a and a[6]:
+            opened.append((body["token"], r[3], a[0], r[2]))
+    out = {}
+    for token, realm, acct, t0 in opened:
+        ends = [(t0 + dt.timedelta(hours=8 if realm == "staff" else 24), 2, "expired")]
+        ends += [(o[3], 0, "superseded") for o in opened if o[2] == acct and o[3] > t0]
+        ends += [(r[2], 1, "logout") for r in on_time if r[6] == "logout" and r[3] == realm and r[4] == token
+                 and r[2] > t0]
+        end = min(ends)
+        if end[0] <= seen_max - dt.timedelta(hours=2):
+            out[(realm, token)] = (acct, end[0], end[2])
+    return out
+
+
+def test_stream_sessions_match_model_across_files(spark):
+    tables = base_tables()
+
+    def login(rid, m, tok, pw="h1", late_minutes=0.0):
+        return request(rid, m, "login", {"username": "boss", "password_hash": pw, "token": tok}, token=None,
+                       late_minutes=late_minutes)
+
+    rows = [login(1, 0, "s1"), request(2, 30, "logout", token="s2"),      # logout delivered before its login
+            login(3, 20, "s2"), login(4, 40, "s3", pw="wrong"),
+            request(5, 60, "logout", token="s1", late_minutes=0), login(6, 70, "s4"),
+            login(7, 200, "s5"), login(8, 400, "s6", late_minutes=300),   # arrives far too late: ignored
+            request(9, 700, "logout", token="s5"), login(10, 2000, "s7")]
+    tables["request_log"] = rows
+    folder = write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables, split_requests=3)
+    got = {(r.realm, r.token): (r.account_id, r.ended_at.replace(tzinfo=None), r.end_reason)
+           for r in streams.stream_sessions(spark, folder, tempfile.mkdtemp(prefix="work-", dir="/tmp")).collect()}
+    want = {k: (v[0], v[1].astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None), v[2])
+            for k, v in sessions_model(tables, rows).items()}
+    assert got == want

@@ -22,6 +22,7 @@ from ..plans.orders import ORDER_MOVES
 from ..plans.sessions import SESSION_HOURS, classify_logins
 from ..sources.requests import CART_KINDS, with_body
 from ..sources.tables import Tables, load_tables
+from ..operators.prefix import next_values
 from ..session import cut_lineage
 from .pipeline import StateStore, on_time_requests, run_batches, stream_table
 
@@ -170,12 +171,19 @@ def stream_sessions(spark: SparkSession, location: str, work_dir: str) -> DataFr
                             F.lit("expired").alias("end_reason"))
         sessions = store.load("open", batch_id, SESSION_SCHEMA).unionByName(new)
         cand = F.struct(F.col("ended_at").alias("at"), F.lit(2).alias("p"), F.col("end_reason").alias("why"))
-        nxt = (sessions.alias("s").join(logins.alias("l"), (F.col("s.account_id") == F.col("l.account_id"))
-                                        & (F.col("l.at") > F.col("s.opened_at")))
-               .groupBy("s.realm", "s.token").agg(F.min(F.struct(F.col("l.at").alias("at"), F.lit(0).alias("p"),
-                                                                 F.lit("superseded").alias("why"))).alias("c1")))
-        outs = rows.filter(F.col("kind") == "logout").select(F.col("realm").alias("o_realm"),
-                                                            F.col("token").alias("o_token"), F.col("ts").alias("o_ts"))
+        # The account's next opening supersedes, whichever batch brought it
+        # (a skew-safe "next row" per account, not a pairing of its sessions).
+        opens = sessions.select("realm", "token", "account_id", "opened_at",
+                                F.unix_micros("opened_at").alias("_seq"))
+        nxt = (next_values(opens, "account_id", "_seq", ["opened_at"])
+               .filter(F.col("next_opened_at") > F.col("opened_at"))
+               .select("realm", "token", F.struct(F.col("next_opened_at").alias("at"), F.lit(0).alias("p"),
+                                                  F.lit("superseded").alias("why")).alias("c1")))
+        # Logouts are kept until the watermark passes them: a session that arrives
+        # later can still be closed by an earlier-delivered logout.
+        outs = (store.load("logouts", batch_id, "o_realm string, o_token string, o_ts timestamp")
+                .unionByName(rows.filter(F.col("kind") == "logout").select(
+                    F.col("realm").alias("o_realm"), F.col("token").alias("o_token"), F.col("ts").alias("o_ts"))))
         lo = (sessions.join(outs, (F.col("realm") == F.col("o_realm")) & (F.col("token") == F.col("o_token"))
                             & (F.col("o_ts") > F.col("opened_at")))
               .groupBy("realm", "token").agg(F.min(F.struct(F.col("o_ts").alias("at"), F.lit(1).alias("p"),
@@ -188,6 +196,7 @@ def stream_sessions(spark: SparkSession, location: str, work_dir: str) -> DataFr
         limit = F.lit(wm or dt.datetime(1, 1, 1))
         s.filter(F.col("ended_at") <= limit).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         store.save("open", batch_id, s.filter(F.col("ended_at") > limit))
+        store.save("logouts", batch_id, outs.filter(F.col("o_ts") > limit))
 
     _request_stream(spark, location, work_dir, "sessions", step)
     return (_read_or_empty(spark, out, SESSION_SCHEMA)
