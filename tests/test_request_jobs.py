@@ -288,3 +288,21 @@ def test_stream_sessions_match_model_across_files(spark):
     want = {k: (v[0], v[1].astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None), v[2])
             for k, v in sessions_model(tables, rows).items()}
     assert got == want
+
+
+def test_delete_rules(spark):
+    import pytest
+    from tillroll.plans import staff
+    t = load_tables(spark, write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), base_tables()))
+    customers = spark.createDataFrame([(100,)], "customer_id bigint")
+    tables, deleted, updated = staff.delete_rows(t, "shop_customers", customers)
+    assert {r.account_id for r in tables["accounts"].collect()} == {1, 2, 3}
+    assert {r.session_id for r in tables["login_sessions"].collect()} == {1, 2, 4}
+    orders_of_100 = {o.order_id for o in t.shop_orders.collect() if o.customer_id == 100}
+    assert {r[0] for r in updated["shop_orders"].collect()} == orders_of_100
+    assert all(o.customer_id != 100 for o in tables["shop_orders"].collect())
+    # Staff who took orders cannot be deleted while their orders exist.
+    takers = spark.createDataFrame([(1,)], "account_id bigint")
+    if any(o.user_id == 1 for o in t.shop_orders.collect()):
+        with pytest.raises(staff.DeleteRestricted):
+            staff.delete_rows(t, "accounts", takers)

@@ -167,6 +167,71 @@ def sync_staff_roster(t: Tables, roster: DataFrame | None = None) -> Outcome:
     return Outcome(counts, {"accounts": accounts.unionByName(new)})
 
 
+# Declared references between the tables and what deleting a parent does to the child rows:
+# (child table, child column, parent table, parent column, rule).
+DELETE_RULES = [
+    ("accounts", "role_id", "staff_roles", "role_id", "restrict"),
+    ("login_sessions", "account_id", "accounts", "account_id", "cascade"),
+    ("products", "category_id", "categories", "category_id", "set_null"),
+    ("products", "supplier_id", "shop_suppliers", "supplier_id", "set_null"),
+    ("accounts", "customer_id", "shop_customers", "customer_id", "cascade"),
+    ("shop_orders", "customer_id", "shop_customers", "customer_id", "set_null"),
+    ("shop_orders", "user_id", "accounts", "account_id", "restrict"),
+    ("order_items", "order_id", "shop_orders", "order_id", "cascade"),
+    ("order_items", "product_id", "products", "product_id", "restrict"),
+    ("invoices", "order_id", "shop_orders", "order_id", "restrict"),
+    ("audit_logs", "user_id", "accounts", "account_id", "set_null"),
+]
+
+
+class DeleteRestricted(Exception):
+    """A delete would orphan rows that a restricting reference protects."""
+
+
+def delete_rows(t: Tables, table: str, keys: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame],
+                                                                  dict[str, DataFrame]]:
+    """Delete the rows of ``table`` whose first column is in ``keys`` (one column), following the rules.
+
+    Cascades delete child rows (recursively), set-null references are cleared,
+    and a restricting reference to any row being deleted rejects the whole
+    delete (``DeleteRestricted``).  Returns ``(new tables, deleted keys per
+    table, updated keys per table)``; inputs are not modified.
+    """
+    from ..sources.tables import PRIMARY_KEYS
+
+    deleted: dict[str, DataFrame] = {}
+    pending = [(table, keys.select(F.col(keys.columns[0]).alias("k")).distinct())]
+    while pending:
+        name, ks = pending.pop()
+        deleted[name] = ks if name not in deleted else deleted[name].unionByName(ks).distinct()
+        for child, col, parent, pcol, rule in DELETE_RULES:
+            if parent != name:
+                continue
+            pk = PRIMARY_KEYS[child]
+            hit = (t.table(child).filter(F.col(col).isNotNull())
+                   .join(ks.withColumnRenamed("k", col), col, "left_semi"))
+            if rule == "restrict":
+                if hit.limit(1).count():
+                    raise DeleteRestricted(f"{child}.{col} still references {name}")
+            elif rule == "cascade":
+                pending.append((child, hit.select(F.col(pk).alias("k"))))
+    new_tables: dict[str, DataFrame] = {}
+    updated: dict[str, DataFrame] = {}
+    for name, ks in deleted.items():
+        pk = PRIMARY_KEYS[name]
+        new_tables[name] = t.table(name).join(ks.withColumnRenamed("k", pk), pk, "left_anti")
+    for child, col, parent, pcol, rule in DELETE_RULES:
+        if rule != "set_null" or parent not in deleted:
+            continue
+        base = new_tables.get(child, t.table(child))
+        gone = deleted[parent].select(F.col("k").alias(col), F.lit(True).alias("_gone"))
+        marked = base.join(gone, col, "left")
+        updated[child] = marked.filter(F.col("_gone").isNotNull()).select(PRIMARY_KEYS[child])
+        new_tables[child] = (marked.withColumn(col, F.when(F.col("_gone").isNull(), F.col(col)))
+                             .select(*t.table(child).columns))
+    return new_tables, deleted, updated
+
+
 def delete_with_references(t: Tables, cutoff: dt.datetime = PURGE_CUTOFF) -> Outcome:
     """Purge customers created before ``cutoff`` under the schema's delete rules.
 
@@ -175,29 +240,14 @@ def delete_with_references(t: Tables, cutoff: dt.datetime = PURGE_CUTOFF) -> Out
     """
     ts = F.lit(cutoff).cast("timestamp")
     gone = t.shop_customers.filter(F.col("created_at") < ts).select("customer_id")
-    customers = t.shop_customers.join(gone, "customer_id", "left_anti")
-    hit = gone.withColumn("_gone", F.lit(True))
-    o = t.shop_orders.join(hit, "customer_id", "left")
-    orders = o.withColumn("customer_id", F.when(F.col("_gone").isNull(), F.col("customer_id"))) \
-        .select(*t.shop_orders.columns)
-    acc_gone = t.accounts.join(gone, "customer_id", "left_semi").select("account_id")
-    accounts = t.accounts.join(acc_gone, "account_id", "left_anti")
-    s = t.login_sessions
-    sess_gone = (s.filter(F.col("realm") == "customer").join(acc_gone, "account_id", "left_semi")
-                 .select("session_id"))
-    sessions = s.join(sess_gone, "session_id", "left_anti")
-    counts = [
-        ("shop_customers", gone.agg(F.count("*")), None),
-        ("shop_orders", None, o.agg(F.count_if(F.col("_gone").isNotNull()))),
-        ("accounts", acc_gone.agg(F.count("*")), None),
-        ("login_sessions", sess_gone.agg(F.count("*")), None),
-    ]
+    tables, deleted, updated = delete_rows(t, "shop_customers", gone)
     rows = None
-    for name, deleted, updated in counts:
-        part = (deleted if deleted is not None else updated).toDF("n").select(
+    for name in ("shop_customers", "shop_orders", "accounts", "login_sessions"):
+        d = deleted[name].agg(F.count("*").alias("n")) if name in deleted else None
+        u = updated[name].agg(F.count("*").alias("n")) if name in updated else None
+        part = t.spark.range(1).select(
             F.lit(name).alias("table_name"),
-            (F.col("n") if deleted is not None else F.lit(0)).cast("bigint").alias("rows_deleted"),
-            (F.col("n") if updated is not None else F.lit(0)).cast("bigint").alias("rows_updated"))
+            (d.select("n").scalar() if d is not None else F.lit(0)).cast("bigint").alias("rows_deleted"),
+            (u.select("n").scalar() if u is not None else F.lit(0)).cast("bigint").alias("rows_updated"))
         rows = part if rows is None else rows.unionByName(part)
-    return Outcome(rows.orderBy("table_name"), {"shop_customers": customers, "shop_orders": orders,
-                                                "accounts": accounts, "login_sessions": sessions})
+    return Outcome(rows.orderBy("table_name"), tables)
