@@ -410,21 +410,29 @@ def stream_activity_feed(spark: SparkSession, location: str, work_dir: str, role
     """Keep the dashboard's newest items current as customers, orders and invoices arrive."""
     t = load_tables(spark, location)
     store = StateStore(spark, f"{work_dir}/activity_feed/state")
+    # One stream of the three tables in a common shape: id, referenced id, name, time.
+    shapes = {
+        "shop_customers": ("customer_id", None, "name", "created_at"),
+        "shop_orders": ("order_id", "customer_id", None, "created_at"),
+        "invoices": ("invoice_id", "order_id", None, "issued_at"),
+    }
     tagged = None
-    for name in ("shop_customers", "shop_orders", "invoices"):
-        s = stream_table(spark, location, name).select(F.lit(name).alias("_src"),
-                                                       F.to_json(F.struct("*")).alias("_row"))
+    for name, (key, ref, label, when) in shapes.items():
+        s = stream_table(spark, location, name).select(
+            F.lit(name).alias("_src"), F.col(key).alias("_id"),
+            (F.col(ref) if ref else F.lit(None).cast("bigint")).alias("_ref"),
+            (F.col(label) if label else F.lit(None).cast("string")).alias("_name"), F.col(when).alias("_at"))
         tagged = s if tagged is None else tagged.unionByName(s)
-    from ..sources.tables import SCHEMAS
     names = order_customer_names(t.shop_customers, t.shop_orders)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        def rows(src):
-            return (batch.filter(F.col("_src") == src)
-                    .select(F.from_json("_row", SCHEMAS[src]).alias("r")).select("r.*"))
+        def rows(src, cols):
+            return batch.filter(F.col("_src") == src).select(*[F.col(c).alias(a) for c, a in cols])
+        customers = rows("shop_customers", [("_id", "customer_id"), ("_name", "name"), ("_at", "created_at")])
+        placed = rows("shop_orders", [("_id", "order_id"), ("_ref", "customer_id"), ("_at", "created_at")])
+        issued = rows("invoices", [("_id", "invoice_id"), ("_ref", "order_id"), ("_at", "issued_at")])
         # Labels name customers from the full tables (a stream-static lookup).
-        items = feed_items(rows("shop_customers"), rows("shop_orders"), rows("invoices"), names, role,
-                           all_customers=t.shop_customers)
+        items = feed_items(customers, placed, issued, names, role, all_customers=t.shop_customers)
         top = store.load("top", batch_id, FEED_SCHEMA).unionByName(items)
         top = top.orderBy(F.desc("created_at"), "type", "record_id").limit(int(limit))
         store.save("top", batch_id, top)
