@@ -109,5 +109,10 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> Tables:
-    """Typed bulk load of the shop tables (Parquet, CSV or JSON)."""
+    """Typed bulk load of the shop tables (Parquet, CSV or JSON).
+
+    All times in the tables are UTC and every day, hour and month boundary in
+    the jobs is a UTC boundary, so the session time zone is pinned to UTC.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return Tables(spark, location, fmt)
