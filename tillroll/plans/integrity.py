@@ -207,3 +207,12 @@ SELECT DISTINCT * FROM (
     WHERE product_id NOT IN (SELECT product_id FROM products))
 ORDER BY 1, 2, 3
 """
+
+
+def write_integrity(t: Tables, out_dir: str) -> None:
+    """Write the detailed rows of every check and the summary under ``out_dir``."""
+    out_dir = out_dir.rstrip("/")
+    for name, df in (("row_rules", check_row_rules(t)), ("unique_keys", check_unique_keys(t)),
+                     ("foreign_keys", check_foreign_keys(t)), ("audit_json", check_audit_json(t))):
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    integrity_report(t).write.mode("overwrite").parquet(f"{out_dir}/summary")
