@@ -54,3 +54,14 @@ def test_image_files(spark):
     assert got["notes"][:2] == (False, "unsupported_type")
     assert got["edge"][0]
     assert all(len(v[2].split("-")[0]) == 32 for v in got.values() if v[0])
+
+
+def test_integrity_details_and_summary_agree(spark):
+    from tillroll.plans.integrity import integrity_report, write_integrity
+    t = load_tables(spark, data_dir("odd"))
+    out = tempfile.mkdtemp(prefix="health-", dir="/tmp")
+    write_integrity(t, out)
+    summary = {(r.table_name, r.check_kind): r.violations for r in spark.read.parquet(out + "/summary").collect()}
+    assert summary == {(r.table_name, r.check_kind): r.violations for r in integrity_report(t).collect()}
+    assert summary.get(("audit_logs", "unique"), 0) == spark.read.parquet(out + "/unique_keys") \
+        .filter("table_name = 'audit_logs'").count()

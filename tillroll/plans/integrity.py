@@ -112,14 +112,20 @@ def check_audit_json(t: Tables) -> DataFrame:
     return parts[0].unionByName(parts[1]).distinct().orderBy("log_id", "column_name")
 
 
-def integrity_report(t: Tables) -> DataFrame:
-    rr = check_row_rules(t).groupBy("table_name").agg(F.count("*").alias("violations")) \
+def integrity_report(t: Tables, details: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Violation counts per table and check kind (from ``details`` when already computed)."""
+    d = details or {}
+    rr = d.get("row_rules", None)
+    rr = (rr if rr is not None else check_row_rules(t)).groupBy("table_name").agg(F.count("*").alias("violations")) \
         .withColumn("check_kind", F.lit("row_rule"))
-    uk = check_unique_keys(t).groupBy("table_name").agg(F.count("*").alias("violations")) \
+    uk = d.get("unique_keys", None)
+    uk = (uk if uk is not None else check_unique_keys(t)).groupBy("table_name").agg(F.count("*").alias("violations")) \
         .withColumn("check_kind", F.lit("unique"))
-    fk = check_foreign_keys(t).groupBy(F.col("child_table").alias("table_name")) \
+    fk = d.get("foreign_keys", None)
+    fk = (fk if fk is not None else check_foreign_keys(t)).groupBy(F.col("child_table").alias("table_name")) \
         .agg(F.count("*").alias("violations")).withColumn("check_kind", F.lit("foreign_key"))
-    js = check_audit_json(t).agg(F.count("*").alias("violations")).filter(F.col("violations") > 0) \
+    js = d.get("audit_json", None)
+    js = (js if js is not None else check_audit_json(t)).agg(F.count("*").alias("violations")).filter(F.col("violations") > 0) \
         .withColumn("table_name", F.lit("audit_logs")).withColumn("check_kind", F.lit("json"))
     return (rr.unionByName(uk).unionByName(fk).unionByName(js)
             .select("table_name", "check_kind", "violations").orderBy("table_name", "check_kind"))
@@ -212,7 +218,9 @@ ORDER BY 1, 2, 3
 def write_integrity(t: Tables, out_dir: str) -> None:
     """Write the detailed rows of every check and the summary under ``out_dir``."""
     out_dir = out_dir.rstrip("/")
+    written = {}
     for name, df in (("row_rules", check_row_rules(t)), ("unique_keys", check_unique_keys(t)),
                      ("foreign_keys", check_foreign_keys(t)), ("audit_json", check_audit_json(t))):
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    integrity_report(t).write.mode("overwrite").parquet(f"{out_dir}/summary")
+        written[name] = t.spark.read.parquet(f"{out_dir}/{name}")
+    integrity_report(t, written).write.mode("overwrite").parquet(f"{out_dir}/summary")
