@@ -4,7 +4,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tillroll.plans.catalog import ingest_image_files
 from tillroll.plans.sales import export_order_documents
