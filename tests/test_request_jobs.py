@@ -306,3 +306,97 @@ def test_delete_rules(spark):
     if any(o.user_id == 1 for o in t.shop_orders.collect()):
         with pytest.raises(staff.DeleteRestricted):
             staff.delete_rows(t, "accounts", takers)
+
+
+def test_invoice_jobs_match_model(spark):
+    import json
+    rnd = random.Random(41)
+    tables = base_tables(seed=6)
+    reqs = []
+    for rid in range(1, 80):
+        tok = rnd.choice([ADMIN_TOKEN] * 5 + ["nope"])
+        if rnd.random() < 0.5:
+            body = {"order_id": rnd.choice(list(range(1, 13)) + [99])}
+            if rnd.random() < 0.5:
+                body["due_days"] = rnd.choice([7, 30, 0, -2, "5"])
+            reqs.append(request(rid, rid, "issue_invoice", body, token=tok, module="sales"))
+        else:
+            reqs.append(request(rid, rid, "pay_invoice", None, token=tok, module="sales",
+                                target=rnd.choice([1, 2, 3, 42])))
+    tables["request_log"] = reqs
+    t = load_tables(spark, write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables))
+    status = {o[0]: o[4] for o in tables["shop_orders"]}
+    invoiced = {i[1] for i in tables["invoices"]}
+    inv_status = {i[0]: i[5] for i in tables["invoices"]}
+    inv_order = {i[0]: i[1] for i in tables["invoices"]}
+    issue, pay = {}, {}
+    for r in reqs:
+        rid, tok = r[0], r[4]
+        if r[6] == "issue_invoice":
+            body = json.loads(r[10])
+            due = body.get("due_days", 14)
+            if tok != ADMIN_TOKEN:
+                issue[rid] = "unauthenticated"
+            elif not (isinstance(due, int) and due > 0):
+                issue[rid] = "bad_request"
+            elif body["order_id"] not in status:
+                issue[rid] = "unknown_order"
+            elif status[body["order_id"]] == "cancelled":
+                issue[rid] = "order_cancelled"
+            elif body["order_id"] in invoiced:
+                issue[rid] = "already_invoiced"
+            else:
+                invoiced.add(body["order_id"])
+                issue[rid] = None
+        else:
+            target = r[8]
+            if tok != ADMIN_TOKEN:
+                pay[rid] = ("unauthenticated", None)
+            elif target not in inv_status:
+                pay[rid] = ("unknown_invoice", None)
+            elif inv_status[target] != "unpaid":
+                pay[rid] = ("not_unpaid", None)
+            else:
+                inv_status[target] = "paid"
+                o = status[inv_order[target]]
+                pay[rid] = (None, "confirmed" if o == "pending" else o)
+    got_issue = {r.request_id: r.reason for r in orders.issue_invoices(t).result.collect()}
+    got_pay = {r.request_id: (r.reason, r.order_status_after) for r in orders.settle_invoice_payments(t).result.collect()}
+    assert got_issue == issue
+    assert got_pay == pay
+
+
+def test_stock_requests_match_model(spark):
+    import json
+
+    from tillroll.plans import catalog
+    rnd = random.Random(52)
+    tables = base_tables(seed=7)
+    reqs = []
+    for rid in range(1, 70):
+        tok = rnd.choice([ADMIN_TOKEN] * 5 + [CASHIER_TOKEN])
+        target = rnd.choice([1, 2, 3, 7, 50])
+        if rnd.random() < 0.5:
+            reqs.append(request(rid, rid, "restock", {"add_qty": rnd.choice([1, 5, 0, -1, 2.5])}, token=tok,
+                                module="stock", target=target))
+        else:
+            body = rnd.choice([{"is_active": True}, {"is_active": False}, {"is_active": "yes"}, {}])
+            reqs.append(request(rid, rid, "set_product_active", body, token=tok, module="stock", target=target))
+    tables["request_log"] = reqs
+    t = load_tables(spark, write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables))
+    stock = {p[0]: p[4] for p in tables["products"]}
+    active = {p[0]: p[7] for p in tables["products"]}
+    last_flag = {}
+    for r in reqs:
+        body = json.loads(r[10])
+        ok_auth = r[4] == ADMIN_TOKEN
+        if r[6] == "restock":
+            q = body.get("add_qty")
+            if ok_auth and isinstance(q, int) and q > 0 and r[8] in stock:
+                stock[r[8]] += q
+        elif ok_auth and isinstance(body.get("is_active"), bool) and r[8] in active:
+            last_flag[r[8]] = body["is_active"]
+    got_stock = {r.product_id: r.stock_qty for r in catalog.apply_restocks(t).tables["products"].collect()}
+    assert got_stock == stock
+    got_flags = {r.product_id: (r.is_active, r.changed) for r in catalog.set_product_active(t).result.collect()}
+    assert got_flags == {p: (f, f != active[p]) for p, f in last_flag.items()}

@@ -295,17 +295,17 @@ def issue_invoices(t: Tables) -> Outcome:
     return Outcome(result, {"invoices": t.invoices.unionByName(new), "rejected_requests": rejects})
 
 
-def _pay(t: Tables, invoice_status: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply accepted payments: invoices become paid, pending orders confirmed."""
+def _pay(t: Tables, payments: DataFrame) -> DataFrame:
+    """Invoices with accepted payments (``invoice_id, request_id, received_at``) marked paid."""
     paid = payments.groupBy("invoice_id").agg(F.min_by("received_at", "request_id").alias("_paid_at"))
-    invoices = (t.invoices.join(paid, "invoice_id", "left")
-                .withColumn("status", F.when(F.col("_paid_at").isNotNull(), F.lit("paid")).otherwise(F.col("status")))
-                .withColumn("paid_at", F.coalesce("_paid_at", "paid_at"))
-                .select(*t.invoices.columns))
-    return invoices, paid
+    return (t.invoices.join(paid, "invoice_id", "left")
+            .withColumn("status", F.when(F.col("_paid_at").isNotNull(), F.lit("paid")).otherwise(F.col("status")))
+            .withColumn("paid_at", F.coalesce("_paid_at", "paid_at"))
+            .select(*t.invoices.columns))
 
 
-def _confirm(t: Tables, order_ids: DataFrame, at: DataFrame | None = None) -> DataFrame:
+def _confirm(t: Tables, order_ids: DataFrame) -> DataFrame:
+    """Orders with the given pending orders moved to confirmed."""
     hit = order_ids.select("order_id").distinct().withColumn("_hit", F.lit(True))
     return (t.shop_orders.join(hit, "order_id", "left")
             .withColumn("status", F.when(F.col("_hit") & (F.col("status") == "pending"), F.lit("confirmed"))
@@ -336,7 +336,7 @@ def settle_invoice_payments(t: Tables) -> Outcome:
                       after.alias("order_status_after")).orderBy("request_id")
     acc = d.filter("accepted").select(F.col("target_id").alias("invoice_id"), "request_id", "received_at",
                                       F.col("_order").alias("order_id"))
-    invoices, _ = _pay(t, None, acc)
+    invoices = _pay(t, acc)
     return Outcome(result, {"invoices": invoices, "shop_orders": _confirm(t, acc.filter(F.col("order_id").isNotNull()))})
 
 
@@ -371,7 +371,7 @@ def settle_customer_payments(t: Tables) -> Outcome:
                       status.alias("order_status")).orderBy("request_id")
     acc = d.filter("accepted")
     pays = acc.filter(with_inv).select(F.col("_inv.invoice_id").alias("invoice_id"), "request_id", "received_at")
-    invoices, _ = _pay(t, None, pays)
+    invoices = _pay(t, pays)
     orders_out = _confirm(t, acc.select(F.col("target_id").alias("order_id")))
     return Outcome(result, {"invoices": invoices, "shop_orders": orders_out})
 
