@@ -400,3 +400,63 @@ def test_stock_requests_match_model(spark):
     assert got_stock == stock
     got_flags = {r.product_id: (r.is_active, r.changed) for r in catalog.set_product_active(t).result.collect()}
     assert got_flags == {p: (f, f != active[p]) for p, f in last_flag.items()}
+
+
+def test_signups_match_model(spark):
+    import json
+
+    from tillroll.plans import staff
+    tables = base_tables()
+    long_mail = "x" * 150 + "@example.test"  # made-up address over 150 characters
+    bodies = [
+        {"email": "new@example.test", "password_hash": "p", "full_name": "New", "token": "k1"},
+        {"email": "new@example.test", "password_hash": "p", "full_name": "Again", "token": "k2"},
+        {"email": "ann@example.test", "password_hash": "p", "full_name": "Ann", "token": "k3"},
+        {"email": long_mail, "password_hash": "p", "full_name": "Long", "token": "k4"},
+        {"email": "ab", "password_hash": "p", "full_name": "Short", "token": "k5"},
+        {"email": "bo@example.test", "password_hash": "p", "full_name": "", "token": "k6"},
+        {"email": " ANN@example.test", "password_hash": "p", "full_name": "Case", "token": "k7"},
+    ]
+    tables["shop_customers"] = tables["shop_customers"] + [(102, "Ann Two", None, "ann2@example.test", None,
+                                                            tables["shop_customers"][0][5])]
+    tables["accounts"] = [a for a in tables["accounts"] if a[1] == "staff"]  # no shopper holds an email yet
+    tables["request_log"] = [request(i + 1, i, "signup", b, token=None, realm="guest") for i, b in enumerate(bodies)]
+    t = load_tables(spark, write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables))
+    got = {r.request_id: (r.accepted, r.reason, r.linked_customer_id, r.new_customer)
+           for r in staff.signup_customers(t).result.collect()}
+    assert got == {1: (True, None, None, True), 2: (False, "email_taken", None, None),
+                   3: (True, None, 100, False), 4: (False, "email_too_long", None, None),
+                   5: (False, "bad_request", None, None), 6: (False, "bad_request", None, None),
+                   7: (True, None, None, True)}
+    out = staff.signup_customers(t)
+    sessions = {r.token_hash for r in out.tables["login_sessions"].collect()}
+    assert {"k1", "k3", "k7"} <= sessions and "k2" not in sessions
+    assert json.dumps(sorted(r.login_name for r in out.tables["accounts"].filter("realm = 'customer'").collect())) \
+        == json.dumps(sorted(["new@example.test", "ann@example.test", " ANN@example.test"]))
+
+
+def test_account_commands_match_model(spark):
+    from tillroll.plans import staff
+    tables = base_tables()
+    reqs = [
+        request(1, 0, "add_user", {"username": "newbie", "password_hash": "p", "role_name": "Cashier"}, module="admin"),
+        request(2, 1, "add_user", {"username": "newbie", "password_hash": "q", "role_name": "Admin"}, module="admin"),
+        request(3, 2, "add_user", {"username": "boss", "password_hash": "q", "role_name": "Admin"}, module="admin"),
+        request(4, 3, "add_user", {"username": "x", "password_hash": "q", "role_name": "cashier"}, module="admin"),
+        request(5, 4, "set_role", {"role_name": "Admin"}, module="admin", target=2),
+        request(6, 5, "set_role", {"role_name": "Admin"}, module="admin", target=11),  # the user added by request 1
+        request(7, 6, "set_user_active", {"is_active": False}, module="admin", target=2),
+        request(8, 7, "set_user_active", {"is_active": False}, module="admin", target=77),
+        request(9, 8, "set_role", {"role_name": "Admin"}, token=CASHIER_TOKEN, module="admin", target=2),
+        request(10, 9, "set_user_active", {"is_active": "no"}, module="admin", target=2),
+    ]
+    tables["request_log"] = reqs
+    t = load_tables(spark, write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables))
+    out = staff.apply_account_commands(t)
+    got = {r.request_id: r.reason for r in out.result.collect()}
+    assert got == {1: None, 2: "username_taken", 3: "username_taken", 4: "unknown_role", 5: None, 6: None,
+                   7: None, 8: "unknown_user", 9: "forbidden", 10: "bad_request"}
+    accounts = {r.account_id: (r.login_name, r.role_id, r.is_active) for r in out.tables["accounts"].collect()}
+    assert accounts[2] == ("till", 1, False) and accounts[11] == ("newbie", 1, True)
+    sessions = {r.session_id: r.is_active for r in out.tables["login_sessions"].collect()}
+    assert sessions[2] is False and sessions[1] is True
