@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ class StateStore:
 
 
 META_SCHEMA = "max_ts timestamp"
-SEEN_SCHEMA = "request_id bigint"
+SEEN_SCHEMA = "request_id bigint, ts timestamp"
 
 
 def on_time_requests(batch: DataFrame, store: StateStore, batch_id: int) -> tuple[DataFrame, object]:
@@ -74,7 +76,10 @@ def on_time_requests(batch: DataFrame, store: StateStore, batch_id: int) -> tupl
     ``ts`` of the rows before it in file order (earlier batches included).  The
     running maximum over file order is computed per input partition and
     combined with the partitions' maxima, so no single task sees the batch.
-    Requests already seen in earlier batches are dropped.
+    Requests already seen in earlier batches are dropped.  The set of seen
+    ids only keeps requests whose time is not behind the watermark: a later
+    copy of an older request is late and dropped by the rule above, so the
+    set stays proportional to two hours of traffic, not to the whole log.
     """
     prev = store.load("meta", batch_id, META_SCHEMA).first()
     prev_max = prev[0] if prev else None
@@ -88,15 +93,17 @@ def on_time_requests(batch: DataFrame, store: StateStore, batch_id: int) -> tupl
     seen_max = F.greatest(F.col("_local"), F.col("_pprev"), F.lit(prev_max).cast("timestamp"))
     late = F.coalesce(F.col("ts") < seen_max - F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS"), F.lit(False))
     on_time = b.filter(~late).drop("_row", "_part", "_local", "_pprev").dropDuplicates(["request_id"])
-    seen = store.load_all("seen", batch_id, SEEN_SCHEMA)
-    fresh = on_time.join(seen, "request_id", "left_anti")
+    seen = store.load("seen", batch_id, SEEN_SCHEMA)
+    fresh = on_time.join(seen.select("request_id"), "request_id", "left_anti")
     fresh = store.save("batch_rows", batch_id, fresh)
-    store.save("seen", batch_id, fresh.select("request_id"))
     new_max = batch.agg(F.max("ts")).first()[0]
     cur_max = max([x for x in (prev_max, new_max) if x is not None], default=None)
+    watermark = cur_max - dt.timedelta(hours=LATE_AFTER_HOURS) if cur_max else None
+    keep = seen.unionByName(fresh.select("request_id", "ts"))
+    if watermark is not None:
+        keep = keep.filter(F.col("ts") >= F.lit(watermark))
+    store.save("seen", batch_id, keep)
     store.save("meta", batch_id, batch.sparkSession.createDataFrame([(cur_max,)], META_SCHEMA))
-    import datetime as _dt
-    watermark = cur_max - _dt.timedelta(hours=LATE_AFTER_HOURS) if cur_max else None
     return fresh, watermark
 
 

@@ -377,7 +377,8 @@ def stream_carts(spark: SparkSession, location: str, work_dir: str) -> DataFrame
         lines = _fold_from(store.load("lines", batch_id, LINES_SCHEMA), ready, t.products)
         store.save("lines", batch_id, lines)
         store.save("pending", batch_id, later)
-        store.save("carts", batch_id, ready.select("cart_id").distinct())
+        store.save("carts", batch_id, store.load("carts", batch_id, "cart_id string")
+                   .unionByName(ready.select("cart_id")).distinct())
 
     def step(t, rows, store, batch_id, wm):
         pending = store.load("pending", batch_id, CART_EVENTS).unionByName(prepare(rows))
@@ -391,7 +392,7 @@ def stream_carts(spark: SparkSession, location: str, work_dir: str) -> DataFrame
     _, store = _request_stream(spark, location, work_dir, "carts", step, flush)
     big = 1 << 62
     lines = store.load("lines", big, LINES_SCHEMA)
-    carts = store.load_all("carts", big, "cart_id string").distinct()
+    carts = store.load("carts", big, "cart_id string")
     totals = lines.groupBy("cart_id").agg(F.sum("quantity").alias("units"),
                                           F.sum(F.col("price") * F.col("quantity")).alias("value"))
     return (carts.join(totals, "cart_id", "left")
