@@ -66,9 +66,14 @@ def nested_items(t: Tables, order_ids: DataFrame | None = None) -> DataFrame:
     return named.groupBy("order_id").agg(F.sort_array(F.collect_list(line)).alias("items"))
 
 
-def with_items(t: Tables, orders: DataFrame) -> DataFrame:
-    """Add the nested ``items`` array to a frame of orders (empty when none)."""
-    lines = nested_items(t, orders.select("order_id"))
+def with_items(t: Tables, orders: DataFrame, few: bool = True) -> DataFrame:
+    """Add the nested ``items`` array to a frame of orders (empty when none).
+
+    With ``few`` the lines are first narrowed to the given orders (worth it
+    when they are a small share of all orders); otherwise all lines are
+    grouped and the left join keeps the ones needed.
+    """
+    lines = nested_items(t, orders.select("order_id") if few else None)
     return (orders.join(lines, "order_id", "left")
             .withColumn("items", F.coalesce("items", F.array().cast(ITEM_STRUCT))))
 
@@ -80,7 +85,7 @@ def export_order_documents(t: Tables) -> DataFrame:
     o = t.shop_orders.filter(F.col("user_id").isNotNull()).join(staff, "user_id")
     o = attach_by_key(o, "customer_id", _customer_names(t))
     o = o.select("order_id", "customer", "processed_by", "total_amount", "status", "created_at")
-    return with_items(t, o).select("order_id", "customer", "processed_by", "total_amount",
+    return with_items(t, o, few=False).select("order_id", "customer", "processed_by", "total_amount",
                                    "status", "created_at", "items")
 
 
