@@ -108,3 +108,69 @@ def test_item_rules_match_python(spark):
     got = {row.request_id: row.rule for row in commands.validate_commands(load_tables(spark, data_dir("sf0.01")))
            .filter("kind in ('place_order', 'checkout', 'restock')").collect()}
     assert got == want
+
+
+def _is_int(v):
+    return isinstance(v, int) and not isinstance(v, bool)
+
+
+def _len_ok(v, lo, hi):
+    return isinstance(v, str) and lo <= len(v) <= hi
+
+
+def python_rule(kind, realm, body):
+    """The first broken field rule of a command, written out rule by rule."""
+    if not isinstance(body, dict):
+        return "body_json"
+    if kind in ("place_order", "checkout"):
+        items = body.get("items")
+        if not (isinstance(items, list) and items and all(
+                isinstance(i, dict) and _is_int(i.get("product_id")) and _is_int(i.get("quantity"))
+                and i["quantity"] > 0 for i in items)):
+            return "items"
+    if kind == "order_status" and body.get("status") not in ("confirmed", "shipped", "completed", "cancelled"):
+        return "status"
+    if kind == "issue_invoice":
+        if not _is_int(body.get("order_id")) or (body.get("due_days") is not None
+                                                 and not (_is_int(body["due_days"]) and body["due_days"] > 0)):
+            return "due_days"
+    if kind == "restock" and not (_is_int(body.get("add_qty")) and body["add_qty"] > 0):
+        return "add_qty"
+    if kind == "add_product":
+        price = body.get("price")
+        stock = body.get("stock_qty")
+        if not (_len_ok(body.get("name"), 1, 150) and isinstance(price, (int, float)) and not isinstance(price, bool)
+                and price >= 0 and (stock is None or (_is_int(stock) and stock >= 0))):
+            return "name"
+    if kind in ("add_product", "set_product_image"):
+        url = body.get("image_url")
+        if isinstance(url, str) and len(url) > 500:
+            return "url"
+    if kind == "upload_image" and not _len_ok(body.get("label"), 1, 150):
+        return "label"
+    if kind == "add_user" and not (_len_ok(body.get("username"), 1, 100) and body.get("role_name") is not None):
+        return "username"
+    if kind == "signup" and not (_len_ok(body.get("email"), 3, 255) and _len_ok(body.get("full_name"), 1, 150)):
+        return "email"
+    if kind in ("set_product_active", "set_user_active") and not isinstance(body.get("is_active"), bool):
+        return "flag"
+    if kind == "login":
+        name = body.get("email") if realm == "customer" else body.get("username")
+        if not isinstance(name, str):
+            return "credentials"
+    return None
+
+
+def test_all_command_rules_match_python(spark):
+    rl = _load("request_log").drop_duplicates("request_id")
+    rl = rl[rl.kind.isin(list(commands.COMMAND_KINDS))]
+    want = {}
+    for r in rl.itertuples():
+        try:
+            body = _strict(r.body) if r.body is not None else None
+        except ValueError:
+            body = None
+        want[r.request_id] = python_rule(r.kind, r.realm, body)
+    got = {row.request_id: row.rule for row in commands.validate_commands(load_tables(spark, data_dir("sf0.01")))
+           .collect()}
+    assert got == want
