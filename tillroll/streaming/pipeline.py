@@ -112,3 +112,61 @@ def run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
     q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
+
+
+class KeyedState:
+    """State rows keyed by ``keys``, stored as a base version plus per-batch deltas.
+
+    A batch writes only the rows it changed (and markers for rows it removed),
+    so its cost follows the keys it touched rather than the whole state.  Every
+    ``compact_every`` batches the current state is written as a new base.
+    """
+
+    def __init__(self, store: StateStore, name: str, keys: list[str], schema: str, compact_every: int = 20):
+        self.store, self.name, self.keys, self.schema = store, name, keys, schema
+        self.columns = store.spark.createDataFrame([], schema).columns
+        self.compact_every = compact_every
+
+    def _read(self, kind: str, v: int) -> DataFrame:
+        spark = self.store.spark
+        return (spark.read.schema(f"{self.schema}, _gone boolean").parquet(f"{self.store.root}/{self.name}/{kind}/v={v}")
+                .withColumn("_v", F.lit(v)))
+
+    def load(self, before: int, touched: DataFrame | None = None) -> DataFrame:
+        """State as of the batch ``before``.
+
+        With ``touched`` (a frame of some of the key columns), only rows whose
+        values of those columns appear there are read past the scan.
+        """
+        bases = [v for v in self.store.versions(f"{self.name}/base") if v < before]
+        base_v = bases[-1] if bases else None
+        deltas = [v for v in self.store.versions(f"{self.name}/delta")
+                  if v < before and (base_v is None or v > base_v)]
+        frames = ([self._read("base", base_v)] if base_v is not None else []) + [self._read("delta", v) for v in deltas]
+        if not frames:
+            return self.store.spark.createDataFrame([], self.schema)
+        rows = frames[0]
+        for f in frames[1:]:
+            rows = rows.unionByName(f)
+        if touched is not None:
+            on = [c for c in self.keys if c in touched.columns]
+            rows = rows.join(touched.select(*on).distinct(), on, "left_semi")
+        others = [c for c in self.columns if c not in self.keys] + ["_gone"]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), "_v").alias("_s"))
+        return (latest.filter(~F.col("_s._gone"))
+                .select(*self.keys, *[F.col(f"_s.{c}").alias(c) for c in others if c != "_gone"])
+                .select(*self.columns))
+
+    def save(self, batch_id: int, changed: DataFrame, removed: DataFrame | None = None) -> None:
+        """Record the rows a batch changed and the keys it removed."""
+        delta = changed.select(*self.columns).withColumn("_gone", F.lit(False))
+        if removed is not None:
+            marks = removed.select(*self.keys).distinct()
+            for c in self.columns:
+                if c not in self.keys:
+                    marks = marks.withColumn(c, F.lit(None).cast(changed.schema[c].dataType))
+            delta = delta.unionByName(marks.select(*self.columns).withColumn("_gone", F.lit(True)))
+        delta.write.mode("overwrite").parquet(f"{self.store.root}/{self.name}/delta/v={batch_id}")
+        if batch_id % self.compact_every == self.compact_every - 1:
+            full = self.load(batch_id + 1).withColumn("_gone", F.lit(False))
+            full.write.mode("overwrite").parquet(f"{self.store.root}/{self.name}/base/v={batch_id}")

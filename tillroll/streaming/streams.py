@@ -24,7 +24,7 @@ from ..sources.requests import CART_KINDS, with_body
 from ..sources.tables import Tables, load_tables
 from ..operators.prefix import next_values
 from ..session import cut_lineage
-from .pipeline import StateStore, on_time_requests, run_batches, stream_table
+from .pipeline import KeyedState, StateStore, on_time_requests, run_batches, stream_table
 
 FAR_FUTURE = dt.datetime(9999, 1, 1)
 
@@ -290,7 +290,8 @@ def stream_order_status(spark: SparkSession, location: str, work_dir: str) -> Da
                                                                   F.lit(False).alias("accepted"),
                                                                   F.col("pre").alias("reason"))
         ev = ready.filter(F.col("order_id").isNotNull())
-        known = store.load("orders", batch_id, ORDER_STATE)
+        state = KeyedState(store, "orders", ["order_id"], ORDER_STATE)
+        known = state.load(batch_id, ev.select("order_id"))
         stored = (t.shop_orders.select("order_id", "status")
                   .join(t.invoices.groupBy("order_id").agg(F.min_by("status", "invoice_id").alias("inv_status")),
                         "order_id", "left"))
@@ -302,8 +303,7 @@ def stream_order_status(spark: SparkSession, location: str, work_dir: str) -> Da
         res = res.join(kinds, "request_id").select("request_id", "kind", "order_id",
                                                     F.col("reason").isNull().alias("accepted"), "reason")
         res.unionByName(no_order).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        store.save("orders", batch_id, known.join(states.select("order_id"), "order_id", "left_anti")
-                   .unionByName(states))
+        state.save(batch_id, states)
         store.save("pending", batch_id, later)
 
     def step(t, rows, store, batch_id, wm):
@@ -374,8 +374,12 @@ def stream_carts(spark: SparkSession, location: str, work_dir: str) -> DataFrame
                         J.json_int(F.col("obj"), "delta").alias("delta"))
 
     def apply(t, store, batch_id, ready, later):
-        lines = _fold_from(store.load("lines", batch_id, LINES_SCHEMA), ready, t.products)
-        store.save("lines", batch_id, lines)
+        state = KeyedState(store, "lines", ["cart_id", "product_id"], LINES_SCHEMA)
+        touched = ready.select("cart_id").distinct()
+        old = state.load(batch_id, touched)
+        old = store.save("touched_lines", batch_id, old)
+        lines = store.save("new_lines", batch_id, _fold_from(old, ready, t.products))
+        state.save(batch_id, lines, old.join(lines, ["cart_id", "product_id"], "left_anti"))
         store.save("pending", batch_id, later)
         store.save("carts", batch_id, store.load("carts", batch_id, "cart_id string")
                    .unionByName(ready.select("cart_id")).distinct())
@@ -391,7 +395,7 @@ def stream_carts(spark: SparkSession, location: str, work_dir: str) -> DataFrame
 
     _, store = _request_stream(spark, location, work_dir, "carts", step, flush)
     big = 1 << 62
-    lines = store.load("lines", big, LINES_SCHEMA)
+    lines = KeyedState(store, "lines", ["cart_id", "product_id"], LINES_SCHEMA).load(big)
     carts = store.load("carts", big, "cart_id string")
     totals = lines.groupBy("cart_id").agg(F.sum("quantity").alias("units"),
                                           F.sum(F.col("price") * F.col("quantity")).alias("value"))
