@@ -64,3 +64,15 @@ def test_integrity_details_and_summary_agree(spark):
     assert summary == {(r.table_name, r.check_kind): r.violations for r in integrity_report(t).collect()}
     assert summary.get(("audit_logs", "unique"), 0) == spark.read.parquet(out + "/unique_keys") \
         .filter("table_name = 'audit_logs'").count()
+
+
+def test_ingest_adds_each_request_once(spark):
+    from tillroll.sources.requests import write_ingested
+    t = load_tables(spark, data_dir("sf0.001"))
+    out = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    first = write_ingested(t, out)
+    again = write_ingested(t, out)
+    commands = spark.read.parquet(out + "/commands")
+    assert again == {"added": 0, "quarantined": 0}
+    assert commands.count() == commands.select("request_id").distinct().count() == first["added"]
+    assert spark.read.parquet(out + "/quarantine").count() == first["quarantined"]

@@ -78,8 +78,7 @@ def check_order_stock(t: Tables) -> DataFrame:
     return (r.select("request_id").join(failing, "request_id", "left")
             .select("request_id", F.col("f").isNull().alias("ok"), F.col("f.reason").alias("reason"),
                     F.col("f.product_id").alias("product_id"), F.col("f.quantity").alias("requested"),
-                    F.when(F.col("f.reason") == "insufficient_stock", F.col("f.available"))
-                    .otherwise(F.col("f.available")).alias("available"))
+                    F.col("f.available").alias("available"))
             .orderBy("request_id"))
 
 
