@@ -44,40 +44,50 @@ def resolve_sessions(sessions: DataFrame, requests: DataFrame, at: str = "receiv
 def authorize(t: Tables, requests: DataFrame) -> DataFrame:
     """Verdict per request: public, unauthenticated, allowed or forbidden.
 
-    ``requests`` needs request_id, realm, token, kind, module and received_at.
-    Output adds ``account_id``, ``customer_id`` (customer realm), ``role_name`` and
-    ``verdict`` to the request's own columns.
+    ``requests`` needs request_id, realm, token, kind, module and received_at
+    (one row per request).  Output adds ``account_id``, ``customer_id``
+    (customer realm), ``role_name`` and ``verdict`` to the request's columns.
+
+    The requests are read once: rows that need no session (public kinds, no
+    token) get a join key of their own request id, which spreads them over all
+    tasks and can never match, instead of all hashing to one task as null keys
+    would.  The latest valid session per request is then picked by an
+    aggregate on the request id.
     """
+    cols = requests.columns
     pub = is_public(F.col("kind"))
-    needing = requests.filter(~pub)
-    sess = resolve_sessions(t.login_sessions, needing)
-    accts = t.accounts.select("account_id", F.col("realm").alias("a_realm"), "role_id",
-                              F.col("customer_id").alias("a_customer_id"))
+    needs = ~pub & F.col("token").isNotNull()
+    r = requests.withColumn("_needs", needs).withColumn(
+        "_tok", F.when(needs, F.col("token")).otherwise(F.concat(F.lit("~"), F.col("request_id").cast("string"))))
+    s = t.login_sessions.select(F.col("realm").alias("s_realm"), F.col("token_hash"), "session_id",
+                                F.col("account_id").alias("s_account"), F.col("created_at").alias("s_created"),
+                                F.col("expires_at").alias("s_expires"))
+    cond = ((r.realm == s.s_realm) & (r._tok == s.token_hash) & r._needs
+            & (s.s_created <= r.received_at) & (r.received_at < s.s_expires))
+    m = r.join(s, cond, "left")
+    best = F.max_by(F.col("s_account"), F.struct("s_created", "session_id"))
+    picked = m.groupBy("request_id").agg(*[F.first(c).alias(c) for c in cols if c != "request_id"],
+                                         best.alias("_sess_account"))
+    accts = t.accounts.select(F.col("account_id").alias("_sess_account"), F.col("account_id"),
+                              "role_id", F.col("customer_id").alias("a_customer_id"))
     roles = t.staff_roles.select("role_id", "role_name", "can_admin", "can_sales", "can_stock", "can_view")
-    resolved = (sess.join(accts, "account_id").join(roles, "role_id", "left")
-                .select("request_id", "account_id", "a_customer_id", "role_name", "can_admin",
-                        "can_sales", "can_stock", "can_view"))
-    r = needing.join(resolved, "request_id", "left")
+    j = picked.join(accts, "_sess_account", "left").join(roles, "role_id", "left")
     mod = module_key(F.col("module"))
     flag = (F.when(mod == "admin", F.col("can_admin")).when(mod == "sales", F.col("can_sales"))
             .when(mod == "stock", F.col("can_stock")).when(mod == "view", F.col("can_view")))
-    verdict = (F.when(F.col("account_id").isNull(), "unauthenticated")
+    verdict = (F.when(pub, "public")
+               .when(F.col("account_id").isNull(), "unauthenticated")
                .when(F.col("realm") == "customer", "allowed")
                .when(F.col("realm") != "staff", "forbidden")
                .when(F.col("module").isNull(), "allowed")
                .when(F.coalesce(flag, F.lit(False)), "allowed")
                .otherwise("forbidden"))
-    authed = r.select(*requests.columns,
-                      F.col("account_id"),
-                      F.when(F.col("realm") == "customer", F.col("a_customer_id")).alias("customer_id"),
-                      F.when((F.col("realm") == "staff") & F.col("account_id").isNotNull(),
-                             F.col("role_name")).alias("role_name"),
-                      verdict.alias("verdict"))
-    public = requests.filter(pub).select(*requests.columns, F.lit(None).cast("bigint").alias("account_id"),
-                                         F.lit(None).cast("bigint").alias("customer_id"),
-                                         F.lit(None).cast("string").alias("role_name"),
-                                         F.lit("public").alias("verdict"))
-    return authed.unionByName(public)
+    signed_in = ~pub & F.col("account_id").isNotNull()
+    return j.select(*cols,
+                    F.when(signed_in, F.col("account_id")).alias("account_id"),
+                    F.when(signed_in & (F.col("realm") == "customer"), F.col("a_customer_id")).alias("customer_id"),
+                    F.when(signed_in & (F.col("realm") == "staff"), F.col("role_name")).alias("role_name"),
+                    verdict.alias("verdict"))
 
 
 def authorize_requests(t: Tables) -> DataFrame:
