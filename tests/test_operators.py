@@ -162,3 +162,13 @@ def test_keyed_state_deltas_and_compaction(spark):
     assert store.versions("s/base")  # compaction wrote base versions
     touched = spark.createDataFrame([(k,) for k in list(expected)[:2]], "k bigint")
     assert {r.k for r in st.load(99, touched).collect()} == set(list(expected)[:2])
+
+
+def test_size_shuffles(spark):
+    from tillroll.session import size_shuffles
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_shuffles(spark, 100 * (128 << 20)) == 100
+        assert size_shuffles(spark, 1) == 2 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -55,3 +55,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         df.count()
         return df
     return df.checkpoint(eager=True)
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int, target_partition_bytes: int = 128 << 20) -> int:
+    """Set the shuffle partition count for an input of ``input_bytes``.
+
+    Starts with roughly one shuffle partition per ``target_partition_bytes`` of
+    input (at least two per core) so that sort and aggregation buffers fit in
+    executor memory; adaptive execution then coalesces small partitions and
+    splits skewed ones toward the same advisory size.  Returns the count set.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    n = max(2 * cores, -(-int(input_bytes) // target_partition_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_partition_bytes))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_partition_bytes))
+    return n
