@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.prefix import running_sums
+from ..session import cut_lineage
 from ..sources.tables import Tables
 
 AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -149,7 +150,7 @@ def late_payment_risk(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     """
     from pyspark.ml.functions import vector_to_array
 
-    f = _invoice_features(t).cache()
+    f = cut_lineage(_invoice_features(t))
     global_rate = f.filter(F.col("late").isNotNull()).agg(F.avg("late")).first()[0] or 0.0
     train = _with_history(f.filter(F.col("late").isNotNull()), "prior_paid", "prior_late", global_rate)
     score = _with_history(f.filter(F.col("status").isin("unpaid", "overdue")), "all_paid", "all_late", global_rate)
@@ -166,7 +167,7 @@ def late_payment_backtest(t: Tables, split: dt.datetime) -> dict[str, float]:
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    f = _invoice_features(t).filter(F.col("late").isNotNull()).cache()
+    f = cut_lineage(_invoice_features(t).filter(F.col("late").isNotNull()))
     rate = f.filter(F.col("issued_at") < F.lit(split)).agg(F.avg("late")).first()[0] or 0.0
     data = _with_history(f, "prior_paid", "prior_late", rate)
     train = data.filter(F.col("issued_at") < F.lit(split))

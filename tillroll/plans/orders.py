@@ -201,7 +201,7 @@ def status_decisions(t: Tables) -> DataFrame:
                        ("forbidden", F.col("verdict") == "forbidden"),
                        ("bad_request", F.col("rule").isNotNull()),
                        ("unknown_order", F.col("stored").isNull()))
-    r = r.withColumn("to_status", to).withColumn("pre", pre).cache()
+    r = cut_lineage(r.withColumn("to_status", to).withColumn("pre", pre))
     cands = r.filter(F.col("pre").isNull()).select(F.col("target_id").alias("key"),
                                                     F.col("request_id").alias("seq"),
                                                     F.col("to_status").alias("to"))
@@ -229,7 +229,7 @@ def newly_cancelled(decisions: DataFrame) -> DataFrame:
 
 
 def apply_order_status_changes(t: Tables) -> Outcome:
-    d = status_decisions(t).cache()
+    d = cut_lineage(status_decisions(t))
     last = (d.filter("accepted").groupBy("order_id")
             .agg(F.max_by(F.struct("to_status", "received_at"), "request_id").alias("m")))
     orders = (t.shop_orders.join(last, "order_id", "left")
@@ -275,7 +275,7 @@ def issue_invoices(t: Tables) -> Outcome:
                        ("unknown_order", F.col("_ostatus").isNull()),
                        ("order_cancelled", F.col("_ostatus") == "cancelled"),
                        ("already_invoiced", F.col("_has_inv").isNotNull()))
-    r = r.withColumn("pre", pre).cache()
+    r = cut_lineage(r.withColumn("pre", pre))
     firsts = (r.filter(F.col("pre").isNull()).groupBy("order_id")
               .agg(F.min("request_id").alias("request_id")).withColumn("_first", F.lit(True)))
     r = r.join(firsts.drop("order_id"), "request_id", "left")
@@ -285,7 +285,7 @@ def issue_invoices(t: Tables) -> Outcome:
                       next_id(t.invoices, "invoice_id"))
     d = d.join(ids, "request_id", "left").withColumn(
         "due_date", F.when(F.col("accepted"), F.date_add(F.to_date("received_at"), F.col("due_days").cast("int"))))
-    d = d.cache()
+    d = cut_lineage(d)
     result = d.select("request_id", "order_id", "accepted", "reason", "due_date", "invoice_id").orderBy("request_id")
     new = d.filter("accepted").select("invoice_id", "order_id", F.col("received_at").alias("issued_at"),
                                       "due_date", F.lit(None).cast("timestamp").alias("paid_at"),
@@ -323,12 +323,12 @@ def settle_invoice_payments(t: Tables) -> Outcome:
                        ("forbidden", F.col("verdict") == "forbidden"),
                        ("unknown_invoice", F.col("_istatus").isNull()),
                        ("not_unpaid", F.col("_istatus") != "unpaid"))
-    r = r.withColumn("pre", pre).cache()
+    r = cut_lineage(r.withColumn("pre", pre))
     firsts = (r.filter(F.col("pre").isNull()).groupBy("target_id")
               .agg(F.min("request_id").alias("request_id")).withColumn("_first", F.lit(True)))
     r = r.join(firsts.drop("target_id"), "request_id", "left")
     reason = F.coalesce("pre", F.when(F.col("_first").isNull(), F.lit("not_unpaid")))
-    d = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).cache()
+    d = cut_lineage(r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
     after = F.when(F.col("accepted") & F.col("_ostatus").isNotNull(),
                    F.when(F.col("_ostatus") == "pending", F.lit("confirmed")).otherwise(F.col("_ostatus")))
     result = d.select("request_id", F.col("target_id").alias("invoice_id"), "accepted", "reason",
@@ -352,7 +352,7 @@ def settle_customer_payments(t: Tables) -> Outcome:
                        ("not_found", F.col("_ostatus").isNull() | F.col("customer_id").isNull()
                         | (F.col("_owner") != F.col("customer_id")) | F.col("_owner").isNull()),
                        ("already_paid", F.col("_inv.status") == "paid"))
-    r = r.withColumn("pre", pre).cache()
+    r = cut_lineage(r.withColumn("pre", pre))
     with_inv = F.col("_inv").isNotNull()
     firsts = (r.filter(F.col("pre").isNull() & with_inv).groupBy("target_id")
               .agg(F.min("request_id").alias("_first_paid")))
@@ -361,7 +361,7 @@ def settle_customer_payments(t: Tables) -> Outcome:
     r = r.join(firsts, "target_id", "left").join(first_ok, "target_id", "left")
     reason = F.coalesce("pre", F.when(with_inv & (F.col("request_id") > F.col("_first_paid")),
                                       F.lit("already_paid")))
-    d = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).cache()
+    d = cut_lineage(r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
     confirmed_now = F.col("_first_ok").isNotNull() & (F.col("request_id") >= F.col("_first_ok"))
     status = (F.when(F.col("_ostatus").isNull() | (F.col("reason") == "not_found") | (F.col("reason") == "unauthenticated"), F.lit(None))
               .when(confirmed_now & (F.col("_ostatus") == "pending"), F.lit("confirmed"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import json as J
 from ..operators.prefix import next_values, running_sums
 from ..sources.requests import distinct_requests, with_body
+from ..session import cut_lineage
 from ..sources.tables import Tables
 from .catalog import Outcome
 
@@ -57,7 +58,7 @@ def login_attempts(t: Tables, at: str = "received_at") -> DataFrame:
 
 def process_logins(t: Tables) -> Outcome:
     """Classify attempts, open sessions, supersede earlier ones, stamp last login, audit staff."""
-    a = login_attempts(t).cache()
+    a = cut_lineage(login_attempts(t))
     ok = a.filter(F.col("outcome") == "ok")
     # The account's next successful login supersedes the session (skew-safe "lead").
     ok = next_values(ok, "account_id", "request_id", ["at"]).withColumnRenamed("next_at", "superseded_at") \
@@ -106,7 +107,7 @@ def logout_decisions(t: Tables) -> DataFrame:
 
 
 def apply_logouts(t: Tables) -> Outcome:
-    d = logout_decisions(t).cache()
+    d = cut_lineage(logout_decisions(t))
     closed = d.filter(F.col("closed") == 1).select("session_id").withColumn("_closed", F.lit(True))
     sessions = (t.login_sessions.join(closed, "session_id", "left")
                 .withColumn("is_active", F.col("is_active") & F.col("_closed").isNull())

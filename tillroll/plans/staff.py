@@ -41,7 +41,7 @@ def apply_account_commands(t: Tables) -> Outcome:
     first_add = adds.groupBy("_username").agg(F.min("request_id").alias("_first"))
     added = (adds.join(first_add, "_username").filter(F.col("request_id") == F.col("_first"))
              .select("request_id", "_username", "_role_id", "received_at", "obj"))
-    added = number_rows(added, "request_id", "new_account_id", next_id(t.accounts, "account_id")).cache()
+    added = cut_lineage(number_rows(added, "request_id", "new_account_id", next_id(t.accounts, "account_id")))
     r = r.join(added.select("request_id", F.lit(True).alias("_won")), "request_id", "left")
     # A set_* request may target an account added by an earlier request of this run.
     new_ids = added.select(F.col("new_account_id").alias("target_id"), F.col("request_id").alias("_added_by"))
@@ -98,7 +98,7 @@ def signup_customers(t: Tables) -> Outcome:
              .withColumn("_won", F.lit(True)).drop("_email"))
     r = r.join(first, "request_id", "left")
     reason = F.coalesce("pre", F.when(F.col("_won").isNull(), F.lit("email_taken")))
-    d = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).cache()
+    d = cut_lineage(r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
     acc = F.col("accepted")
     result = d.select("request_id", "accepted", "reason",
                       F.when(acc, F.col("_match")).alias("linked_customer_id"),
@@ -108,7 +108,7 @@ def signup_customers(t: Tables) -> Outcome:
                            "_new_cid", next_id(t.shop_customers, "customer_id"))
     ok = number_rows(ok.join(creating, "request_id", "left"), "request_id", "_acct",
                      next_id(t.accounts, "account_id"))
-    ok = number_rows(ok, "request_id", "_sess", next_id(t.login_sessions, "session_id")).cache()
+    ok = cut_lineage(number_rows(ok, "request_id", "_sess", next_id(t.login_sessions, "session_id")))
     customers = ok.filter(F.col("_new_cid").isNotNull()).select(
         F.col("_new_cid").alias("customer_id"), J.json_string(obj, "full_name").alias("name"),
         J.json_string(obj, "phone").alias("phone"), F.col("_email").alias("email"),
@@ -146,7 +146,7 @@ def sync_staff_roster(t: Tables, roster: DataFrame | None = None) -> Outcome:
     roles = t.staff_roles.select(F.col("role_name"), "role_id")
     staff = t.accounts.filter(F.col("realm") == "staff").select(F.col("login_name").alias("username"),
                                                                  F.col("account_id").alias("_existing"))
-    e = roster.join(roles, "role_name", "left").join(staff, "username", "left").cache()
+    e = cut_lineage(roster.join(roles, "role_name", "left").join(staff, "username", "left"))
     valid = e.filter(F.col("role_id").isNotNull())
     counts = e.agg(F.count_if(F.col("role_id").isNotNull() & F.col("_existing").isNull()).alias("added"),
                    F.count_if(F.col("role_id").isNotNull() & F.col("_existing").isNotNull()).alias("updated"),
