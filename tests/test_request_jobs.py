@@ -460,3 +460,67 @@ def test_account_commands_match_model(spark):
     assert accounts[2] == ("till", 1, False) and accounts[11] == ("newbie", 1, True)
     sessions = {r.session_id: r.is_active for r in out.tables["login_sessions"].collect()}
     assert sessions[2] is False and sessions[1] is True
+
+
+def test_adopt_guest_carts(spark):
+    tables = base_tables(seed=2)
+    on_sale = [p[0] for p in tables["products"] if p[7] and p[4] > 0]
+    pid = on_sale[0]
+
+    def cart(rid, m, kind, cart_id, body):
+        return request(rid, m, kind, body, token=None, realm="guest", cart=cart_id)
+
+    tables["request_log"] = [
+        cart(1, 0, "cart_add", "g1", {"product_id": pid}),
+        cart(2, 1, "cart_add", "g2", {"product_id": pid}),
+        cart(3, 2, "cart_add", "c101", {"product_id": pid}),           # customer 101 already has a cart
+        cart(4, 3, "cart_checkout", "c101", {}),
+        cart(5, 4, "cart_sign_in", "g1", {"customer_id": 100}),        # adopted
+        cart(6, 5, "cart_sign_in", "g2", {"customer_id": 100}),        # customer now has the adopted cart
+        cart(7, 6, "cart_sign_in", "g3", {"customer_id": 100}),        # empty guest cart
+        cart(8, 7, "cart_sign_in", "g2", {"customer_id": 101}),        # g2 counts only its first sign-in
+        cart(9, 8, "cart_add", "g4", {"product_id": pid}),
+        cart(10, 9, "cart_sign_in", "g4", {"customer_id": 101}),       # stored (empty) cart blocks it
+    ]
+    t = load_tables(spark, write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables))
+    out = carts.adopt_guest_carts(t)
+    got = {r.guest_cart_id: (r.customer_id, r.adopted, r.lines) for r in out.result.collect()}
+    assert got == {"g1": (100, True, 1), "g2": (100, False, 0), "g3": (100, False, 0), "g4": (101, False, 0)}
+    lines = {(r.cart_id, r.product_id) for r in out.tables["cart_lines"].collect()}
+    assert ("c100", pid) in lines and ("g1", pid) not in lines and ("g2", pid) in lines
+
+
+def test_product_requests(spark):
+    from decimal import Decimal
+
+    from tillroll.plans import catalog
+    tables = base_tables(seed=3)
+    tables["request_log"] = [
+        request(1, 0, "add_product", {"name": "Rye", "category": "Bakery", "price": 2.345, "supplier_id": 1,
+                                      "image_url": "  /img/rye.png "}, module="stock"),
+        request(2, 1, "add_product", {"name": "Odd", "category_id": 42, "price": 1}, module="stock"),
+        request(3, 2, "add_product", {"name": "Mystery", "category": "Nope", "price": 0, "stock_qty": 3,
+                                      "supplier": "Mill"}, module="stock"),
+        request(4, 3, "add_product", {"name": "", "price": 1}, module="stock"),
+        request(5, 4, "add_product", {"name": "Cheap", "price": 1}, token=CASHIER_TOKEN, module="stock"),
+        request(6, 5, "upload_image", {"label": "Shelf Photo 1!", "content_type": "image/png", "size_bytes": 10,
+                                       "source": None}, module="stock"),
+        request(7, 6, "upload_image", {"label": "Big", "content_type": "image/png", "size_bytes": 5242881},
+                module="stock"),
+        request(8, 7, "upload_image", {"label": "Doc", "content_type": "text/plain", "size_bytes": 5},
+                module="stock"),
+        request(9, 8, "upload_image", {"label": "Edge", "content_type": "image/gif", "size_bytes": 5242880,
+                                       "source": "  "}, module="stock"),
+    ]
+    t = load_tables(spark, write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables))
+    added = {r.request_id: r for r in catalog.add_products(t).result.collect()}
+    assert added[1].accepted and added[1].product_id == 9 and added[1].category_id == 1
+    assert added[1].price == Decimal("2.35") and added[1].image_url == "/img/rye.png" and added[1].stock_qty == 0
+    assert added[2].reason == "unknown_category"
+    assert added[3].accepted and added[3].product_id == 11 and added[3].category_id is None
+    assert added[3].supplier_id == 1  # two suppliers share the name; the lower id is used
+    assert added[4].reason == "bad_request" and added[5].reason == "forbidden"
+    ups = {r.request_id: (r.accepted, r.reason, r.file_suffix, r.source)
+           for r in catalog.catalogue_image_uploads(t).result.collect()}
+    assert ups == {6: (True, None, "shelf-photo-1.png", "Staff upload"), 7: (False, "too_large", None, None),
+                   8: (False, "unsupported_type", None, None), 9: (True, None, "edge.gif", "Staff upload")}
