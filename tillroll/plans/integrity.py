@@ -59,14 +59,31 @@ UNIQUE_KEYS: list[tuple[str, list[str]]] = (
 
 
 def check_unique_keys(t: Tables) -> DataFrame:
-    parts = []
+    """Key values held by more than one row, for every declared key.
+
+    A table with several keys is read once: one aggregation over grouping
+    sets counts all its keys together.
+    """
+    by_table: dict[str, list[list[str]]] = {}
     for table, cols in UNIQUE_KEYS:
-        df = t.table(table)
-        keyed = df.select(*cols).dropna()
-        counts = keyed.groupBy(*cols).agg(F.count("*").alias("occurrences")).filter(F.col("occurrences") > 1)
-        parts.append(counts.select(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"),
-                                   F.concat_ws("|", *[F.col(x).cast("string") for x in cols]).alias("key_value"),
-                                   "occurrences"))
+        by_table.setdefault(table, []).append(cols)
+    parts = []
+    for table, sets in by_table.items():
+        cols = list(dict.fromkeys(c for ks in sets for c in ks))
+        df = t.table(table).select(*cols)
+        if len(sets) == 1:
+            counted = df.groupBy(*cols).agg(F.count("*").alias("occurrences"), F.lit(0).alias("_gid"))
+        else:
+            counted = df.groupingSets(sets, *cols).agg(F.count("*").alias("occurrences"),
+                                                       F.grouping_id().alias("_gid"))
+        for ks in sets:
+            gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in ks) if len(sets) > 1 else 0
+            keep = (F.col("_gid") == gid) & (F.col("occurrences") > 1)
+            for c in ks:
+                keep = keep & F.col(c).isNotNull()
+            parts.append(counted.filter(keep).select(
+                F.lit(table).alias("table_name"), F.lit(",".join(ks)).alias("key_columns"),
+                F.concat_ws("|", *[F.col(c).cast("string") for c in ks]).alias("key_value"), "occurrences"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
