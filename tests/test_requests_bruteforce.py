@@ -174,3 +174,17 @@ def test_all_command_rules_match_python(spark):
     got = {row.request_id: row.rule for row in commands.validate_commands(load_tables(spark, data_dir("sf0.01")))
            .collect()}
     assert got == want
+
+
+def test_unique_keys_match_pandas(spark):
+    from tillroll.plans.integrity import UNIQUE_KEYS, check_unique_keys
+    location = data_dir("odd") if os.path.isdir(data_dir("odd")) else data_dir("sf0.01")
+    want = set()
+    for table, cols in UNIQUE_KEYS:
+        df = pd.read_parquet(os.path.join(location, f"{table}.parquet"), columns=cols).dropna()
+        counts = df.groupby(cols).size()
+        for key, n in counts[counts > 1].items():
+            key = key if isinstance(key, tuple) else (key,)
+            want.add((table, ",".join(cols), "|".join(str(k) for k in key), int(n)))
+    got = {tuple(r) for r in check_unique_keys(load_tables(spark, location)).collect()}
+    assert got == want
