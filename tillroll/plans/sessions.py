@@ -84,19 +84,24 @@ def process_logins(t: Tables) -> Outcome:
 
 
 def logout_decisions(t: Tables) -> DataFrame:
-    r = distinct_requests(t, ("logout",), ["request_id", "realm", "token", "received_at", "client_ip"])
+    """Per logout request: the session its token names and whether this request closed it.
+
+    The requests are read once; requests without a token get a join key of
+    their own request id (never matching, spread over all tasks).
+    """
+    cols = ["request_id", "realm", "token", "received_at", "client_ip"]
+    r = distinct_requests(t, ("logout",), cols)
+    r = r.withColumn("_tok", F.coalesce(F.col("token"), F.concat(F.lit("~"), F.col("request_id").cast("string"))))
     s = t.login_sessions.select(F.col("realm").alias("s_realm"), "token_hash", "session_id", "account_id",
                                 "created_at", "expires_at", "is_active")
-    m = (r.filter(F.col("token").isNotNull())
-         .join(s, (r.realm == s.s_realm) & (r.token == s.token_hash)))
-    best = (m.groupBy("request_id")
-            .agg(F.max_by(F.struct("session_id", "account_id", "created_at", "expires_at", "is_active"),
-                          F.struct("created_at", "session_id")).alias("s")))
-    j = r.join(best, "request_id", "left")
+    m = r.join(s, (r.realm == s.s_realm) & (r._tok == s.token_hash) & r.token.isNotNull(), "left")
+    best = F.max_by(F.struct("session_id", "account_id", "created_at", "expires_at", "is_active"),
+                    F.struct("created_at", "session_id"))
+    j = m.groupBy("request_id").agg(*[F.first(c).alias(c) for c in cols if c != "request_id"], best.alias("s"))
     live = (F.col("s.is_active")
             & ((F.col("realm") != "staff")
                | ((F.col("s.created_at") <= F.col("received_at")) & (F.col("received_at") < F.col("s.expires_at")))))
-    j = j.withColumn("_q", F.coalesce(live, F.lit(False)))
+    j = cut_lineage(j.withColumn("_q", F.coalesce(live, F.lit(False))))
     first = (j.filter("_q").groupBy(F.col("s.session_id").alias("_sid"))
              .agg(F.min("request_id").alias("request_id")).withColumn("_closer", F.lit(True)))
     j = j.join(first.drop("_sid"), "request_id", "left")
