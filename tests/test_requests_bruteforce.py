@@ -188,3 +188,34 @@ def test_unique_keys_match_pandas(spark):
             want.add((table, ",".join(cols), "|".join(str(k) for k in key), int(n)))
     got = {tuple(r) for r in check_unique_keys(load_tables(spark, location)).collect()}
     assert got == want
+
+
+def test_audit_json_matches_python(spark):
+    from tillroll.plans.integrity import check_audit_json
+    logs = _load("audit_logs").drop_duplicates("log_id")
+    want = set()
+    for r in logs.itertuples():
+        for col in ("old_value", "new_value"):
+            v = getattr(r, col)
+            if v is None:
+                continue
+            try:
+                _strict(v)
+            except ValueError:
+                want.add((r.log_id, col))
+    got = {tuple(r) for r in check_audit_json(load_tables(spark, data_dir("sf0.01"))).collect()}
+    assert got == want
+
+
+def test_conform_counts_match_pandas(spark):
+    from tillroll.plans.integrity import SHOP_TABLES, conform_tables
+    want = {}
+    for name in SHOP_TABLES:
+        df = _load(name)
+        blanks = 0
+        for c in df.columns:
+            if df[c].dtype == object:
+                blanks += int(df[c].map(lambda v: isinstance(v, str) and v.strip() == "").sum())
+        want[name] = (len(df), blanks)
+    got = {r.table_name: (r.rows, r.blanks_nulled) for r in conform_tables(load_tables(spark, data_dir("sf0.01"))).collect()}
+    assert got == want
