@@ -172,3 +172,10 @@ def test_size_shuffles(spark):
         assert size_shuffles(spark, 1) == 2 * spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_number_rows_on_text_keys(spark):
+    keys = [f"k{random.Random(9).random():.12f}-{i}" for i in range(300)]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = {r.k: r.n for r in number_rows(df, "k", "n", rows_per_range=40).collect()}
+    assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}

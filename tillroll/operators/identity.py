@@ -1,10 +1,11 @@
 """Repeatable, gap-free ids without a single-partition window.
 
-``number_rows`` ranks rows by a unique ordering column.  Rows are split into
-value ranges by approximate quantiles of that column (computed once; only the
-boundaries reach the driver), each range is ranked by its own window task,
-and the ranges' counts — one small row per range — give each range its
-offset.  The result is exact and does not depend on how the input is split.
+``number_rows`` ranks rows by a unique ordering column (numbers or text).
+Rows are split into value ranges at boundaries taken from a small seeded
+sample of that column (only about a hundred values per range reach the
+driver), each range is ranked by its own window task, and the ranges' counts —
+one small row per range — give each range its offset.  The result is exact
+and does not depend on how the input is split or which boundaries were drawn.
 """
 
 from __future__ import annotations
@@ -22,10 +23,15 @@ def number_rows(df: DataFrame, order_col: str, out_col: str = "row_no", start: i
     if n == 0:
         return df.withColumn(out_col, F.lit(None).cast("bigint"))
     ranges = max(1, -(-n // rows_per_range))
-    bounds: list[float] = []
+    bounds: list = []
     if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001 / ranges)))
+        per_range = 100
+        fraction = min(1.0, ranges * per_range / n)
+        sample = [r[0] for r in df.select(order_col).sample(False, fraction, seed=17)
+                  .orderBy(order_col).collect()]
+        if sample:
+            picks = [sample[min(len(sample) - 1, (i * len(sample)) // ranges)] for i in range(1, ranges)]
+            bounds = sorted(set(picks))
     rng = F.lit(0)
     for i, b in enumerate(bounds):
         rng = F.when(F.col(order_col) > F.lit(b), F.lit(i + 1)).otherwise(rng)
