@@ -524,3 +524,18 @@ def test_product_requests(spark):
            for r in catalog.catalogue_image_uploads(t).result.collect()}
     assert ups == {6: (True, None, "shelf-photo-1.png", "Staff upload"), 7: (False, "too_large", None, None),
                    8: (False, "unsupported_type", None, None), 9: (True, None, "edge.gif", "Staff upload")}
+
+
+def test_feed_age_labels(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tillroll.plans.dashboard import age_label
+    as_of = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+    ages = [0.4, 59.4, 59.6, 61, 3599, 3600, 86399, 86400, 86400 * 3 + 3723]
+    rows = [(as_of - dt.timedelta(seconds=s),) for s in ages]
+    got = [r[0] for r in spark.createDataFrame(rows, "created_at timestamp")
+           .select(age_label(F.col("created_at"), as_of)).collect()]
+    assert got == ["0s ago", "59s ago", "1m ago", "1m ago", "59m ago", "1h ago", "23h ago",
+                   "Dec 31, 12:00 AM", "Dec 28, 10:57 PM"]

@@ -219,3 +219,35 @@ def test_conform_counts_match_pandas(spark):
         want[name] = (len(df), blanks)
     got = {r.table_name: (r.rows, r.blanks_nulled) for r in conform_tables(load_tables(spark, data_dir("sf0.01"))).collect()}
     assert got == want
+
+
+def test_failed_login_bursts_match_python(spark):
+    from tillroll.plans.sessions import failed_login_bursts
+    rl = _load("request_log").drop_duplicates("request_id")
+    accounts = _load("accounts")
+    creds = {(a.realm, a.login_name, a.password_hash): a.is_active for a in accounts.itertuples()}
+    counts = {}
+    for r in rl[rl.kind == "login"].itertuples():
+        try:
+            body = _strict(r.body) if r.body is not None else None
+        except ValueError:
+            continue
+        if not isinstance(body, dict):
+            continue
+        name = body.get("email") if r.realm == "customer" else body.get("username")
+        name = name if isinstance(name, str) else None
+        active = creds.get((r.realm, name, body.get("password_hash") if isinstance(body.get("password_hash"), str)
+                            else None))
+        if active is True:
+            continue
+        hour = r.received_at.floor("h").to_pydatetime().replace(tzinfo=None)
+        if name is not None:
+            k = (r.realm, "name", name.strip().lower(), hour)
+            counts[k] = counts.get(k, 0) + 1
+        if r.client_ip is not None:
+            k = (r.realm, "ip", r.client_ip, hour)
+            counts[k] = counts.get(k, 0) + 1
+    want = {k: v for k, v in counts.items() if v >= 5}
+    got = {(r.realm, r.subject_kind, r.subject, r.window_start): r.failures
+           for r in failed_login_bursts(load_tables(spark, data_dir("sf0.01"))).collect()}
+    assert got == want

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
-from ..functions.text import clean_url, slugify
+from ..functions.text import clean_url, is_blank, slugify
 from ..operators.identity import next_id, number_rows
 from ..operators.latest import first_per_key, first_reason, last_per_key
 from ..sources.requests import distinct_requests, with_body
@@ -150,7 +150,7 @@ def catalogue_image_uploads(t: Tables) -> Outcome:
                           ("unsupported_type", ext.isNull()),
                           ("too_large", size > MAX_UPLOAD_BYTES))
     src = J.json_string(obj, "source")
-    source = F.when(src.isNull() | (F.trim(src) == ""), F.lit("Staff upload")).otherwise(src)
+    source = F.when(src.isNull() | is_blank(src), F.lit("Staff upload")).otherwise(src)
     acc = reason.isNull()
     suffix = F.concat(slugify(label), ext)
     d = r.select("request_id", acc.alias("accepted"), reason.alias("reason"),

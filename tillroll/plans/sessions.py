@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
+from ..functions.text import strip_ws
 from ..operators.prefix import next_values, running_sums
 from ..sources.requests import distinct_requests, with_body
 from ..session import cut_lineage
@@ -188,7 +189,7 @@ def failed_login_bursts(t: Tables, threshold: int = 5) -> DataFrame:
     failed = login_attempts(t).filter(F.col("outcome").isin("invalid_credentials", "disabled"))
     hour = F.date_trunc("hour", F.col("received_at"))
     by_name = failed.filter(F.col("name").isNotNull()).select(
-        "realm", F.lit("name").alias("subject_kind"), F.lower(F.trim("name")).alias("subject"),
+        "realm", F.lit("name").alias("subject_kind"), F.lower(strip_ws(F.col("name"))).alias("subject"),
         hour.alias("window_start"))
     by_ip = failed.filter(F.col("client_ip").isNotNull()).select(
         "realm", F.lit("ip").alias("subject_kind"), F.col("client_ip").alias("subject"), hour.alias("window_start"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import is_blank
 from ..operators.latest import first_reason, last_per_key
 from .catalog import Outcome
 
@@ -39,7 +40,7 @@ def update_config(settings: DataFrame, changes: DataFrame) -> Outcome:
     """
     known = settings.select("config_key", F.lit(True).alias("_known"))
     c = changes.join(known, "config_key", "left")
-    reason = first_reason(("empty_value", F.coalesce(F.length(F.trim("config_value")) == 0, F.lit(True))),
+    reason = first_reason(("empty_value", F.coalesce(is_blank(F.col("config_value")), F.lit(True))),
                           ("unknown_key", F.col("_known").isNull()))
     d = c.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     last = last_per_key(d.filter("accepted"), ["config_key"], "request_id", ["config_value", "user_id", "ts"])

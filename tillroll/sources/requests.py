@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
+from ..functions.text import strip_ws
 from ..operators.dedup import distinct_by
 from ..sources.tables import Tables
 
@@ -41,8 +42,8 @@ def with_body(df: DataFrame) -> DataFrame:
 
 
 def module_key(c) -> F.Column:
-    """Module names as the permission check compares them: trimmed, lower-cased."""
-    return F.lower(F.trim(c))
+    """Module names as the permission check compares them: white space trimmed, lower-cased."""
+    return F.lower(strip_ws(c))
 
 
 def ingest_request_log(t: Tables) -> DataFrame:

@@ -20,7 +20,7 @@ from ..plans.commands import command_rule, order_items
 from ..plans.dashboard import feed_items, order_customer_names
 from ..plans.orders import ORDER_MOVES
 from ..plans.sessions import SESSION_HOURS, classify_logins
-from ..sources.requests import CART_KINDS, with_body
+from ..sources.requests import CART_KINDS, module_key, with_body
 from ..sources.tables import Tables, load_tables
 from ..operators.prefix import next_values
 from ..session import cut_lineage
@@ -68,7 +68,7 @@ def stream_request_health(spark: SparkSession, location: str, work_dir: str) ->
 
     def counts(t: Tables, rows: DataFrame) -> DataFrame:
         a = authorize(t, rows.select("request_id", "realm", "token", "kind", "module", "received_at", "ts"))
-        module = F.coalesce(F.lower(F.trim("module")), F.lit("none"))
+        module = F.coalesce(module_key(F.col("module")), F.lit("none"))
         return (a.groupBy(F.window("ts", "5 minutes").start.alias("window_start"), module.alias("module"))
                 .agg(F.count("*").alias("requests"),
                      F.count_if(F.col("verdict") == "unauthenticated").alias("unauthenticated"),
