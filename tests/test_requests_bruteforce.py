@@ -251,3 +251,24 @@ def test_failed_login_bursts_match_python(spark):
     got = {(r.realm, r.subject_kind, r.subject, r.window_start): r.failures
            for r in failed_login_bursts(load_tables(spark, data_dir("sf0.01"))).collect()}
     assert got == want
+
+
+def test_customer_orders_match_python(spark):
+    from tillroll import jobs
+    location = data_dir("sf0.01")
+    verdicts = {r.request_id: r for r in access.authorize_requests(load_tables(spark, location)).collect()}
+    rl = _load("request_log").drop_duplicates("request_id")
+    accounts = _load("accounts").set_index("account_id")
+    asked = set()
+    for r in rl[(rl.kind == "my_orders") & (rl.realm == "customer")].itertuples():
+        v = verdicts[r.request_id]
+        if v.verdict == "allowed":
+            cid = accounts.loc[v.account_id].customer_id
+            if pd.notna(cid):
+                asked.add(int(cid))
+    orders = _load("shop_orders")
+    inv = _load("invoices").set_index("order_id")["status"].to_dict()
+    want = {(int(o.customer_id), o.order_id, inv.get(o.order_id, "no invoice"))
+            for o in orders.itertuples() if pd.notna(o.customer_id) and int(o.customer_id) in asked}
+    got = {(r.customer_id, r.order_id, r.invoice_status) for r in jobs.customer_orders(spark, location).collect()}
+    assert got == want and got
