@@ -51,3 +51,13 @@ def test_forecast_beats_naive_forecasts_on_a_held_out_week(spark):
     result = analytics.forecast_backtest(t, dt.date(2026, 11, 2))
     assert result["mse"] < result["last_week_mse"] < result["zero_mse"], result
     assert abs(result["forecast_total"] - result["actual_total"]) <= 0.15 * result["actual_total"], result
+
+
+def test_reorder_plan_covers_two_weeks_of_forecast(spark):
+    import math
+    t = load_tables(spark, data_dir("sf0.01"))
+    forecast = {r.product_id: (r.forecast_units, r.stock_qty) for r in analytics.restock_demand_forecast(t).collect()}
+    active = {r.product_id for r in t.products.filter("is_active").collect()}
+    plan = {r.product_id: r.units_to_order for r in analytics.supplier_reorder_plan(t).collect()}
+    want = {p: math.ceil(2 * f - s) for p, (f, s) in forecast.items() if p in active and math.ceil(2 * f - s) > 0}
+    assert plan == want and plan

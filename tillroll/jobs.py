@@ -201,6 +201,7 @@ def basket_pairs(spark, location): return analytics.basket_pairs(_t(spark, locat
 def cohort_retention(spark, location): return analytics.cohort_retention(_t(spark, location))
 def late_payment_risk(spark, location): return analytics.late_payment_risk(_t(spark, location))
 def restock_demand_forecast(spark, location): return analytics.restock_demand_forecast(_t(spark, location))
+def supplier_reorder_plan(spark, location): return analytics.supplier_reorder_plan(_t(spark, location))
 
 
 # ---- streams

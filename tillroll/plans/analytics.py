@@ -276,3 +276,21 @@ SELECT p.product_a, p.product_b, p.orders_together, sa.support AS support_a, sb.
 FROM p JOIN s sa ON sa.product_id = p.product_a JOIN s sb ON sb.product_id = p.product_b, t
 ORDER BY orders_together DESC, product_a, product_b
 """
+
+
+def supplier_reorder_plan(t: Tables, as_of: dt.datetime = AS_OF, weeks_cover: int = 2) -> DataFrame:
+    """What to order from each supplier so active stock covers ``weeks_cover`` weeks of forecast demand.
+
+    One row per active product whose stock falls short: ``units_to_order`` is
+    the shortfall rounded up.  Products without a known supplier are listed
+    under a null supplier.
+    """
+    f = forecast_from_history(weekly_units(t), t.products.filter(F.col("is_active")), next_week_start(as_of))
+    need = F.ceil(F.col("forecast_units") * weeks_cover - F.col("stock_qty"))
+    short = (f.join(t.products.select("product_id", "name", "supplier_id", "stock_qty"), "product_id")
+             .withColumn("units_to_order", need.cast("bigint")).filter(F.col("units_to_order") > 0))
+    sup = t.shop_suppliers.select("supplier_id", F.col("name").alias("supplier"), "phone", "email")
+    return (short.join(sup, "supplier_id", "left")
+            .select("supplier_id", "supplier", "phone", "email", "product_id", F.col("name").alias("product"),
+                    "stock_qty", "forecast_units", "units_to_order")
+            .orderBy(F.col("supplier_id").asc_nulls_last(), F.desc("units_to_order"), "product_id"))
