@@ -91,3 +91,18 @@ def age_label(created_at, as_of: dt.datetime):
 def feed_ages(t: Tables, as_of: dt.datetime = AS_OF, role: str = "Admin", limit: int = 20) -> DataFrame:
     feed = activity_feed(t, role, limit)
     return feed.select("type", "record_id", age_label(F.col("created_at"), as_of).alias("age"))
+
+
+# DuckDB statement of what the Admin feed returns (tables as views by name).
+ACTIVITY_FEED_SQL = """
+WITH items AS (
+  SELECT 'signup' AS type, customer_id AS record_id, name AS label, created_at FROM shop_customers
+  UNION ALL
+  SELECT 'order', o.order_id, 'Order #' || o.order_id || ' — ' || COALESCE(c.name, ''), o.created_at
+  FROM shop_orders o LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
+  UNION ALL
+  SELECT 'invoice', v.invoice_id, 'Invoice #' || v.invoice_id || ' — ' || COALESCE(c.name, ''), v.issued_at
+  FROM invoices v LEFT JOIN shop_orders o ON o.order_id = v.order_id
+  LEFT JOIN shop_customers c ON c.customer_id = o.customer_id)
+SELECT * FROM items ORDER BY created_at DESC, type, record_id LIMIT 20
+"""
