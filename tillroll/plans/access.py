@@ -143,3 +143,18 @@ def validate_staff_sessions(t: Tables) -> DataFrame:
 
 __all__ = ["authorize", "authorize_requests", "authorized_kind", "denial", "resolve_sessions",
            "validate_customer_sessions", "validate_staff_sessions", "CART_KINDS", "MODULES"]
+
+
+# DuckDB statement of what the shopper profile lookup returns (tables as views by name).
+VALIDATE_CUSTOMER_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, realm, token, received_at FROM request_log
+           WHERE kind = 'customer_me' AND realm = 'customer'),
+s AS (SELECT r.request_id, s.account_id FROM r JOIN login_sessions s
+        ON s.realm = r.realm AND s.token_hash = r.token AND s.created_at <= r.received_at
+       AND r.received_at < s.expires_at
+      QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY s.created_at DESC, s.session_id DESC) = 1)
+SELECT s.request_id, a.account_id, a.customer_id, a.login_name AS email, c.name, c.phone
+FROM s JOIN accounts a ON a.account_id = s.account_id AND a.realm = 'customer'
+JOIN shop_customers c ON c.customer_id = a.customer_id
+ORDER BY s.request_id
+"""
