@@ -266,3 +266,17 @@ SELECT r.realm, r.account_id, m.peak::BIGINT AS peak, MIN(r.moment) AS peak_at
 FROM r JOIN m ON r.realm = m.realm AND r.account_id = m.account_id AND r.cover = m.peak
 GROUP BY 1, 2, 3 ORDER BY 1, 2
 """
+
+APPLY_LOGOUTS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, realm, token, received_at FROM request_log WHERE kind = 'logout'),
+m AS (SELECT r.*, s.session_id, s.created_at, s.expires_at, s.is_active
+      FROM r LEFT JOIN login_sessions s ON s.realm = r.realm AND s.token_hash = r.token
+      QUALIFY row_number() OVER (PARTITION BY r.request_id
+                                 ORDER BY s.created_at DESC NULLS LAST, s.session_id DESC NULLS LAST) = 1),
+q AS (SELECT *, COALESCE(is_active AND (realm <> 'staff' OR (created_at <= received_at AND received_at < expires_at)),
+                         false) AS live FROM m),
+f AS (SELECT session_id, MIN(request_id) AS first_id FROM q WHERE live GROUP BY 1)
+SELECT q.request_id, q.session_id, CAST(CASE WHEN f.first_id = q.request_id THEN 1 ELSE 0 END AS INTEGER) AS closed
+FROM q LEFT JOIN f ON f.session_id = q.session_id
+ORDER BY q.request_id
+"""
