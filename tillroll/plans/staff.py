@@ -251,3 +251,15 @@ def delete_with_references(t: Tables, cutoff: dt.datetime = PURGE_CUTOFF) -> Out
             (u.select("n").scalar() if u is not None else F.lit(0)).cast("bigint").alias("rows_updated"))
         rows = part if rows is None else rows.unionByName(part)
     return Outcome(rows.orderBy("table_name"), tables)
+
+
+# DuckDB statement of what the customer purge reports (tables as views by name).
+DELETE_WITH_REFERENCES_SQL = """
+WITH gone AS (SELECT customer_id FROM shop_customers WHERE created_at < TIMESTAMPTZ '2024-06-01 00:00:00+00'),
+acc AS (SELECT account_id FROM accounts WHERE customer_id IN (SELECT customer_id FROM gone))
+SELECT 'accounts' AS table_name, (SELECT COUNT(*) FROM acc) AS rows_deleted, 0::BIGINT AS rows_updated
+UNION ALL SELECT 'login_sessions', (SELECT COUNT(*) FROM login_sessions WHERE account_id IN (SELECT account_id FROM acc)), 0
+UNION ALL SELECT 'shop_customers', (SELECT COUNT(*) FROM gone), 0
+UNION ALL SELECT 'shop_orders', 0, (SELECT COUNT(*) FROM shop_orders WHERE customer_id IN (SELECT customer_id FROM gone))
+ORDER BY table_name
+"""
