@@ -539,3 +539,22 @@ def test_feed_age_labels(spark):
            .select(age_label(F.col("created_at"), as_of)).collect()]
     assert got == ["0s ago", "59s ago", "1m ago", "1m ago", "59m ago", "1h ago", "23h ago",
                    "Dec 31, 12:00 AM", "Dec 28, 10:57 PM"]
+
+
+def test_browse_catalog_rules(spark):
+    from tillroll.plans import stock
+    tables = base_tables(seed=4)
+    t = load_tables(spark, write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables))
+    upper = {r.product_id for r in stock.browse_catalog(t, search="ITEM 1").collect()}
+    lower = {r.product_id for r in stock.browse_catalog(t, search="item 1").collect()}
+    assert upper == lower
+    rows = stock.browse_catalog(t).collect()
+    on_sale = {p[0] for p in tables["products"] if p[7] and p[4] > 0}
+    assert {r.product_id for r in rows} == on_sale
+    for r in rows:
+        assert r.image_url
+        assert r.low_stock == (r.stock_qty <= 10)
+        assert r.category is not None
+    blank = [r for r in rows if r.image_url == "/img/placeholder.png"]
+    assert all(p[6] is None or not p[6].strip() for p in tables["products"] if p[0] in {r.product_id for r in blank})
+    assert stock.browse_catalog(t, search="%").count() == 0  # no wildcards
