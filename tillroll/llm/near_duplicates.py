@@ -161,6 +161,15 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """One document of each near-duplicate group, with all columns as they are.
+
+    Identical rows are kept once. Rows without a doc_id stay.
+    """
+    spare = near_duplicate_groups(documents, percent).where("doc_id is not null and not kept").select("doc_id").distinct()
+    return documents.join(spare, "doc_id", "left_anti").select(documents.columns).dropDuplicates(["doc_id", "text"])
+
+
 def near_duplicate_report(spark: SparkSession, location: str) -> DataFrame:
     """The near-duplicate group of every document in a folder of tables."""
     return near_duplicate_groups(spark.read.parquet(f"{location}/documents.parquet"))
