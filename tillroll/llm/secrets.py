@@ -53,11 +53,13 @@ def labelled_samples(documents: DataFrame, most_documents: int = 2000) -> DataFr
 
     Ordinary samples are the distinct words and identifiers of eight characters
     or more in the ``most_documents`` documents with the smallest hash of their
-    id, as they are, in capitals, and joined with capital letters. Random samples are digests of those words, in base 64 and hexadecimal,
-    as keys and tokens are written.
+    id, as they are, in capitals, and joined with capital letters. Random samples
+    are digests of those words, in base 64 and hexadecimal, as keys and tokens
+    are written.
     """
-    texts = (documents.where("text is not null").select("doc_id", "text")
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents))
+    ids = (documents.where("doc_id is not null").select("doc_id").distinct()
+           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents))
+    texts = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_-]{8,}"), F.lit(0))).alias("text")).distinct()
     digest = F.sha2("text", 256)
     random = F.explode(F.array(F.regexp_replace(F.base64(F.unhex(digest)), "=", ""), digest))
