@@ -10,6 +10,10 @@
    long ones.
 3. Neighbours whose signatures agree well enough are confirmed on the full
    shingle sets; connected components of the confirmed links are the groups.
+
+The forest is searched twice. The first search links each row with one neighbour
+in each order, which is enough to chain a crowd of copies. The second compares only rows that
+are still in different groups, so a large group never turns into all its pairs.
 """
 
 from __future__ import annotations
@@ -71,44 +75,54 @@ def sketches(documents: DataFrame) -> DataFrame:
         _sketch, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
-def _neighbours(least_agreement: float):
+def _neighbours(least_agreement: float, only_nearest: bool):
+    """Pairs of near rows of different groups, from rows of id, group_id and turned signature in sorted order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before_ids, before = np.empty(0, np.int64), np.empty((0, HASHES + 1), np.uint8)
+        before_ids, before = np.empty((0, 2), np.int64), np.empty((0, HASHES + 1), np.uint8)
         for batch in batches:
-            ids = np.concatenate((before_ids, batch.column(0).to_numpy(zero_copy_only=False)))
-            rows = np.concatenate((before, np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8)
-                                   .reshape(-1, HASHES + 1)))
             new = len(before_ids)
+            ids = np.concatenate((before_ids, np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1)])))
+            rows = np.concatenate((before, np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8)
+                                   .reshape(-1, HASHES + 1)))
             differs = rows[1:] != rows[:-1]
             prefix = np.where(differs.any(axis=1), differs.argmax(axis=1), HASHES + 1)
-            shared, found = np.append(HASHES + 1, prefix), []
-            running = np.full(len(rows), HASHES + 1)
+            shared = np.append(HASHES + 1, prefix)
+            running, found = np.full(len(rows), HASHES + 1), [np.empty((0, 4), np.int64)]
+            running[:new] = 0
             for back in range(1, min(REACH, len(rows) - 1) + 1):
                 running[back:] = np.minimum(running[back:], shared[1:len(rows) - back + 1])
                 at = np.flatnonzero(running[back:] > LEAST_PREFIX) + back  # the first byte is the order's number
                 if not len(at):
                     break
-                at = at[at >= new]
+                at = at[ids[at, 1] != ids[at - back, 1]]
                 for i in range(0, len(at), 8192):
                     some = at[i:i + 8192]
                     agree = (rows[some, 1:] == rows[some - back, 1:]).mean(axis=1)
                     some = some[agree >= least_agreement]
                     found.append(np.column_stack((ids[some], ids[some - back])))
-            pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-            pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                    if only_nearest:
+                        running[some] = 0
+            pairs = np.concatenate(found)
+            pairs = np.where(pairs[:, :1] > pairs[:, 2:3], pairs[:, [2, 3, 0, 1]], pairs)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, pairs.T)), ["a", "of_a", "b", "of_b"])
             before_ids, before = ids[-REACH:], rows[-REACH:]
     return run
 
 
-def forest_candidates(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of ids (a < b) that stand close in some order of the forest. ``classes`` has id and signature."""
+def forest_neighbours(classes: DataFrame, least_agreement: float, only_nearest: bool = False) -> DataFrame:
+    """Rows that stand close in some order of the forest and are in different groups.
+
+    ``classes`` has id, group_id and signature. Returns a, of_a, b and of_b: the
+    ids and groups of each pair, smaller id first. With ``only_nearest``, a row is
+    paired with one row before it at most in each order.
+    """
     step = HASHES // ORDERS
     turned = F.expr(f"concat(unhex(lpad(hex(tree), 2, '0')), substring(signature, tree * {step} + 1), "
                     f"substring(signature, 1, tree * {step}))")
-    ordered = (classes.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
-               .select("id", turned.alias("turned")).repartitionByRange("turned").sortWithinPartitions("turned", "id"))
-    return ordered.mapInArrow(_neighbours(similarity - SLACK), "a long, b long").distinct()
+    ordered = (classes.select("id", "group_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
+               .select("id", "group_id", turned.alias("turned"))
+               .repartitionByRange("turned").sortWithinPartitions("turned", "id"))
+    return ordered.mapInArrow(_neighbours(least_agreement, only_nearest), "a long, of_a long, b long, of_b long").distinct()
 
 
 def _confirm(percent: int):
@@ -126,10 +140,29 @@ def _confirm(percent: int):
             for x, y in zip(*sets):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * both >= percent * (len(x) + len(y) - both) and both > 0)
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield batch.select(["of_a", "of_b"]).filter(pa.array(linked, pa.bool_()))
     return run
 
 
+def confirmed_links(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """of_a and of_b of those pairs (a, of_a, b, of_b) whose full shingle sets are similar enough.
+
+    Texts can be of any size, so they are never broadcast.
+    """
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = documents.select("doc_id", "text").join(involved, "doc_id")
+    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}")).hint("merge")
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("of_a", "of_b", "text_a", "text_b")
+            .mapInArrow(_confirm(percent), "of_a long, of_b long"))
+
+
+def _joined_groups(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` with the groups that ``links`` connects as one."""
+    groups = connected_components(links).select(F.col("id").alias("group_id"), "component_id")
+    return classes.join(groups, "group_id", "left").select(
+        "id", F.coalesce("component_id", "group_id").alias("group_id"), "set_key", "signature")
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row.
 
@@ -143,18 +176,14 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     """
     rows = materialise(sketches(documents))
     classes = materialise(rows.where("n_shingles > 0").groupBy("set_key", "signature").agg(F.min("doc_id").alias("id")))
-    known = classes.where("id is not null")
-    pairs = materialise(forest_candidates(known.select("id", "signature"), percent / 100))
+    known = classes.where("id is not null").withColumn("group_id", F.col("id"))
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select("doc_id", "text").join(involved, "doc_id")
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    links = (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-             .mapInArrow(_confirm(percent), "a long, b long"))
-    groups = connected_components(links)
+    nearest = materialise(forest_neighbours(known, percent / 100, only_nearest=True))
+    known = materialise(_joined_groups(known, confirmed_links(nearest, documents, percent)))
+    across = materialise(forest_neighbours(known, percent / 100 - SLACK))
+    known = _joined_groups(known, confirmed_links(across, documents, percent))
 
-    of_class = (known.join(groups, "id", "left")
-                .select("set_key", F.coalesce("component_id", "id").alias("component_id")))
+    of_class = known.select("set_key", F.col("group_id").alias("component_id"))
     found = rows.select("doc_id", "n_shingles", "set_key").join(of_class, "set_key", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (found.select("doc_id", "n_shingles", component.alias("component_id"))
