@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions import json as J
@@ -44,10 +45,17 @@ def test_slug_and_url(spark):
     assert [r[0] for r in urls.select(clean_url(F.col("u"))).collect()] == ["/img/a.png", None, None]
 
 
-def test_number_rows_matches_rank(spark):
+@pytest.fixture
+def many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_number_rows_matches_rank(spark, many_partitions):
     ids = random.Random(7).sample(range(1, 10_000), 500)
     df = spark.createDataFrame([(i,) for i in ids], "k bigint")
-    got = {r.k: r.n for r in number_rows(df, "k", "n", start=100, rows_per_range=37).collect()}
+    got = {r.k: r.n for r in number_rows(df, "k", "n", start=100).collect()}
     want = {k: 100 + i + 1 for i, k in enumerate(sorted(ids))}
     assert got == want
 
@@ -174,8 +182,25 @@ def test_size_shuffles(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def test_number_rows_on_text_keys(spark):
+def test_number_rows_on_text_keys(spark, many_partitions):
     keys = [f"k{random.Random(9).random():.12f}-{i}" for i in range(300)]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
-    got = {r.k: r.n for r in number_rows(df, "k", "n", rows_per_range=40).collect()}
+    got = {r.k: r.n for r in number_rows(df, "k", "n").collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
+
+
+def test_admission_settles_a_chain_one_request_at_a_time(spark):
+    """Request i shares one unit of product i with the next request, so each waits for the one before it."""
+    n = 14
+    demand = [(i, p, 1) for i in range(1, n + 1) for p in (i - 1, i)]
+    stock = [(p, 1) for p in range(n + 1)]
+    got = admit(spark.createDataFrame(demand, "seq bigint, product_id bigint, qty bigint"),
+                spark.createDataFrame(stock, "product_id bigint, stock_qty bigint"))
+    assert {r.seq: r.accepted for r in got.collect()} == {i: i % 2 == 1 for i in range(1, n + 1)}
+
+
+def test_json_text_cannot_close_its_wrapping(spark):
+    texts = ['{"a": 1}] x', '{"a":1}],[2', '{"a": 1}} x', '1, 2', '{"a": 1}', ' [1] ', '1}', '2]', '{"a": [1, {"b": 2}]}', '']
+    df = spark.createDataFrame([(t,) for t in texts], "b string")
+    got = [r.ok for r in df.select(J.is_valid_json(F.col("b")).alias("ok")).collect()]
+    assert got == [False, False, False, False, True, True, False, False, True, False]

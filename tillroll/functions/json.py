@@ -2,8 +2,9 @@
 
 Spark's ``try_parse_json`` already rejects unquoted or single-quoted keys,
 repeated keys and truncated text, but it stops after the first value and so
-accepts trailing content.  Wrapping the text in ``[...]`` closes that gap: the
-wrapped text is valid exactly when the original is one complete JSON value.
+accepts trailing content.  Wrapping the text closes that gap: as an array's only
+element and as an object's only field.  Text that closes one of them early leaves
+the other one open, so both are valid only when the text is one complete value.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ def parse_strict(text: Column) -> Column:
     """The JSON value of ``text`` as a variant, or null when it is not one complete JSON text."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(single & inside, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_valid_json(text: Column) -> Column:

@@ -1,11 +1,9 @@
 """Repeatable, gap-free ids without a single-partition window.
 
-``number_rows`` ranks rows by a unique ordering column (numbers or text).
-Rows are split into value ranges at boundaries taken from a small seeded
-sample of that column (only about a hundred values per range reach the
-driver), each range is ranked by its own window task, and the ranges' counts —
-one small row per range — give each range its offset.  The result is exact
-and does not depend on how the input is split or which boundaries were drawn.
+``number_rows`` ranks rows by a unique ordering column.  Spark partitions the
+rows by ranges of that column, each partition is ranked by its own task, and the
+partitions' row counts give each partition its offset.  The result is exact and
+does not depend on where the ranges begin.
 """
 
 from __future__ import annotations
@@ -13,32 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 2_000_000
+from ..session import cut_lineage
 
 
-def number_rows(df: DataFrame, order_col: str, out_col: str = "row_no", start: int = 0,
-                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def number_rows(df: DataFrame, order_col: str, out_col: str = "row_no", start: int = 0) -> DataFrame:
     """Add ``out_col`` = start + rank (1-based) of ``order_col`` (values must be unique)."""
-    n = df.count()
-    if n == 0:
-        return df.withColumn(out_col, F.lit(None).cast("bigint"))
-    ranges = max(1, -(-n // rows_per_range))
-    bounds: list = []
-    if ranges > 1:
-        per_range = 100
-        fraction = min(1.0, ranges * per_range / n)
-        sample = [r[0] for r in df.select(order_col).sample(False, fraction, seed=17)
-                  .orderBy(order_col).collect()]
-        if sample:
-            picks = [sample[min(len(sample) - 1, (i * len(sample)) // ranges)] for i in range(1, ranges)]
-            bounds = sorted(set(picks))
-    rng = F.lit(0)
-    for i, b in enumerate(bounds):
-        rng = F.when(F.col(order_col) > F.lit(b), F.lit(i + 1)).otherwise(rng)
-    ranged = df.withColumn("_range", rng)
+    # Written once, so that counts and ranks see the same ranges.
+    ranged = cut_lineage(df.repartitionByRange(order_col).withColumn("_range", F.spark_partition_id()))
     counts = ranged.groupBy("_range").agg(F.count("*").alias("_n"))
     offsets = counts.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n"))
-                            .alias("_offset"))
+                            .alias("_offset"))  # one row per partition
     within = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
     return (ranged.withColumn("_within", within)
             .join(F.broadcast(offsets), "_range")
