@@ -481,6 +481,8 @@ def test_adopt_guest_carts(spark):
         cart(8, 7, "cart_sign_in", "g2", {"customer_id": 101}),        # g2 counts only its first sign-in
         cart(9, 8, "cart_add", "g4", {"product_id": pid}),
         cart(10, 9, "cart_sign_in", "g4", {"customer_id": 101}),       # stored (empty) cart blocks it
+        cart(11, 10, "cart_add", "c102", {"product_id": pid}),
+        cart(12, 11, "cart_sign_in", "c102", {"customer_id": 103}),    # a shopper's own cart never moves
     ]
     t = load_tables(spark, write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables))
     out = carts.adopt_guest_carts(t)
@@ -488,6 +490,7 @@ def test_adopt_guest_carts(spark):
     assert got == {"g1": (100, True, 1), "g2": (100, False, 0), "g3": (100, False, 0), "g4": (101, False, 0)}
     lines = {(r.cart_id, r.product_id) for r in out.tables["cart_lines"].collect()}
     assert ("c100", pid) in lines and ("g1", pid) not in lines and ("g2", pid) in lines
+    assert ("c102", pid) in lines
 
 
 def test_product_requests(spark):
