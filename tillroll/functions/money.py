@@ -6,13 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def line_subtotal(quantity: Column, unit_price: Column) -> Column:
-    """quantity x unit_price as decimal(12,2)."""
-    return (quantity.cast("decimal(20,0)") * unit_price).cast("decimal(12,2)")
+def line_value(quantity: Column, unit_price: Column) -> Column:
+    """quantity x unit_price, wide enough for any quantity."""
+    return quantity.cast("decimal(20,0)") * unit_price
 
 
-def money_sum(c: Column, precision: int = 22) -> Column:
-    return F.sum(c).cast(f"decimal({precision},2)")
+def line_subtotal(quantity: Column, unit_price: Column) -> Column:
+    """quantity x unit_price as decimal(12,2), null when it doesn't fit."""
+    return line_value(quantity, unit_price).try_cast("decimal(12,2)")
 
 
 def mean_cents_half_up(sum_money: Column, n: Column) -> Column:
@@ -27,8 +28,3 @@ def mean_cents_half_up(sum_money: Column, n: Column) -> Column:
     b = n.cast("decimal(38,0)") * 2
     whole = ((a - a % b) / b).cast("decimal(38,0)")
     return F.when(n > 0, (whole * F.signum(cents).cast("decimal(1,0)") / 100).cast("decimal(10,2)"))
-
-
-def round_half_up(c: Column, places: int = 2) -> Column:
-    """Decimal rounding half away from zero (Spark's ``round`` on decimals)."""
-    return F.round(c, places)

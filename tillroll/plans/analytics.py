@@ -187,23 +187,22 @@ def weekly_units(t: Tables) -> DataFrame:
             .agg(F.sum("quantity").alias("units")))
 
 
-FORECAST_WEEKS = 26
 FORECAST_ALPHA = 0.1
 
 
-def forecast_from_history(weeks: DataFrame, products: DataFrame, target_week, horizon: int = FORECAST_WEEKS,
+def forecast_from_history(weeks: DataFrame, products: DataFrame, target_week,
                           alpha: float = FORECAST_ALPHA) -> DataFrame:
-    """Forecast units for ``target_week`` from the ``horizon`` weeks before it.
+    """Forecast units for ``target_week`` from all weeks before it.
 
     Exponentially weighted mean of the weekly units (missing weeks count as 0),
     weight ``alpha * (1 - alpha)^(age-1)`` for a week ``age`` weeks back,
-    normalised over the window.
+    normalised over the weeks since the first sale.
     """
     tw = F.lit(target_week).cast("date")
     age = (F.datediff(tw, F.col("week")) / 7).cast("int")
-    recent = weeks.withColumn("age", age).filter((F.col("age") >= 1) & (F.col("age") <= horizon))
-    wsum = sum(alpha * (1 - alpha) ** (k - 1) for k in range(1, horizon + 1))
-    weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), F.col("age") - 1) / F.lit(wsum)
+    recent = weeks.withColumn("age", age).filter(F.col("age") >= 1)
+    wsum = F.lit(1) - F.pow(F.lit(1 - alpha), recent.select(F.max("age")).scalar())
+    weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), F.col("age") - 1) / wsum
     est = recent.groupBy("product_id").agg(F.sum(F.col("units") * weight).alias("f"))
     return (products.select("product_id").join(est, "product_id", "left")
             .select("product_id", tw.alias("week_start"),
@@ -218,14 +217,14 @@ def next_week_start(as_of: dt.datetime) -> dt.date:
     return target
 
 
-def forecast_backtest(t: Tables, week: dt.date, horizon: int = FORECAST_WEEKS) -> dict[str, float]:
+def forecast_backtest(t: Tables, week: dt.date) -> dict[str, float]:
     """Held-out check of the forecast: predict ``week`` from the weeks before it.
 
     Returns mean squared errors of the forecast, of repeating the previous
     week and of a zero forecast, plus forecast and actual totals.
     """
     weeks = weekly_units(t)
-    f = forecast_from_history(weeks, t.products, week, horizon)
+    f = forecast_from_history(weeks, t.products, week)
     actual = weeks.filter(F.col("week") == F.lit(week)).select("product_id", F.col("units").alias("actual"))
     prev = weeks.filter(F.col("week") == F.lit(week - dt.timedelta(days=7))) \
         .select("product_id", F.col("units").alias("prev"))
@@ -236,10 +235,10 @@ def forecast_backtest(t: Tables, week: dt.date, horizon: int = FORECAST_WEEKS) -
             "forecast_total": float(r[3]), "actual_total": float(r[4])}
 
 
-def restock_demand_forecast(t: Tables, as_of: dt.datetime = AS_OF, horizon: int = FORECAST_WEEKS) -> DataFrame:
+def restock_demand_forecast(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Next week's expected units per product, with current stock and the week's shortfall."""
     target = next_week_start(as_of)
-    f = forecast_from_history(weekly_units(t), t.products, target, horizon)
+    f = forecast_from_history(weekly_units(t), t.products, target)
     return _with_stock(t, f)
 
 

@@ -29,8 +29,8 @@ def _with_actor(t: Tables, logs: DataFrame) -> DataFrame:
 
 
 def _page(t: Tables, logs: DataFrame, limit: int | None) -> DataFrame:
-    if limit is not None:
-        limit = min(int(limit), PAGE_MAX)
+    if limit is not None and not 0 < limit <= PAGE_MAX:
+        raise ValueError(f"an audit page has 1 to {PAGE_MAX} events, not {limit}")
     logs = logs.select("log_id", "user_id", "action", "table_affected", "record_id", "ip_address", "timestamp")
     top = top_distinct(logs, "log_id", newest_first(), limit)
     return (_with_actor(t, top)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
-from ..functions.money import line_subtotal
+from ..functions.money import line_subtotal, line_value
 from ..operators.admission import admit
 from ..operators.identity import next_id, number_rows
 from ..operators.latest import first_reason
@@ -102,7 +102,7 @@ def _order_requests(t: Tables, kinds: tuple[str, ...]) -> tuple[DataFrame, DataF
     priced = cut_lineage(lines.join(prod, "product_id", "left"))
     per_req = (priced.groupBy("request_id")
                .agg(F.bool_or(F.col("is_active").isNull() | ~F.col("is_active")).alias("_unavail"),
-                    F.sum(line_subtotal(F.col("quantity"), F.col("price"))).alias("_total")))
+                    F.sum(line_value(F.col("quantity"), F.col("price"))).alias("_total")))
     r = r.drop("obj", "body").join(per_req, "request_id", "left")
     unknown_customer = F.when(F.col("kind") == "checkout",
                               F.col("customer_id").isNull() | F.col("_cust_ok").isNull()) \
@@ -122,7 +122,7 @@ def admit_orders(t: Tables, kinds: tuple[str, ...]) -> Outcome:
     candidates = r.filter(F.col("pre_reason").isNull()).select("request_id")
     demand = (priced.join(candidates, "request_id", "left_semi")
               .groupBy(F.col("request_id").alias("seq"), "product_id")
-              .agg(F.sum("quantity").alias("qty")))
+              .agg(F.sum(F.col("quantity").cast("decimal(20,0)")).alias("qty")))
     decisions = cut_lineage(admit(demand, t.products.select("product_id", "stock_qty")))
     d = (r.join(decisions.withColumnRenamed("seq", "request_id"), "request_id", "left")
          .withColumn("reason", F.coalesce("pre_reason",
@@ -136,7 +136,7 @@ def admit_orders(t: Tables, kinds: tuple[str, ...]) -> Outcome:
     d = d.join(numbered, "request_id", "left").join(inv_numbered, "request_id", "left")
     acc = F.col("accepted")
     d = d.select("request_id", "kind", "accepted", "reason", "user_id", "customer_id",
-                 F.when(acc, F.col("_total").cast("decimal(12,2)")).alias("total_amount"),
+                 F.when(acc, F.col("_total").try_cast("decimal(12,2)")).alias("total_amount"),
                  "order_id", "invoice_id",
                  F.when(acc & (F.col("kind") == "checkout"), F.date_add(F.to_date("received_at"), 14))
                  .alias("due_date"), "received_at")
@@ -147,11 +147,11 @@ def admit_orders(t: Tables, kinds: tuple[str, ...]) -> Outcome:
     line_rows = (priced.join(d.filter("accepted").select("request_id", "order_id"), "request_id")
                  .select("order_id", "request_id", "line_no", "product_id", "quantity",
                          F.col("price").alias("unit_price")))
-    line_rows = line_rows.withColumn("_k", F.col("request_id") * 100000 + F.col("line_no"))
+    line_rows = line_rows.withColumn("_k", F.struct("request_id", "line_no"))
     lines_out = (number_rows(line_rows, "_k", "item_id", next_id(t.order_items, "item_id"))
                  .select("item_id", "order_id", "product_id", "quantity", "unit_price"))
     used = (demand.join(d.filter("accepted").select(F.col("request_id").alias("seq")), "seq", "left_semi")
-            .groupBy("product_id").agg(F.sum("qty").alias("_used")))
+            .groupBy("product_id").agg(F.sum("qty").cast("bigint").alias("_used")))
     products = (t.products.join(used, "product_id", "left")
                 .withColumn("stock_qty", F.col("stock_qty") - F.coalesce("_used", F.lit(0)))
                 .drop("_used").select(*t.products.columns))
@@ -363,8 +363,7 @@ def settle_customer_payments(t: Tables) -> Outcome:
                                       F.lit("already_paid")))
     d = cut_lineage(r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
     confirmed_now = F.col("_first_ok").isNotNull() & (F.col("request_id") >= F.col("_first_ok"))
-    status = (F.when(F.col("_ostatus").isNull() | (F.col("reason") == "not_found") | (F.col("reason") == "unauthenticated"), F.lit(None))
-              .when(confirmed_now & (F.col("_ostatus") == "pending"), F.lit("confirmed"))
+    status = (F.when(confirmed_now & (F.col("_ostatus") == "pending"), F.lit("confirmed"))
               .otherwise(F.col("_ostatus")))
     result = d.select("request_id", F.col("target_id").alias("order_id"), "accepted", "reason",
                       status.alias("order_status")).orderBy("request_id")

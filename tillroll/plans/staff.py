@@ -74,9 +74,11 @@ def apply_account_commands(t: Tables) -> Outcome:
                 .withColumn("role_id", F.coalesce("_role_id", "role_id"))
                 .withColumn("is_active", F.coalesce("_flag", "is_active"))
                 .select(*t.accounts.columns))
-    sessions = revoke_sessions(t, accounts.join(flag_set.filter(~F.col("_flag"))
-                                                .select(F.col("target_id").alias("account_id")),
-                                                "account_id", "left_semi")).tables["login_sessions"]
+    # An account that is enabled again later has still lost the sessions it had.
+    disabled = (acc.filter((F.col("kind") == "set_user_active") & ~J.json_bool(F.col("obj"), "is_active"))
+                .select(F.col("target_id").alias("account_id")))
+    sessions = revoke_sessions(t, t.accounts.join(disabled, "account_id", "left_semi")
+                               .withColumn("is_active", F.lit(False))).tables["login_sessions"]
     return Outcome(result, {"accounts": accounts, "login_sessions": sessions})
 
 
