@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import (access, accounts, analytics, audit, carts, catalog, commands, dashboard, integrity,
-                    orders, sales, sessions, staff, stock)
+                    orders, sales, sessions, settings, staff, stock)
 from .session import checkpoint_dir
 from .sources import requests
 from .streaming import streams
@@ -172,6 +172,11 @@ def activity_feed(spark, location, role="Admin", limit=20): return dashboard.act
 def feed_ages(spark, location): return dashboard.feed_ages(_t(spark, location))
 
 
+def config_listing(spark, location):
+    """Every setting of the shop with the name of its last editor."""
+    return settings.config_listing(spark.read.parquet(f"{location}/system_config.parquet"), _t(spark, location).accounts)
+
+
 def audit_by_user(spark, location, username=None):
     """One staff user's audit events; by default the user with the most events."""
     t = _t(spark, location)
