@@ -149,7 +149,8 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame, percent: int) -> Dat
 
     Texts can be of any size, so they are never broadcast.
     """
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written first: Spark then knows how few ids these are before it plans to shuffle all texts.
+    involved = materialise(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = documents.select("doc_id", "text").join(involved, "doc_id")
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}")).hint("merge")
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("of_a", "of_b", "text_a", "text_b")
