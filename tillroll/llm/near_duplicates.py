@@ -12,8 +12,9 @@
    shingle sets; connected components of the confirmed links are the groups.
 
 The forest is searched twice. The first search links each row with one neighbour
-in each order, which is enough to chain a crowd of copies. The second compares only rows that
-are still in different groups, so a large group never turns into all its pairs.
+in each order, which is enough to chain a crowd of copies, and tells which rows have
+any close neighbour. The second takes only those, and compares only rows that are
+still in different groups, so a large group never turns into all its pairs.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def sketches(documents: DataFrame) -> DataFrame:
         _sketch, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
-def _neighbours(least_agreement: float, only_nearest: bool):
+def _neighbours(least_agreement: float, chain_agreement: float | None):
     """Pairs of near rows of different groups, from rows of id, group_id and turned signature in sorted order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before_ids, before = np.empty((0, 2), np.int64), np.empty((0, HASHES + 1), np.uint8)
@@ -89,6 +90,7 @@ def _neighbours(least_agreement: float, only_nearest: bool):
             shared = np.append(HASHES + 1, prefix)
             running, found = np.full(len(rows), HASHES + 1), [np.empty((0, 4), np.int64)]
             running[:new] = 0
+            close, chained = np.zeros(len(rows), bool), np.zeros(len(rows), bool)
             for back in range(1, min(REACH, len(rows) - 1) + 1):
                 running[back:] = np.minimum(running[back:], shared[1:len(rows) - back + 1])
                 at = np.flatnonzero(running[back:] > LEAST_PREFIX) + back  # the first byte is the order's number
@@ -98,10 +100,15 @@ def _neighbours(least_agreement: float, only_nearest: bool):
                 for i in range(0, len(at), 8192):
                     some = at[i:i + 8192]
                     agree = (rows[some, 1:] == rows[some - back, 1:]).mean(axis=1)
-                    some = some[agree >= least_agreement]
+                    if chain_agreement is None:
+                        some = some[agree >= least_agreement]
+                    else:
+                        near = some[agree >= least_agreement]
+                        close[near] = close[near - back] = True
+                        some = some[(agree >= chain_agreement) & ~chained[some]]
+                        chained[some] = True
                     found.append(np.column_stack((ids[some], ids[some - back])))
-                    if only_nearest:
-                        running[some] = 0
+            found.append(np.column_stack((ids[close], ids[close])))
             pairs = np.concatenate(found)
             pairs = np.where(pairs[:, :1] > pairs[:, 2:3], pairs[:, [2, 3, 0, 1]], pairs)
             yield pa.RecordBatch.from_arrays(list(map(pa.array, pairs.T)), ["a", "of_a", "b", "of_b"])
@@ -109,12 +116,13 @@ def _neighbours(least_agreement: float, only_nearest: bool):
     return run
 
 
-def forest_neighbours(classes: DataFrame, least_agreement: float, only_nearest: bool = False) -> DataFrame:
+def forest_neighbours(classes: DataFrame, least_agreement: float, chain_agreement: float | None = None) -> DataFrame:
     """Rows that stand close in some order of the forest and are in different groups.
 
     ``classes`` has id, group_id and signature. Returns a, of_a, b and of_b: the
-    ids and groups of each pair, smaller id first. With ``only_nearest``, a row is
-    paired with one row before it at most in each order.
+    ids and groups of each pair, smaller id first. With ``chain_agreement``, a row is
+    paired with the nearest row before it that agrees so well, one at most in each
+    order, and every row that has any neighbour is also paired with itself.
     """
     step = HASHES // ORDERS
     turned = F.expr(f"concat(unhex(lpad(hex(tree), 2, '0')), substring(signature, tree * {step} + 1), "
@@ -122,7 +130,7 @@ def forest_neighbours(classes: DataFrame, least_agreement: float, only_nearest:
     ordered = (classes.select("id", "group_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
                .select("id", "group_id", turned.alias("turned"))
                .repartitionByRange("turned").sortWithinPartitions("turned", "id"))
-    return ordered.mapInArrow(_neighbours(least_agreement, only_nearest), "a long, of_a long, b long, of_b long").distinct()
+    return ordered.mapInArrow(_neighbours(least_agreement, chain_agreement), "a long, of_a long, b long, of_b long").distinct()
 
 
 def _confirm(percent: int):
@@ -179,9 +187,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     classes = materialise(rows.where("n_shingles > 0").groupBy("set_key", "signature").agg(F.min("doc_id").alias("id")))
     known = classes.where("id is not null").withColumn("group_id", F.col("id"))
 
-    nearest = materialise(forest_neighbours(known, percent / 100, only_nearest=True))
-    known = materialise(_joined_groups(known, confirmed_links(nearest, documents, percent)))
-    across = materialise(forest_neighbours(known, percent / 100 - SLACK))
+    least = percent / 100 - SLACK
+    nearest = materialise(forest_neighbours(known, least, chain_agreement=percent / 100))
+    known = materialise(_joined_groups(known, confirmed_links(nearest.where("a <> b"), documents, percent)))
+    close = nearest.where("a = b").select(F.col("a").alias("id"))
+    across = materialise(forest_neighbours(known.join(close, "id", "left_semi"), least))
     known = _joined_groups(known, confirmed_links(across, documents, percent))
 
     of_class = known.select("set_key", F.col("group_id").alias("component_id"))
