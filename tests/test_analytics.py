@@ -46,6 +46,19 @@ def test_late_payment_model_beats_chance_on_later_invoices(spark):
     assert result["auc"] > 0.55, result
 
 
+def test_invoices_past_due_are_late_for_certain(spark):
+    t = load_tables(spark, data_dir("sf0.01"))
+    due = {r.invoice_id: r.due_date for r in t.invoices.collect()}
+    certain = []
+    for as_of in (dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc), dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)):
+        scores = {r.invoice_id: r.late_probability for r in analytics.late_payment_risk(t, as_of).collect()}
+        past_due = {i for i in scores if due[i] is not None and due[i] < as_of.date()}
+        assert {i for i, p in scores.items() if p == 1} == past_due
+        assert all(0 < p < 1 for i, p in scores.items() if i not in past_due)
+        certain.append(len(past_due))
+    assert certain[0] < certain[1]
+
+
 def test_forecast_beats_naive_forecasts_on_a_held_out_week(spark):
     t = load_tables(spark, data_dir("sf0.1"))
     result = analytics.forecast_backtest(t, dt.date(2026, 11, 2))

@@ -95,26 +95,41 @@ def cohort_retention(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- late payment risk
 
-def _invoice_features(t: Tables) -> DataFrame:
-    """One row per invoice: amount, payment term, walk-in flag and the customer's history before issue."""
+#: Micro-seconds per range when payment histories are summed, doubled like the times: about a month.
+HISTORY_RANGE = 2 * 30 * 86_400_000_000
+
+
+def _invoice_features(t: Tables, as_of: dt.datetime) -> DataFrame:
+    """One row per invoice: amount, payment term, walk-in flag, outcome and the customer's history.
+
+    ``late`` is 1 once an invoice is past due and unpaid, whether or not the
+    payment came later, and 0 when it was paid in time; it is null while open at
+    ``as_of``. ``known_at`` is when that outcome showed. The history of an invoice
+    counts only the customer's outcomes known before it was issued.
+    """
     o = t.shop_orders.select("order_id", "customer_id", "total_amount")
-    inv = t.invoices.join(o, "order_id")
-    paid = inv.filter((F.col("status") == "paid") & F.col("paid_at").isNotNull() & F.col("due_date").isNotNull())
-    late = (F.col("paid_at") >= F.date_add("due_date", 1).cast("timestamp")).cast("double")
-    labelled = paid.withColumn("late", late)
-    # Customer history as of each invoice: the customer's earlier (lower-numbered)
-    # paid invoices, as skew-safe running sums.
-    hist = running_sums(labelled.filter(F.col("customer_id").isNotNull()).select("customer_id", "invoice_id", "late"),
-                        "customer_id", "invoice_id", {"prior_paid": F.lit(1), "prior_late": F.col("late")}) \
-        .select("invoice_id", "prior_paid", "prior_late")
-    cust_all = (labelled.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
-                .agg(F.count("*").alias("all_paid"), F.sum("late").alias("all_late")))
+    now = F.lit(as_of).cast("timestamp")
+    overdue_from = F.date_add("due_date", 1).cast("timestamp")
+    late = (F.when((F.col("status") == "paid") & (F.col("paid_at") <= now), (F.col("paid_at") >= overdue_from).cast("double"))
+            .when(F.col("status").isin("paid", "unpaid", "overdue") & (overdue_from <= now), F.lit(1.0)))
+    inv = (t.invoices.join(o, "order_id").withColumn("late", late)
+           .withColumn("known_at", F.when(F.col("late").isNotNull(), F.least("paid_at", overdue_from))))
+    of_customers = inv.filter(F.col("customer_id").isNotNull())
+    outcomes = of_customers.filter(F.col("late").isNotNull())
+    # At the same instant an issue (even) comes before an outcome (odd).
+    events = (of_customers.select("customer_id", "invoice_id", (F.unix_micros("issued_at") * 2).alias("at"),
+                                  F.lit(0).alias("known"), F.lit(0.0).alias("late"))
+              .unionAll(outcomes.select("customer_id", F.lit(None).cast("long"), F.unix_micros("known_at") * 2 + 1,
+                                        F.lit(1), "late")))
+    hist = (running_sums(events, "customer_id", "at", {"prior_known": F.col("known"), "prior_late": F.col("late")},
+                         HISTORY_RANGE)
+            .filter(F.col("invoice_id").isNotNull()).select("invoice_id", "prior_known", "prior_late"))
+    totals = outcomes.groupBy("customer_id").agg(F.count("*").alias("all_known"), F.sum("late").alias("all_late"))
     term = F.datediff("due_date", F.to_date("issued_at")).cast("double")
-    base = inv.withColumn("term_days", F.coalesce(term, F.lit(14.0))) \
-        .withColumn("log_amount", F.log1p(F.greatest(F.col("total_amount").cast("double"), F.lit(0.0)))) \
-        .withColumn("walk_in", F.col("customer_id").isNull().cast("double"))
-    return base.join(labelled.select("invoice_id", "late"), "invoice_id", "left") \
-        .join(hist, "invoice_id", "left").join(cust_all, "customer_id", "left")
+    return (inv.withColumn("term_days", F.coalesce(term, F.lit(14.0)))
+            .withColumn("log_amount", F.log1p(F.greatest(F.col("total_amount").cast("double"), F.lit(0.0))))
+            .withColumn("walk_in", F.col("customer_id").isNull().cast("double"))
+            .join(hist, "invoice_id", "left").join(totals, "customer_id", "left"))
 
 
 PRIOR_WEIGHT = 2.0
@@ -143,35 +158,36 @@ def fit_late_payment_model(train: DataFrame):
 def late_payment_risk(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Chance that each unpaid invoice is paid after its due date.
 
-    A logistic regression on the paid history: payment term, order amount,
-    walk-in flag and the customer's smoothed past late share.  For training
-    rows the history counts only the customer's earlier invoices; for scoring
-    it counts the customer's whole paid history.
+    An invoice past due at ``as_of`` is late already and scores 1. The others are
+    scored by a logistic regression on payment term, order amount, walk-in flag
+    and the customer's smoothed past late share. It learns from all invoices
+    whose outcome was known at ``as_of``, each with the history known when it was
+    issued; for scoring, the history goes up to ``as_of``.
     """
     from pyspark.ml.functions import vector_to_array
 
-    f = cut_lineage(_invoice_features(t))
+    f = cut_lineage(_invoice_features(t, as_of))
     global_rate = f.filter(F.col("late").isNotNull()).agg(F.avg("late")).first()[0] or 0.0
-    train = _with_history(f.filter(F.col("late").isNotNull()), "prior_paid", "prior_late", global_rate)
-    score = _with_history(f.filter(F.col("status").isin("unpaid", "overdue")), "all_paid", "all_late", global_rate)
+    train = _with_history(f.filter(F.col("late").isNotNull()), "prior_known", "prior_late", global_rate)
+    score = _with_history(f.filter(F.col("status").isin("unpaid", "overdue")), "all_known", "all_late", global_rate)
     scored = fit_late_payment_model(train).transform(score)
+    chance = F.coalesce("late", vector_to_array("probability")[1])
     return (scored.select("invoice_id", "order_id", "customer_id", "total_amount", "due_date",
-                          vector_to_array("probability")[1].alias("late_probability"))
+                          chance.alias("late_probability"))
             .orderBy(F.desc("late_probability"), "invoice_id"))
 
 
 def late_payment_backtest(t: Tables, split: dt.datetime) -> dict[str, float]:
-    """Held-out check of the risk model: train on paid invoices issued before ``split``, test after.
+    """Held-out check of the risk model: train on what was known at ``split``, test on invoices issued after it.
 
     Returns the test AUC and the late rate of the test set.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    f = cut_lineage(_invoice_features(t).filter(F.col("late").isNotNull()))
-    rate = f.filter(F.col("issued_at") < F.lit(split)).agg(F.avg("late")).first()[0] or 0.0
-    data = _with_history(f, "prior_paid", "prior_late", rate)
-    train = data.filter(F.col("issued_at") < F.lit(split))
-    test = data.filter(F.col("issued_at") >= F.lit(split))
+    past = cut_lineage(_invoice_features(t, split).filter(F.col("late").isNotNull()))
+    rate = past.agg(F.avg("late")).first()[0] or 0.0
+    later = _invoice_features(t, AS_OF).filter(F.col("late").isNotNull() & (F.col("issued_at") >= F.lit(split)))
+    train, test = (_with_history(f, "prior_known", "prior_late", rate) for f in (past, later))
     pred = fit_late_payment_model(train).transform(test)
     auc = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction").evaluate(pred)
     return {"auc": auc, "test_late_rate": test.agg(F.avg("late")).first()[0]}
