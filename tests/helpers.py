@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from tillroll.sources.tables import SCHEMAS
+from tillroll.sources.tables import SCHEMAS, SIDE_SCHEMAS
 
 
 def norm(v):
@@ -39,7 +39,7 @@ def spark_rows(df) -> list[tuple]:
 def duck_rows(location: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
+    for name in SCHEMAS | SIDE_SCHEMAS:
         path = os.path.join(location, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()

@@ -3,10 +3,12 @@
 import random
 import tempfile
 
+from tillroll import jobs
 from tillroll.plans import carts, orders, sessions
 from tillroll.sources.tables import load_tables
 from tillroll.streaming import streams
 
+from .conftest import data_dir
 from .tinyshop import ADMIN_TOKEN, CASHIER_TOKEN, base_tables, request, write
 
 CART_KINDS = ["cart_add", "cart_add", "cart_change", "cart_remove", "cart_buy_now", "cart_checkout"]
@@ -561,3 +563,16 @@ def test_browse_catalog_rules(spark):
     blank = [r for r in rows if r.image_url == "/img/placeholder.png"]
     assert all(p[6] is None or not p[6].strip() for p in tables["products"] if p[0] in {r.product_id for r in blank})
     assert stock.browse_catalog(t, search="%").count() == 0  # no wildcards
+
+
+def test_order_lookup_gives_the_documents_of_the_asked_orders(spark):
+    location = data_dir("sf0.001")
+    documents = {r.order_id: r for r in jobs.export_order_documents(spark, location).collect()}
+    t = load_tables(spark, location)
+    every = [r.order_id for r in t.shop_orders.select("order_id").collect()]
+    assert {r.order_id: r for r in jobs.order_lookup(spark, location, every).collect()} == documents
+    some = every[:5] + every[:2] + [None, -1]
+    assert sorted(jobs.order_lookup(spark, location, some).collect()) == sorted(documents[i] for i in every[:5] if i in documents)
+    asked = {r.target_id for log in (t.request_log, t.desk_requests) for r in log.collect()
+             if r.kind in ("order_status", "pay_my_order")}
+    assert {r.order_id for r in jobs.order_lookup(spark, location).collect()} == asked & documents.keys()

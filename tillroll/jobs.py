@@ -67,18 +67,35 @@ def stock_movement_ledger(spark, location): return catalog.stock_movement_ledger
 
 # ---- sales reports
 def order_listing(spark, location): return sales.order_listing(_t(spark, location))
-def order_lines(spark, location): return sales.order_lines(_t(spark, location))
 def invoice_listing(spark, location): return sales.invoice_listing(_t(spark, location))
 def revenue_by_status(spark, location): return sales.revenue_by_status(_t(spark, location))
 def top_products(spark, location): return sales.top_products(_t(spark, location))
-def overdue_invoices(spark, location): return sales.overdue_invoices(_t(spark, location))
+def overdue_invoices(spark, location, as_of=sales.AS_OF): return sales.overdue_invoices(_t(spark, location), as_of)
 def customer_directory(spark, location): return sales.customer_directory(_t(spark, location))
 def export_order_documents(spark, location): return sales.export_order_documents(_t(spark, location))
+def customer_statements(spark, location): return sales.customer_statements(_t(spark, location))
+def refund_ledger(spark, location): return sales.refund_ledger(_t(spark, location))
 def customer_value_summary(spark, location): return sales.customer_value_summary(_t(spark, location))
-def receivables_aging(spark, location): return sales.receivables_aging(_t(spark, location))
+def receivables_aging(spark, location, as_of=sales.AS_OF): return sales.receivables_aging(_t(spark, location), as_of)
 def payment_delay_stats(spark, location): return sales.payment_delay_stats(_t(spark, location))
 
 
+def _order_ids(spark, order_ids):
+    return spark.createDataFrame([(i,) for i in order_ids], "order_id long")
+
+
+def order_lines(spark, location, order_ids=None):
+    """Order lines with names, of all orders or of the listed ones."""
+    return sales.order_lines(_t(spark, location), None if order_ids is None else _order_ids(spark, order_ids))
+
+
+def order_lookup(spark, location, order_ids=None):
+    """Nested documents of the listed orders; by default those that requests and payments name."""
+    t = _t(spark, location)
+    asked = sales.requested_orders(t) if order_ids is None else _order_ids(spark, order_ids)
+    return sales.export_order_documents(t, asked)
+
+
 def customer_history(spark, location, customer_name=None):
     """One customer's orders; by default the uniquely named customer with the most orders."""
     t = _t(spark, location)
@@ -139,7 +156,10 @@ def staff_activity(spark, location): return accounts.staff_activity(_t(spark, lo
 def apply_account_commands(spark, location): return staff.apply_account_commands(_t(spark, location)).result
 def signup_customers(spark, location): return staff.signup_customers(_t(spark, location)).result
 def sync_staff_roster(spark, location): return staff.sync_staff_roster(_t(spark, location)).result
-def delete_with_references(spark, location): return staff.delete_with_references(_t(spark, location)).result
+def delete_with_references(spark, location, cutoff=staff.PURGE_CUTOFF):
+    return staff.delete_with_references(_t(spark, location), cutoff).result
+
+
 def authorize_requests(spark, location): return access.authorize_requests(_t(spark, location))
 def validate_customer_sessions(spark, location): return access.validate_customer_sessions(_t(spark, location))
 def validate_staff_sessions(spark, location): return access.validate_staff_sessions(_t(spark, location))
@@ -154,7 +174,7 @@ def process_logins(spark, location): return sessions.process_logins(_t(spark, lo
 def apply_logouts(spark, location): return sessions.apply_logouts(_t(spark, location)).result
 def sweep_expired_sessions(spark, location): return sessions.sweep_expired_sessions(_t(spark, location)).result
 def revoke_sessions(spark, location): return sessions.revoke_sessions(_t(spark, location)).result
-def active_sessions(spark, location): return sessions.active_sessions(_t(spark, location))
+def active_sessions(spark, location, as_of=sessions.AS_OF): return sessions.active_sessions(_t(spark, location), as_of)
 def session_audit_events(spark, location): return sessions.session_audit_events(_t(spark, location))
 def failed_login_bursts(spark, location): return sessions.failed_login_bursts(_t(spark, location))
 def session_concurrency_peaks(spark, location): return sessions.session_concurrency_peaks(_t(spark, location))
@@ -164,12 +184,13 @@ def account_ip_spread(spark, location): return sessions.account_ip_spread(_t(spa
 # ---- audit and dashboard
 def audit_log(spark, location, limit=200): return audit.audit_log(_t(spark, location), limit)
 def audit_by_action(spark, location, action="LOGIN", limit=200): return audit.audit_by_action(_t(spark, location), action, limit)
-def audit_by_range(spark, location): return audit.audit_by_range(_t(spark, location))
+def audit_by_range(spark, location, start=audit.RANGE_START, end=audit.AS_OF): return audit.audit_by_range(_t(spark, location), start, end)
 def activity_by_table(spark, location): return audit.activity_by_table(_t(spark, location))
 def daily_revenue(spark, location): return audit.daily_revenue(_t(spark, location))
-def system_summary(spark, location): return audit.system_summary(_t(spark, location))
+def system_summary(spark, location, as_of=audit.AS_OF): return audit.system_summary(_t(spark, location), as_of)
 def activity_feed(spark, location, role="Admin", limit=20): return dashboard.activity_feed(_t(spark, location), role, limit)
-def feed_ages(spark, location): return dashboard.feed_ages(_t(spark, location))
+def feed_ages(spark, location, as_of=dashboard.AS_OF, role="Admin", limit=20):
+    return dashboard.feed_ages(_t(spark, location), as_of, role, limit)
 
 
 def config_listing(spark, location):
@@ -204,7 +225,7 @@ def order_value_quantiles(spark, location): return analytics.order_value_quantil
 def product_heavy_hitters(spark, location): return analytics.product_heavy_hitters(_t(spark, location))
 def basket_pairs(spark, location): return analytics.basket_pairs(_t(spark, location))
 def cohort_retention(spark, location): return analytics.cohort_retention(_t(spark, location))
-def late_payment_risk(spark, location): return analytics.late_payment_risk(_t(spark, location))
+def late_payment_risk(spark, location, as_of=analytics.AS_OF): return analytics.late_payment_risk(_t(spark, location), as_of)
 def restock_demand_forecast(spark, location): return analytics.restock_demand_forecast(_t(spark, location))
 def supplier_reorder_plan(spark, location): return analytics.supplier_reorder_plan(_t(spark, location))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,15 +104,9 @@ def system_summary(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
         .alias("Active Sessions"))
     audit = t.audit_logs.agg(F.count_distinct("log_id").alias("Audit Log Entries"))
     parts = [staff, products, customers, orders, invoices, sessions, audit]
-    rows = None
-    order = 0
-    for part in parts:
-        for name in part.columns:
-            r = part.select(F.lit(name).alias("metric"), F.col(f"`{name}`").cast("string").alias("value"),
-                            F.lit(order).alias("pos"))
-            rows = r if rows is None else rows.unionByName(r)
-            order += 1
-    return rows.orderBy("pos").drop("pos")
+    order = F.array(*[F.lit(name) for part in parts for name in part.columns])
+    rows = reduce(DataFrame.unionAll, [part.unpivot([], part.columns, "metric", "value") for part in parts])
+    return rows.select("metric", F.col("value").cast("string")).orderBy(F.array_position(order, F.col("metric")))
 
 
 # DuckDB statements of what the reports above return (tables as views by name).

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import Tables
 from ..operators.joins import attach_by_key
+from ..session import cut_lineage
 
 AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -70,11 +72,25 @@ def order_customer_names(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def activity_feed(t: Tables, role: str = "Admin", limit: int = 20) -> DataFrame:
     """Newest signups, orders and invoices the role may see.
 
-    ``orderBy().limit()`` over the union plans as a per-partition top-k
-    (TakeOrderedAndProject), so no branch is fully sorted or shuffled.
+    The order of the feed needs no names, so the newest ``limit`` ids are taken
+    first. Only their rows are then looked up and labelled.
     """
-    names = order_customer_names(t.shop_customers, t.shop_orders)
-    items = feed_items(t.shop_customers, t.shop_orders, t.invoices, names, role)
+    keys = {"signup": (t.shop_customers, "customer_id", "created_at"), "order": (t.shop_orders, "order_id", "created_at"),
+            "invoice": (t.invoices, "invoice_id", "issued_at")}
+    ids = [keys[kind][0].select(F.lit(kind).alias("type"), F.col(keys[kind][1]).alias("record_id"),
+                                F.col(keys[kind][2]).alias("created_at")) for kind in feed_types(role)]
+    newest = cut_lineage(reduce(DataFrame.unionAll, ids).orderBy(*feed_order()).limit(int(limit)))
+
+    def picked(kind: str) -> DataFrame:
+        table, key, _ = keys[kind]
+        return table.join(newest.filter(F.col("type") == kind).select(F.col("record_id").alias(key)), key, "left_semi")
+
+    invoices = picked("invoice")
+    billed = t.shop_orders.join(invoices.select("order_id"), "order_id", "left_semi")
+    orders = picked("order")
+    buyers = t.shop_customers.join(orders.select("customer_id").unionAll(billed.select("customer_id")),
+                                   "customer_id", "left_semi")
+    items = feed_items(picked("signup"), orders, invoices, order_customer_names(buyers, billed), role, buyers)
     return items.orderBy(*feed_order()).limit(int(limit))
 
 

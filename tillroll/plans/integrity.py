@@ -7,6 +7,9 @@ check is linear in its table and parallel by partition.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,33 +64,23 @@ UNIQUE_KEYS: list[tuple[str, list[str]]] = (
 def check_unique_keys(t: Tables) -> DataFrame:
     """Key values held by more than one row, for every declared key.
 
-    A table with several keys is read once: one aggregation over grouping
-    sets counts all its keys together.
+    Each table is read once: a row gives one entry per key whose columns are all
+    set, and the entries of all tables are counted together.
     """
     by_table: dict[str, list[list[str]]] = {}
     for table, cols in UNIQUE_KEYS:
         by_table.setdefault(table, []).append(cols)
     parts = []
-    for table, sets in by_table.items():
-        cols = list(dict.fromkeys(c for ks in sets for c in ks))
-        df = t.table(table).select(*cols)
-        if len(sets) == 1:
-            counted = df.groupBy(*cols).agg(F.count("*").alias("occurrences"), F.lit(0).alias("_gid"))
-        else:
-            counted = df.groupingSets(sets, *cols).agg(F.count("*").alias("occurrences"),
-                                                       F.grouping_id().alias("_gid"))
-        for ks in sets:
-            gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in ks) if len(sets) > 1 else 0
-            keep = (F.col("_gid") == gid) & (F.col("occurrences") > 1)
-            for c in ks:
-                keep = keep & F.col(c).isNotNull()
-            parts.append(counted.filter(keep).select(
-                F.lit(table).alias("table_name"), F.lit(",".join(ks)).alias("key_columns"),
-                F.concat_ws("|", *[F.col(c).cast("string") for c in ks]).alias("key_value"), "occurrences"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("table_name", "key_columns", "key_value")
+    for table, keys in by_table.items():
+        entries = [F.when(reduce(and_, [F.col(c).isNotNull() for c in key]),
+                          F.struct(F.lit(",".join(key)).alias("key_columns"),
+                                   F.array(*[F.col(c).cast("string") for c in key]).alias("key")))
+                   for key in keys]
+        parts.append(t.table(table).select(F.lit(table).alias("table_name"), F.inline(F.array_compact(F.array(*entries)))))
+    return (reduce(DataFrame.unionAll, parts).groupBy("table_name", "key_columns", "key")
+            .agg(F.count("*").alias("occurrences")).filter("occurrences > 1")
+            .select("table_name", "key_columns", F.array_join("key", "|").alias("key_value"), "occurrences")
+            .orderBy("table_name", "key_columns", "key_value"))
 
 
 FOREIGN_KEYS = [

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import line_subtotal
@@ -37,10 +37,15 @@ def order_listing(t: Tables) -> DataFrame:
             .orderBy(F.desc("created_at"), F.desc("order_id")))
 
 
-def order_lines(t: Tables) -> DataFrame:
+def _only(rows: DataFrame, order_ids: DataFrame | None) -> DataFrame:
+    """``rows`` of the given orders, or all rows when none are given."""
+    return rows if order_ids is None else rows.join(order_ids.select("order_id"), "order_id", "left_semi")
+
+
+def order_lines(t: Tables, order_ids: DataFrame | None = None) -> DataFrame:
     """Every line whose order and product exist, with names, subtotal and order state."""
-    orders = attach_by_key(t.shop_orders.select("order_id", "customer_id", "total_amount", "status"),
-                           "customer_id", _customer_names(t))
+    orders = _only(t.shop_orders.select("order_id", "customer_id", "total_amount", "status"), order_ids)
+    orders = attach_by_key(orders, "customer_id", _customer_names(t))
     return (t.order_items
             .join(t.products.select("product_id", F.col("name").alias("product")), "product_id")
             .join(orders, "order_id")
@@ -78,17 +83,24 @@ def with_items(t: Tables, orders: DataFrame, few: bool = True) -> DataFrame:
             .withColumn("items", F.coalesce("items", F.array().cast(ITEM_STRUCT))))
 
 
-def export_order_documents(t: Tables) -> DataFrame:
-    """One nested document per staff-processed order."""
+def export_order_documents(t: Tables, order_ids: DataFrame | None = None) -> DataFrame:
+    """One nested document per staff-processed order, or per given one (a table with order_id)."""
     staff = t.accounts.select(F.col("account_id").alias("user_id"),
                               F.col("login_name").alias("processed_by"))
-    o = t.shop_orders.filter(F.col("user_id").isNotNull()).join(staff, "user_id")
+    o = _only(t.shop_orders.filter(F.col("user_id").isNotNull()), order_ids).join(staff, "user_id")
     o = attach_by_key(o, "customer_id", _customer_names(t))
     o = o.select("order_id", "customer", "processed_by", "total_amount", "status", "created_at")
-    return with_items(t, o, few=False).select("order_id", "customer", "processed_by", "total_amount",
+    return with_items(t, o, few=order_ids is not None).select("order_id", "customer", "processed_by", "total_amount",
                                    "status", "created_at", "items")
 
 
+def requested_orders(t: Tables) -> DataFrame:
+    """order_id of every order that a status change or a shopper's payment names, in both request logs."""
+    asked = [log.filter(F.col("kind").isin("order_status", "pay_my_order")).select(F.col("target_id").alias("order_id"))
+             for log in (t.request_log, t.desk_requests)]
+    return asked[0].unionAll(asked[1]).dropna().distinct()
+
+
 def write_order_documents(t: Tables, path: str) -> None:
     """Write one JSON document per staff-processed order, items nested."""
     export_order_documents(t).write.mode("overwrite").json(path)
@@ -194,6 +206,45 @@ def customer_value_summary(t: Tables) -> DataFrame:
                     .alias("open_balance")))
 
 
+def customer_statements(t: Tables) -> DataFrame:
+    """Account statement per customer and month: opening balance, invoiced, paid and closing balance.
+
+    An invoice counts in the month it was issued and again in the month it was
+    paid. Invoices are summed per month first, so the running balance sees one
+    row per customer and month.
+    """
+    orders = (t.shop_orders.filter(F.col("customer_id").isNotNull())
+              .join(t.shop_customers.select("customer_id"), "customer_id", "left_semi")
+              .select("order_id", "customer_id", "total_amount"))
+    month = lambda at: F.trunc(F.to_date(at), "month").alias("month")
+    none = F.lit(0).cast("decimal(12,2)")
+    issued = F.struct(month("issued_at"), F.col("total_amount").alias("invoiced"), none.alias("paid"))
+    paid = F.struct(month("paid_at"), none.alias("invoiced"), F.col("total_amount").alias("paid"))
+    was_paid = (F.col("status") == "paid") & F.col("paid_at").isNotNull()
+    monthly = (t.invoices.filter("status <> 'cancelled'").join(orders, "order_id")
+               .select("customer_id", F.inline(F.when(was_paid, F.array(issued, paid)).otherwise(F.array(issued))))
+               .groupBy("customer_id", "month").agg(F.sum("invoiced").alias("invoiced"), F.sum("paid").alias("paid")))
+    closing = F.sum(F.col("invoiced") - F.col("paid")).over(Window.partitionBy("customer_id").orderBy("month"))
+    money = lambda value, name: value.cast("decimal(22,2)").alias(name)
+    return (monthly.withColumn("closing", closing)
+            .select("customer_id", "month", money(F.col("closing") - F.col("invoiced") + F.col("paid"), "opening"),
+                    money(F.col("invoiced"), "invoiced"), money(F.col("paid"), "paid"), money(F.col("closing"), "closing"))
+            .orderBy("customer_id", "month"))
+
+
+def refund_ledger(t: Tables) -> DataFrame:
+    """Refunds per day for orders that were cancelled after they had been paid."""
+    first_paid = (t.invoices.filter(F.col("paid_at").isNotNull()).groupBy("order_id")
+                  .agg(F.min("paid_at").alias("first_paid_at")))
+    cancelled = t.shop_orders.filter("status = 'cancelled'").select("order_id")
+    return (t.refunds.filter(F.col("refunded_at").isNotNull()).join(cancelled, "order_id", "left_semi")
+            .join(first_paid, "order_id").filter("first_paid_at <= cancelled_at")
+            .groupBy(F.to_date("refunded_at").alias("refund_date"))
+            .agg(F.count("*").alias("refunds"), F.count_distinct("order_id").alias("orders"),
+                 F.sum("amount").cast("decimal(22,2)").alias("amount"))
+            .orderBy("refund_date"))
+
+
 def receivables_aging(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Unpaid invoice amounts by days past due at ``as_of``."""
     inv = t.invoices.filter(F.col("status").isin("unpaid", "overdue")).select("order_id", "due_date")
@@ -376,3 +427,30 @@ SELECT o.order_id, o.customer_id, o.user_id, o.status, v.invoice_status, o.total
 FROM o LEFT JOIN v USING (order_id) WHERE o.age_days > 7
 ORDER BY age_days DESC, order_id
 """
+
+CUSTOMER_STATEMENTS_SQL = """
+WITH i AS (SELECT o.customer_id, v.issued_at, o.total_amount AS amount,
+                  CASE WHEN v.status = 'paid' THEN v.paid_at END AS paid_at
+           FROM invoices v JOIN shop_orders o ON o.order_id = v.order_id
+           WHERE v.status <> 'cancelled' AND o.customer_id IN (SELECT customer_id FROM shop_customers)),
+e AS (SELECT customer_id, date_trunc('month', issued_at AT TIME ZONE 'UTC') AS m, amount AS invoiced, 0 AS paid FROM i
+      UNION ALL
+      SELECT customer_id, date_trunc('month', paid_at AT TIME ZONE 'UTC'), 0, amount FROM i WHERE paid_at IS NOT NULL),
+s AS (SELECT customer_id, CAST(m AS DATE) AS month, SUM(invoiced) AS invoiced, SUM(paid) AS paid FROM e GROUP BY 1, 2),
+c AS (SELECT *, SUM(invoiced - paid) OVER (PARTITION BY customer_id ORDER BY month) AS closing FROM s)
+SELECT customer_id, month,
+       CAST(COALESCE(LAG(closing) OVER (PARTITION BY customer_id ORDER BY month), 0) AS DECIMAL(22, 2)) AS opening,
+       CAST(invoiced AS DECIMAL(22, 2)) AS invoiced, CAST(paid AS DECIMAL(22, 2)) AS paid,
+       CAST(closing AS DECIMAL(22, 2)) AS closing
+FROM c ORDER BY customer_id, month
+"""
+
+REFUND_LEDGER_SQL = """
+SELECT CAST(r.refunded_at AT TIME ZONE 'UTC' AS DATE) AS refund_date, COUNT(*) AS refunds,
+       COUNT(DISTINCT r.order_id) AS orders, CAST(SUM(r.amount) AS DECIMAL(22, 2)) AS amount
+FROM refunds r
+WHERE r.refunded_at IS NOT NULL
+  AND EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = r.order_id AND o.status = 'cancelled')
+  AND EXISTS (SELECT 1 FROM invoices v WHERE v.order_id = r.order_id AND v.paid_at <= r.cancelled_at)
+GROUP BY 1 ORDER BY 1
+"""

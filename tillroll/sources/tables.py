@@ -49,6 +49,15 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("target_id", L), ("cart_id", S), ("body", S)),
 }
 
+# Tables that single jobs read; shops without them run all other jobs.
+SIDE_SCHEMAS: dict[str, T.StructType] = {
+    "desk_requests": _schema(("request_id", L), ("received_at", TS), ("ts", TS), ("realm", S), ("token", S),
+                             ("client_ip", S), ("kind", S), ("module", S), ("target_id", L), ("body", S),
+                             ("order_ref", S), ("config_key", S), ("product_name", S), ("quantity", L)),
+    "refunds": _schema(("refund_id", L), ("order_id", L), ("amount", MONEY12), ("cancelled_at", TS),
+                       ("refunded_at", TS), ("method", S)),
+}
+
 # The first column of every table identifies a row (in the two logs a repeated
 # id repeats the whole row).
 PRIMARY_KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
@@ -60,7 +69,7 @@ TEXT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared schema from ``location/name.<fmt>``."""
-    reader = spark.read.schema(SCHEMAS[name]).format(fmt)
+    reader = spark.read.schema((SCHEMAS | SIDE_SCHEMAS)[name]).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
     if fmt in ("csv", "json"):
@@ -89,7 +98,7 @@ class Tables:
         return cls(spark, None, frames=frames)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in SCHEMAS | SIDE_SCHEMAS:
             raise AttributeError(name)
         frames = self.__dict__["_frames"]
         if name not in frames:
