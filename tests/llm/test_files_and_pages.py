@@ -70,6 +70,21 @@ def test_main_text(spark):
     assert got[90] == got[91] == ("", 0)
 
 
+@pytest.mark.parametrize("around", ["form action='/'", "div class='content has-sidebar'", "div id='no-sidebar'"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_article_within_an_element_that_looks_like_a_side_part(around, tag):
+    text = "\n".join(["sun and sea " * 9 + "wind"] * 3)
+    page = (f"<body><{around}><nav><a href='/'>Home</a></nav><button>Search</button><select><option>All</select><{tag}>"
+            + "".join(f"<p>{b}</p>" for b in text.split("\n"))
+            + f"</{tag}><div class='sidebar'>More to read</div></{around.split()[0]}><form>Your name <input></form></body>")
+    assert main_text.extract(page, main_text.Weights(1.0, {}, -0.5)) == text
+
+
+def test_long_comments_do_not_replace_the_article():
+    page = f"<main><p>{'sun ' * 20}</p></main><div class='comments'><p>{'agreed ' * 90}</p></div>"
+    assert main_text.extract(page, main_text.Weights()) == ("sun " * 20).strip()
+
+
 def test_best_run_is_the_best_of_all_runs():
     rng = random.Random(2)
     weights = main_text.Weights(1.0, {"p": -0.5, "a": -2.0}, -1.5)

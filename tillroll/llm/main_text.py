@@ -4,7 +4,8 @@ A page is read as a sequence of words and tags. Words score positive and tags
 negative; the run with the highest sum is the content, found in one scan. The
 weights come from pages that mark their article in the HTML, and then serve all
 pages. Menus, adverts and other parts that say what they are by their element or
-class are left out before the scan, wherever they stand.
+class are left out before the scan, wherever they stand. An element around the
+article stays, whatever it says it is.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,8 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.S | re.I)
 #: Elements that hold something other than the article.
 ASIDE = frozenset("nav footer aside form button dialog menu".split())
+#: Those of them that are never put around a whole page.
+NEVER_AROUND = ASIDE - {"form"}
 #: Words in a class, id or role that say so of any element.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -90,13 +94,26 @@ def _end_of(parts: list[tuple[str, str, str]], begin: int) -> int:
 
 
 def without_asides(parts: list[tuple[str, str, str]]) -> list[tuple[str, str, str]]:
-    """The tokens that are not in a menu, advert or the like; each of those leaves a block boundary."""
+    """The tokens that are not in a menu, advert or the like; each of those leaves a block boundary.
+
+    An element that holds an article or main element is none of those. On pages
+    without either, nor is a form or an element named by its class that holds most
+    of the words. Of these only the parts within are judged.
+    """
     out, i, articles = [], 0, 0
+    marks = list(accumulate((name in ("article", "main") for name, _, _ in parts), initial=0))
+    words = list(accumulate((len(text.split()) for _, _, text in parts), initial=0))
     while i < len(parts):
         name, attributes, _ = parts[i]
         articles += (name == "article") - (name == "/article")
         if name and name[0] != "/" and name not in _VOID and _is_aside(name, attributes, articles > 0):
-            i = _end_of(parts, i)
+            end = _end_of(parts, i)
+            most = not marks[-1] and name not in NEVER_AROUND and 2 * (words[end] - words[i]) > words[-1]
+            if marks[end] > marks[i] or most:
+                out.append(parts[i])
+                i += 1
+                continue
+            i = end
             if name in BLOCKS:
                 out.append(("hr", "", ""))
         else:
