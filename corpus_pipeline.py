@@ -26,8 +26,8 @@ def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep one document of each group of near duplicates, which share four fifths of their shingles or more."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
