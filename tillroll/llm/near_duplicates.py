@@ -15,6 +15,10 @@ The forest is searched twice. The first search links each row with one neighbour
 in each order, which is enough to chain a crowd of copies, and tells which rows have
 any close neighbour. The second takes only those, and compares only rows that are
 still in different groups, so a large group never turns into all its pairs.
+
+Where more rows share a long prefix than a search looks back, the whole crowd is
+compared on its full shingle sets, in blocks spread over many tasks, unless it is
+one group by then.
 """
 
 from __future__ import annotations
@@ -37,6 +41,10 @@ ORDERS = 16
 LEAST_PREFIX = 2
 #: Rows looked back in one order; where more share the prefix, the longest prefixes count.
 REACH = 32
+#: Common prefix, in bytes, of the rows of a crowd.
+CROWD_PREFIX = 4
+#: Bytes of text in one block of a crowd.
+CROWD_BYTES = 1 << 21
 #: How far below the wanted similarity a signature may agree: four standard deviations of its estimate.
 SLACK = 0.13
 
@@ -108,28 +116,37 @@ def _neighbours(least_agreement: float, chain_agreement: float | None):
                         some = some[(agree >= chain_agreement) & ~chained[some]]
                         chained[some] = True
                     found.append(np.column_stack((ids[some], ids[some - back])))
+            crowded = rows[REACH:][running[REACH:] > CROWD_PREFIX] if chain_agreement is not None else rows[:0]
+            crowds = np.unique(crowded[:, :CROWD_PREFIX + 1] @ (1 << np.arange(8 * CROWD_PREFIX, -1, -8)))
             found.append(np.column_stack((ids[close], ids[close])))
             pairs = np.concatenate(found)
             pairs = np.where(pairs[:, :1] > pairs[:, 2:3], pairs[:, [2, 3, 0, 1]], pairs)
             yield pa.RecordBatch.from_arrays(list(map(pa.array, pairs.T)), ["a", "of_a", "b", "of_b"])
+            none = pa.nulls(len(crowds), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, none, pa.array(crowds), none], ["a", "of_a", "b", "of_b"])
             before_ids, before = ids[-REACH:], rows[-REACH:]
     return run
 
 
+def _turned(classes: DataFrame) -> DataFrame:
+    """id, group_id and signature of every row in each order, the order's number first."""
+    step = HASHES // ORDERS
+    turned = F.expr(f"concat(unhex(lpad(hex(tree), 2, '0')), substring(signature, tree * {step} + 1), "
+                    f"substring(signature, 1, tree * {step}))")
+    return (classes.select("id", "group_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
+            .select("id", "group_id", turned.alias("turned")))
+
+
 def forest_neighbours(classes: DataFrame, least_agreement: float, chain_agreement: float | None = None) -> DataFrame:
     """Rows that stand close in some order of the forest and are in different groups.
 
     ``classes`` has id, group_id and signature. Returns a, of_a, b and of_b: the
     ids and groups of each pair, smaller id first. With ``chain_agreement``, a row is
     paired with the nearest row before it that agrees so well, one at most in each
-    order, and every row that has any neighbour is also paired with itself.
+    order, and every row that has any neighbour is also paired with itself; rows
+    with only b are the prefixes of crowds, as numbers.
     """
-    step = HASHES // ORDERS
-    turned = F.expr(f"concat(unhex(lpad(hex(tree), 2, '0')), substring(signature, tree * {step} + 1), "
-                    f"substring(signature, 1, tree * {step}))")
-    ordered = (classes.select("id", "group_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
-               .select("id", "group_id", turned.alias("turned"))
-               .repartitionByRange("turned").sortWithinPartitions("turned", "id"))
+    ordered = (_turned(classes).repartitionByRange("turned").sortWithinPartitions("turned", "id"))
     return ordered.mapInArrow(_neighbours(least_agreement, chain_agreement), "a long, of_a long, b long, of_b long").distinct()
 
 
@@ -165,6 +182,54 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame, percent: int) -> Dat
             .mapInArrow(_confirm(percent), "of_a long, of_b long"))
 
 
+def _links_within(percent: int):
+    """Links that join the groups of one table of group_id and text as all its similar pairs would."""
+    def run(table: pa.Table) -> pa.Table:
+        of = table.column("group_id").to_numpy()
+        sets = shingle_sets(utf8_texts(table.column("text").combine_chunks()))
+        sizes = np.array(list(map(len, sets)))
+        begins = np.cumsum(sizes) - sizes
+        shingles, code = np.unique(np.concatenate(sets), return_inverse=True)
+        group = np.unique(of, return_inverse=True)[1]
+        marked, links = np.zeros(len(shingles), bool), []
+        # The most central text first: what it joins needs no comparison any more.
+        central = np.argsort(-np.add.reduceat(np.bincount(code)[code], begins) / sizes, kind="stable")
+        for i in central:
+            if i != central[0] and group[i] == group[central[0]]:
+                continue
+            own = code[begins[i]:begins[i] + sizes[i]]
+            marked[own] = True
+            both = np.add.reduceat(marked[code], begins, dtype=np.int64)
+            marked[own] = False
+            near = np.flatnonzero((100 * both >= percent * (sizes[i] + sizes - both)) & (group != group[i]))
+            joined, first = np.unique(group[near], return_index=True)
+            links += [(of[i], of[j]) for j in near[first]]
+            group[np.isin(group, joined)] = group[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"of_a": a, "of_b": b})
+    return run
+
+
+def crowd_links(classes: DataFrame, crowds: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """of_a and of_b of links between different groups in each crowd, a prefix in the column ``crowd``.
+
+    Every two blocks of a crowd meet in one task.
+    """
+    prefix = F.conv(F.hex(F.substring("turned", 1, CROWD_PREFIX + 1)), 16, 10).cast("long")
+    rows = materialise(_turned(classes).select("id", "group_id", prefix.alias("crowd")).join(crowds, "crowd", "left_semi"))
+    mixed = rows.groupBy("crowd").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low <> high")
+    rows = materialise(rows.join(mixed, "crowd", "left_semi"))
+    texts = materialise(documents.select(F.col("doc_id").alias("id"), "text").join(rows.select("id").distinct(), "id")
+                        .where(F.col("text").rlike(r"[^ \t-\r]")))
+    sizes = texts.groupBy("id").agg(F.sum(F.octet_length("text")).alias("size"))
+    blocks = (rows.join(sizes, "id").groupBy("crowd")
+              .agg(F.ceil(F.sum("size") / CROWD_BYTES).cast("int").alias("n_blocks")))
+    block, other = F.pmod(F.xxhash64("id"), "n_blocks").cast("int"), F.explode(F.expr("sequence(0, n_blocks - 1)"))
+    met = (rows.join(blocks, "crowd").select("crowd", "id", "group_id", block.alias("block"), other.alias("other"))
+           .select("crowd", "id", "group_id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+    return (met.join(texts, "id").groupBy("crowd", "i", "j").applyInArrow(_links_within(percent), "of_a long, of_b long"))
+
+
 def _joined_groups(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` with the groups that ``links`` connects as one."""
     groups = connected_components(links).select(F.col("id").alias("group_id"), "component_id")
@@ -193,6 +258,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     close = nearest.where("a = b").select(F.col("a").alias("id"))
     across = materialise(forest_neighbours(known.join(close, "id", "left_semi"), least))
     known = _joined_groups(known, confirmed_links(across, documents, percent))
+    crowds = nearest.where("a is null").select(F.col("b").alias("crowd"))
+    if not crowds.isEmpty():
+        known = materialise(known)
+        known = _joined_groups(known, crowd_links(known, crowds, documents, percent))
 
     of_class = known.select("set_key", F.col("group_id").alias("component_id"))
     found = rows.select("doc_id", "n_shingles", "set_key").join(of_class, "set_key", "left")
