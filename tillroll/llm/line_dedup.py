@@ -73,11 +73,16 @@ def keep_bitmaps(documents: DataFrame, least_chars: int = 40, least_documents: i
 
 
 def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """``documents`` with the columns kept_text and n_dropped after their own."""
+    """``documents`` with the columns kept_text and n_dropped after their own, which must not have these names."""
     marks = bitmaps.select(F.col("doc_id").alias("_marked_id"), F.col("text_key").alias("_marked_text"),
                            F.col("n_dropped").alias("_n_dropped"), F.col("dropped").alias("_dropped"))
-    inside = lambda i: F.exists("_dropped", lambda run: (i >= run.first_line) & (i < run.first_line + run.n_lines))
-    kept = F.array_join(F.filter(text_lines(documents.text), lambda _, i: ~inside(i)), "\n")
+    # The lines between the dropped runs; a variable holds the lines, so the text is split once.
+    runs = lambda lines: F.concat("_dropped", F.array(F.struct(F.size(lines).alias("first_line"), F.lit(0).alias("n_lines"))))
+    last = lambda i: F.get("_dropped", i - 1)
+    begin = lambda i: F.coalesce(last(i)["first_line"] + last(i)["n_lines"], F.lit(0))
+    between = lambda lines: F.flatten(F.transform(
+        runs(lines), lambda run, i: F.slice(lines, begin(i) + 1, run["first_line"] - begin(i))))
+    kept = F.array_join(F.transform(F.array(text_lines(documents.text)), between)[0], "\n")
     return (documents.join(marks, documents.doc_id.eqNullSafe(marks._marked_id)
                            & (F.xxhash64(documents.text) == marks._marked_text), "left")
             .select(*[documents[c] for c in documents.columns],
@@ -88,10 +93,10 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 def drop_shared_lines(documents: DataFrame, least_chars: int = 40, least_documents: int = 5) -> DataFrame:
     """``documents`` without their shared lines, other columns as they are; n_chars follows the text if present."""
-    narrow = documents.withColumn("text", F.coalesce("text", F.lit("")))
-    done = apply_bitmaps(narrow, keep_bitmaps(documents, least_chars, least_documents))
+    others = F.struct(*[c for c in documents.columns if c != "text"]).alias("others")
+    done = apply_bitmaps(documents.select("doc_id", "text", others), keep_bitmaps(documents, least_chars, least_documents))
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast(dict(documents.dtypes).get("n_chars", "long"))}
-    return done.select(*[new.get(c, F.col(c)).alias(c) for c in documents.columns])
+    return done.select(*[new[c].alias(c) if c in new else F.col("others").getField(c).alias(c) for c in documents.columns])
 
 
 def shared_line_report(spark: SparkSession, location: str) -> DataFrame:

@@ -26,12 +26,15 @@ PATTERNS = (
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 _SPAN = "struct<start:int,end:int,value:string>"
+#: Matches gathered at a time.
+BLOCK = 100
 
 
 def find_spans(text: Column, pattern: str, group: int = 0, least_length: int = 0) -> Column:
     """All matches, from left to right, as an array of start, end and value (the given group), in characters.
 
-    Splitting at the pattern gives the text between the matches, and so their places.
+    Splitting at the pattern gives the text between the matches, and so their
+    places. Growing an array copies it, so matches are gathered in short blocks.
     """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
@@ -44,7 +47,16 @@ def find_spans(text: Column, pattern: str, group: int = 0, least_length: int = 0
         span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    def block(parts: Column):
+        def add(done: Column, first: Column) -> Column:
+            own = F.aggregate(F.slice(parts, first, BLOCK), F.struct(done["at"].alias("at"), none.alias("spans")), step)
+            return F.transform(F.array(own), lambda own: F.struct(
+                own["at"].alias("at"), F.concat(done["blocks"], F.array(own["spans"])).alias("blocks")))[0]
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("blocks"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK)), start, add, lambda done: F.flatten(done["blocks"]))
+
+    # A variable holds the parts, so that the text is searched once.
+    spans = F.transform(F.array(parts), block)[0]
     return F.when(text.rlike(pattern), F.filter(spans, lambda s: F.length(s["value"]) >= least_length)).otherwise(none)
 
 
@@ -108,7 +120,7 @@ def find_secrets(documents: DataFrame, model: list[float], least_ratio: float =
                        for i, (kind, pattern, group, least) in enumerate(PATTERNS)))
     found = texts.select("doc_id", fixed.alias("fixed"), find_spans(F.col("text"), CANDIDATE).alias("candidates"))
     free = lambda s: ~F.exists("fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
-    random = F.filter("candidates", lambda s: free(s) & (likelihood_ratio(s["value"], model) >= least_ratio))
+    random = F.filter(F.filter("candidates", lambda s: likelihood_ratio(s["value"], model) >= least_ratio), free)
     return found.select("doc_id", F.array_sort(F.concat("fixed", named(random, len(PATTERNS), "random"))).alias("spans"))
 
 
