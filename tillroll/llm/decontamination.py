@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .textbatch import ASCII_LOWER, TextBatch, pieces
+from .textbatch import ASCII_LOWER, TextBatch, map_texts, pieces
 
-#: Words of the shortest item that is looked for.
+#: Words of the shortest item that is aligned; shorter ones only count as exact copies.
 LEAST_WORDS = 5
 ITEMS_PER_BLOCK = 20_000
 #: Places in documents that are compared with items at once.
@@ -44,7 +44,8 @@ class Block:
     """Test items and their word pairs, sorted by hash: pair, item it is from, and place in that item.
 
     ``least`` is the lowest score that counts for each item, and ``seeds`` are the
-    indexes of the pairs that lead to an item.
+    indexes of the pairs that lead to an item. ``short`` has the items of fewer than
+    LEAST_WORDS words, as a whole: number of words, hashes in order, and item ids.
     """
 
     ids: np.ndarray
@@ -54,19 +55,28 @@ class Block:
     owner: np.ndarray
     place: np.ndarray
     seeds: np.ndarray
+    short: list[tuple[int, np.ndarray, np.ndarray]]
 
     @staticmethod
     def of(items: list[tuple[int, str]], least_score: float) -> Block:
         batch = TextBatch([text.encode().translate(ASCII_LOWER) for _, text in items])
         hashes, (pairs, at) = batch.hashes(), batch.windows(2)
         owner = np.searchsorted(batch.first, at, side="right") - 1
+        ids, short = np.array([i for i, _ in items], np.int64), []
+        for size in range(1, LEAST_WORDS):
+            whole, begin = batch.windows(size)
+            item = np.searchsorted(batch.first, begin, side="right") - 1
+            at_ = np.flatnonzero(batch.n_words[item] == size)
+            if len(at_):
+                at_ = at_[np.argsort(whole[at_], kind="stable")]
+                short.append((size, whole[at_], ids[item[at_]]))
         long = batch.n_words[owner] >= LEAST_WORDS
         pairs, at, owner = pairs[long], at[long], owner[long]
         order = np.argsort(pairs, kind="stable")
-        return Block(np.array([i for i, _ in items], np.int64),
+        return Block(ids,
                      [hashes[a:b] for a, b in zip(batch.first[:-1], batch.first[1:])],
                      np.ceil(least_score * batch.n_words).astype(np.int64),
-                     pairs[order], owner[order], (at - batch.first[owner])[order], np.arange(len(pairs)))
+                     pairs[order], owner[order], (at - batch.first[owner])[order], np.arange(len(pairs)), short)
 
     def rarest(self, counts: dict[int, int]) -> Block:
         """The same items with as few seeds as find every passage that counts, the rarest ones."""
@@ -90,6 +100,19 @@ class Block:
         high = np.searchsorted(self.pairs, windows[maybe], side="right")
         return at[maybe[high > low]], low[high > low], high[high > low]
 
+    def short_copies(self, batch: TextBatch) -> Iterator[tuple[int, int, float, int, int]]:
+        """The first exact copy of each short item in each text, as ``find_items`` gives them."""
+        for size, hashes, ids in self.short:
+            windows, at = batch.windows(size)
+            low, high = np.searchsorted(hashes, windows, "left"), np.searchsorted(hashes, windows, "right")
+            seen = set()
+            for i in np.flatnonzero(high > low).tolist():
+                text = int(np.searchsorted(batch.first, at[i], side="right")) - 1
+                for item in ids[low[i]:high[i]].tolist():
+                    if (text, item) not in seen:
+                        seen.add((text, item))
+                        yield text, item, 1.0, int(at[i] - batch.first[text]), size
+
     def candidates(self, batch: TextBatch) -> Iterator[tuple[int, int, int]]:
         """Text, item and first word, were it an exact copy, of all passages with enough of an item's pairs."""
         at, low, high = self.hits(batch)
@@ -134,6 +157,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 def find_items(texts: list[bytes], block: Block) -> Iterator[tuple[int, int, float, int, int]]:
     """Index of the text, item id, score, first word and number of words of the best passage for each pair."""
     batch = TextBatch([t.translate(ASCII_LOWER) for t in texts])
+    yield from block.short_copies(batch)
     shifts: dict[tuple[int, int], list[int]] = {}
     for text, item, begin in block.candidates(batch):
         shifts.setdefault((text, item), []).append(begin)
@@ -169,7 +193,7 @@ def _blocks(documents: DataFrame, benchmark: DataFrame, least_score: float, item
             at = np.flatnonzero(seen)
             yield pa.RecordBatch.from_arrays([pa.array(block.pairs[at].astype(np.int64)), pa.array(seen[at])], ["pair", "n"])
 
-        counts = (documents.select("text").mapInArrow(count, "pair long, n long")
+        counts = (map_texts(documents.select("text"), count, "pair long, n long")
                   .groupBy("pair").agg(F.sum("n").alias("n")))
         yield block.rarest({r.pair: r.n for r in counts.collect()})
 
@@ -181,7 +205,7 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, least_scor
     Returns doc_id, item_id, score (alignment score by words of the item, 1 for
     an exact copy), and the passage's first word and number of words. Words are
     split at ASCII white space, and A-Z is lower-cased. Items of fewer than five
-    words are not looked for; null texts hold nothing. Repeated
+    words are found as exact copies only; null texts hold nothing. Repeated
     rows are reported each.
     """
     found = documents.sparkSession.createDataFrame([], FOUND)
@@ -194,7 +218,7 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, least_scor
                 types = (pa.int64(), pa.float64(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([ids, *(pa.array(x, t) for x, t in zip(rest, types))],
                                                  ["doc_id", "item_id", "score", "first_word", "n_words"])
-        found = found.unionAll(documents.select("doc_id", "text").mapInArrow(search, FOUND))
+        found = found.unionAll(map_texts(documents.select("doc_id", "text"), search, FOUND))
     return found
 
 
@@ -207,7 +231,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, least_score: f
             for batch, texts in pieces(batches, "text"):
                 held = {row[0] for row in find_items(texts, block)}
                 yield batch.filter(pa.array([i not in held for i in range(len(texts))], pa.bool_()))
-        clean = clean.mapInArrow(keep, documents.schema)
+        clean = map_texts(clean, keep, documents.schema)
     return clean
 
 

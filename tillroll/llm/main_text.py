@@ -73,8 +73,13 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ("html", "body", "main", "article"):
         return False
-    found = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return bool(found) and not ASIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", found))
+    for found in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split():
+        words = re.split("[_-]+", found)
+        # Within an article only whole names count, so that "ad-hoc" is no advert; elsewhere also clear words and last ones.
+        if found in ASIDE_NAMES or not in_article and any(
+                w in ASIDE_NAMES and (len(w) > 3 or i == len(words) - 1) for i, w in enumerate(words)):
+            return True
+    return False
 
 
 def _end_of(parts: list[tuple[str, str, str]], begin: int) -> int:
