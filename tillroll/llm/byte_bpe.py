@@ -26,6 +26,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .textbatch import map_texts
+
 #: The split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 32_768
@@ -151,7 +153,7 @@ def encode_texts(documents: DataFrame, ranks: str | None = None) -> DataFrame:
     ranks = ranks or default_ranks()
     texts = documents.select("doc_id", "text")
     is_long = F.coalesce(F.length("text"), F.lit(0)) > CHUNK
-    short = texts.where(~is_long).mapInArrow(_encode(ranks, "text"), "doc_id long, ids array<int>")
+    short = map_texts(texts.where(~is_long), _encode(ranks, "text"), "doc_id long, ids array<int>")
     long = texts.where(is_long).withColumn("text_key", F.md5("text"))
     pieces = stitched_pieces(long.select("text_key", "text")).mapInArrow(
         _encode(ranks, "piece"), "text_key string, piece_no long, ids array<int>")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .textbatch import ASCII_LOWER, pieces
+from .textbatch import ASCII_LOWER, map_texts, pieces
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -303,7 +303,7 @@ def find_licenses(documents: DataFrame, rules: list[Rule] | None = None) -> Data
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(rows, _FOUND_TYPE)],
                                              ["doc_id", "n_words", "found"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, FOUND)
+    return map_texts(documents.select("doc_id", "text"), run, FOUND)
 
 
 def license_report(spark: SparkSession, location: str) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .scratch import materialise
-from .textbatch import ASCII_LOWER, TextBatch, mix, pieces, utf8_texts
+from .textbatch import ASCII_LOWER, TextBatch, map_texts, mix, pieces, utf8_texts
 
 WORDS = 5
 HASHES = 128
@@ -80,8 +80,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def sketches(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_key and signature of every row."""
-    return documents.select("doc_id", "text").mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_key binary, signature binary")
+    return map_texts(documents.select("doc_id", "text"), _sketch,
+                     "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
 def _neighbours(least_agreement: float, chain_agreement: float | None):
@@ -273,10 +273,17 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """One document of each near-duplicate group, with all columns as they are.
 
-    Identical rows are kept once. Rows without a doc_id stay.
+    Identical rows are kept once. Rows without a doc_id stay, all of them.
     """
-    spare = near_duplicate_groups(documents, percent).where("doc_id is not null and not kept").select("doc_id").distinct()
-    return documents.join(spare, "doc_id", "left_anti").select(documents.columns).dropDuplicates(["doc_id", "text"])
+    marked = materialise(near_duplicate_groups(documents, percent).where("doc_id is not null").groupBy("doc_id")
+                         .agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("n_rows"))
+                         .where("not kept or n_rows > 1").select("doc_id", "kept"))
+    single = documents.join(marked.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    repeated = marked.where("kept").select("doc_id")
+    if repeated.isEmpty():
+        return single
+    return single.unionAll(documents.join(repeated, "doc_id", "left_semi").select(documents.columns)
+                           .dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_report(spark: SparkSession, location: str) -> DataFrame:

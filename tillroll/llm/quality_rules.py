@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .textbatch import IS_SPACE, TextBatch, mix, pieces
+from .textbatch import IS_SPACE, TextBatch, map_texts, mix, pieces
 
 SYMBOLS = b"#*$%&|<>"
 #: Characters counted per line, each per word of the line and at most 1: symbols, column marks, exclamation marks,
@@ -157,15 +157,17 @@ def fit_field(texts: list[tuple[np.ndarray, int]], steps: int = 80, rate: float
     return LineField(tuple(weights.tolist()), tuple(map(tuple, moves.tolist())))
 
 
-def _line_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in pieces(batches, "text"):
-        lines = Lines(TextBatch(texts))
-        rows = [lines.features[a:b].tobytes() for a, b in zip(lines.first[:-1], lines.first[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, pa.binary())], ["label", "features"])
+def _line_features(most_lines: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in pieces(batches, "text"):
+            lines = Lines(TextBatch(texts))
+            rows = [lines.features[a:min(b, a + most_lines)].tobytes() for a, b in zip(lines.first[:-1], lines.first[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, pa.binary())], ["label", "features"])
+    return run
 
 
-def train(documents: DataFrame, labels: DataFrame, most_documents: int = 600) -> LineField:
-    """Fit the field on up to ``most_documents`` labelled documents of each label.
+def train(documents: DataFrame, labels: DataFrame, most_documents: int = 600, most_lines: int = 2000) -> LineField:
+    """Fit the field on up to ``most_documents`` labelled documents of each label, and ``most_lines`` lines of each.
 
     ``labels`` has doc_id and quality (1 for good). The sample is the documents
     with the smallest hash of their id, so it is the same on every run.
@@ -179,8 +181,8 @@ def train(documents: DataFrame, labels: DataFrame, most_documents: int = 600) ->
     if not ids:
         return ALL_CONTENT
     chosen = documents.sparkSession.createDataFrame(ids, "doc_id long, label int")
-    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("text", "label").mapInArrow(_line_features, "label int, features binary").collect())
+    rows = map_texts(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"),
+                     _line_features(most_lines), "label int, features binary").collect()
     texts = [(np.frombuffer(r.features, np.float32).reshape(-1, FEATURES).astype(float), r.label)
              for r in sorted(rows, key=lambda r: (r.label, bytes(r.features)))]
     return fit_field(texts)
@@ -230,7 +232,7 @@ def assess(documents: DataFrame, field: LineField, least_share: float = 0.5) ->
             found = measure(texts, field, least_share)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.values())], ["doc_id", *found])
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id long, {MEASURES}")
+    return map_texts(documents.select("doc_id", "text"), run, f"doc_id long, {MEASURES}")
 
 
 def keep_good(documents: DataFrame, field: LineField, least_share: float = 0.5) -> DataFrame:
@@ -239,7 +241,7 @@ def keep_good(documents: DataFrame, field: LineField, least_share: float = 0.5)
         for batch, texts in pieces(batches, "text"):
             yield batch.filter(pa.array(measure(texts, field, least_share)["kept"]))
 
-    return documents.mapInArrow(run, documents.schema)
+    return map_texts(documents, run, documents.schema)
 
 
 def quality_report(spark: SparkSession, location: str) -> DataFrame:

@@ -7,10 +7,11 @@ Python object is made per word. Hashes are the same in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SPACES = b" \t\n\x0b\x0c\r"
 IS_SPACE = np.isin(np.arange(256), list(SPACES))
@@ -112,7 +113,24 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(as_binary).to_pylist()]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 20,
+#: Rows of texts handed to Python at a time.
+ROWS_AT_A_TIME = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def map_texts(texts: DataFrame, run: Callable, schema) -> DataFrame:
+    """``mapInArrow`` for rows with whole texts.
+
+    Rows are handed over 1,000 at a time, which spares the memory of executors; the
+    session keeps that setting.
+    """
+    conf = texts.sparkSession.conf
+    if int(conf.get(_BATCH_SETTING)) > ROWS_AT_A_TIME:
+        conf.set(_BATCH_SETTING, str(ROWS_AT_A_TIME))
+    return texts.mapInArrow(run, schema)
+
+
+def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 18,
            ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut record batches so that the texts of each piece have about ``most_bytes``; a longer text stands alone."""
     for batch in batches:

@@ -29,14 +29,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .scratch import shared_folder
+from .textbatch import map_texts
 
 END = 1
 BLOCK = 2048
-SEGMENT = 2_000_000
+SEGMENT = 1_000_000
 MAGIC = b"TKB1"
 MOST_ID = 65_535
 SLOTS = 1024
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 150_000
 SCHEMA = ("part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, payload binary")
 
 #: Ids in groups that grow by a third each: vocabularies number their tokens by frequency.
@@ -56,8 +57,8 @@ class Mixer:
     def __init__(self, blocks: int):
         self.rows = np.arange(blocks)
         self.groups = np.tile(_SIZES, (blocks, 1))
-        self.following = np.zeros((2, blocks * SLOTS), np.int64)
-        self.trust = np.zeros((2, blocks * SLOTS), np.int64)
+        self.following = np.zeros((2, blocks * SLOTS), np.int32)
+        self.trust = np.zeros((2, blocks * SLOTS), np.int8)
         self.right = np.ones((2, blocks * 4), np.int64)
         self.wrong = np.full((2, blocks * 4), 2, np.int64)
         self.last = np.zeros((2, blocks), np.int64)
@@ -221,6 +222,11 @@ class _WordIds(dict):
         return ids
 
 
+    def forget(self) -> None:
+        self.before.clear()
+        self.clear()
+
+
 @lru_cache(maxsize=2)
 def word_ids(path: str) -> _WordIds:
     return _WordIds(path)
@@ -269,13 +275,17 @@ def write_token_table(documents: DataFrame, path: str, tokenizer: str | None = N
                     docs, ids, size = [], [], 0
         if docs:
             yield row()
+        words.forget()
 
-    (documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(run, SCHEMA).write.parquet(path))
+    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    map_texts(ordered, run, SCHEMA).write.parquet(path)
 
 
 def read_token_table(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a token table: doc_id, start (ids of all documents before it) and ids (array of int)."""
+    """The documents of a token table: doc_id, start (ids of all documents before it), ids (array of int) and ids_crc32.
+
+    ``ids_crc32`` is the checksum of the ids as unsigned 32-bit little-endian integers.
+    """
     table = spark.read.schema(SCHEMA).parquet(path)
     parts = sorted(table.groupBy("part").agg(F.sum("n_ids").alias("n")).collect())  # a row for each file written
     before, total = [], 0
@@ -289,18 +299,19 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 ids = decode_blocks(row["payload"]).astype(np.int32)
                 ends = np.cumsum([0, *row["lengths"]])
                 for a in range(0, len(row["doc_ids"]), 500):
                     own = ends[a:a + 501]
                     lists = pa.ListArray.from_arrays(pa.array((own - own[0]).astype(np.int32)), pa.array(ids[own[0]:own[-1]]))
+                    sums = [zlib.crc32(ids[i:j].astype("<u4").tobytes()) for i, j in zip(own[:-1], own[1:])]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(row["doc_ids"][a:a + 500], pa.int64()), pa.array(row["start"] + own[:-1]), lists],
-                        ["doc_id", "start", "ids"])
+                        [pa.array(row["doc_ids"][a:a + 500], pa.int64()), pa.array(row["start"] + own[:-1]), lists,
+                         pa.array(sums, pa.int64())], ["doc_id", "start", "ids", "ids_crc32"])
 
     return (table.join(starts, ["part", "segment"]).select("start", "doc_ids", "lengths", "payload")
-            .mapInArrow(run, "doc_id long, start long, ids array<int>"))
+            .mapInArrow(run, "doc_id long, start long, ids array<int>, ids_crc32 long"))
 
 
 def token_table_report(spark: SparkSession, location: str) -> DataFrame:
@@ -308,9 +319,5 @@ def token_table_report(spark: SparkSession, location: str) -> DataFrame:
     path = shared_folder(spark)
     write_token_table(spark.read.parquet(f"{location}/documents.parquet"), path)
 
-    @F.pandas_udf("long")
-    def checksum(ids):
-        return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
-
     return read_token_table(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32")
