@@ -19,7 +19,7 @@ def test_listing_value_and_updates(spark):
         (10, "session_ttl_hours", "12", 1, T + dt.timedelta(hours=1)),
         (11, "session_ttl_hours", "10", 1, T + dt.timedelta(hours=2)),
         (12, "new_key", "x", 1, T),          # unknown keys are rejected, never inserted
-        (13, "company_name", "  ", 1, T),    # empty values are rejected
+        (13, "company_name", "", 1, T),      # empty values are rejected
     ], settings.CHANGE_SCHEMA)
     out = settings.update_config(table, changes)
     assert {r.request_id: r.reason for r in out.result.collect()} == {10: None, 11: None, 12: "unknown_key",

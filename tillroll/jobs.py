@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import (access, accounts, analytics, audit, carts, catalog, commands, dashboard, integrity,
+from .plans import (access, accounts, all_requests, analytics, audit, carts, catalog, commands, customers, dashboard, integrity,
                     orders, sales, sessions, settings, staff, stock)
 from .session import checkpoint_dir
 from .sources import requests
@@ -60,6 +60,8 @@ def set_product_active(spark, location): return catalog.set_product_active(_t(sp
 def assign_product_images(spark, location): return catalog.assign_product_images(_t(spark, location)).result
 def register_images(spark, location): return catalog.register_images(_t(spark, location)).result
 def catalogue_image_uploads(spark, location): return catalog.catalogue_image_uploads(_t(spark, location)).result
+def extend_image_library(spark, location): return catalog.extend_image_library(_t(spark, location)).result
+def book_deliveries(spark, location): return catalog.book_deliveries(_t(spark, location)).result
 def image_library(spark, location): return catalog.image_library(_t(spark, location))
 def assign_identities(spark, location): return catalog.assign_identities(_t(spark, location))
 def stock_movement_ledger(spark, location): return catalog.stock_movement_ledger(_t(spark, location))
@@ -71,6 +73,7 @@ def invoice_listing(spark, location): return sales.invoice_listing(_t(spark, loc
 def revenue_by_status(spark, location): return sales.revenue_by_status(_t(spark, location))
 def top_products(spark, location): return sales.top_products(_t(spark, location))
 def overdue_invoices(spark, location, as_of=sales.AS_OF): return sales.overdue_invoices(_t(spark, location), as_of)
+def merge_duplicate_customers(spark, location): return customers.merge_duplicate_customers(_t(spark, location)).result
 def customer_directory(spark, location): return sales.customer_directory(_t(spark, location))
 def export_order_documents(spark, location): return sales.export_order_documents(_t(spark, location))
 def customer_statements(spark, location): return sales.customer_statements(_t(spark, location))
@@ -136,7 +139,8 @@ def apply_order_status_changes(spark, location): return orders.apply_order_statu
 def restock_cancelled_orders(spark, location): return orders.restock_cancelled_orders(_t(spark, location)).result
 def issue_invoices(spark, location): return orders.issue_invoices(_t(spark, location)).result
 def settle_invoice_payments(spark, location): return orders.settle_invoice_payments(_t(spark, location)).result
-def settle_customer_payments(spark, location): return orders.settle_customer_payments(_t(spark, location)).result
+def settle_customer_payments(spark, location): return all_requests.settle_customer_payments(_t(spark, location)).result
+def apply_all_requests(spark, location): return all_requests.apply_all_requests(_t(spark, location)).result
 
 
 # ---- carts
@@ -172,7 +176,9 @@ def ingest_request_log(spark, location): return requests.ingest_request_log(_t(s
 # ---- sessions
 def process_logins(spark, location): return sessions.process_logins(_t(spark, location)).result
 def apply_logouts(spark, location): return sessions.apply_logouts(_t(spark, location)).result
-def sweep_expired_sessions(spark, location): return sessions.sweep_expired_sessions(_t(spark, location)).result
+def sweep_expired_sessions(spark, location, as_of=sessions.AS_OF):
+    return sessions.sweep_expired_sessions(_t(spark, location), as_of).result
+
 def revoke_sessions(spark, location): return sessions.revoke_sessions(_t(spark, location)).result
 def active_sessions(spark, location, as_of=sessions.AS_OF): return sessions.active_sessions(_t(spark, location), as_of)
 def session_audit_events(spark, location): return sessions.session_audit_events(_t(spark, location))
@@ -198,6 +204,14 @@ def config_listing(spark, location):
     return settings.config_listing(spark.read.parquet(f"{location}/system_config.parquet"), _t(spark, location).accounts)
 
 
+def config_value(spark, location, key="session_ttl_hours"):
+    """The value of one setting, as zero or one row."""
+    return settings.config_value(_t(spark, location).system_config, key)
+
+
+def update_config(spark, location): return settings.apply_setting_requests(_t(spark, location)).result
+
+
 def audit_by_user(spark, location, username=None):
     """One staff user's audit events; by default the user with the most events."""
     t = _t(spark, location)

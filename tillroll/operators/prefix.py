@@ -61,3 +61,14 @@ def next_values(df: DataFrame, key: str, seq: str, cols: list[str], prefix: str
     for c in cols:
         out = out.withColumn(f"{prefix}{c}", F.when(last_in_range, F.col(f"_g.{c}")).otherwise(F.col(f"_n_{c}")))
     return out.drop("_rng", "_g", *[f"_n_{c}" for c in cols + [seq]])
+
+
+def latest_before(df: DataFrame, key: str, seq: str, value: str, out: str, range_width: int = SEQ_RANGE) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` among rows of the same key with a smaller ``seq``, split as above."""
+    base = df.withColumn("_rng", F.floor(F.col(seq) / F.lit(range_width)))
+    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    base = base.withColumn("_near", F.last(value, ignorenulls=True).over(earlier(key, "_rng").orderBy(seq)))
+    lasts = base.where(F.col(value).isNotNull()).groupBy(key, "_rng").agg(F.max_by(value, seq).alias("_last"))
+    carried = (base.select(key, "_rng").distinct().join(lasts, [key, "_rng"], "left")
+               .select(key, "_rng", F.last("_last", ignorenulls=True).over(earlier(key).orderBy("_rng")).alias("_far")))
+    return base.join(carried, [key, "_rng"], "left").withColumn(out, F.coalesce("_near", "_far")).drop("_rng", "_near", "_far")

@@ -112,14 +112,19 @@ def register_images(t: Tables, products: DataFrame | None = None,
     return Outcome(entries, tables)
 
 
-def assign_product_images(t: Tables) -> Outcome:
-    """Set or clear image addresses; the last accepted request per product wins."""
+def image_assignments(t: Tables) -> DataFrame:
+    """Accepted image requests: ``product_id, request_id, image_url`` (null clears the image) and ``received_at``."""
     r = requests_of(t, "set_product_image").join(_product_ids(t), "target_id", "left")
     raw = J.json_string(F.col("obj"), "image_url")
     ok = (denial().isNull() & F.col("obj").isNotNull()
           & F.coalesce(F.char_length(raw) <= 500, F.lit(True)) & F.col("known").isNotNull())
-    acc = r.filter(ok).select(F.col("target_id").alias("product_id"), "request_id",
-                              clean_url(raw).alias("image_url"))
+    return r.filter(ok).select(F.col("target_id").alias("product_id"), "request_id",
+                               clean_url(raw).alias("image_url"), "received_at")
+
+
+def assign_product_images(t: Tables) -> Outcome:
+    """Set or clear image addresses; the last accepted request per product wins."""
+    acc = image_assignments(t)
     last = last_per_key(acc, ["product_id"], "request_id", ["image_url"])
     products = (t.products.join(last.withColumnRenamed("image_url", "_new")
                                 .withColumn("_set", F.lit(True)), "product_id", "left")
@@ -273,6 +278,53 @@ def add_products(t: Tables) -> Outcome:
                    {"products": products, "product_images": images})
 
 
+def extend_image_library(t: Tables) -> Outcome:
+    """The stored image library with the addresses that products and accepted requests add.
+
+    An address that the library already holds keeps its entry. Products come first,
+    then requests in order, and the first to bring an address names it. Running
+    again on the written library adds nothing.
+    """
+    created, assigned = F.lit("Registered during product create"), F.lit("Assigned from stock manager")
+    new = add_products(t)
+    made = new.result.where("accepted").join(distinct_requests(t, ("add_product",), ["request_id", "received_at"]), "request_id")
+    named = image_assignments(t).join(t.products.select("product_id", "name"), "product_id")
+    offer = lambda df, turn, key, source, at: df.select(
+        F.struct(F.lit(turn).alias("turn"), F.col(key).alias("id")).alias("turn"), F.col("name").alias("label"),
+        clean_url(F.col("image_url")).alias("image_url"), source.alias("source"), F.col(at).alias("created_at"))
+    offers = (offer(t.products, 0, "product_id", created, "created_at")
+              .unionAll(offer(made, 1, "request_id", created, "received_at"))
+              .unionAll(offer(named, 1, "request_id", assigned, "received_at")).where("image_url is not null"))
+    first = (offers.groupBy("image_url").agg(F.min_by(F.struct("turn", "label", "source", "created_at"), "turn").alias("first"))
+             .join(t.product_images.select("image_url"), "image_url", "left_anti").select("image_url", "first.*"))
+    added = number_rows(first, "turn", "image_id", next_id(t.product_images, "image_id")).select(*t.product_images.columns)
+    result = (t.product_images.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
+              .select("image_url", "label", "source", "added"))
+    return Outcome(result, {"product_images": t.product_images.unionByName(added)})
+
+
+# ---------------------------------------------------------------- deliveries
+
+def book_deliveries(t: Tables) -> Outcome:
+    """Add delivered units to the stock of the products that delivery notes name.
+
+    A name must be that of exactly one product, letter by letter; inactive products count too.
+    """
+    notes = (t.desk_requests.where("kind = 'delivery'")
+             .select("request_id", "product_name", F.col("quantity").cast("bigint").alias("quantity")).distinct())
+    by_name = t.products.groupBy(F.col("name").alias("product_name")).agg(F.count("*").alias("_n"), F.min("product_id").alias("_id"))
+    reason = first_reason(("bad_quantity", ~F.coalesce(F.col("quantity") > 0, F.lit(False))),
+                          ("unknown_name", F.col("_n").isNull()), ("ambiguous_name", F.col("_n") > 1))
+    d = (notes.join(by_name, "product_name", "left").withColumn("reason", reason)
+         .select("request_id", F.when(F.col("reason").isNull(), F.col("_id")).alias("product_id"), "quantity",
+                 F.col("reason").isNull().alias("booked"), "reason", "product_name"))
+    units = d.where("booked").groupBy("product_id").agg(F.sum("quantity").alias("_units"))
+    products = (t.products.join(units, "product_id", "left")
+                .withColumn("stock_qty", F.col("stock_qty") + F.coalesce("_units", F.lit(0))).select(*t.products.columns))
+    return Outcome(d.drop("product_name").orderBy("request_id"),
+                   {"products": products, "lines_not_booked": d.where("not booked").drop("product_id", "booked")})
+
+
 # ---------------------------------------------------------------- stock audit
 
 def stock_movement_ledger(t: Tables) -> DataFrame:

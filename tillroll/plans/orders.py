@@ -339,41 +339,6 @@ def settle_invoice_payments(t: Tables) -> Outcome:
     return Outcome(result, {"invoices": invoices, "shop_orders": _confirm(t, acc.filter(F.col("order_id").isNotNull()))})
 
 
-def settle_customer_payments(t: Tables) -> Outcome:
-    """Shopper payments with lenient rules; reports the order status actually stored."""
-    r = requests_of(t, "pay_my_order")
-    orders = t.shop_orders.select(F.col("order_id").alias("target_id"), F.col("customer_id").alias("_owner"),
-                                  F.col("status").alias("_ostatus"))
-    inv = (t.invoices.groupBy(F.col("order_id").alias("target_id"))
-           .agg(F.min_by(F.struct("invoice_id", "status"), "invoice_id").alias("_inv")))
-    r = r.join(orders, "target_id", "left").join(inv, "target_id", "left")
-    authed = F.col("verdict") == "allowed"
-    pre = first_reason(("unauthenticated", ~authed),
-                       ("not_found", F.col("_ostatus").isNull() | F.col("customer_id").isNull()
-                        | (F.col("_owner") != F.col("customer_id")) | F.col("_owner").isNull()),
-                       ("already_paid", F.col("_inv.status") == "paid"))
-    r = cut_lineage(r.withColumn("pre", pre))
-    with_inv = F.col("_inv").isNotNull()
-    firsts = (r.filter(F.col("pre").isNull() & with_inv).groupBy("target_id")
-              .agg(F.min("request_id").alias("_first_paid")))
-    first_ok = (r.filter(F.col("pre").isNull()).groupBy("target_id")
-                .agg(F.min("request_id").alias("_first_ok")))
-    r = r.join(firsts, "target_id", "left").join(first_ok, "target_id", "left")
-    reason = F.coalesce("pre", F.when(with_inv & (F.col("request_id") > F.col("_first_paid")),
-                                      F.lit("already_paid")))
-    d = cut_lineage(r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
-    confirmed_now = F.col("_first_ok").isNotNull() & (F.col("request_id") >= F.col("_first_ok"))
-    status = (F.when(confirmed_now & (F.col("_ostatus") == "pending"), F.lit("confirmed"))
-              .otherwise(F.col("_ostatus")))
-    result = d.select("request_id", F.col("target_id").alias("order_id"), "accepted", "reason",
-                      status.alias("order_status")).orderBy("request_id")
-    acc = d.filter("accepted")
-    pays = acc.filter(with_inv).select(F.col("_inv.invoice_id").alias("invoice_id"), "request_id", "received_at")
-    invoices = _pay(t, pays)
-    orders_out = _confirm(t, acc.select(F.col("target_id").alias("order_id")))
-    return Outcome(result, {"invoices": invoices, "shop_orders": orders_out})
-
-
 # DuckDB statement of what the totals check returns (tables as views by name).
 RECOMPUTE_ORDER_TOTALS_SQL = """
 WITH l AS (SELECT order_id, SUM(CAST(quantity * unit_price AS DECIMAL(12, 2))) AS s FROM order_items GROUP BY 1)

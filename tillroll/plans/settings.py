@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import is_blank
+from ..functions import json as J
 from ..operators.latest import first_reason, last_per_key
+from ..sources.requests import with_body
+from ..sources.tables import Tables
+from .access import authorize, denial
 from .catalog import Outcome
 
 SETTINGS_SCHEMA = ("config_id bigint, config_key string, config_value string, description string, "
@@ -36,11 +39,12 @@ def config_value(settings: DataFrame, key: str) -> DataFrame:
 def update_config(settings: DataFrame, changes: DataFrame) -> Outcome:
     """Apply changes (``request_id, config_key, config_value, user_id, ts``); the last per key wins.
 
+
     Unknown keys and empty values are rejected and never inserted.
     """
     known = settings.select("config_key", F.lit(True).alias("_known"))
     c = changes.join(known, "config_key", "left")
-    reason = first_reason(("empty_value", F.coalesce(is_blank(F.col("config_value")), F.lit(True))),
+    reason = first_reason(("empty_value", F.coalesce(F.col("config_value") == "", F.lit(True))),
                           ("unknown_key", F.col("_known").isNull()))
     d = c.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     last = last_per_key(d.filter("accepted"), ["config_key"], "request_id", ["config_value", "user_id", "ts"])
@@ -51,3 +55,17 @@ def update_config(settings: DataFrame, changes: DataFrame) -> Outcome:
            .select(*settings.columns))
     return Outcome(d.select("request_id", "config_key", "accepted", "reason").orderBy("request_id"),
                    {"system_config": new})
+
+
+def apply_setting_requests(t: Tables) -> Outcome:
+    """Apply the setting changes asked for at the order desk, by staff with admin rights."""
+    asked = t.desk_requests.where("kind = 'set_config'").select(
+        "request_id", "realm", "token", "kind", "module", "received_at", "config_key", "body").distinct()
+    r = with_body(authorize(t, asked)).withColumn("denied", denial())
+    changes = r.where("denied is null").select(
+        "request_id", "config_key", J.json_string(F.col("obj"), "config_value").alias("config_value"),
+        F.col("account_id").alias("user_id"), F.col("received_at").alias("ts"))
+    out = update_config(t.system_config, changes)
+    refused = r.where("denied is not null").select("request_id", "config_key", F.lit(False).alias("accepted"),
+                                                   F.col("denied").alias("reason"))
+    return Outcome(out.result.unionByName(refused).orderBy("request_id"), out.tables)

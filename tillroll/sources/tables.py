@@ -54,6 +54,9 @@ SIDE_SCHEMAS: dict[str, T.StructType] = {
     "desk_requests": _schema(("request_id", L), ("received_at", TS), ("ts", TS), ("realm", S), ("token", S),
                              ("client_ip", S), ("kind", S), ("module", S), ("target_id", L), ("body", S),
                              ("order_ref", S), ("config_key", S), ("product_name", S), ("quantity", L)),
+    "system_config": _schema(("config_key", S), ("config_value", S), ("description", S), ("updated_at", TS),
+                             ("updated_by", L)),
+    "product_images": _schema(("image_id", L), ("label", S), ("image_url", S), ("source", S), ("created_at", TS)),
     "refunds": _schema(("refund_id", L), ("order_id", L), ("amount", MONEY12), ("cancelled_at", TS),
                        ("refunded_at", TS), ("method", S)),
 }
