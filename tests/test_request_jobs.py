@@ -194,8 +194,10 @@ def test_stream_order_status_matches_sequential(spark):
             reqs.append(request(rid, rid, "order_status", {"status": rnd.choice(["confirmed", "shipped", "completed",
                                                                                   "cancelled"])},
                                 module="sales", target=rnd.choice(list(range(1, 13)) + [77])))
-    tables["request_log"] = reqs
-    folder = write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables)
+    # Some arrive within the two hours but after later ones, some twice.
+    arrived = reqs[:40] + reqs[60:90] + reqs[40:60] + reqs[85:]
+    tables["request_log"] = arrived
+    folder = write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables, split_requests=3)
     got = {r.request_id: (r.order_id, r.accepted, r.reason)
            for r in streams.stream_order_status(spark, folder, tempfile.mkdtemp(prefix="work-", dir="/tmp")).collect()}
     # Step-by-step: requests in time order, payments confirm pending orders.
@@ -255,16 +257,20 @@ def sessions_model(tables, rows):
     for r in on_time:
         if r[6] != "login":
             continue
-        body = json.loads(r[10])
-        a = accounts.get((r[3], body.get("username"), body.get("password_hash")))
+        try:
+            body = json.loads(r[10])
+        except (TypeError, ValueError):
+            continue
+        a = accounts.get((r[3], body.get("email" if r[3] == "customer" else "username"), body.get("password_hash")))
         if a and a[6]:
-            opened.append((body["token"], r[3], a[0], r[2]))
+            opened.append((body["token"], r[3], a[0], (r[2], r[0]), r[2] + dt.timedelta(hours=8 if r[3] == "staff" else 24)))
+    stored = [(s[3], s[1], s[2], (s[4], -1), s[5]) for s in tables["login_sessions"] if s[5] > s[4]]
     out = {}
-    for token, realm, acct, t0 in opened:
-        ends = [(t0 + dt.timedelta(hours=8 if realm == "staff" else 24), 2, "expired")]
-        ends += [(o[3], 0, "superseded") for o in opened if o[2] == acct and o[3] > t0]
+    for token, realm, acct, begin, expiry in stored + opened:
+        ends = [(expiry, 2, "expired")]
+        ends += [(o[3][0], 0, "superseded") for o in opened if o[2] == acct and o[3] > begin]
         ends += [(r[2], 1, "logout") for r in on_time if r[6] == "logout" and r[3] == realm and r[4] == token
-                 and r[2] > t0]
+                 and (r[2], r[0]) >= begin]
         end = min(ends)
         if end[0] <= seen_max - dt.timedelta(hours=2):
             out[(realm, token)] = (acct, end[0], end[2])
@@ -285,8 +291,11 @@ def test_stream_sessions_match_model_across_files(spark):
             request(9, 700, "logout", token="s5"), login(10, 2000, "s7")]
     tables["request_log"] = rows
     folder = write(spark, tempfile.mkdtemp(prefix="shop-", dir="/tmp"), tables, split_requests=3)
-    got = {(r.realm, r.token): (r.account_id, r.ended_at.replace(tzinfo=None), r.end_reason)
-           for r in streams.stream_sessions(spark, folder, tempfile.mkdtemp(prefix="work-", dir="/tmp")).collect()}
+    work = tempfile.mkdtemp(prefix="work-", dir="/tmp")
+    ended = streams.stream_sessions(spark, folder, work).collect()
+    got = {(r.realm, r.token): (r.account_id, r.ended_at.replace(tzinfo=None), r.end_reason) for r in ended}
+    # Going on from the saved state repeats nothing.
+    assert sorted(streams.stream_sessions(spark, folder, work).collect()) == sorted(ended) and len(got) == len(ended)
     want = {k: (v[0], v[1].astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None), v[2])
             for k, v in sessions_model(tables, rows).items()}
     assert got == want

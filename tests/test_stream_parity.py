@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pyarrow.parquet as pq
 
 from tillroll.plans import access
 from tillroll.sources.tables import load_tables
@@ -97,3 +98,15 @@ def test_stream_carts_match_python_replay(spark):
     got = {r.cart_id: (r.units, r.value)
            for r in streams.stream_carts(spark, location, tempfile.mkdtemp(prefix="c-", dir="/tmp")).collect()}
     assert got == want
+
+
+def test_stream_sessions_match_python(spark):
+    from .test_request_jobs import sessions_model
+    location = data_dir("sf0.01")
+    rows = {n: [tuple(r.values()) for r in pq.read_table(os.path.join(location, f"{n}.parquet")).to_pylist()]
+            for n in ("accounts", "login_sessions", "request_log")}
+    want = sessions_model(rows, rows["request_log"])
+    got = streams.stream_sessions(spark, location, tempfile.mkdtemp(prefix="s-", dir="/tmp")).collect()
+    assert {(r.realm, r.token): (r.account_id, r.ended_at, r.end_reason) for r in got} == {
+        k: (a, end.astimezone(dt.timezone.utc).replace(tzinfo=None), why) for k, (a, end, why) in want.items()}
+    assert {r.end_reason for r in got} == {"superseded", "logout", "expired"}

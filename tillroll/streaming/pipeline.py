@@ -1,15 +1,25 @@
-"""Shared machinery: stream sources, versioned state, and the on-time request filter."""
+"""What the request streams share: on-time requests as a table that grows, and events per key in time order.
+
+A request is late when it is more than two hours older than the newest one before
+it in file order. That is a rule per row, so a first query applies it and writes
+the on-time requests; a second query reads those as its stream. Its state, timers
+and watermark are Spark's own, and so is where it resumes. Both write one folder
+per micro-batch, which a repeated batch replaces.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import SCHEMAS
 
-LATE_AFTER_HOURS = 2
+LATE_AFTER = dt.timedelta(hours=2)
 
 
 def stream_table(spark: SparkSession, location: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -18,155 +28,104 @@ def stream_table(spark: SparkSession, location: str, name: str, files_per_batch:
             .parquet(f"{location.rstrip('/')}/{name}.parque[t]"))
 
 
-class StateStore:
-    """Versioned state tables under ``root``: ``root/<name>/v=<batch_id>``.
+def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Run ``stream`` over all available input with ``handle(batch_df, batch_id)``."""
+    query = (stream.writeStream.foreachBatch(handle).outputMode(mode).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
-    ``load`` returns the newest version written by an earlier batch, so a batch
-    that is replayed after a failure sees the same input state and overwrites
-    its own version.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def versions(self, name: str) -> list[int]:
-        fs, p = self._fs(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            n = st.getPath().getName()
-            if n.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(n[2:]))
-        return sorted(out)
-
-    def load(self, name: str, before: int, schema: str) -> DataFrame:
-        vs = [v for v in self.versions(name) if v < before]
-        if not vs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={vs[-1]}")
-
-    def load_all(self, name: str, before: int, schema: str) -> DataFrame:
-        """Union of every version below ``before`` (for append-only logs)."""
-        vs = [v for v in self.versions(name) if v < before]
-        if not vs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/v={v}" for v in vs])
-
-    def save(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/{name}/v={batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-
-META_SCHEMA = "max_ts timestamp"
-SEEN_SCHEMA = "request_id bigint, ts timestamp"
-
-
-def on_time_requests(batch: DataFrame, store: StateStore, batch_id: int) -> tuple[DataFrame, object]:
-    """Distinct, on-time rows of a request-log batch and the watermark after it.
-
-    A row is late when its ``ts`` is more than two hours older than the largest
-    ``ts`` of the rows before it in file order (earlier batches included).  The
-    running maximum over file order is computed per input partition and
-    combined with the partitions' maxima, so no single task sees the batch.
-    Requests already seen in earlier batches are dropped.  The set of seen
-    ids only keeps requests whose time is not behind the watermark: a later
-    copy of an older request is late and dropped by the rule above, so the
-    set stays proportional to two hours of traffic, not to the whole log.
+def on_time(batch: DataFrame, newest: dt.datetime | None) -> DataFrame:
+    """The rows of a batch that aren't late; ``newest`` is the largest ``ts`` of the batches before it.
+
+    The running maximum over file order is taken within each input partition and
+    carried on by the partitions' maxima, so no task sees the whole batch.
     """
-    prev = store.load("meta", batch_id, META_SCHEMA).first()
-    prev_max = prev[0] if prev else None
     b = batch.withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", F.spark_partition_id())
-    within = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_local", F.max("ts").over(within))
-    parts = b.groupBy("_part").agg(F.max("ts").alias("_pmax"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("_part", F.max("_pmax").over(before).alias("_pprev"))
-    b = b.join(F.broadcast(offsets), "_part")
-    seen_max = F.greatest(F.col("_local"), F.col("_pprev"), F.lit(prev_max).cast("timestamp"))
-    late = F.coalesce(F.col("ts") < seen_max - F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS"), F.lit(False))
-    on_time = b.filter(~late).drop("_row", "_part", "_local", "_pprev").dropDuplicates(["request_id"])
-    seen = store.load("seen", batch_id, SEEN_SCHEMA)
-    fresh = on_time.join(seen.select("request_id"), "request_id", "left_anti")
-    fresh = store.save("batch_rows", batch_id, fresh)
-    new_max = batch.agg(F.max("ts")).first()[0]
-    cur_max = max([x for x in (prev_max, new_max) if x is not None], default=None)
-    watermark = cur_max - dt.timedelta(hours=LATE_AFTER_HOURS) if cur_max else None
-    keep = seen.unionByName(fresh.select("request_id", "ts"))
-    if watermark is not None:
-        keep = keep.filter(F.col("ts") >= F.lit(watermark))
-    store.save("seen", batch_id, keep)
-    store.save("meta", batch_id, batch.sparkSession.createDataFrame([(cur_max,)], META_SCHEMA))
-    return fresh, watermark
-
-
-def run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
-    """Run ``stream`` over all available input with ``handle(batch_df, batch_id)``."""
-    q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_near", F.max("ts").over(before(Window.partitionBy("_part").orderBy("_row"))))
+    parts = b.groupBy("_part").agg(F.max("ts").alias("_most"))  # one row per input partition
+    carried = parts.select("_part", F.max("_most").over(before(Window.orderBy("_part"))).alias("_far"))
+    seen = F.greatest("_near", "_far", F.lit(newest).cast("timestamp"))
+    late = F.coalesce(F.col("ts") < seen - F.lit(LATE_AFTER), F.lit(False))
+    return b.join(F.broadcast(carried), "_part").where(~late).select(*batch.columns).distinct()
 
 
-class KeyedState:
-    """State rows keyed by ``keys``, stored as a base version plus per-batch deltas.
+def write_events(spark: SparkSession, location: str, folder: str, events: Callable[[DataFrame, int], DataFrame],
+                 kinds: tuple[str, ...] | None = None) -> None:
+    """Write ``events(on-time requests, batch number)`` of every new part of the request log to ``folder/events``.
 
-    A batch writes only the rows it changed (and markers for rows it removed),
-    so its cost follows the keys it touched rather than the whole state.  Every
-    ``compact_every`` batches the current state is written as a new base.
+    Requests delivered twice in one part are one row. Later copies are late or
+    fall to the reader, which knows the requests of the last two hours.
     """
+    def handle(batch: DataFrame, number: int) -> None:
+        newest = spark.read.parquet(f"{folder}/newest/{number - 1}").first()[0] if number else None
+        rows = on_time(batch, newest)
+        if kinds is not None:
+            rows = rows.where(F.col("kind").isin(*kinds))
+        events(rows, number).write.mode("overwrite").parquet(f"{folder}/events/{number}")
+        batch.agg(F.greatest(F.max("ts"), F.lit(newest).cast("timestamp")).alias("newest")).write.mode("overwrite").parquet(
+            f"{folder}/newest/{number}")
+
+    run_batches(stream_table(spark, location, "request_log"), f"{folder}/requests-checkpoint", handle)
+
+
+def event_stream(spark: SparkSession, folder: str, schema: str, name: str = "events") -> DataFrame:
+    """The written events as a stream with a watermark on ``ts``."""
+    return spark.readStream.schema(schema).parquet(f"{folder}/{name}/*").withWatermark("ts", "2 hours")
+
+
+def unique_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """``event_stream`` with each request once.
 
-    def __init__(self, store: StateStore, name: str, keys: list[str], schema: str, compact_every: int = 20):
-        self.store, self.name, self.keys, self.schema = store, name, keys, schema
-        self.columns = store.spark.createDataFrame([], schema).columns
-        self.compact_every = compact_every
-
-    def _read(self, kind: str, v: int) -> DataFrame:
-        spark = self.store.spark
-        return (spark.read.schema(f"{self.schema}, _gone boolean").parquet(f"{self.store.root}/{self.name}/{kind}/v={v}")
-                .withColumn("_v", F.lit(v)))
-
-    def load(self, before: int, touched: DataFrame | None = None) -> DataFrame:
-        """State as of the batch ``before``.
-
-        With ``touched`` (a frame of some of the key columns), only rows whose
-        values of those columns appear there are read past the scan.
-        """
-        bases = [v for v in self.store.versions(f"{self.name}/base") if v < before]
-        base_v = bases[-1] if bases else None
-        deltas = [v for v in self.store.versions(f"{self.name}/delta")
-                  if v < before and (base_v is None or v > base_v)]
-        frames = ([self._read("base", base_v)] if base_v is not None else []) + [self._read("delta", v) for v in deltas]
-        if not frames:
-            return self.store.spark.createDataFrame([], self.schema)
-        rows = frames[0]
-        for f in frames[1:]:
-            rows = rows.unionByName(f)
-        if touched is not None:
-            on = [c for c in self.keys if c in touched.columns]
-            rows = rows.join(touched.select(*on).distinct(), on, "left_semi")
-        others = [c for c in self.columns if c not in self.keys] + ["_gone"]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), "_v").alias("_s"))
-        return (latest.filter(~F.col("_s._gone"))
-                .select(*self.keys, *[F.col(f"_s.{c}").alias(c) for c in others if c != "_gone"])
-                .select(*self.columns))
-
-    def save(self, batch_id: int, changed: DataFrame, removed: DataFrame | None = None) -> None:
-        """Record the rows a batch changed and the keys it removed."""
-        delta = changed.select(*self.columns).withColumn("_gone", F.lit(False))
-        if removed is not None:
-            marks = removed.select(*self.keys).distinct()
-            for c in self.columns:
-                if c not in self.keys:
-                    marks = marks.withColumn(c, F.lit(None).cast(changed.schema[c].dataType))
-            delta = delta.unionByName(marks.select(*self.columns).withColumn("_gone", F.lit(True)))
-        delta.write.mode("overwrite").parquet(f"{self.store.root}/{self.name}/delta/v={batch_id}")
-        if batch_id % self.compact_every == self.compact_every - 1:
-            full = self.load(batch_id + 1).withColumn("_gone", F.lit(False))
-            full.write.mode("overwrite").parquet(f"{self.store.root}/{self.name}/base/v={batch_id}")
+    Spark updates windows only as the sole operation with state, so a query of its own drops the copies.
+    """
+    run_batches(event_stream(spark, folder, schema).dropDuplicatesWithinWatermark(["request_id"]), f"{folder}/unique-checkpoint",
+                lambda rows, number: rows.write.mode("overwrite").parquet(f"{folder}/unique/{number}"))
+    return event_stream(spark, folder, schema, "unique")
+
+
+def write_versions(stream: DataFrame, folder: str, mode: str = "update") -> None:
+    """Write what each micro-batch gives to ``folder/output``, a folder for each."""
+    run_batches(stream, f"{folder}/checkpoint",
+                lambda rows, number: rows.write.mode("overwrite").parquet(f"{folder}/output/batch={number}"), mode)
+
+
+def latest(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
+    """The last version of every row written to ``folder/output``."""
+    rows = spark.read.parquet(f"{folder}/output")
+    others = [c for c in rows.columns if c not in (*keys, "batch")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_last")).select(*keys, "_last.*")
+
+
+def in_time_order(events: DataFrame, keys: list[str], apply: Callable[[object, dict], tuple[object, dict | None]],
+                  summary: Callable[[object], dict] | None, schema: str) -> DataFrame:
+    """Apply the events of each key by ``(ts, request_id)``, in whatever order they arrive.
+
+    Spark keeps two things per key: the state after all events that the watermark
+    has passed, and the events after it, which may still be preceded by others.
+    ``apply(state, event)`` gives the next state (any JSON value, None at first) and a result row.
+    Every micro-batch gives the rows of the events at hand, or the key's ``summary`` alone, as
+    they stand now; a later version replaces them.
+    """
+    names = [part.split()[0] for part in schema.split(", ")]
+
+    def run(key: tuple, parts: Iterator[pd.DataFrame], held) -> Iterator[pd.DataFrame]:
+        settled, waiting = map(json.loads, held.get) if held.exists else (None, [])
+        for part in parts:
+            part = part.assign(ts=part.ts.astype("datetime64[us]").astype("int64")).astype(object)
+            known = {e["request_id"] for e in waiting}
+            waiting += [e for e in part.where(part.notna(), None).to_dict("records") if e["request_id"] not in known]
+        waiting.sort(key=lambda e: (e["ts"], e["request_id"]))
+        passed, state, rows, rest = held.getCurrentWatermarkMs() * 1000, settled, [], []
+        for event in waiting:
+            state, row = apply(state, event)
+            rows.append(row)
+            if event["ts"] < passed:
+                settled = state
+            else:
+                rest.append(event)
+        held.update((json.dumps(settled), json.dumps(rest)))
+        yield pd.DataFrame([summary(state)] if summary else rows).assign(**dict(zip(keys, key)))[names]
+
+    return events.groupBy(*keys).applyInPandasWithState(run, schema, "settled string, waiting string", "update", "NoTimeout")

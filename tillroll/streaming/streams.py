@@ -1,408 +1,248 @@
 """The six live views as Structured Streaming jobs.
 
 Every job takes the table ``location`` and a ``work_dir`` on shared storage
-(checkpoints, state versions and outputs live there), runs over all input
-available now, and returns its final result as a DataFrame.  Running a job
-again on the same ``work_dir`` resumes from its checkpoint.
+(checkpoints and outputs live there), runs over all input available now, and
+returns its final result as a DataFrame.  Running a job again on the same
+``work_dir`` resumes from its checkpoint.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..plans.access import authorize
-from ..plans.carts import EVENT_CODE
+from ..plans.all_requests import order_step, status_code
+from ..plans.carts import cart_step
 from ..plans.commands import command_rule, order_items
 from ..plans.dashboard import feed_items, order_customer_names
-from ..plans.orders import ORDER_MOVES
 from ..plans.sessions import SESSION_HOURS, classify_logins
 from ..sources.requests import CART_KINDS, module_key, with_body
-from ..sources.tables import Tables, load_tables
-from ..operators.prefix import next_values
-from ..session import cut_lineage
-from .pipeline import KeyedState, StateStore, on_time_requests, run_batches, stream_table
-
-FAR_FUTURE = dt.datetime(9999, 1, 1)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # nothing appended yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def _request_stream(spark, location, work_dir, name, step, flush=None):
-    """Run ``step(t, rows, store, batch_id, watermark)`` per batch of on-time, distinct requests."""
-    t = load_tables(spark, location)
-    store = StateStore(spark, f"{work_dir}/{name}/state")
-    last = {"id": -1, "wm": None}
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, wm = on_time_requests(batch, store, batch_id)
-        step(t, rows, store, batch_id, wm)
-        last["id"], last["wm"] = batch_id, wm
-
-    run_batches(stream_table(spark, location, "request_log"), f"{work_dir}/{name}/checkpoint", handle)
-    if flush is not None:
-        done = store.versions("meta")
-        bid = (done[-1] + 1) if done else 0
-        flush(t, store, bid)
-    return t, store
+from ..sources.tables import load_tables
+from .pipeline import (event_stream, in_time_order, latest, run_batches, stream_table, unique_stream, write_events,
+                       write_versions)
 
 
 # ------------------------------------------------------------------ request health
 
-HEALTH_SCHEMA = "window_start timestamp, module string, requests bigint, unauthenticated bigint, forbidden bigint"
-
-
 def stream_request_health(spark: SparkSession, location: str, work_dir: str) -> DataFrame:
     """Five-minute request counts per module with unauthenticated and forbidden counts."""
-    out = f"{work_dir}/request_health/output"
+    t, folder = load_tables(spark, location), f"{work_dir}/request_health"
 
-    def counts(t: Tables, rows: DataFrame) -> DataFrame:
+    def checked(rows: DataFrame, _: int) -> DataFrame:
         a = authorize(t, rows.select("request_id", "realm", "token", "kind", "module", "received_at", "ts"))
-        module = F.coalesce(module_key(F.col("module")), F.lit("none"))
-        return (a.groupBy(F.window("ts", "5 minutes").start.alias("window_start"), module.alias("module"))
-                .agg(F.count("*").alias("requests"),
-                     F.count_if(F.col("verdict") == "unauthenticated").alias("unauthenticated"),
-                     F.count_if(F.col("verdict") == "forbidden").alias("forbidden")))
-
-    def merge(store, batch_id, add: DataFrame, wm, final_all=False):
-        open_ = store.load("open", batch_id, HEALTH_SCHEMA)
-        merged = (open_.unionByName(add).groupBy("window_start", "module")
-                  .agg(*[F.sum(c).alias(c) for c in ("requests", "unauthenticated", "forbidden")]))
-        merged = store.save("merged", batch_id, merged)
-        end = F.col("window_start") + F.expr("INTERVAL 5 MINUTES")
-        final = merged if final_all else merged.filter(end <= F.lit(wm))
-        final.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        store.save("open", batch_id, merged.join(final, ["window_start", "module"], "left_anti"))
+        return a.select("request_id", "ts", F.coalesce(module_key(F.col("module")), F.lit("none")).alias("module"), "verdict")
 
-    def step(t, rows, store, batch_id, wm):
-        merge(store, batch_id, counts(t, rows), wm or FAR_FUTURE)
-
-    def flush(t, store, batch_id):
-        merge(store, batch_id, spark.createDataFrame([], HEALTH_SCHEMA), FAR_FUTURE, final_all=True)
-
-    _request_stream(spark, location, work_dir, "request_health", step, flush)
-    return _read_or_empty(spark, out, HEALTH_SCHEMA).select(*[c.split()[0] for c in HEALTH_SCHEMA.split(", ")]) \
-        .orderBy("window_start", "module")
+    write_events(spark, location, folder, checked)
+    windows = (unique_stream(spark, folder, "request_id long, ts timestamp, module string, verdict string")
+               .groupBy(F.window("ts", "5 minutes"), "module")
+               .agg(F.count("*").alias("requests"), F.count_if(F.col("verdict") == "unauthenticated").alias("unauthenticated"),
+                    F.count_if(F.col("verdict") == "forbidden").alias("forbidden"))
+               .select(F.col("window.start").alias("window_start"), "module", "requests", "unauthenticated", "forbidden"))
+    write_versions(windows, folder)
+    return latest(spark, folder, ["window_start", "module"]).orderBy("window_start", "module")
 
 
 # ------------------------------------------------------------------ hourly demand
 
-DEMAND_SCHEMA = "hour_start timestamp, kind string, requests bigint, units bigint"
-DEMAND_PRODUCTS = "hour_start timestamp, kind string, product_id bigint"
-DEMAND_OUT = "hour_start timestamp, kind string, requests bigint, units bigint, products bigint"
-
-
 def stream_hourly_demand(spark: SparkSession, location: str, work_dir: str) -> DataFrame:
     """Per hour and kind: order requests, units asked for and distinct products."""
-    out = f"{work_dir}/hourly_demand/output"
+    folder = f"{work_dir}/hourly_demand"
 
-    def parts(rows: DataFrame):
-        r = with_body(rows.filter(F.col("kind").isin("place_order", "checkout")))
+    def asked(rows: DataFrame, _: int) -> DataFrame:
         items = order_items(F.col("obj"))
-        r = r.filter(items.isNotNull()).select("request_id", "kind", F.date_trunc("hour", "ts").alias("hour_start"),
-                                               items.alias("items"))
-        exploded = r.select("request_id", "kind", "hour_start", F.explode("items").alias("it")).select(
-            "request_id", "kind", "hour_start", J.json_int(F.col("it"), "product_id").alias("product_id"),
-            J.json_int(F.col("it"), "quantity").alias("quantity"))
-        units = (exploded.filter(F.col("quantity") > 0).groupBy("hour_start", "kind")
-                 .agg(F.sum("quantity").alias("units")))
-        reqs = r.groupBy("hour_start", "kind").agg(F.count("*").alias("requests"))
-        counts = reqs.join(units, ["hour_start", "kind"], "left").select(
-            "hour_start", "kind", "requests", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"))
-        prods = exploded.filter(F.col("product_id").isNotNull()).select("hour_start", "kind", "product_id").distinct()
-        return counts, prods
-
-    def merge(store, batch_id, counts, prods, wm, final_all=False):
-        c = (store.load("open_counts", batch_id, DEMAND_SCHEMA).unionByName(counts)
-             .groupBy("hour_start", "kind").agg(F.sum("requests").alias("requests"), F.sum("units").alias("units")))
-        p = store.load("open_products", batch_id, DEMAND_PRODUCTS).unionByName(prods).distinct()
-        c = store.save("merged_counts", batch_id, c)
-        p = store.save("merged_products", batch_id, p)
-        end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
-        final = c if final_all else c.filter(end <= F.lit(wm))
-        n = p.join(final.select("hour_start", "kind"), ["hour_start", "kind"], "left_semi") \
-            .groupBy("hour_start", "kind").agg(F.count("*").alias("products"))
-        (final.join(n, ["hour_start", "kind"], "left")
-         .select("hour_start", "kind", "requests", "units", F.coalesce("products", F.lit(0)).alias("products"))
-         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
-        keys = final.select("hour_start", "kind")
-        store.save("open_counts", batch_id, c.join(keys, ["hour_start", "kind"], "left_anti"))
-        store.save("open_products", batch_id, p.join(keys, ["hour_start", "kind"], "left_anti"))
-
-    def step(t, rows, store, batch_id, wm):
-        counts, prods = parts(rows)
-        merge(store, batch_id, counts, prods, wm or FAR_FUTURE)
-
-    def flush(t, store, batch_id):
-        merge(store, batch_id, spark.createDataFrame([], DEMAND_SCHEMA), spark.createDataFrame([], DEMAND_PRODUCTS),
-              FAR_FUTURE, final_all=True)
-
-    _request_stream(spark, location, work_dir, "hourly_demand", step, flush)
-    return _read_or_empty(spark, out, DEMAND_OUT).select("hour_start", "kind", "requests", "units", "products") \
-        .orderBy("hour_start", "kind")
+        return with_body(rows).where(items.isNotNull()).select(
+            "request_id", "ts", "kind", F.transform(items, lambda i: F.struct(
+                J.json_int(i, "product_id").alias("product_id"), J.json_int(i, "quantity").alias("quantity"))).alias("items"))
+
+    write_events(spark, location, folder, asked, ("place_order", "checkout"))
+    schema = "request_id long, ts timestamp, kind string, items array<struct<product_id:long,quantity:long>>"
+    lines = unique_stream(spark, folder, schema).select("ts", "kind", F.posexplode_outer("items").alias("place", "item"))
+    hours = (lines.groupBy(F.window("ts", "1 hour"), "kind")
+             .agg(F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("requests"),
+                  F.coalesce(F.sum(F.when(F.col("item.quantity") > 0, F.col("item.quantity"))), F.lit(0)).alias("units"),
+                  F.size(F.collect_set("item.product_id")).cast("bigint").alias("products"))  # at most the catalogue
+             .select(F.col("window.start").alias("hour_start"), "kind", "requests", "units", "products"))
+    write_versions(hours, folder)
+    return latest(spark, folder, ["hour_start", "kind"]).orderBy("hour_start", "kind")
 
 
 # ------------------------------------------------------------------ sessions
 
 SESSION_SCHEMA = ("token string, realm string, account_id bigint, opened_at timestamp, ended_at timestamp, "
                   "end_reason string")
+SESSION_EVENTS = ("account_id long, ts timestamp, what string, realm string, token string, at timestamp, request_id long, "
+                  "expires_at timestamp")
+#: Event time of stored sessions: they come first and must not move the watermark.
+LONG_AGO = dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)
 
 
-def stream_sessions(spark: SparkSession, location: str, work_dir: str) -> DataFrame:
-    """Emit each session once it has ended: superseded, logged out or expired."""
-    out = f"{work_dir}/sessions/output"
-
-    def step(t, rows, store, batch_id, wm):
-        logins = classify_logins(t.accounts, rows.filter(F.col("kind") == "login"), at="ts") \
-            .filter(F.col("outcome") == "ok")
-        hours = F.when(F.col("realm") == "staff", SESSION_HOURS["staff"]).otherwise(SESSION_HOURS["customer"])
-        new = logins.select("token", "realm", "account_id", F.col("at").alias("opened_at"),
-                            (F.col("at") + F.make_dt_interval(hours=hours)).alias("ended_at"),
-                            F.lit("expired").alias("end_reason"))
-        sessions = store.load("open", batch_id, SESSION_SCHEMA).unionByName(new)
-        cand = F.struct(F.col("ended_at").alias("at"), F.lit(2).alias("p"), F.col("end_reason").alias("why"))
-        # The account's next opening supersedes, whichever batch brought it
-        # (a skew-safe "next row" per account, not a pairing of its sessions).
-        opens = sessions.select("realm", "token", "account_id", "opened_at",
-                                F.unix_micros("opened_at").alias("_seq"))
-        nxt = (next_values(opens, "account_id", "_seq", ["opened_at"])
-               .filter(F.col("next_opened_at") > F.col("opened_at"))
-               .select("realm", "token", F.struct(F.col("next_opened_at").alias("at"), F.lit(0).alias("p"),
-                                                  F.lit("superseded").alias("why")).alias("c1")))
-        # Logouts are kept until the watermark passes them: a session that arrives
-        # later can still be closed by an earlier-delivered logout.
-        outs = (store.load("logouts", batch_id, "o_realm string, o_token string, o_ts timestamp")
-                .unionByName(rows.filter(F.col("kind") == "logout").select(
-                    F.col("realm").alias("o_realm"), F.col("token").alias("o_token"), F.col("ts").alias("o_ts"))))
-        lo = (sessions.join(outs, (F.col("realm") == F.col("o_realm")) & (F.col("token") == F.col("o_token"))
-                            & (F.col("o_ts") > F.col("opened_at")))
-              .groupBy("realm", "token").agg(F.min(F.struct(F.col("o_ts").alias("at"), F.lit(1).alias("p"),
-                                                            F.lit("logout").alias("why"))).alias("c2")))
-        s = sessions.join(nxt, ["realm", "token"], "left").join(lo, ["realm", "token"], "left")
-        best = F.least(cand, F.coalesce("c1", cand), F.coalesce("c2", cand))
-        s = s.select("token", "realm", "account_id", "opened_at", best.at.alias("ended_at"),
-                     best.why.alias("end_reason"))
-        s = store.save("all", batch_id, s)
-        limit = F.lit(wm or dt.datetime(1, 1, 1))
-        s.filter(F.col("ended_at") <= limit).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        store.save("open", batch_id, s.filter(F.col("ended_at") > limit))
-        store.save("logouts", batch_id, outs.filter(F.col("o_ts") > limit))
-
-    _request_stream(spark, location, work_dir, "sessions", step)
-    return (_read_or_empty(spark, out, SESSION_SCHEMA)
-            .select("token", "realm", "account_id", "opened_at", "ended_at", "end_reason").orderBy("realm", "token"))
+def _ended_sessions(key: tuple, parts: Iterator[pd.DataFrame], held) -> Iterator[pd.DataFrame]:
+    """Sessions of one account that have ended by the watermark; the others wait for a timer.
 
+    A session is [time and request id of its opening, expiry, realm, token]; stored ones have request id -1.
+    """
+    (account,) = key
+    sessions, logouts = map(json.loads, held.get) if held.exists else ([], [])
+    for part in parts:
+        micros = lambda c: part[c].astype("datetime64[us]").astype("int64")
+        for what, at, request, expiry, realm, token in zip(part.what, micros("at"), part.request_id, micros("expires_at"), part.realm, part.token):
+            entry = [int(at), int(request), int(expiry), realm, token]
+            (sessions if what == "open" else logouts).append(entry)
+    passed, ended, waiting = held.getCurrentWatermarkMs() * 1000, [], []
+    sessions.sort(key=lambda s: s[:2])
+    following = None
+    for session in reversed(sessions):
+        at, request, expiry, realm, token = session
+        ends = [(expiry, 2, "expired")]
+        if following is not None:
+            ends.append((following, 0, "superseded"))
+        ends += [(o[0], 1, "logout") for o in logouts if o[3:] == [realm, token] and (o[0], o[1]) >= (at, request)]
+        end, _, reason = min(ends)
+        if end <= passed:
+            ended.append((token, realm, account, pd.Timestamp(at, unit="us"), pd.Timestamp(end, unit="us"), reason))
+        else:
+            waiting.append((end, session))
+        following = at if request >= 0 else following
+    if waiting:
+        oldest = min(s[0] for _, s in waiting)
+        held.update((json.dumps([s for _, s in waiting]), json.dumps([o for o in logouts if o[0] >= oldest])))
+        held.setTimeoutTimestamp(max(min(end for end, _ in waiting) // 1000, passed // 1000) + 1)
+    elif held.exists:
+        held.remove()
+    yield pd.DataFrame(ended, columns=[part.split()[0] for part in SESSION_SCHEMA.split(", ")])
 
-# ------------------------------------------------------------------ order status
 
-ORDER_STATE = "order_id bigint, status string, inv_status string"
-PENDING_SCHEMA = ("request_id bigint, kind string, ts timestamp, order_id bigint, to_status string, "
-                  "pre string")
-STATUS_OUT = "request_id bigint, kind string, order_id bigint, accepted boolean, reason string"
+def stream_sessions(spark: SparkSession, location: str, work_dir: str) -> DataFrame:
+    """Emit each session once it has ended: superseded, logged out or expired.
 
+    Sessions are those stored and those that on-time logins open. A logout
+    names a token only, so it is sent to the account that the token belongs to, whichever of
+    login and logout arrives first.
+    """
+    t, folder = load_tables(spark, location), f"{work_dir}/sessions"
+    stored = t.login_sessions.where("expires_at > created_at").select(
+        "account_id", F.lit(LONG_AGO).cast("timestamp").alias("ts"), F.lit("open").alias("what"), "realm",
+        F.col("token_hash").alias("token"), F.col("created_at").alias("at"), F.lit(-1).cast("long").alias("request_id"), "expires_at")
 
-ORDER_EVENT_DEPTH = 4  # at most 3 status moves and 1 payment are ever accepted per order
+    def changes(rows: DataFrame, number: int) -> DataFrame:
+        rows = rows.persist()
+        hours = F.when(F.col("realm") == "staff", SESSION_HOURS["staff"]).otherwise(SESSION_HOURS["customer"])
+        opened = classify_logins(t.accounts, rows.where("kind = 'login'"), at="ts").where("outcome = 'ok'").select(
+            "account_id", F.col("at").alias("ts"), F.lit("open").alias("what"), "realm", "token", "at", "request_id",
+            (F.col("at") + F.make_dt_interval(hours=hours)).alias("expires_at"))
+        closed = rows.where("kind = 'logout' and token is not null").select("realm", "token", F.col("ts").alias("at"), "request_id")
+        for name, part in (("opened", opened), ("closed", closed)):
+            part.write.mode("overwrite").parquet(f"{folder}/{name}/{number}")
+        so_far = lambda name, first: spark.read.parquet(*[f"{folder}/{name}/{i}" for i in range(first, number + 1)])
+        opened, closed = so_far("opened", number), so_far("closed", number)
+        owners = lambda df: df.select("realm", "token", "account_id").distinct()
+        # New logouts of all sessions, and earlier logouts of sessions that are new.
+        of = closed.join(owners(stored.select("realm", "token", "account_id").unionAll(
+            so_far("opened", 0).select("realm", "token", "account_id"))), ["realm", "token"])
+        if number:
+            earlier = spark.read.parquet(*[f"{folder}/closed/{i}" for i in range(number)])
+            of = of.unionAll(earlier.join(owners(opened), ["realm", "token"]))
+        logouts = of.select("account_id", F.greatest("at", F.lit(LONG_AGO).cast("timestamp")).alias("ts"), F.lit("logout").alias("what"),
+                            "realm", "token", "at", "request_id", F.col("at").alias("expires_at"))
+        rows.unpersist()
+        found = opened.unionByName(logouts)
+        return found if number else found.unionByName(stored)
+
+    write_events(spark, location, folder, changes, ("login", "logout"))
+    events = spark.readStream.schema(SESSION_EVENTS).parquet(f"{folder}/events/*").withWatermark("ts", "2 hours")
+    ended = events.groupBy("account_id").applyInPandasWithState(
+        _ended_sessions, SESSION_SCHEMA, "sessions string, logouts string", "append", "EventTimeTimeout")
+    write_versions(ended, folder, "append")
+    return spark.read.parquet(f"{folder}/output").drop("batch").orderBy("realm", "token")
 
 
-def _status_fold(events: DataFrame, start: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply status and payment events per order in ``(ts, request_id)`` order.
+# ------------------------------------------------------------------ order status
 
-    Accepted events form a bounded path per order (status moves go forward
-    only, an invoice is paid once), so ``ORDER_EVENT_DEPTH`` rounds of "first
-    acceptable event after the last accepted one" — a join and a ``min``
-    aggregate per round — replay the fold without gathering an order's events.
-    Returns (per-request results, final order states).
-    """
-    allowed = F.create_map(*[x for s, tos in ORDER_MOVES.items()
-                             for x in (F.lit(s), F.array(*[F.lit(v) for v in tos]))])
-    ev = events.select("order_id", F.struct("ts", "request_id").alias("pos"), "request_id", "kind",
-                       "to_status", "pre")
-    live = ev.filter(F.col("pre").isNull())
-    state = start.select("order_id", "status", "inv_status", F.lit(None).cast("struct<ts:timestamp,request_id:bigint>")
-                         .alias("at"))
-    steps = None
-    for _ in range(ORDER_EVENT_DEPTH):
-        is_status = F.col("kind") == "order_status"
-        ok = F.when(is_status, F.coalesce(F.array_contains(
-            F.coalesce(allowed[F.col("status")], F.array().cast("array<string>")), F.col("to_status")), F.lit(False))) \
-            .otherwise(F.coalesce(F.col("inv_status") == "unpaid", F.lit(False)))
-        cand = (live.join(state, "order_id")
-                .filter((F.col("at").isNull() | (F.col("pos") > F.col("at"))) & ok))
-        first = (cand.groupBy("order_id")
-                 .agg(F.min(F.struct("pos", "kind", "to_status", "status", "inv_status")).alias("m")))
-        step = first.select(
-            "order_id", F.col("m.pos").alias("at"),
-            F.when(F.col("m.kind") == "order_status", F.col("m.to_status"))
-            .when(F.col("m.status") == "pending", F.lit("confirmed")).otherwise(F.col("m.status")).alias("status"),
-            F.when(F.col("m.kind") == "order_status", F.col("m.inv_status")).otherwise(F.lit("paid"))
-            .alias("inv_status"))
-        step = cut_lineage(step)
-        steps = step if steps is None else steps.unionByName(step)
-        state = step
-    accepted = steps.select("order_id", F.col("at.request_id").alias("request_id"), F.lit(True).alias("_ok"))
-    results = (ev.join(accepted.drop("order_id"), "request_id", "left")
-               .select("request_id", "order_id",
-                       F.coalesce("pre", F.when(F.col("_ok").isNull(),
-                                                F.when(F.col("kind") == "order_status", F.lit("invalid_transition"))
-                                                .otherwise(F.lit("not_unpaid")))).alias("reason")))
-    last = steps.groupBy("order_id").agg(F.max_by(F.struct("status", "inv_status"), "at").alias("l"))
-    states = (start.join(last, "order_id", "left")
-              .select("order_id", F.coalesce("l.status", "status").alias("status"),
-                      F.when(F.col("l").isNotNull(), F.col("l.inv_status")).otherwise(F.col("inv_status"))
-                      .alias("inv_status")))
-    return results, states
+def _order_event(state: list | None, event: dict) -> tuple[list, dict]:
+    code = event["start"] if state is None else state
+    code, reason = order_step(int(code), event)
+    return code, {"request_id": event["request_id"], "kind": event["kind"], "order_id": event["order_id"],
+                  "accepted": reason is None, "reason": reason}
 
 
 def stream_order_status(spark: SparkSession, location: str, work_dir: str) -> DataFrame:
     """Status changes and payments per order in event-time order; accepted moves and rejects."""
-    out = f"{work_dir}/order_status/output"
-
-    def prepare(t: Tables, rows: DataFrame) -> DataFrame:
-        r = rows.filter(F.col("kind").isin("order_status", "pay_invoice"))
-        a = with_body(authorize(t, r.select("request_id", "realm", "token", "kind", "module", "received_at", "ts",
-                                            "target_id", "body")))
-        a = a.withColumn("rule", command_rule(F.col("kind"), F.col("realm"), F.col("obj"), ("order_status",)))
-        inv = t.invoices.select(F.col("invoice_id").alias("_iid"), F.col("order_id").alias("_inv_order"))
-        orders = t.shop_orders.select(F.col("order_id").alias("_oid"))
-        a = (a.join(inv, (F.col("kind") == "pay_invoice") & (F.col("target_id") == F.col("_iid")), "left")
-             .join(orders, (F.col("kind") == "order_status") & (F.col("target_id") == F.col("_oid")), "left"))
-        order_id = F.when(F.col("kind") == "order_status", F.col("_oid")).otherwise(F.col("_inv_order"))
-        denied = F.when(F.col("verdict").isin("unauthenticated", "forbidden"), F.col("verdict"))
-        pre = F.when(F.col("kind") == "order_status",
-                     F.coalesce(denied, F.when(F.col("rule").isNotNull(), F.lit("bad_request")),
-                                F.when(F.col("_oid").isNull(), F.lit("unknown_order")))) \
-            .otherwise(F.coalesce(denied, F.when(F.col("_iid").isNull(), F.lit("unknown_invoice"))))
-        return a.select("request_id", "kind", "ts", order_id.alias("order_id"),
-                        J.json_string(F.col("obj"), "status").alias("to_status"), pre.alias("pre"))
-
-    def apply(t, store, batch_id, ready: DataFrame, later: DataFrame):
-        no_order = ready.filter(F.col("order_id").isNull()).select("request_id", "kind", "order_id",
-                                                                  F.lit(False).alias("accepted"),
-                                                                  F.col("pre").alias("reason"))
-        ev = ready.filter(F.col("order_id").isNotNull())
-        state = KeyedState(store, "orders", ["order_id"], ORDER_STATE)
-        known = state.load(batch_id, ev.select("order_id"))
-        stored = (t.shop_orders.select("order_id", "status")
-                  .join(t.invoices.groupBy("order_id").agg(F.min_by("status", "invoice_id").alias("inv_status")),
-                        "order_id", "left"))
-        touched = ev.select("order_id").distinct()
-        start = (stored.join(touched, "order_id", "left_semi").join(known.select("order_id"), "order_id", "left_anti")
-                 .unionByName(known.join(touched, "order_id", "left_semi")))
-        res, states = _status_fold(ev, start)
-        kinds = ev.select("request_id", "kind")
-        res = res.join(kinds, "request_id").select("request_id", "kind", "order_id",
-                                                    F.col("reason").isNull().alias("accepted"), "reason")
-        res.unionByName(no_order).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        state.save(batch_id, states)
-        store.save("pending", batch_id, later)
-
-    def step(t, rows, store, batch_id, wm):
-        pending = store.load("pending", batch_id, PENDING_SCHEMA).unionByName(prepare(t, rows))
-        limit = F.lit(wm or dt.datetime(1, 1, 1))
-        apply(t, store, batch_id, pending.filter(F.col("ts") < limit), pending.filter(F.col("ts") >= limit))
-
-    def flush(t, store, batch_id):
-        pending = store.load("pending", batch_id, PENDING_SCHEMA)
-        apply(t, store, batch_id, pending, pending.limit(0))
-
-    _request_stream(spark, location, work_dir, "order_status", step, flush)
-    return (_read_or_empty(spark, out, STATUS_OUT)
-            .select("request_id", "kind", "order_id", "accepted", "reason").orderBy("request_id"))
+    t, folder = load_tables(spark, location), f"{work_dir}/order_status"
+    invoices = t.invoices.select(F.col("invoice_id").alias("_invoice_id"), F.col("order_id").alias("_invoiced"))
+    states = t.shop_orders.select(F.col("order_id").alias("_order"), F.col("status").alias("_status")).join(
+        t.invoices.groupBy(F.col("order_id").alias("_order")).agg(F.min_by("status", "invoice_id").alias("_invoice")), "_order", "full")
+
+    def named(rows: DataFrame, _: int) -> DataFrame:
+        a = with_body(authorize(t, rows.select("request_id", "realm", "token", "kind", "module", "received_at", "ts", "target_id", "body")))
+        paying = F.col("kind") == "pay_invoice"
+        a = (a.withColumn("rule", command_rule(F.col("kind"), F.col("realm"), F.col("obj"), ("order_status",)))
+             .join(invoices, paying & (F.col("target_id") == F.col("_invoice_id")), "left")
+             .withColumn("_named", F.when(paying, F.col("_invoiced")).otherwise(F.col("target_id")))
+             .join(states, F.col("_named") == F.col("_order"), "left"))
+        known = paying | F.col("_status").isNotNull()
+        reason = F.coalesce(
+            F.when(F.col("verdict").isin("unauthenticated", "forbidden"), F.col("verdict")),
+            F.when(~paying & F.col("rule").isNotNull(), F.lit("bad_request")),
+            F.when(paying & F.col("_invoiced").isNull(), F.lit("unknown_invoice")), F.when(~known, F.lit("unknown_order")))
+        order = F.when(known, F.col("_named"))
+        # Requests that name nothing have a key of their own.
+        return a.select("request_id", "ts", F.coalesce(order, -F.col("request_id") - 1).alias("key"), "kind", order.alias("order_id"),
+                        J.json_string(F.col("obj"), "status").alias("to_status"), reason.alias("reason"),
+                        status_code(F.col("_status"), F.col("_invoice")).alias("start"))
+
+    write_events(spark, location, folder, named, ("order_status", "pay_invoice"))
+    events = event_stream(spark, folder, "request_id long, ts timestamp, key long, kind string, order_id long, to_status string, "
+                                         "reason string, start long")
+    write_versions(in_time_order(events, ["key"], _order_event, None,
+                                 "request_id long, kind string, order_id long, accepted boolean, reason string"), folder)
+    return latest(spark, folder, ["request_id"]).orderBy("request_id")
 
 
 # ------------------------------------------------------------------ carts
 
-LINES_SCHEMA = "cart_id string, product_id bigint, quantity bigint, price decimal(10,2)"
-CART_EVENTS = "cart_id string, ts timestamp, request_id bigint, kind string, product_id bigint, delta bigint"
-
-
-def _fold_from(lines: DataFrame, events: DataFrame, products: DataFrame) -> DataFrame:
-    """Apply ordered cart events to existing lines (checkouts empty the cart first)."""
-    last_co = (events.filter(F.col("kind") == "cart_checkout").groupBy("cart_id")
-               .agg(F.max(F.struct("ts", "request_id")).alias("_co")))
-    ev = (events.join(last_co, "cart_id", "left")
-          .filter(F.col("_co").isNull() | (F.struct("ts", "request_id") > F.col("_co")))
-          .filter(F.col("kind") != "cart_checkout"))
-    kept = lines.join(last_co, "cart_id", "left_anti")
-    ev = ev.filter(F.col("product_id").isNotNull())
-    code = F.create_map(*[F.lit(x) for kv in EVENT_CODE.items() for x in kv])[F.col("kind")]
-    g = (ev.groupBy("cart_id", "product_id")
-         .agg(F.sort_array(F.collect_list(F.struct("ts", "request_id", code.alias("op"),
-                                                   F.coalesce("delta", F.lit(0)).alias("delta")))).alias("evs"))
-         .join(kept.select("cart_id", "product_id", F.col("quantity").alias("q0"), F.col("price").alias("p0")),
-               ["cart_id", "product_id"], "full"))
-    p = products.select("product_id", "price", "stock_qty",
-                        (F.col("is_active") & (F.col("stock_qty") > 0)).alias("on_sale"))
-    g = g.join(p, "product_id", "left")
-    on_sale = F.coalesce(F.col("on_sale"), F.lit(False))
-    stock = F.coalesce(F.col("stock_qty"), F.lit(0))
-    limit = F.when(on_sale, stock).otherwise(F.lit(0))
-
-    def step(q, e):
-        op, d = e["op"], e["delta"]
-        add = F.when(q > 0, F.when(q < stock, q + 1).otherwise(q)).otherwise(F.when(on_sale, 1).otherwise(0))
-        buy = F.when(q > 0, q).otherwise(F.when(on_sale, 1).otherwise(0))
-        chg = F.when(q <= 0, q).when(q + d > limit, q).when(q + d <= 0, 0).otherwise(q + d)
-        return (F.when(op == 1, add).when(op == 2, buy).when(op == 3, chg).when(op == 4, 0).otherwise(q)
-                .cast("bigint"))
-
-    evs = F.coalesce("evs", F.array().cast("array<struct<ts:timestamp,request_id:bigint,op:int,delta:bigint>>"))
-    qty = F.aggregate(evs, F.coalesce("q0", F.lit(0)).cast("bigint"), step)
-    return (g.select("cart_id", "product_id", qty.alias("quantity"),
-                     F.when(F.col("q0") > 0, F.col("p0")).otherwise(F.col("price")).alias("price"))
-            .filter(F.col("quantity") > 0))
+def _cart_event(lines: dict | None, event: dict) -> tuple[dict, None]:
+    """``lines`` has the units and price in cents of each product; a checkout empties it."""
+    lines = {} if lines is None or event["kind"] == "cart_checkout" else dict(lines)
+    product = event["product_id"]
+    if event["kind"] != "cart_checkout" and product is not None:
+        units, _ = lines.pop(str(int(product)), (0, 0))
+        units, _ = cart_step(units, event)
+        if units:
+            lines[str(int(product))] = units, int(event["cents"])
+    return lines, None
+
+
+def _cart_total(lines: dict | None) -> dict:
+    lines = (lines or {}).values()
+    return {"units": sum(n for n, _ in lines), "cents": sum(n * cents for n, cents in lines)}
 
 
 def stream_carts(spark: SparkSession, location: str, work_dir: str) -> DataFrame:
     """Current units and value of every cart that had an on-time cart event."""
+    t, folder = load_tables(spark, location), f"{work_dir}/carts"
+    products = t.products.select("product_id", (F.col("price") * 100).cast("long").alias("cents"), "stock_qty",
+                                 (F.col("is_active") & (F.col("stock_qty") > 0)).alias("on_sale"))
+
+    def filled(rows: DataFrame, _: int) -> DataFrame:
+        r = with_body(rows).where("cart_id is not null and obj is not null").select(
+            "request_id", "ts", "cart_id", "kind", J.json_int(F.col("obj"), "product_id").alias("product_id"),
+            J.json_int(F.col("obj"), "delta").alias("delta"))
+        return r.join(products, "product_id", "left").select(
+            "request_id", "ts", "cart_id", "kind", "product_id", "delta", "cents", "stock_qty", F.coalesce("on_sale", F.lit(False)).alias("on_sale"))
 
-    def prepare(rows: DataFrame) -> DataFrame:
-        r = with_body(rows.filter(F.col("kind").isin(*CART_KINDS))).filter(
-            F.col("cart_id").isNotNull() & F.col("obj").isNotNull())
-        return r.select("cart_id", "ts", "request_id", "kind",
-                        J.json_int(F.col("obj"), "product_id").alias("product_id"),
-                        J.json_int(F.col("obj"), "delta").alias("delta"))
-
-    def apply(t, store, batch_id, ready, later):
-        state = KeyedState(store, "lines", ["cart_id", "product_id"], LINES_SCHEMA)
-        touched = ready.select("cart_id").distinct()
-        old = state.load(batch_id, touched)
-        old = store.save("touched_lines", batch_id, old)
-        lines = store.save("new_lines", batch_id, _fold_from(old, ready, t.products))
-        state.save(batch_id, lines, old.join(lines, ["cart_id", "product_id"], "left_anti"))
-        store.save("pending", batch_id, later)
-        store.save("carts", batch_id, store.load("carts", batch_id, "cart_id string")
-                   .unionByName(ready.select("cart_id")).distinct())
-
-    def step(t, rows, store, batch_id, wm):
-        pending = store.load("pending", batch_id, CART_EVENTS).unionByName(prepare(rows))
-        limit = F.lit(wm or dt.datetime(1, 1, 1))
-        apply(t, store, batch_id, pending.filter(F.col("ts") < limit), pending.filter(F.col("ts") >= limit))
-
-    def flush(t, store, batch_id):
-        pending = store.load("pending", batch_id, CART_EVENTS)
-        apply(t, store, batch_id, pending, pending.limit(0))
-
-    _, store = _request_stream(spark, location, work_dir, "carts", step, flush)
-    big = 1 << 62
-    lines = KeyedState(store, "lines", ["cart_id", "product_id"], LINES_SCHEMA).load(big)
-    carts = store.load("carts", big, "cart_id string")
-    totals = lines.groupBy("cart_id").agg(F.sum("quantity").alias("units"),
-                                          F.sum(F.col("price") * F.col("quantity")).alias("value"))
-    return (carts.join(totals, "cart_id", "left")
-            .select("cart_id", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
-                    F.coalesce("value", F.lit(0)).cast("decimal(18,2)").alias("value"))
-            .orderBy("cart_id"))
+    write_events(spark, location, folder, filled, CART_KINDS)
+    events = event_stream(spark, folder, "request_id long, ts timestamp, cart_id string, kind string, product_id long, delta long, "
+                                         "cents long, stock_qty long, on_sale boolean")
+    write_versions(in_time_order(events, ["cart_id"], _cart_event, _cart_total, "cart_id string, units long, cents long"), folder)
+    return latest(spark, folder, ["cart_id"]).select(
+        "cart_id", "units", (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("value")).orderBy("cart_id")
 
 
 # ------------------------------------------------------------------ activity feed
@@ -411,10 +251,10 @@ FEED_SCHEMA = "type string, record_id bigint, label string, created_at timestamp
 
 
 def stream_activity_feed(spark: SparkSession, location: str, work_dir: str, role: str = "Admin",
-                         limit: int = 20) -> DataFrame:
+                         limit: int = 20, files_per_batch: int = 1) -> DataFrame:
     """Keep the dashboard's newest items current as customers, orders and invoices arrive."""
     t = load_tables(spark, location)
-    store = StateStore(spark, f"{work_dir}/activity_feed/state")
+    folder = f"{work_dir}/activity_feed"
     # One stream of the three tables in a common shape: id, referenced id, name, time.
     shapes = {
         "shop_customers": ("customer_id", None, "name", "created_at"),
@@ -423,7 +263,7 @@ def stream_activity_feed(spark: SparkSession, location: str, work_dir: str, role
     }
     tagged = None
     for name, (key, ref, label, when) in shapes.items():
-        s = stream_table(spark, location, name).select(
+        s = stream_table(spark, location, name, files_per_batch).select(
             F.lit(name).alias("_src"), F.col(key).alias("_id"),
             (F.col(ref) if ref else F.lit(None).cast("bigint")).alias("_ref"),
             (F.col(label) if label else F.lit(None).cast("string")).alias("_name"), F.col(when).alias("_at"))
@@ -438,9 +278,12 @@ def stream_activity_feed(spark: SparkSession, location: str, work_dir: str, role
         issued = rows("invoices", [("_id", "invoice_id"), ("_ref", "order_id"), ("_at", "issued_at")])
         # Labels name customers from the full tables (a stream-static lookup).
         items = feed_items(customers, placed, issued, names, role, all_customers=t.shop_customers)
-        top = store.load("top", batch_id, FEED_SCHEMA).unionByName(items)
-        top = top.orderBy(F.desc("created_at"), "type", "record_id").limit(int(limit))
-        store.save("top", batch_id, top)
-
-    run_batches(tagged, f"{work_dir}/activity_feed/checkpoint", handle)
-    return store.load("top", 1 << 62, FEED_SCHEMA).orderBy(F.desc("created_at"), "type", "record_id")
+        if batch_id:
+            items = items.unionByName(spark.read.schema(FEED_SCHEMA).parquet(f"{folder}/output/batch={batch_id - 1}"))
+        top = items.orderBy(F.desc("created_at"), "type", "record_id").limit(int(limit))
+        top.write.mode("overwrite").parquet(f"{folder}/output/batch={batch_id}")
+
+    run_batches(tagged, f"{folder}/checkpoint", handle)
+    tops = spark.read.parquet(f"{folder}/output")
+    return (tops.where(F.col("batch") == tops.agg(F.max("batch")).first()[0]).drop("batch")
+            .orderBy(F.desc("created_at"), "type", "record_id"))
