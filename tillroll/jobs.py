@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import (access, accounts, all_requests, analytics, audit, carts, catalog, commands, customers, dashboard, integrity,
-                    orders, sales, sessions, settings, staff, stock)
+                    orders, recommendations, sales, sessions, settings, staff, stock)
 from .session import checkpoint_dir
 from .sources import requests
 from .streaming import streams
@@ -241,6 +241,7 @@ def basket_pairs(spark, location): return analytics.basket_pairs(_t(spark, locat
 def cohort_retention(spark, location): return analytics.cohort_retention(_t(spark, location))
 def late_payment_risk(spark, location, as_of=analytics.AS_OF): return analytics.late_payment_risk(_t(spark, location), as_of)
 def restock_demand_forecast(spark, location): return analytics.restock_demand_forecast(_t(spark, location))
+def recommend_products(spark, location): return recommendations.recommend_products(_t(spark, location))
 def supplier_reorder_plan(spark, location): return analytics.supplier_reorder_plan(_t(spark, location))
 
 
