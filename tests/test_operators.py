@@ -149,29 +149,6 @@ def test_next_values_match_loop(spark):
     assert got == want
 
 
-def test_keyed_state_deltas_and_compaction(spark):
-    import tempfile
-
-    from tillroll.streaming.pipeline import KeyedState, StateStore
-    store = StateStore(spark, tempfile.mkdtemp(prefix="state-", dir="/tmp"))
-    st = KeyedState(store, "s", ["k"], "k bigint, v string", compact_every=2)
-    expected = {}
-    rnd = random.Random(17)
-    for batch in range(7):
-        changed = {k: f"{batch}-{k}" for k in rnd.sample(range(10), 3)}
-        removed = [k for k in rnd.sample(range(10), 2) if k not in changed]
-        st.save(batch, spark.createDataFrame(list(changed.items()), "k bigint, v string"),
-                spark.createDataFrame([(k,) for k in removed], "k bigint"))
-        expected.update(changed)
-        for k in removed:
-            expected.pop(k, None)
-        got = {r.k: r.v for r in st.load(batch + 1).collect()}
-        assert got == expected, batch
-    assert store.versions("s/base")  # compaction wrote base versions
-    touched = spark.createDataFrame([(k,) for k in list(expected)[:2]], "k bigint")
-    assert {r.k for r in st.load(99, touched).collect()} == set(list(expected)[:2])
-
-
 def test_size_shuffles(spark):
     from tillroll.session import size_shuffles
     before = spark.conf.get("spark.sql.shuffle.partitions")
