@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import (access, accounts, all_requests, analytics, audit, carts, catalog, commands, customers, dashboard, integrity,
-                    orders, recommendations, sales, sessions, settings, staff, stock)
+                    missed, orders, recommendations, requeue, sales, sessions, settings, snapshot, staff, stock)
 from .session import checkpoint_dir
 from .sources import requests
 from .streaming import streams
@@ -78,6 +78,9 @@ def customer_directory(spark, location): return sales.customer_directory(_t(spar
 def export_order_documents(spark, location): return sales.export_order_documents(_t(spark, location))
 def customer_statements(spark, location): return sales.customer_statements(_t(spark, location))
 def refund_ledger(spark, location): return sales.refund_ledger(_t(spark, location))
+def reconcile_refunds(spark, location): return sales.reconcile_refunds(_t(spark, location))
+def lost_sales(spark, location): return missed.lost_sales(_t(spark, location))
+def shop_funnel(spark, location): return missed.shop_funnel(_t(spark, location))
 def customer_value_summary(spark, location): return sales.customer_value_summary(_t(spark, location))
 def receivables_aging(spark, location, as_of=sales.AS_OF): return sales.receivables_aging(_t(spark, location), as_of)
 def payment_delay_stats(spark, location): return sales.payment_delay_stats(_t(spark, location))
@@ -141,6 +144,9 @@ def issue_invoices(spark, location): return orders.issue_invoices(_t(spark, loca
 def settle_invoice_payments(spark, location): return orders.settle_invoice_payments(_t(spark, location)).result
 def settle_customer_payments(spark, location): return all_requests.settle_customer_payments(_t(spark, location)).result
 def apply_all_requests(spark, location): return all_requests.apply_all_requests(_t(spark, location)).result
+def request_requeue(spark, location): return requeue.request_requeue(_t(spark, location)).result
+def audit_data_changes(spark, location): return snapshot.audit_data_changes(_t(spark, location)).result
+def write_next_snapshot(spark, location): return snapshot.next_snapshot(_t(spark, location)).result
 
 
 # ---- carts

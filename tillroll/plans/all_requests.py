@@ -64,11 +64,16 @@ def order_step(state: int, event: dict) -> tuple[int, str | None]:
     return 4 * status + invoice, reason
 
 
-def both_logs(t: Tables, kinds: tuple[str, ...]) -> DataFrame:
-    """Distinct requests of some kinds from both logs with source_log, and seq, their place in arrival order."""
-    cols = ["request_id", "received_at", "ts", "realm", "token", "kind", "module", "target_id", "body"]
-    shop = t.request_log.where(F.col("kind").isin(*kinds)).select(*cols, F.lit(None).cast("string").alias("order_ref"))
-    desk = t.desk_requests.where(F.col("kind").isin(*kinds)).select(*cols, "order_ref")
+def both_logs(t: Tables, kinds: tuple[str, ...] | None = None, desk_columns: tuple[str, ...] = ("order_ref",)) -> DataFrame:
+    """Distinct requests of some kinds (or all) from both logs with source_log, and seq, their place in arrival order.
+
+    ``desk_columns`` are those that only the order desk's log has; they are null for the shop's.
+    """
+    cols = ["request_id", "received_at", "ts", "realm", "token", "client_ip", "kind", "module", "target_id", "body"]
+    wanted = F.lit(True) if kinds is None else F.col("kind").isin(*kinds)
+    missing = [F.lit(None).cast(t.desk_requests.schema[c].dataType).alias(c) for c in desk_columns]
+    shop = t.request_log.where(wanted).select(*cols, *missing)
+    desk = t.desk_requests.where(wanted).select(*cols, *desk_columns)
     named = lambda df, name: df.distinct().withColumn("source_log", F.lit(name))
     rows = named(shop, "request_log").unionAll(named(desk, "desk_requests"))
     return number_rows(rows.withColumn("_at", F.struct("received_at", "source_log", "request_id")), "_at", "seq").drop("_at")
@@ -99,7 +104,7 @@ def _prepared(t: Tables, kinds: tuple[str, ...] = KINDS) -> DataFrame:
     bad = F.when(by_ref, obj.isNull() | ~due_ok).otherwise(bodied & command_rule(kind, F.col("realm"), obj, kinds).isNotNull())
     shopper = kind.isin("checkout", "pay_my_order")
     r = r.select(
-        "seq", "source_log", "request_id", "received_at", "kind", "target_id", "order_ref", "obj",
+        "seq", "source_log", "request_id", "received_at", "ts", "kind", "target_id", "order_ref", "obj",
         F.when(kind == "place_order", F.col("account_id")).alias("user_id"),
         F.when(kind == "place_order", J.json_int(obj, "customer_id")).otherwise(F.col("customer_id")).alias("customer_id"),
         J.json_string(obj, "status").alias("to_status"), J.json_int(obj, "add_qty").alias("add_qty"),
@@ -190,7 +195,10 @@ def apply_all_requests(t: Tables) -> Outcome:
 
     The result has one row per request of each log: source_log, request_id, kind,
     accepted, reason and order_status, the status afterwards of the order that it
-    created or names.
+    created or names. Beside the shop's tables there are rejected_requests; placed_orders, which
+    says what order a request became; unmet_demand, the products and units of orders that failed for
+    want of stock, with the stock at that moment; and row_changes, what each accepted request
+    inserted or changed (product flags aside).
     """
     r = _prepared(t)
     priced, on_sale = _demand(t, r)
@@ -223,7 +231,7 @@ def apply_all_requests(t: Tables) -> Outcome:
         if changed.isEmpty():
             break
         accepted = now
-    return _outcome(t, r, priced, on_sale, accepted, placed, stored, lives, fixed.unionAll(back.select(*fixed.columns)))
+    return _outcome(t, r, priced, on_sale, accepted, placed, stored, lives, fixed.unionAll(back.select(*fixed.columns)), known)
 
 
 def _status_name(code: Column, stored: Column) -> Column:
@@ -270,7 +278,7 @@ def settle_customer_payments(t: Tables) -> Outcome:
 
 
 def _outcome(t: Tables, r: DataFrame, priced: DataFrame, on_sale: DataFrame, accepted: DataFrame, placed: DataFrame,
-             stored: DataFrame, lives: DataFrame, returned: DataFrame) -> Outcome:
+             stored: DataFrame, lives: DataFrame, returned: DataFrame, known: DataFrame) -> Outcome:
     """The result and the final tables from settled decisions."""
     named = (stored.select("seq", "note", F.when(F.col("stored").isNotNull(), _status_name(F.col("after"), F.col("stored"))).alias("order_status"))
              .unionAll(lives.select("seq", "note", F.when(F.col("order_seq").isNotNull(), _status_name(F.col("after"), F.lit(None)))
@@ -302,20 +310,52 @@ def _outcome(t: Tables, r: DataFrame, priced: DataFrame, on_sale: DataFrame, acc
             .where("note is null"))
     issued = (done.where("kind = 'issue_invoice'").select("seq", "order_id", "received_at", "due_days")
               .unionAll(placed.where("kind = 'checkout'").join(ids, "seq").select("seq", "order_id", "received_at", F.lit(14))))
-    issued = number_rows(issued, "seq", "invoice_id", next_id(t.invoices, "invoice_id")).select(
+    numbered = number_rows(issued, "seq", "invoice_id", next_id(t.invoices, "invoice_id"))
+    issued = numbered.select(
         "invoice_id", "order_id", F.col("received_at").alias("issued_at"),
         F.date_add(F.to_date("received_at"), F.col("due_days")).alias("due_date"), F.lit(None).cast("timestamp").alias("paid_at"),
         F.lit("unpaid").alias("status"), F.lit(None).cast("string").alias("notes"))
     invoices = _settled_invoices(t.invoices.unionByName(issued), done)
 
-    used = priced.join(placed, "seq", "left_semi").select("product_id", (-F.col("quantity")).cast("decimal(20,0)").alias("units"))
-    change = returned.select("product_id", "units").unionAll(used).groupBy("product_id").agg(F.sum("units").cast("long").alias("_change"))
+    used = priced.join(placed, "seq", "left_semi").select("seq", "product_id", (-F.col("quantity")).cast("decimal(20,0)").alias("units"))
+    flows = returned.select("seq", "product_id", "units").unionAll(used)
+    change = flows.groupBy("product_id").agg(F.sum("units").cast("long").alias("_change"))
     flags = (r.where("kind = 'set_product_active' and reason is null").groupBy(F.col("target_id").alias("product_id"))
              .agg(F.max_by("flag", "seq").alias("_flag")))
     products = (t.products.join(change, "product_id", "left").join(flags, "product_id", "left")
                 .withColumn("stock_qty", F.col("stock_qty") + F.coalesce("_change", F.lit(0)))
                 .withColumn("is_active", F.coalesce("_flag", "is_active")).select(*t.products.columns))
+    named = r.select("seq", "source_log", "request_id", "kind", "received_at", "ts")
+    unmet = (known.join(accepted.where("not fits"), "seq", "left_semi").join(named, "seq")
+             .select("seq", "source_log", "request_id", "received_at", "product_id", F.col("need").alias("units"),
+                     (F.col("stock_qty") + F.col("earlier")).alias("in_stock")))
+    became = (placed.select("seq", "customer_id").join(ids, "seq").join(named, "seq")
+              .select("source_log", "request_id", "kind", "ts", "customer_id", "order_id"))
     return Outcome(d.drop("seq").orderBy("source_log", "request_id"), {
         "products": products, "shop_orders": orders.unionByName(new_orders),
         "order_items": t.order_items.unionByName(new_lines), "invoices": invoices,
-        "rejected_requests": d.where("not accepted").select("source_log", "request_id", "kind", "reason")})
+        "rejected_requests": d.where("not accepted").select("source_log", "request_id", "kind", "reason"),
+        "placed_orders": became, "unmet_demand": unmet,
+        "row_changes": _row_changes(t, r, ids, done, numbered, flows).join(named.select("seq", "source_log", "request_id"), "seq").drop("seq")})
+
+
+def _row_changes(t: Tables, r: DataFrame, ids: DataFrame, done: DataFrame, issued: DataFrame, flows: DataFrame) -> DataFrame:
+    """Per accepted request on orders, invoices or stock: table_affected, record_id, old_value and new_value."""
+    row = lambda df, table, record, old=F.lit(None), new=F.lit(None): df.select(
+        "seq", F.lit(table).alias("table_affected"), F.col(record).alias("record_id"),
+        old.cast("string").alias("old_value"), new.cast("string").alias("new_value"))
+    named = r.where("kind = 'pay_invoice' and order_ref is null").select("seq", F.col("named").alias("_named"))
+    paid = (done.where("kind = 'pay_invoice'").join(named, "seq", "left")
+            .join(issued.select("order_id", "invoice_id"), "order_id", "left").withColumn("invoice_id", F.coalesce("_named", "invoice_id")))
+    restocks = r.where("kind = 'restock' and reason is null").select("seq", F.col("target_id").alias("product_id"), "add_qty")
+    moved = (flows.join(restocks.select("product_id").distinct(), "product_id", "left_semi")
+             .groupBy("seq", "product_id").agg(F.sum("units").alias("units")))
+    stock = (running_sums(moved, "product_id", "seq", {"earlier": F.col("units")}).join(restocks, ["seq", "product_id"])
+             .join(t.products.select("product_id", "stock_qty"), "product_id")
+             .withColumn("_had", (F.col("stock_qty") + F.col("earlier")).cast("bigint")))
+    return (row(ids, "orders", "order_id")
+            .unionAll(row(issued.join(done.where("kind = 'issue_invoice'"), "seq", "left_semi"), "invoices", "invoice_id"))
+            .unionAll(row(done.where("kind = 'order_status'"), "orders", "order_id",
+                          _status_name(F.col("before"), F.lit(None)), _status_name(F.col("after"), F.lit(None))))
+            .unionAll(row(paid, "invoices", "invoice_id", F.lit("unpaid"), F.lit("paid")))
+            .unionAll(row(stock, "products", "product_id", F.col("_had"), F.col("_had") + F.col("add_qty"))))

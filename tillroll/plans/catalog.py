@@ -303,6 +303,15 @@ def extend_image_library(t: Tables) -> Outcome:
     return Outcome(result, {"product_images": t.product_images.unionByName(added)})
 
 
+def library_with_uploads(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The extended library, and the accepted uploads as its next entries (with their request_id)."""
+    library = extend_image_library(t).tables["product_images"]
+    files = catalogue_image_uploads(t).tables["product_images"]
+    uploads = number_rows(files, "request_id", "image_id", next_id(library, "image_id")).withColumn(
+        "image_url", F.concat(F.lit("/uploads/"), F.col("file_name")))
+    return library, uploads.select("request_id", *library.columns)
+
+
 # ---------------------------------------------------------------- deliveries
 
 def book_deliveries(t: Tables) -> Outcome:

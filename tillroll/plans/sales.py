@@ -245,6 +245,27 @@ def refund_ledger(t: Tables) -> DataFrame:
             .orderBy("refund_date"))
 
 
+def reconcile_refunds(t: Tables) -> DataFrame:
+    """Orders with money still owed after cancellation, or with more returned than was paid.
+
+    A payment counts once per order, however many invoices are paid. Refunds that have not gone out
+    don't count, and those of unknown orders are excess.
+    """
+    paid = t.invoices.filter("status = 'paid'").select("order_id", F.lit(True).alias("_paid")).distinct()
+    back = (t.refunds.filter("refunded_at is not null and order_id is not null").groupBy("order_id")
+            .agg(F.sum("amount").cast("decimal(22,2)").alias("refunded")))
+    none = F.lit(0).cast("decimal(22,2)")
+    o = (t.shop_orders.select("order_id", "customer_id", "status", "total_amount").join(paid, "order_id", "left")
+         .join(back, "order_id", "full")
+         .withColumn("paid", F.when(F.col("_paid"), F.col("total_amount")).otherwise(0).cast("decimal(12,2)"))
+         .withColumn("refunded", F.coalesce("refunded", none)))
+    owed = F.when((F.col("status") == "cancelled") & (F.col("paid") > F.col("refunded")), F.col("paid") - F.col("refunded"))
+    excess = F.when(F.col("refunded") > F.col("paid"), F.col("refunded") - F.col("paid"))
+    return (o.select("order_id", "customer_id", "paid", "refunded", F.coalesce(owed, none).cast("decimal(22,2)").alias("owed"),
+                     F.coalesce(excess, none).cast("decimal(22,2)").alias("excess"))
+            .filter("owed <> 0 or excess <> 0").orderBy("order_id"))
+
+
 def receivables_aging(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Unpaid invoice amounts by days past due at ``as_of``."""
     inv = t.invoices.filter(F.col("status").isin("unpaid", "overdue")).select("order_id", "due_date")
@@ -454,3 +475,15 @@ WHERE r.refunded_at IS NOT NULL
   AND EXISTS (SELECT 1 FROM invoices v WHERE v.order_id = r.order_id AND v.paid_at <= r.cancelled_at)
 GROUP BY 1 ORDER BY 1
 """
+
+RECONCILE_REFUNDS_SQL = """
+WITH back AS (SELECT order_id, SUM(amount) AS refunded FROM refunds WHERE refunded_at IS NOT NULL GROUP BY 1),
+o AS (SELECT COALESCE(o.order_id, b.order_id) AS order_id, o.customer_id, o.status,
+             CASE WHEN o.order_id IN (SELECT order_id FROM invoices WHERE status = 'paid') THEN o.total_amount ELSE 0 END AS paid,
+             COALESCE(b.refunded, 0) AS refunded
+      FROM shop_orders o FULL JOIN back b ON b.order_id = o.order_id),
+d AS (SELECT order_id, customer_id, paid::DECIMAL(12, 2) AS paid, refunded::DECIMAL(22, 2) AS refunded,
+             CASE WHEN status = 'cancelled' THEN greatest(paid - refunded, 0) ELSE 0 END::DECIMAL(22, 2) AS owed,
+             greatest(refunded - paid, 0)::DECIMAL(22, 2) AS excess FROM o)
+SELECT * FROM d WHERE owed <> 0 OR excess <> 0 ORDER BY order_id
+"""

@@ -79,7 +79,8 @@ def apply_account_commands(t: Tables) -> Outcome:
                 .select(F.col("target_id").alias("account_id")))
     sessions = revoke_sessions(t, t.accounts.join(disabled, "account_id", "left_semi")
                                .withColumn("is_active", F.lit(False))).tables["login_sessions"]
-    return Outcome(result, {"accounts": accounts, "login_sessions": sessions})
+    return Outcome(result, {"accounts": accounts, "login_sessions": sessions,
+                            "added_users": added.select("request_id", F.col("new_account_id").alias("account_id"))})
 
 
 def signup_customers(t: Tables) -> Outcome:
