@@ -10,6 +10,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from tillroll import jobs
 from tillroll.operators.replay import replay
 from tillroll.plans import all_requests, catalog, customers, settings
 from tillroll.sources.tables import load_tables
@@ -278,6 +279,17 @@ def test_image_library_grows_once(spark, location):
     assert before.items() <= after.items() and len(after) == len(result)
     again = catalog.extend_image_library(t.replace(product_images=library)).result
     assert again.where("added").count() == 0
+    listed = catalog.image_library(t).collect()
+    uploads = catalog.catalogue_image_uploads(t).result.where("accepted").count()
+    assert uploads and len(listed) == len(after) + uploads == len({r.image_id for r in listed})
+    assert [(r.label, r.image_id) for r in listed] == sorted((r.label, r.image_id) for r in listed)
+
+
+def test_products_by_name(spark, location):
+    products = pq.read_table(os.path.join(location, "products.parquet")).to_pylist()
+    names = {products[0]["name"], products[7]["name"], "no such product"}
+    got = [(r.product_id, r.name) for r in jobs.product_lookup(spark, location, sorted(names)).collect()]
+    assert got == sorted((p["product_id"], p["name"]) for p in products if p["name"] in names) and len(got) >= 2
 
 
 def test_merged_customers(spark):

@@ -76,3 +76,14 @@ def test_ingest_adds_each_request_once(spark):
     assert again == {"added": 0, "quarantined": 0}
     assert commands.count() == commands.select("request_id").distinct().count() == first["added"]
     assert spark.read.parquet(out + "/quarantine").count() == first["quarantined"]
+
+
+def test_ingest_completes_a_stopped_run(spark):
+    """The run stopped after the command table was written, before the quarantine was."""
+    from tillroll.sources.requests import ingest_request_log, write_ingested
+    t = load_tables(spark, data_dir("sf0.01"))
+    out = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    ingest_request_log(t).write.parquet(out + "/commands")
+    bad = ingest_request_log(t).where("not body_ok").count()
+    assert bad and write_ingested(t, out) == {"added": 0, "quarantined": bad}
+    assert write_ingested(t, out) == {"added": 0, "quarantined": 0}

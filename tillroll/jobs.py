@@ -30,7 +30,6 @@ def product_search(spark, location, pattern="tea"): return stock.product_search(
 def stock_value(spark, location): return stock.stock_value(_t(spark, location))
 def supplier_directory(spark, location): return stock.supplier_directory(_t(spark, location))
 def category_directory(spark, location): return stock.category_directory(_t(spark, location))
-def product_lookup(spark, location): return stock.product_lookup(_t(spark, location))
 def discontinued_products(spark, location): return stock.discontinued_products(_t(spark, location))
 def shop_catalog(spark, location): return stock.shop_catalog(_t(spark, location))
 def browse_catalog(spark, location, category=None, search=""): return stock.browse_catalog(_t(spark, location), category, search)
@@ -46,6 +45,12 @@ def supplier_products(spark, location, supplier_name=None):
     return stock.supplier_products(t, supplier_name)
 
 
+def product_lookup(spark, location, names=None):
+    """Catalogue rows of the named products; by default of those that requests target."""
+    keys = None if names is None else spark.createDataFrame([(n,) for n in names], "name string")
+    return stock.product_lookup(_t(spark, location), keys)
+
+
 def _busiest_unique_name(entities: DataFrame, key: str, counts: DataFrame) -> str | None:
     unique = entities.groupBy("name").agg(F.count("*").alias("_n"), F.min(key).alias(key)) \
         .filter(F.col("_n") == 1)

@@ -196,28 +196,9 @@ def ingest_image_files(spark, path: str, source: str = "Staff upload") -> DataFr
 
 
 def image_library(t: Tables) -> DataFrame:
-    """The product image library: addresses held by products plus accepted uploads.
-
-    Product addresses come first (ordered by address, as registered), uploads
-    after (by request id); ``image_id`` numbers the entries in that order.
-    """
-    from_products = register_images(t).result.select(
-        F.lit(0).alias("_src"), F.col("image_url").alias("_k"), F.lit(None).cast("bigint").alias("_r"),
-        "label", "image_url", F.lit("Product catalogue").alias("source"))
-    uploads = catalogue_image_uploads(t).tables["product_images"].select(
-        F.lit(1).alias("_src"), F.lit(None).cast("string").alias("_k"), F.col("request_id").alias("_r"),
-        "label", F.concat(F.lit("/uploads/"), F.col("file_name")).alias("image_url"), "source")
-    first_seen = (t.products.select(clean_url(F.col("image_url")).alias("image_url"), "created_at")
-                  .groupBy("image_url").agg(F.min("created_at").alias("created_at")))
-    up_time = (distinct_requests(t, ("upload_image",))
-               .select(F.col("request_id").alias("_r"), F.col("received_at").alias("_t")))
-    lib = (from_products.unionByName(uploads)
-           .join(first_seen, "image_url", "left").join(up_time, "_r", "left")
-           .withColumn("created_at", F.coalesce("created_at", "_t"))
-           .withColumn("_ord", F.concat_ws(":", F.col("_src").cast("string"),
-                                           F.coalesce(F.col("_k"), F.lpad(F.col("_r").cast("string"), 20, "0")))))
-    numbered = number_rows(lib, "_ord", "image_id")
-    return (numbered.select("image_id", "label", "image_url", "source", "created_at")
+    """The stored image library with the addresses that products and requests add, and accepted uploads."""
+    library, uploads = library_with_uploads(t)
+    return (library.unionByName(uploads.drop("request_id")).select("image_id", "label", "image_url", "source", "created_at")
             .orderBy("label", "image_id"))
 
 

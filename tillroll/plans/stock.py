@@ -120,7 +120,9 @@ def category_directory(t: Tables) -> DataFrame:
 
 
 def product_lookup(t: Tables, keys: DataFrame | None = None) -> DataFrame:
-    """Catalogue rows of the products named by ``keys`` (a ``product_id`` column).
+    """Catalogue rows of the products given by ``keys`` (a ``product_id`` or a ``name`` column).
+
+    Names count letter by letter and may belong to several products.
 
     By default the keys are the targets of product requests in the request log.
     """
@@ -129,7 +131,7 @@ def product_lookup(t: Tables, keys: DataFrame | None = None) -> DataFrame:
                 .filter(F.col("kind").isin("restock", "set_product_active", "set_product_image")
                         & F.col("target_id").isNotNull())
                 .select(F.col("target_id").alias("product_id")))
-    wanted = t.products.join(keys, "product_id", "left_semi")
+    wanted = t.products.join(keys, keys.columns, "left_semi")
     return _with_names(t, wanted).select(*LISTING_COLUMNS).orderBy("product_id")
 
 

@@ -59,26 +59,30 @@ def ingest_request_log(t: Tables) -> DataFrame:
                     late.alias("late"))
 
 
+def _not_in(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` whose request_id is not yet in the Parquet table at ``path``, which may not exist."""
+    try:
+        seen = rows.sparkSession.read.parquet(path).select("request_id")
+    except Exception as exc:  # first run: nothing written yet
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return rows
+    return rows.join(seen, "request_id", "left_anti")
+
+
 def write_ingested(t: Tables, out_dir: str) -> dict[str, int]:
     """Append newly seen requests to ``out_dir/commands`` and bad bodies to ``out_dir/quarantine``.
 
-    Requests already present in the command table are skipped, so re-running
-    after a stop adds no request twice.
+    Each table is compared with its own contents, so a run that stopped between the two is
+    completed by the next one, and no request is added twice.
     """
-    spark = t.spark
     typed = ingest_request_log(t)
-    commands_path = f"{out_dir.rstrip('/')}/commands"
-    try:
-        seen = spark.read.parquet(commands_path).select("request_id")
-        typed = typed.join(seen, "request_id", "left_anti")
-    except Exception as exc:  # first run: nothing written yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    typed = typed.cache()
-    typed.write.mode("append").parquet(commands_path)
-    bad = (t.request_log.join(typed.filter(~F.col("body_ok")).select("request_id"), "request_id",
-                              "left_semi").dropDuplicates(["request_id"]))
-    bad.write.mode("append").parquet(f"{out_dir.rstrip('/')}/quarantine")
-    counts = typed.agg(F.count("*"), F.count_if(~F.col("body_ok"))).first()
-    typed.unpersist()
-    return {"added": counts[0], "quarantined": counts[1]}
+    bad = distinct_requests(t).join(typed.where("not body_ok").select("request_id"), "request_id", "left_semi")
+    added = []
+    for rows, name in ((typed, "commands"), (bad, "quarantine")):
+        path = f"{out_dir.rstrip('/')}/{name}"
+        new = _not_in(rows, path).cache()
+        added.append(new.count())
+        new.write.mode("append").parquet(path)
+        new.unpersist()
+    return {"added": added[0], "quarantined": added[1]}
