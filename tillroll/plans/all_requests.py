@@ -290,53 +290,56 @@ def _outcome(t: Tables, r: DataFrame, priced: DataFrame, on_sale: DataFrame, acc
     d = cut_lineage(d.select("seq", "source_log", "request_id", "kind", reason.isNull().alias("accepted"), reason.alias("reason"),
                              F.when(placing & reason.isNull(), F.lit("pending")).otherwise(F.col("order_status")).alias("order_status")))
 
-    # Orders: stored ones move on, placed ones get ids in the order of their requests.
-    orders = _moved_orders(t, stored)
-    ids = cut_lineage(number_rows(placed.select("seq"), "seq", "order_id", next_id(t.shop_orders, "order_id")))
-    totals = priced.groupBy("seq").agg(F.sum(line_value(F.col("quantity"), F.col("price"))).try_cast("decimal(12,2)").alias("total_amount"))
-    made = (placed.join(ids, "seq").join(totals, "seq")
-            .join(_last_states(lives, "order_seq").withColumnRenamed("order_seq", "seq"), "seq", "left"))
-    new_orders = made.select("order_id", "customer_id", "user_id", "total_amount",
-                             F.coalesce(_status_name(F.col("_after"), F.lit(None)), F.lit("pending")).alias("status"),
-                             F.col("received_at").alias("created_at"), F.coalesce("_moved_at", "received_at").alias("updated_at"))
-    new_lines = number_rows(priced.join(ids, "seq").withColumn("_at", F.struct("seq", "line_no")), "_at", "item_id",
-                            next_id(t.order_items, "item_id")).select(
-        "item_id", "order_id", "product_id", "quantity", F.col("price").alias("unit_price"))
-
-    # Invoices: those issued on request, and one for every checkout.
-    by_seq = ids.select(F.col("seq").alias("order_seq"), F.col("order_id").alias("new_order_id"))
-    done = (stored.select("seq", "kind", "note", "received_at", "due_days", "before", "after", "order_id")
-            .unionAll(lives.join(by_seq, "order_seq").select("seq", "kind", "note", "received_at", "due_days", "before", "after", "new_order_id"))
-            .where("note is null"))
-    issued = (done.where("kind = 'issue_invoice'").select("seq", "order_id", "received_at", "due_days")
-              .unionAll(placed.where("kind = 'checkout'").join(ids, "seq").select("seq", "order_id", "received_at", F.lit(14))))
-    numbered = number_rows(issued, "seq", "invoice_id", next_id(t.invoices, "invoice_id"))
-    issued = numbered.select(
-        "invoice_id", "order_id", F.col("received_at").alias("issued_at"),
-        F.date_add(F.to_date("received_at"), F.col("due_days")).alias("due_date"), F.lit(None).cast("timestamp").alias("paid_at"),
-        F.lit("unpaid").alias("status"), F.lit(None).cast("string").alias("notes"))
-    invoices = _settled_invoices(t.invoices.unionByName(issued), done)
-
-    used = priced.join(placed, "seq", "left_semi").select("seq", "product_id", (-F.col("quantity")).cast("decimal(20,0)").alias("units"))
-    flows = returned.select("seq", "product_id", "units").unionAll(used)
-    change = flows.groupBy("product_id").agg(F.sum("units").cast("long").alias("_change"))
-    flags = (r.where("kind = 'set_product_active' and reason is null").groupBy(F.col("target_id").alias("product_id"))
-             .agg(F.max_by("flag", "seq").alias("_flag")))
-    products = (t.products.join(change, "product_id", "left").join(flags, "product_id", "left")
-                .withColumn("stock_qty", F.col("stock_qty") + F.coalesce("_change", F.lit(0)))
-                .withColumn("is_active", F.coalesce("_flag", "is_active")).select(*t.products.columns))
-    named = r.select("seq", "source_log", "request_id", "kind", "received_at", "ts")
-    unmet = (known.join(accepted.where("not fits"), "seq", "left_semi").join(named, "seq")
-             .select("seq", "source_log", "request_id", "received_at", "product_id", F.col("need").alias("units"),
-                     (F.col("stock_qty") + F.col("earlier")).alias("in_stock")))
-    became = (placed.select("seq", "customer_id").join(ids, "seq").join(named, "seq")
-              .select("source_log", "request_id", "kind", "ts", "customer_id", "order_id"))
-    return Outcome(d.drop("seq").orderBy("source_log", "request_id"), {
-        "products": products, "shop_orders": orders.unionByName(new_orders),
-        "order_items": t.order_items.unionByName(new_lines), "invoices": invoices,
-        "rejected_requests": d.where("not accepted").select("source_log", "request_id", "kind", "reason"),
-        "placed_orders": became, "unmet_demand": unmet,
-        "row_changes": _row_changes(t, r, ids, done, numbered, flows).join(named.select("seq", "source_log", "request_id"), "seq").drop("seq")})
+    def tables() -> dict[str, DataFrame]:
+        # Orders: stored ones move on, placed ones get ids in the order of their requests.
+        orders = _moved_orders(t, stored)
+        ids = cut_lineage(number_rows(placed.select("seq"), "seq", "order_id", next_id(t.shop_orders, "order_id")))
+        totals = priced.groupBy("seq").agg(F.sum(line_value(F.col("quantity"), F.col("price"))).try_cast("decimal(12,2)").alias("total_amount"))
+        made = (placed.join(ids, "seq").join(totals, "seq")
+                .join(_last_states(lives, "order_seq").withColumnRenamed("order_seq", "seq"), "seq", "left"))
+        new_orders = made.select("order_id", "customer_id", "user_id", "total_amount",
+                                 F.coalesce(_status_name(F.col("_after"), F.lit(None)), F.lit("pending")).alias("status"),
+                                 F.col("received_at").alias("created_at"), F.coalesce("_moved_at", "received_at").alias("updated_at"))
+        new_lines = number_rows(priced.join(ids, "seq").withColumn("_at", F.struct("seq", "line_no")), "_at", "item_id",
+                                next_id(t.order_items, "item_id")).select(
+            "item_id", "order_id", "product_id", "quantity", F.col("price").alias("unit_price"))
+
+        # Invoices: those issued on request, and one for every checkout.
+        by_seq = ids.select(F.col("seq").alias("order_seq"), F.col("order_id").alias("new_order_id"))
+        done = (stored.select("seq", "kind", "note", "received_at", "due_days", "before", "after", "order_id")
+                .unionAll(lives.join(by_seq, "order_seq").select("seq", "kind", "note", "received_at", "due_days", "before", "after", "new_order_id"))
+                .where("note is null"))
+        issued = (done.where("kind = 'issue_invoice'").select("seq", "order_id", "received_at", "due_days")
+                  .unionAll(placed.where("kind = 'checkout'").join(ids, "seq").select("seq", "order_id", "received_at", F.lit(14))))
+        numbered = number_rows(issued, "seq", "invoice_id", next_id(t.invoices, "invoice_id"))
+        issued = numbered.select(
+            "invoice_id", "order_id", F.col("received_at").alias("issued_at"),
+            F.date_add(F.to_date("received_at"), F.col("due_days")).alias("due_date"), F.lit(None).cast("timestamp").alias("paid_at"),
+            F.lit("unpaid").alias("status"), F.lit(None).cast("string").alias("notes"))
+        invoices = _settled_invoices(t.invoices.unionByName(issued), done)
+
+        used = priced.join(placed, "seq", "left_semi").select("seq", "product_id", (-F.col("quantity")).cast("decimal(20,0)").alias("units"))
+        flows = returned.select("seq", "product_id", "units").unionAll(used)
+        change = flows.groupBy("product_id").agg(F.sum("units").cast("long").alias("_change"))
+        flags = (r.where("kind = 'set_product_active' and reason is null").groupBy(F.col("target_id").alias("product_id"))
+                 .agg(F.max_by("flag", "seq").alias("_flag")))
+        products = (t.products.join(change, "product_id", "left").join(flags, "product_id", "left")
+                    .withColumn("stock_qty", F.col("stock_qty") + F.coalesce("_change", F.lit(0)))
+                    .withColumn("is_active", F.coalesce("_flag", "is_active")).select(*t.products.columns))
+        asked = r.select("seq", "source_log", "request_id", "kind", "received_at", "ts")
+        unmet = (known.join(accepted.where("not fits"), "seq", "left_semi").join(asked, "seq")
+                 .select("seq", "source_log", "request_id", "received_at", "product_id", F.col("need").alias("units"),
+                         (F.col("stock_qty") + F.col("earlier")).alias("in_stock")))
+        became = (placed.select("seq", "customer_id").join(ids, "seq").join(asked, "seq")
+                  .select("source_log", "request_id", "kind", "ts", "customer_id", "order_id"))
+        return {
+            "products": products, "shop_orders": orders.unionByName(new_orders),
+            "order_items": t.order_items.unionByName(new_lines), "invoices": invoices,
+            "rejected_requests": d.where("not accepted").select("source_log", "request_id", "kind", "reason"),
+            "placed_orders": became, "unmet_demand": unmet,
+            "row_changes": _row_changes(t, r, ids, done, numbered, flows).join(asked.select("seq", "source_log", "request_id"), "seq").drop("seq")}
+
+    return Outcome(d.drop("seq").orderBy("source_log", "request_id"), tables)
 
 
 def _row_changes(t: Tables, r: DataFrame, ids: DataFrame, done: DataFrame, issued: DataFrame, flows: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ aggregate per product joined back to the products — no per-request loops.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,20 @@ from .access import authorize, denial
 from .commands import command_rule
 
 
-@dataclass
 class Outcome:
-    """A job's per-request (or per-key) result plus the new table versions it implies."""
+    """A job's per-request (or per-key) result plus the new table versions it implies.
 
-    result: DataFrame
-    tables: dict[str, DataFrame] = field(default_factory=dict)
+    ``tables`` may be a function that makes them: work that only the tables need, such as
+    fresh ids, is then done when they are first asked for.
+    """
+
+    def __init__(self, result: DataFrame, tables: dict[str, DataFrame] | Callable[[], dict[str, DataFrame]] | None = None):
+        self.result = result
+        self._made = tables or {}
+
+    @cached_property
+    def tables(self) -> dict[str, DataFrame]:
+        return self._made() if callable(self._made) else self._made
 
     def write(self, out_dir: str, mode: str = "overwrite") -> None:
         out_dir = out_dir.rstrip("/")
