@@ -51,3 +51,17 @@ def test_streamed_feed_equals_batch_feed(spark):
                                                          tempfile.mkdtemp(prefix="feed-", dir="/tmp")).collect()]
     want = [tuple(r) for r in activity_feed(load_tables(spark, location)).collect()]
     assert got == want
+
+
+def test_admitted_orders_agree_with_the_new_tables(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    out = orders.process_checkouts(t)
+    accepted = {r.order_id: r for r in out.result.where("accepted").collect()}
+    stored = {r.order_id for r in t.shop_orders.collect()}
+    placed = {r.order_id: r.total_amount for r in out.tables["shop_orders"].collect() if r.order_id not in stored}
+    assert placed == {k: r.total_amount for k, r in accepted.items()} and placed
+    lines = [r for r in out.tables["order_items"].collect() if r.order_id in placed]
+    stock = lambda df: sum(r.stock_qty for r in df.collect())
+    assert {r.order_id for r in lines} == set(placed)
+    assert stock(t.products) - stock(out.tables["products"]) == sum(r.quantity for r in lines)
+    assert out.tables["invoices"].count() == t.invoices.count() + len(placed)
