@@ -228,6 +228,16 @@ def test_replay_is_the_same_however_events_are_split(spark):
         assert got == want
 
 
+def test_replay_tries_all_states_only_for_keys_with_many_events(spark):
+    table = spark.range(40).selectExpr("cast(id % 20 as string) key", "id seq", "0L start")
+
+    def states(event):
+        raise AssertionError("a key with two events needs no states")
+
+    got = replay(table, lambda state, event: (state + 1, None), states, range_width=5).collect()
+    assert sorted((r.seq, r.after) for r in got) == [(i, 1 + (i >= 20)) for i in range(40)]
+
+
 def test_setting_requests(spark, location):
     shop = Shop(location)
     values = {c["config_key"]: c["config_value"] for c in shop.rows["system_config"]}
