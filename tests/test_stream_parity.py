@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from tillroll.plans import access
 from tillroll.sources.tables import load_tables
-from tillroll.streaming import streams
+from tillroll.streaming import pipeline, streams
 
 from .conftest import data_dir
 
@@ -110,3 +110,43 @@ def test_stream_sessions_match_python(spark):
     assert {(r.realm, r.token): (r.account_id, r.ended_at, r.end_reason) for r in got} == {
         k: (a, end.astimezone(dt.timezone.utc).replace(tzinfo=None), why) for k, (a, end, why) in want.items()}
     assert {r.end_reason for r in got} == {"superseded", "logout", "expired"}
+
+
+class _Held:
+    """State of one group of keys, as a stream hands it over."""
+
+    def __init__(self, watermark_ms):
+        self.exists, self.get, self.timer, self.watermark_ms = False, None, None, watermark_ms
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def remove(self):
+        self.exists = False
+
+    def setTimeoutTimestamp(self, at):
+        self.timer = at
+
+
+def test_accounts_share_a_state_row():
+    at = lambda seconds: pd.Timestamp(seconds, unit="s")
+    rows = pd.DataFrame([(a, "open", "staff", f"t{a}", at(10 * a), a, at(10 * a + 50)) for a in range(1, 6)] + [
+        (1, "logout", "staff", "t1", at(20), 9, at(20))],
+        columns=["account_id", "what", "realm", "token", "at", "request_id", "expires_at"])
+    held = _Held(80_000)
+    ended = pd.concat(streams._ended_sessions((0,), iter([rows]), held))
+    assert dict(zip(ended.account_id, ended.end_reason)) == {1: "logout", 2: "expired", 3: "expired"}
+    assert held.timer == 90_001
+    held.watermark_ms = 200_000
+    assert sorted(pd.concat(streams._ended_sessions((0,), iter([]), held)).account_id) == [4, 5] and not held.exists
+
+
+def test_late_rows_are_found_without_sorting_the_log(spark):
+    minute = lambda m: dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=m)
+    log = spark.createDataFrame([(i, minute(m)) for i, m in enumerate([0, 300, 100, 181, 400, 279, 280])], "id long, ts timestamp").coalesce(1)
+    kept = pipeline.on_time(log, None)
+    assert sorted(r.id for r in kept.collect()) == [0, 1, 3, 4, 6]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
