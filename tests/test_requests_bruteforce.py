@@ -190,6 +190,15 @@ def test_unique_keys_match_pandas(spark):
     assert got == want
 
 
+def test_keys_are_counted_as_small_entries(spark):
+    from tillroll.plans.integrity import UNIQUE_KEYS, key_entries
+    entries = key_entries(load_tables(spark, data_dir("sf0.001")))
+    assert dict(entries.dtypes) == {"place": "int", "number": "bigint", "texts": "array<string>"}
+    as_text = {UNIQUE_KEYS[r.place][1][-1] for r in entries.where("texts is not null").select("place").distinct().collect()}
+    assert as_text == {"role_name", "name", "login_name", "token_hash"}
+    assert entries.where("(number is null) = (texts is null)").isEmpty()
+
+
 def test_audit_json_matches_python(spark):
     from tillroll.plans.integrity import check_audit_json
     logs = _load("audit_logs").drop_duplicates("log_id")

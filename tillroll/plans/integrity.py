@@ -61,25 +61,38 @@ UNIQUE_KEYS: list[tuple[str, list[str]]] = (
 )
 
 
-def check_unique_keys(t: Tables) -> DataFrame:
-    """Key values held by more than one row, for every declared key.
+def key_entries(t: Tables) -> DataFrame:
+    """An entry for every row and declared key whose columns are all set; each table is read once.
 
-    Each table is read once: a row gives one entry per key whose columns are all
-    set, and the entries of all tables are counted together.
+    Nearly every entry is a group of its own when they are counted, so they are kept small: ``place`` of the key in
+    ``UNIQUE_KEYS``, and its value as a ``number`` where it is one, else as ``texts``.
     """
-    by_table: dict[str, list[list[str]]] = {}
-    for table, cols in UNIQUE_KEYS:
-        by_table.setdefault(table, []).append(cols)
+    by_table: dict[str, list[tuple[int, list[str]]]] = {}
+    for place, (table, cols) in enumerate(UNIQUE_KEYS):
+        by_table.setdefault(table, []).append((place, cols))
     parts = []
     for table, keys in by_table.items():
-        entries = [F.when(reduce(and_, [F.col(c).isNotNull() for c in key]),
-                          F.struct(F.lit(",".join(key)).alias("key_columns"),
-                                   F.array(*[F.col(c).cast("string") for c in key]).alias("key")))
-                   for key in keys]
-        parts.append(t.table(table).select(F.lit(table).alias("table_name"), F.inline(F.array_compact(F.array(*entries)))))
-    return (reduce(DataFrame.unionAll, parts).groupBy("table_name", "key_columns", "key")
+        rows = t.table(table)
+        entries = []
+        for place, key in keys:
+            number = len(key) == 1 and isinstance(rows.schema[key[0]].dataType, T.LongType)
+            entries.append(F.when(reduce(and_, [F.col(c).isNotNull() for c in key]), F.struct(
+                F.lit(place).alias("place"),
+                (F.col(key[0]) if number else F.lit(None).cast("long")).alias("number"),
+                (F.lit(None).cast("array<string>") if number else F.array(*[F.col(c).cast("string") for c in key])).alias("texts"))))
+        parts.append(rows.select(F.inline(F.array_compact(F.array(*entries)))))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def check_unique_keys(t: Tables) -> DataFrame:
+    """Key values held by more than one row, for every declared key; the entries of all tables are counted together."""
+    names = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"))
+                      for table, cols in UNIQUE_KEYS])
+    return (key_entries(t).groupBy("place", "number", "texts")
             .agg(F.count("*").alias("occurrences")).filter("occurrences > 1")
-            .select("table_name", "key_columns", F.array_join("key", "|").alias("key_value"), "occurrences")
+            .withColumn("name", names[F.col("place")])
+            .select("name.table_name", "name.key_columns",
+                    F.coalesce(F.col("number").cast("string"), F.array_join("texts", "|")).alias("key_value"), "occurrences")
             .orderBy("table_name", "key_columns", "key_value"))
 
 
