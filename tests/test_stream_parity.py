@@ -150,3 +150,16 @@ def test_late_rows_are_found_without_sorting_the_log(spark):
     kept = pipeline.on_time(log, None)
     assert sorted(r.id for r in kept.collect()) == [0, 1, 3, 4, 6]
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+
+
+def test_only_streams_with_timers_go_through_their_state_again(spark):
+    folder = tempfile.mkdtemp(prefix="b-", dir="/tmp")
+    log = spark.createDataFrame([(i, dt.datetime(2026, 1, 1 + i, tzinfo=dt.timezone.utc)) for i in range(3)], "request_id long, ts timestamp")
+    log.write.parquet(f"{folder}/events/0")
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before, batches = spark.conf.get(setting), {False: [], True: []}
+    for timers, seen in batches.items():
+        rows = pipeline.event_stream(spark, folder, "request_id long, ts timestamp").dropDuplicatesWithinWatermark(["request_id"])
+        pipeline.run_batches(rows, f"{folder}/checkpoint-{timers}", lambda df, number, seen=seen: seen.append(df.count()), timers=timers)
+    assert batches == {False: [3], True: [3, 0]}
+    assert spark.conf.get(setting) == before
