@@ -9,6 +9,7 @@ from tillroll.plans import access, commands
 from tillroll.sources import requests
 from tillroll.sources.tables import load_tables
 
+from . import tinyshop
 from .conftest import data_dir
 
 
@@ -190,13 +191,20 @@ def test_unique_keys_match_pandas(spark):
     assert got == want
 
 
-def test_keys_are_counted_as_small_entries(spark):
-    from tillroll.plans.integrity import UNIQUE_KEYS, key_entries
-    entries = key_entries(load_tables(spark, data_dir("sf0.001")))
+def test_keys_are_counted_as_small_entries(spark, tmp_path):
+    from tillroll.plans.integrity import UNIQUE_KEYS, check_unique_keys, key_entries
+    tables = tinyshop.base_tables()
+    tables["products"].append(tables["products"][0])
+    tables["login_sessions"].append((5, *tables["login_sessions"][0][1:]))
+    t = load_tables(spark, tinyshop.write(spark, str(tmp_path), tables))
+    entries = key_entries(t)
     assert dict(entries.dtypes) == {"place": "int", "number": "bigint", "texts": "array<string>"}
     as_text = {UNIQUE_KEYS[r.place][1][-1] for r in entries.where("texts is not null").select("place").distinct().collect()}
     assert as_text == {"role_name", "name", "login_name", "token_hash"}
     assert entries.where("(number is null) = (texts is null)").isEmpty()
+    assert [tuple(r) for r in check_unique_keys(t).collect()] == [
+        ("audit_logs", "log_id", "1", 2), ("login_sessions", "realm,token_hash", f"staff|{tinyshop.ADMIN_TOKEN}", 2),
+        ("products", "product_id", "1", 2)]
 
 
 def test_audit_json_matches_python(spark):
