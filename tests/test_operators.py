@@ -60,6 +60,14 @@ def test_number_rows_matches_rank(spark, many_partitions):
     assert got == want
 
 
+def test_number_rows_moves_rows_once(spark, many_partitions):
+    df = spark.createDataFrame([(i % 300, f"row {i % 300}") for i in range(700)], "k bigint, v string")
+    numbered = number_rows(df, "k", "n", copies=True)
+    assert {(r.k, r.v, r.n) for r in numbered.collect()} == {(k, f"row {k}", k + 1) for k in range(300)}
+    assert numbered.count() == 300  # copies are gone
+    assert "Window [row_number" not in numbered._jdf.queryExecution().toString()
+
+
 def test_running_sums_match_loop(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice(["hot", "hot", "hot", "a", "b"]), s, rnd.randint(-5, 9)) for s in rnd.sample(range(5000), 400)]
