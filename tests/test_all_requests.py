@@ -199,6 +199,32 @@ def test_all_requests_equal_one_after_the_other(spark, location):
     assert lines.item_id.is_unique and len(lines) > len(shop.rows["order_items"])
 
 
+def test_only_products_of_changed_orders_are_tried_again(spark, monkeypatch):
+    rng, stock, want, orders = random.Random(3), {p: 9 if p < 5 else 900 for p in range(40)}, set(), {}
+    for seq in range(60):
+        orders[seq] = {p: rng.randint(1, 4) for p in rng.sample(range(40), 3)}
+    left = dict(stock)
+    for seq, lines in orders.items():
+        short = {(seq, p) for p, n in lines.items() if left[p] < n}
+        want |= short
+        for p, n in lines.items():
+            left[p] -= 0 if short else n
+    demand = spark.createDataFrame([(seq, p, Decimal(n), stock[p]) for seq, lines in orders.items() for p, n in lines.items()],
+                                   "seq long, product_id long, need decimal(20,0), stock_qty long")
+    tried, sums = [], all_requests.running_sums
+
+    def counted(rows, *args):
+        tried.append(rows.count())
+        return sums(rows, *args)
+
+    monkeypatch.setattr(all_requests, "running_sums", counted)
+    none = demand.where("false")
+    flows = none.select("seq", "product_id", none.need.alias("units"))
+    found = all_requests._lacking(demand, flows, none.select("seq", "product_id"), None)
+    assert {tuple(r) for r in found.collect()} == want and want
+    assert tried[0] == 180 and len(tried) > 1 and tried[-1] < 180
+
+
 def test_customer_payments_of_both_logs(spark, location):
     shop = Shop(location)
     asked = [r for r in shop.requests({"pay_my_order"}) if r["order_ref"] is None]
