@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 
 from tillroll.plans import access
-from tillroll.sources.tables import load_tables
+from tillroll.sources.tables import SCHEMAS, load_tables
 from tillroll.streaming import pipeline, streams
 
 from .conftest import data_dir
@@ -163,3 +163,14 @@ def test_only_streams_with_timers_go_through_their_state_again(spark):
         pipeline.run_batches(rows, f"{folder}/checkpoint-{timers}", lambda df, number, seen=seen: seen.append(df.count()), timers=timers)
     assert batches == {False: [3], True: [3, 0]}
     assert spark.conf.get(setting) == before
+
+
+def test_requests_of_many_files_are_looked_up_once(spark, tmp_path):
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    for i in range(3):
+        rows = [(n, at, at, "guest", None, None, "cart_add", None, None, "c1", None) for n in (i, i, 9)]
+        spark.createDataFrame(rows, SCHEMAS["request_log"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/request_log.parquet")
+    seen = []
+    pipeline.write_events(spark, str(tmp_path), f"{tmp_path}/work", lambda rows, number: seen.append(number) or rows)
+    assert seen == [0]
+    assert sorted(r.request_id for r in spark.read.parquet(f"{tmp_path}/work/events/0").collect()) == [0, 1, 2, 9]
