@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from tillroll import jobs
-from tillroll.plans import accounts, audit, catalog, orders, sales, stock
+from tillroll.plans import access, accounts, audit, catalog, orders, sales, stock
 from tillroll.sources.tables import load_tables
 
+from . import tinyshop
 from .conftest import data_dir
 from .test_all_requests import Shop
 from .test_requests_bruteforce import _strict
@@ -145,3 +146,15 @@ def test_feed_ages_follow_the_feed(spark):
     location = data_dir("sf0.001")
     feed, ages = jobs.activity_feed(spark, location).collect(), jobs.feed_ages(spark, location).collect()
     assert len(feed) == len(ages) > 0
+
+
+def test_signing_in_moves_requests_once(spark, tmp_path):
+    """Several sessions can share a token; the one opened last of those valid then counts."""
+    rows = tinyshop.base_tables()
+    opened = lambda number, account, start, end: (number, "staff", account, "f" * 32, tinyshop.at(start), tinyshop.at(end), None, True)
+    rows["login_sessions"] += [opened(5, 1, 0, 100), opened(6, 2, 10, 50), opened(7, 3, 10, 20)]
+    rows["request_log"] = [tinyshop.request(n, minute, "restock", token="f" * 32) for n, minute in enumerate([-1, 5, 15, 20, 60, 100])]
+    t = load_tables(spark, tinyshop.write(spark, str(tmp_path), rows))
+    signed_in = access.authorize(t, t.request_log.select("request_id", "realm", "token", "kind", "module", "received_at"))
+    assert {r.request_id: r.account_id for r in signed_in.collect()} == {0: None, 1: 1, 2: 3, 3: 2, 4: 1, 5: None}
+    assert "Aggregate [request_id" not in signed_in._jdf.queryExecution().optimizedPlan().toString()

@@ -174,3 +174,14 @@ def test_requests_of_many_files_are_looked_up_once(spark, tmp_path):
     pipeline.write_events(spark, str(tmp_path), f"{tmp_path}/work", lambda rows, number: seen.append(number) or rows)
     assert seen == [0]
     assert sorted(r.request_id for r in spark.read.parquet(f"{tmp_path}/work/events/0").collect()) == [0, 1, 2, 9]
+
+
+def test_a_request_sent_again_later_gives_no_second_event(spark, tmp_path):
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    for run, numbers in enumerate([(1, 2, 2), (2, 3)]):
+        rows = [(n, at, at, "guest", None, None, "cart_add", None, None, "c1", None) for n in numbers]
+        spark.createDataFrame(rows, SCHEMAS["request_log"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/request_log.parquet")
+        pipeline.write_events(spark, str(tmp_path), f"{tmp_path}/work", lambda rows, _: rows, None, ("request_id", "ts"), once=True)
+        events = spark.read.parquet(f"{tmp_path}/work/events/{run}")
+        assert events.columns == ["request_id", "ts"]
+        assert sorted(r.request_id for r in events.collect()) == [[1, 2], [3]][run]
