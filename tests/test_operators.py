@@ -189,3 +189,11 @@ def test_json_text_cannot_close_its_wrapping(spark):
     df = spark.createDataFrame([(t,) for t in texts], "b string")
     got = [r.ok for r in df.select(J.is_valid_json(F.col("b")).alias("ok")).collect()]
     assert got == [False, False, False, False, True, True, False, False, True, False]
+
+
+def test_json_is_parsed_once_for_all_checks(spark):
+    texts = ['{"a":1}', '{"a":[1]}', '{"a":1}],[1', '{"a":1},2', '[1]}', '{"a":"]"}', None]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, b string").withColumn("o", J.parse_object(F.col("b")))
+    assert [r.ok for r in df.orderBy("i").select(F.col("o").isNotNull().alias("ok")).collect()] == [True, True, False, False, False, True, False]
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert plan.count("try_parse_json") == 2  # the second only for texts with a closing bracket
